@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from operator import call
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_JOBS = 6
+MAX_CONCURRENT_JOBS = 8
 
 
 def run_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
@@ -16,3 +17,8 @@ def run_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of `steps`, which take no arguments and do not depend on each other."""
+    return run_concurrently(spark, call, steps)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
 import pyarrow as pa
 
 
-def to_matrix(column: pa.Array, width: int) -> np.ndarray:
-    """A view with one row per entry of `column`."""
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), width)
+def to_matrix(column: pa.Array) -> np.ndarray:
+    """A view with one row per entry of `column`, which has at least one."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
 def to_lists(values: np.ndarray) -> pa.Array:
@@ -19,9 +17,3 @@ def to_lists(values: np.ndarray) -> pa.Array:
     for width in reversed(values.shape[1:]):
         column = pa.ListArray.from_arrays(np.arange(0, len(column) + 1, width, dtype=np.int32), column)
     return column
-
-
-def to_batches(rows: Sequence[tuple], names: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """A task's few result rows as one batch, or as none if there are no rows to take the types from."""
-    if rows:
-        yield pa.record_batch([list(column) for column in zip(*rows)], names=list(names))

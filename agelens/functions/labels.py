@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from agelens.functions.numbers import array_of
+
 # Every label lies in this range. Arrays of per-group figures have one slot for each, used or not.
 AGE_GROUPS = range(7)
 
 
+def per_group(expression: str) -> Column:
+    """An array with the SQL `expression` for each age group, which stands in place of `{0}`."""
+    return array_of(expression, len(AGE_GROUPS))
+
+
 def count_per_group(age_group: str = "age_group") -> Column:
     """Aggregate: an array with the number of rows in each age group."""
-    return F.array(*[F.count_if(F.col(age_group) == group) for group in AGE_GROUPS])
+    return per_group(f"count_if({age_group} = {{0}})")
 
 
 def total_over_groups(counts: str) -> Column:
     """The sum of an array with a slot for each age group."""
-    return reduce(add, [F.col(counts)[group] for group in AGE_GROUPS])
+    return F.expr(" + ".join(f"{counts}[{group}]" for group in AGE_GROUPS))
 
 
 def likeliest_group(scores: Column | str) -> Column:
@@ -27,7 +31,6 @@ def likeliest_group(scores: Column | str) -> Column:
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
 
-def majority_vote(votes: Column | str) -> Column:
-    """The commonest age group in an array of votes, the lowest on ties."""
-    tallies = [F.size(votes) - F.size(F.array_remove(votes, group)) for group in AGE_GROUPS]
-    return likeliest_group(F.array(*tallies))
+def majority_vote(votes: str) -> Column:
+    """The commonest age group in a column with arrays of votes, the lowest on ties."""
+    return likeliest_group(per_group(f"size({votes}) - size(array_remove({votes}, {{0}}))"))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def for_each(measures: Iterable[str], *expressions: str) -> list[Column]:
+    """All SQL `expressions` for one measure after another, with its name in place of `{0}`."""
+    return [F.expr(expression.format(measure)) for measure in measures for expression in expressions]
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))
@@ -18,9 +23,9 @@ def duration_per_launch() -> Column:
     return F.try_divide("duration", "times")
 
 
-def elementwise(aggregate: Callable[[Column], Column], vector: str, length: int) -> Column:
-    """Aggregate: an array with `aggregate` of each position of the arrays in column `vector`."""
-    return F.array(*[aggregate(F.col(vector)[position]) for position in range(length)])
+def array_of(expression: str, length: int) -> Column:
+    """An array with the SQL `expression` at each position, which stands in place of `{0}`."""
+    return F.expr(f"array({', '.join(expression.format(position) for position in range(length))})")
 
 
 def squared_distance(left: Column | str, right: Column | str) -> Column:

@@ -7,20 +7,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agelens.learning.boosting import fit_boosted_folds
 from agelens.learning.fold_models import FoldModels
 from agelens.learning.folds import assign_folds
-from agelens.learning.presets import PRESETS, Encoding, Preset
+from agelens.learning.presets import PLAIN, PRESETS, Encoding, Preset
 from agelens.operators.catalogue import Catalogue
 from agelens.operators.matrix import TEST, TRAIN, as_cohort, only_cohort
 from agelens.operators.scaling import Scale
 from agelens.operators.small_tables import small_table
 from agelens.operators.vocabulary import Vocabulary
 from agelens.sources.inputs import Inputs
-from agelens.workspace import exists, result_folder
+from agelens.workspace import exists, materialize, result_folder
 
 _MANIFEST_DDL = """
-    version string, preset string, coded_columns array<string>, has_app_profiles boolean,
+    version string, preset string, round_limit int, coded_columns array<string>, has_app_profiles boolean,
     scales array<struct<feature: string, mean: double, deviation: double>>
 """
 
@@ -45,7 +44,8 @@ class AgeModel:
         if encoding.app_profiles is not None:
             encoding.app_profiles.write.parquet(f"{model_dir}/{version}/app_profiles")
         scales = [(feature, *scale) for feature, scale in encoding.scales.items()]
-        manifest = (version, self.preset.name, encoding.codes.columns, encoding.app_profiles is not None, scales)
+        recipe = (self.preset.name, self.preset.boosting.round_limit)
+        manifest = (version, *recipe, encoding.codes.columns, encoding.app_profiles is not None, scales)
         small_table(spark, [manifest], _MANIFEST_DDL).write.mode("overwrite").json(f"{model_dir}/manifest")
 
     @staticmethod
@@ -64,32 +64,61 @@ class AgeModel:
             {feature: Scale(mean, deviation) for feature, mean, deviation in manifest.scales},
             spark.read.parquet(f"{folder}/app_profiles") if manifest.has_app_profiles else None,
         )
-        return cls(PRESETS[manifest.preset], encoding, FoldModels.load(spark, f"{folder}/folds"))
+        preset = PRESETS[manifest.preset].with_round_limit(manifest.round_limit)
+        return cls(preset, encoding, FoldModels.load(spark, f"{folder}/folds"))
 
 
 @dataclass(frozen=True)
 class Training:
-    """A model with the matrices of its run: the labelled users with their `fold`, and the users to score."""
+    """A model with the matrix of its run, in which labelled users have a `fold` and users to score have none."""
 
     model: AgeModel
-    folded: DataFrame
-    to_score: DataFrame
+    matrix: DataFrame
 
     def held_out_predictions(self) -> DataFrame:
-        return self.model.folds.predict_held_out(self.folded)
+        return self.model.folds.predict_held_out(only_cohort(self.matrix, TRAIN))
 
     def votes(self) -> DataFrame:
-        return self.model.folds.vote(self.to_score)
+        return self.model.folds.vote(only_cohort(self.matrix, TEST))
+
+
+def folded_cohort(labelled: DataFrame, fold_cnt: int, users_to_score: DataFrame | None = None) -> DataFrame:
+    """(cohort, uid, age_group, fold) for the labelled users, and without label or fold for any users to score."""
+    folded = assign_folds(as_cohort(labelled, TRAIN), fold_cnt)
+    if users_to_score is None:
+        return folded
+    return folded.unionByName(as_cohort(users_to_score, TEST), allowMissingColumns=True)
+
+
+def folded_matrix(
+    inputs: Inputs,
+    preset: Preset,
+    users_to_score: DataFrame | None = None,
+    result_dir: str | None = None,
+    encoding: Encoding | None = None,
+) -> tuple[DataFrame, Encoding]:
+    """The preset's matrix of `folded_cohort`, written once so that fitting and scoring repeat no join."""
+    cohort = folded_cohort(inputs.labelled, preset.fold_cnt, users_to_score)
+    rows, encoding = preset.build_matrix(inputs, cohort, result_folder(inputs.spark, result_dir), encoding)
+    return materialize(rows, "matrix"), encoding
 
 
 def train(
     inputs: Inputs, preset: Preset, users_to_score: DataFrame | None = None, result_dir: str | None = None
 ) -> Training:
-    """Build the preset's matrix for the labelled users and any others from one pass over the log, and fit it."""
-    cohort = as_cohort(inputs.labelled, TRAIN)
-    if users_to_score is not None:
-        cohort = cohort.unionByName(as_cohort(users_to_score, TEST))
-    rows, encoding = preset.build_matrix(inputs, cohort, result_folder(inputs.spark, result_dir))
-    folded = assign_folds(only_cohort(rows, TRAIN), preset.fold_cnt)
-    folds = fit_boosted_folds(folded, preset.features, preset.fold_cnt, preset.boosting)
-    return Training(AgeModel(preset, encoding, folds), folded, only_cohort(rows, TEST))
+    """Build the preset's matrix for the labelled users and any others, and fit its fold models."""
+    rows, encoding = folded_matrix(inputs, preset, users_to_score, result_dir)
+    return Training(AgeModel(preset, encoding, preset.fit(only_cohort(rows, TRAIN))), rows)
+
+
+def train_or_load(
+    inputs: Inputs, round_limit: int | None, model_dir: str | None, users_to_score: DataFrame | None = None
+) -> Training:
+    """Train the plain preset, or spare the fit by taking the model in `model_dir`.
+
+    Folds follow from the labelled users, so held-out figures need a model that was trained on the same ones.
+    """
+    if model_dir is None:
+        return train(inputs, PLAIN.with_round_limit(round_limit), users_to_score)
+    model = AgeModel.load(inputs.spark, model_dir)
+    return Training(model, folded_matrix(inputs, model.preset, users_to_score, encoding=model.encoding)[0])

@@ -7,8 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agelens.functions.labels import AGE_GROUPS, count_per_group
-from agelens.functions.numbers import elementwise, sum_or_zero
+from agelens.functions.labels import AGE_GROUPS, count_per_group, per_group
 from agelens.operators.demographics import app_age_counts
 from agelens.operators.installs import installs
 from agelens.operators.joins import HotKeys, lookup
@@ -21,7 +20,7 @@ TIE_MARGIN = 1e-9
 def predict_by_app_counts(labelled: DataFrame, users: DataFrame, installed: DataFrame) -> DataFrame:
     """Each user's known apps, likeliest group and its log score, with add-one smoothing."""
     app_counts = materialize(app_age_counts(labelled, installed), "app-age-counts")
-    app_cnt, install_cnts = app_counts.agg(F.count("*"), elementwise(sum_or_zero, "counts", len(AGE_GROUPS))).first()
+    app_cnt, install_cnts = app_counts.agg(F.count("*"), per_group("coalesce(sum(counts[{0}]), 0)")).first()
     sizes = labelled.agg(count_per_group()).first()[0]
     if not any(sizes):
         raise ValueError("There are no labelled users to learn from")
@@ -32,7 +31,7 @@ def predict_by_app_counts(labelled: DataFrame, users: DataFrame, installed: Data
         .groupBy("uid")
         .agg(
             F.count("*").cast("int").alias("known_app_cnt"),
-            elementwise(lambda count: F.sum(F.log1p(count)), "counts", len(AGE_GROUPS)).alias("log_counts"),
+            per_group("sum(log1p(counts[{0}]))").alias("log_counts"),
         )
     )
     groups = [group for group in AGE_GROUPS if sizes[group]]

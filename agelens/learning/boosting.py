@@ -1,22 +1,22 @@
 """Multiclass gradient boosting as a chain of Spark aggregations, for all folds at once.
 
 MLlib boosts binary labels only and cannot stop on a held-out multiclass error. One-vs-rest with it takes a
-pass over the data for every fold, group, tree and level. Here a whole boosting round of all folds is one pass
-and one shuffle:
+pass over the data for every fold, group, tree and level. Here every partition sums its rows' gradients per tree
+node, feature and range of bins, and Spark adds up these histograms. Their size is set by the settings, so rows
+never leave their partition.
 
-1. Every partition sums its rows' gradients per tree node, feature and bin.
-2. Spark groups these histograms by node, and tasks add them up and pick each node's best split.
-3. Only the chosen splits, the leaf sums and the held-out error counts are collected.
+Three choices let one pass serve several boosting rounds of all folds:
 
-Two choices make a single pass enough. A tree has a score per age group in each leaf, so a round adds one tree
-instead of one per group (Iosipoi and Vakhrushev, SketchBoost, 2022). And successive trees grow side by side,
-each a level behind the one before: a split is chosen on the gradients of its pass, and a tree's leaf scores
-are Newton steps on the gradients after all earlier trees.
+- A tree has a score per age group in each leaf, so a round adds one tree instead of one per group. Splits are
+  chosen on a random projection of the groups' gradients (Iosipoi and Vakhrushev, SketchBoost, 2022).
+- Each pass tries an evenly spaced draw of the bin edges, which keeps the histograms small.
+- Successive trees grow side by side, a level per pass, so a split is chosen on the gradients of its pass. Leaf
+  scores are set last, as Newton steps on what all earlier trees have left unexplained.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
@@ -25,32 +25,42 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType
 
-from agelens.functions.arrow import to_batches, to_lists, to_matrix
+from agelens.functions.arrow import to_lists, to_matrix
+from agelens.functions.constants import constant
 from agelens.learning.binning import fit_bin_edges
 from agelens.learning.fold_models import FoldModel, FoldModels
-from agelens.learning.trees import UNIT, Tree, add_scores, best_split, derivatives, sums_per_cell
+from agelens.learning.trees import UNIT, Tree, add_scores, best_splits, derivatives, sums_per_cell
+from agelens.operators.array_sums import Key, sum_per_key
 from agelens.operators.matrix import feature_vector
-from agelens.sources.schemas import BIGINT, DOUBLE, TEXT, schema_of
 from agelens.workspace import ScratchTable
 
+ROUNDS_PER_PASS = 5
+EDGES_PER_PASS = 7
+
 # Margins are written out after this many rounds; in between, tasks re-apply the newer trees.
-ROUNDS_PER_CHECKPOINT = 25
+ROUNDS_PER_CHECKPOINT = 50
 
-# A task's histograms have the same size for any number of rows, so smaller tasks only add shuffle.
-MIN_ROWS_PER_TASK = 3_500
+# A task's histograms have the same size for any number of rows, so smaller tasks only add traffic.
+MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 1_000_000
 
-# What a pass measures for a fold.
-_ERRORS, _LEAVES, _SPLIT = "errors", "leaves", "split"
-_KEYS = {"fold": BIGINT, "kind": TEXT, "sapling": BIGINT, "node": BIGINT}
-_PARTS = schema_of(**_KEYS, line_cnt=BIGINT, filled=BinaryType(), dtype=TEXT, sums=BinaryType())
-_FINDINGS = schema_of(**_KEYS, figures=ArrayType(DOUBLE))
+# Projected gradients only rank splits. They are scaled down by this factor, so their sums travel in fewer bytes.
+_PROJECTION_SCALE = 2**-6
+# Added to every row's projected gradient, this puts a cell's number of rows into the high digits of its sum.
+_ONE_ROW = 2**30
+
+# Bin numbers are stored in 16 bits.
+BIN_LIMIT = 2**15
+
+# What a pass sums up. An array's key is the fold, one of these, and the place in line of each tree involved.
+_ERRORS, _HISTOGRAMS, _LEAVES, _SHARED_ROWS = range(4)
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
+    """Training ends at `round_limit`, or after `patience` rounds without a lower held-out error."""
+
     learning_rate: float = 0.1
     round_limit: int = 1000
     patience: int = 50
@@ -64,87 +74,103 @@ class BoostingSettings:
     seed: int = 1030
 
     def __post_init__(self):
-        for name in ("learning_rate", "round_limit", "patience", "max_leaves", "max_bins", "min_leaf_rows"):
-            if getattr(self, name) <= 0:
+        for name in ("learning_rate", "round_limit", "patience", "max_leaves", "max_depth", "min_leaf_rows"):
+            if (value := getattr(self, name)) is not None and value <= 0:
                 raise ValueError(f"{name} must be positive")
+        if not 0 < self.max_bins <= BIN_LIMIT:
+            raise ValueError(f"max_bins must lie between 1 and {BIN_LIMIT}")
         if not 0 < self.feature_share <= 1:
             raise ValueError("feature_share must lie in (0, 1]")
 
 
+class _Cells(NamedTuple):
+    """Each feature's bins, merged into the ranges between `EDGES_PER_PASS` edges that `offsets` shift."""
+
+    bin_cnts: np.ndarray
+    offsets: np.ndarray
+
+    def of(self, bins: np.ndarray) -> np.ndarray:
+        """The cells, features by rows, of bins given as rows by features."""
+        return np.ascontiguousarray(((bins.astype(np.intp) * EDGES_PER_PASS + self.offsets) // self.bin_cnts).T)
+
+    def last_bin(self, feature: int, cell: int) -> int:
+        return ((cell + 1) * self.bin_cnts[feature] - 1 - self.offsets[feature]) // EDGES_PER_PASS
+
+
 @dataclass
 class _Sapling:
     """A tree that is still growing, the features drawn for it, and the leaves that may yet be split."""
 
     features: np.ndarray
-    bin_cnts: np.ndarray
     tree: Tree = field(default_factory=Tree)
     open_nodes: list[int] = field(default_factory=lambda: [0])
 
-    def histograms(self, bins: np.ndarray, gradients: np.ndarray) -> np.ndarray:
-        """In a task: the histogram of each open node."""
-        slot_of = np.full(len(self.tree.left), -1)
-        slot_of[self.open_nodes] = np.arange(len(self.open_nodes))
-        slots = slot_of[self.tree.leaves_of(bins)]
-        rows = np.flatnonzero(slots >= 0)
-        width = self.bin_cnts.sum()
-        cells = bins.take(rows, axis=0).T[self.features] + (self.bin_cnts.cumsum() - self.bin_cnts)[:, None]
-        cells += slots[rows] * width
-        sums = sums_per_cell(cells, gradients.take(rows, axis=1), len(self.open_nodes) * width)
-        return sums.reshape(len(sums), -1, width).swapaxes(0, 1)
-
-    def deepen(self, splits: dict[int, list[float]], settings: BoostingSettings) -> None:
+    def histograms(self, nodes: np.ndarray, cells: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        """In a task: the rows and their gradient sums per open node, drawn feature and cell."""
+        shape = len(self.tree.left), EDGES_PER_PASS + 1
+        starts, weights = nodes * shape[1], gradient + _ONE_ROW
+        per_feature = [np.bincount(starts + cells[feature], weights, shape[0] * shape[1]) for feature in self.features]
+        sums = np.reshape(per_feature, (-1, *shape)).swapaxes(0, 1)[self.open_nodes]
+        row_cnts = np.rint(sums / _ONE_ROW)
+        return np.array([row_cnts, sums - row_cnts * _ONE_ROW], np.int64)
+
+    def deepen(self, histograms: np.ndarray, cells: _Cells, settings: BoostingSettings) -> None:
         """Split the open nodes, the most gainful first, as far as the leaf limit allows."""
+        splits = zip(best_splits(histograms, settings.min_leaf_rows, settings.l2), self.open_nodes)
         self.open_nodes, leaves_before = [], self.tree.leaf_cnt
-        for node in sorted(splits, key=lambda node: (-splits[node][0], node)):
-            gain, position, last_bin, *row_cnts = splits[node]
-            if gain > 0 and self.tree.leaf_cnt < settings.max_leaves:
-                children = self.tree.split(node, self.features[int(position)], last_bin, gain)
+        for split, node in sorted(splits, reverse=True):
+            if split.gain > 0 and self.tree.leaf_cnt < settings.max_leaves:
+                feature = self.features[split.feature_position]
+                children = self.tree.split(node, feature, cells.last_bin(feature, split.last_left_cell), split.gain)
                 self.open_nodes += [
-                    child for child, rows in zip(children, row_cnts) if rows >= 2 * settings.min_leaf_rows
+                    child for child, rows in zip(children, split.row_cnts) if rows >= 2 * settings.min_leaf_rows
                 ]
         self.tree.depth += self.tree.leaf_cnt > leaves_before
         if self.tree.leaf_cnt == settings.max_leaves or self.tree.depth == settings.max_depth:
             self.open_nodes = []
 
-    def finish(self, leaf_sums: list[float], settings: BoostingSettings) -> Tree:
-        """Score each leaf by a penalized Newton step, and each inner node by the mean over its rows."""
-        sums = np.reshape(leaf_sums, (-1, len(self.tree.left)))
-        row_cnts, (gradient, curvature) = sums[0], np.split(sums[1:] / UNIT, 2)
+    def finish(self, leaf_sums: np.ndarray, moved: np.ndarray | int, settings: BoostingSettings) -> Tree:
+        """Score each leaf by a penalized Newton step, and each inner node by the mean over its rows.
+
+        `moved` is what trees finished since the sums were taken have added to each leaf's rows in total.
+        """
+        row_cnts, (gradient, curvature) = leaf_sums[0], np.split(leaf_sums[1:] / UNIT, 2)
         # The groups' scores move together although only their differences matter (Friedman, 2001).
         curvature = curvature * len(gradient) / max(len(gradient) - 1, 1) + settings.l2
         pull = np.sign(gradient) * np.maximum(np.abs(gradient) - settings.l1, 0)
-        scores = -settings.learning_rate * (pull / np.maximum(curvature, 1 / UNIT)).T
+        step = -(pull / np.maximum(curvature, 1 / UNIT)).T - moved / np.maximum(row_cnts, 1)[:, None]
+        scores = settings.learning_rate * step
         for node, left in reversed(list(enumerate(self.tree.left))):
             if left != node:
-                row_cnts[node] = row_cnts[left : left + 2].sum()
+                row_cnts[node] = row_cnts[left] + row_cnts[left + 1]
                 scores[node] = row_cnts[left : left + 2] @ scores[left : left + 2] / row_cnts[node]
         return replace(self.tree, scores=np.ascontiguousarray(scores, np.float32))
 
 
 class _Work(NamedTuple):
-    """What tasks need of one fold: the trees that the stored margins lack, and those still growing."""
+    """What a pass needs of one fold.
+
+    The stored margins lack `judged_trees`, whose held-out errors are known, and `new_trees`. Each sapling has
+    a line in `projections`, with a weight for each group's gradient.
+    """
 
+    judged_trees: list[Tree]
     new_trees: list[Tree]
     saplings: list[_Sapling]
+    projections: np.ndarray
+    cells: _Cells
 
 
 class _FoldTraining:
     """The progress of one fold between passes."""
 
-    def __init__(self, fold: int, bin_cnts: np.ndarray, settings: BoostingSettings):
-        self.bin_cnts, self.settings = bin_cnts, settings
-        self.random = np.random.default_rng([settings.seed, fold])
+    def __init__(self, fold: int, bin_cnts: np.ndarray, group_cnt: int, settings: BoostingSettings):
+        self.fold, self.bin_cnts, self.group_cnt, self.settings = fold, bin_cnts, group_cnt, settings
         self.trees: list[Tree] = []
         self.saplings: list[_Sapling] = []
         self.wrong_cnts: list[int] = []
         self.stored_cnt = 0
-        self._plant()
-
-    def _plant(self) -> None:
-        if len(self.trees) + len(self.saplings) < self.settings.round_limit:
-            drawn = max(1, int(self.settings.feature_share * len(self.bin_cnts) + 0.5))
-            features = np.sort(self.random.choice(len(self.bin_cnts), drawn, replace=False))
-            self.saplings.append(_Sapling(features, self.bin_cnts[features]))
+        self._random = np.random.default_rng([settings.seed, fold])
 
     @property
     def best_round(self) -> int:
@@ -154,91 +180,64 @@ class _FoldTraining:
     def is_done(self) -> bool:
         return len(self.wrong_cnts) >= min(self.settings.round_limit, self.best_round + self.settings.patience)
 
-    def work(self) -> _Work:
-        return _Work(self.trees[self.stored_cnt :], self.saplings)
-
-    def advance(self, findings: dict[tuple[str, int], dict[int, list[float]]]) -> None:
-        if len(self.wrong_cnts) < len(self.trees):
-            self.wrong_cnts.append(int(findings[_ERRORS, 0][0][0]))
-        for position, sapling in enumerate(self.saplings):
+    @property
+    def judged_trees(self) -> list[Tree]:
+        """The trees whose held-out errors are known, but which the stored margins lack."""
+        return self.trees[self.stored_cnt : len(self.wrong_cnts)]
+
+    def next_work(self) -> _Work:
+        """Plant the next rounds' trees and make the pass's random draws."""
+        drawn_cnt = max(1, int(self.settings.feature_share * len(self.bin_cnts) + 0.5))
+        for _ in range(min(ROUNDS_PER_PASS, self.settings.round_limit - len(self.trees) - len(self.saplings))):
+            self.saplings.append(_Sapling(np.sort(self._random.choice(len(self.bin_cnts), drawn_cnt, replace=False))))
+        weights = self._random.normal(size=(len(self.saplings), self.group_cnt))
+        # Whole multiples of 1 / UNIT, so that projecting the gradients is exact as well.
+        projections = np.rint(UNIT * weights / np.linalg.norm(weights, axis=1, keepdims=True)) / UNIT
+        cells = _Cells(self.bin_cnts, self._random.integers(self.bin_cnts))
+        return _Work(self.judged_trees, self.trees[len(self.wrong_cnts) :], list(self.saplings), projections, cells)
+
+    def advance(self, work: _Work, sums: Mapping[Key, np.ndarray]) -> None:
+        """Take in a pass: note the newest trees' errors, deepen the saplings, and finish the oldest if grown."""
+        for wrong_cnt in sums[self.fold, _ERRORS].tolist():
+            if not self.is_done:
+                self.wrong_cnts.append(wrong_cnt)
+
+        finished = []
+        for place, sapling in enumerate(work.saplings):
             if sapling.open_nodes:
-                sapling.deepen(findings[_SPLIT, position], self.settings)
-        if (_LEAVES, 0) in findings:
-            self.trees.append(self.saplings.pop(0).finish(findings[_LEAVES, 0][0], self.settings))
-        self._plant()
-
-
-def _measure_batch(batch: pa.RecordBatch, fold: int, work: _Work) -> Iterator[tuple[tuple, np.ndarray]]:
-    """In a task: one batch's share of everything that a pass measures for a fold."""
-    bins, stored = (to_matrix(batch[name], len(batch[name][0])) for name in ("bins", f"margins_{fold}"))
-    labels, held_out = batch["label"].to_numpy(), batch["fold"].to_numpy() == fold
-    margins = add_scores(stored, bins, work.new_trees)
-    yield (fold, _ERRORS, 0, 0), np.array([[np.sum(margins[held_out].argmax(axis=1) != labels[held_out])]])
-
-    bins = bins[~held_out]
-    gradients, curvatures = derivatives(margins[~held_out], labels[~held_out])
-    for position, sapling in enumerate(work.saplings):
-        if sapling.open_nodes:
-            for node, histogram in zip(sapling.open_nodes, sapling.histograms(bins, gradients)):
-                yield (fold, _SPLIT, position, node), histogram
-        elif position == 0:
-            leaves = sapling.tree.leaves_of(bins)[None]
-            yield (fold, _LEAVES, 0, 0), sums_per_cell(leaves, np.vstack([gradients, curvatures]), len(sapling.tree.left))
-
-
-def _sum_partition(works: dict[int, _Work], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Before the shuffle: a partition's sums. Only cells with rows are sent, in the narrowest type that fits."""
-    totals = {}
-    for batch in batches:
-        for fold, work in works.items():
-            for key, sums in _measure_batch(batch, fold, work):
-                totals[key] = totals[key] + sums if key in totals else sums
-
-    parts = []
-    for key, sums in totals.items():
-        filled = sums[0] > 0
-        values = sums.compress(filled, axis=1)
-        narrow = np.min_scalar_type(-1 - np.abs(values).max(initial=0))
-        parts.append((*key, len(sums), filled.tobytes(), narrow.str, values.astype(narrow).tobytes()))
-    yield from to_batches(parts, _PARTS.names)
-
-
-def _conclude(choose_split: dict[tuple, Callable], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """After the shuffle: add up all partitions' sums, and reduce each histogram to its best split."""
-    totals = {}
-    for batch in batches:
-        for *key, line_cnt, filled, narrow, values in zip(*batch.to_pydict().values()):
-            if tuple(key) not in totals:
-                totals[tuple(key)] = np.zeros((line_cnt, len(filled)), np.int64)
-            cells = np.flatnonzero(np.frombuffer(filled, bool))
-            for line, added in zip(totals[tuple(key)], np.frombuffer(values, narrow).reshape(line_cnt, -1)):
-                line[cells] += added
-
-    findings = [
-        (fold, kind, sapling, node, choose_split[fold, sapling](sums) if kind == _SPLIT else sums.ravel() / 1)
-        for (fold, kind, sapling, node), sums in totals.items()
-    ]
-    yield from to_batches(findings, _FINDINGS.names)
-
-
-def _run_pass(rows: DataFrame, works: dict[int, _Work], settings: BoostingSettings, task_cnt: int) -> dict:
-    """One aggregation over all rows. Returns fold -> (kind, sapling) -> node -> figures."""
-    choose_split = {
-        (fold, position): partial(
-            best_split, bin_cnts=sapling.bin_cnts, min_leaf_rows=settings.min_leaf_rows, l2=settings.l2
-        )
-        for fold, work in works.items()
-        for position, sapling in enumerate(work.saplings)
-    }
-    conclusions = (
-        rows.mapInArrow(partial(_sum_partition, works), _PARTS)
-        .repartition(task_cnt, *_KEYS)
-        .mapInArrow(partial(_conclude, choose_split), _FINDINGS)
-    )
-    findings = {fold: {} for fold in works}
-    for fold, kind, sapling, node, figures in conclusions.collect():
-        findings[fold].setdefault((kind, sapling), {})[node] = figures
-    return findings
+                sapling.deepen(sums[self.fold, _HISTOGRAMS, place], work.cells, self.settings)
+            elif place == len(finished):
+                moved = sum(sums[self.fold, _SHARED_ROWS, place, n] @ tree.scores for n, tree in enumerate(finished))
+                finished.append(sapling.finish(sums[self.fold, _LEAVES, place], moved, self.settings))
+        self.trees += finished
+        del self.saplings[: len(finished)]
+
+
+def _measure(works: Mapping[int, _Work], batch: pa.RecordBatch) -> Iterator[tuple[Key, np.ndarray]]:
+    """In a task: one batch's share of the sums that `advance` needs."""
+    all_bins, labels, folds = to_matrix(batch["bins"]), batch["label"].to_numpy(), batch["fold"].to_numpy()
+    for fold, work in works.items():
+        margins = add_scores(to_matrix(batch[f"margins_{fold}"]), all_bins, work.judged_trees)
+        held_out, wrong_cnts = folds == fold, []
+        for tree in work.new_trees:
+            margins = add_scores(margins, all_bins, [tree])
+            wrong_cnts.append(np.sum(held_out & (margins.argmax(axis=1) != labels)))
+        yield (fold, _ERRORS), np.array(wrong_cnts, np.int64)
+
+        bins, grown = all_bins[~held_out], []
+        cells = work.cells.of(bins)
+        gradients, curvatures = derivatives(margins[~held_out], labels[~held_out])
+        projected = np.rint(work.projections @ gradients * _PROJECTION_SCALE)
+        for place, sapling in enumerate(work.saplings):
+            nodes, node_cnt = sapling.tree.leaves_of(bins), len(sapling.tree.left)
+            if sapling.open_nodes:
+                yield (fold, _HISTOGRAMS, place), sapling.histograms(nodes, cells, projected[place])
+            elif place == len(grown):
+                yield (fold, _LEAVES, place), sums_per_cell(nodes, [*gradients, *curvatures], node_cnt)
+                for earlier, (other_nodes, other_cnt) in enumerate(grown):
+                    shared = sums_per_cell(nodes * other_cnt + other_nodes, [], node_cnt * other_cnt)
+                    yield (fold, _SHARED_ROWS, place, earlier), shared.reshape(node_cnt, other_cnt)
+                grown.append((nodes, node_cnt))
 
 
 def _binned_rows(
@@ -248,37 +247,66 @@ def _binned_rows(
 
     @F.arrow_udf("array<smallint>")
     def bin_numbers(vectors: pa.Array) -> pa.Array:
-        columns = to_matrix(vectors, len(edges)).T
-        return to_lists(np.column_stack(list(map(np.searchsorted, edges, columns))).astype(np.int16))
+        return to_lists(np.column_stack(list(map(np.searchsorted, edges, to_matrix(vectors).T))).astype(np.int16))
 
     return table.select(
         "fold",
-        (F.array_position(F.lit(groups), F.col("age_group")) - 1).cast("int").alias("label"),
+        (F.array_position(constant(groups, "array<int>"), F.col("age_group")) - 1).cast("int").alias("label"),
         bin_numbers(feature_vector(features)).alias("bins"),
-        *[F.lit(prior.tolist()).cast("array<float>").alias(f"margins_{fold}") for fold, prior in enumerate(priors)],
+        *[constant(prior.tolist(), "array<float>").alias(f"margins_{fold}") for fold, prior in enumerate(priors)],
     )
 
 
-def _with_current_margins(rows: DataFrame, works: dict[int, _Work]) -> DataFrame:
-    """The training table with the new trees applied, and without the folds that are done."""
-    kept = rows.select("fold", "label", "bins", *[f"margins_{fold}" for fold in works])
+def _with_trees_applied(rows: DataFrame, new_trees: Mapping[int, list[Tree]]) -> DataFrame:
+    """The training table with current margins, and without the folds that are done."""
+    kept = rows.select("fold", "label", "bins", *[f"margins_{fold}" for fold in new_trees])
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bins, *stored = (to_matrix(column, len(column[0])) for column in batch.columns[2:])
-            margins = [to_lists(add_scores(old, bins, work.new_trees)) for old, work in zip(stored, works.values())]
+            bins, *stored = map(to_matrix, batch.columns[2:])
+            margins = [to_lists(add_scores(old, bins, trees)) for old, trees in zip(stored, new_trees.values())]
             yield pa.record_batch([*batch.columns[:3], *margins], names=batch.schema.names)
 
     return kept.mapInArrow(update, kept.schema)
 
 
+def _boost(rows: DataFrame, trainings: Sequence[_FoldTraining], task_cnt: int) -> None:
+    """Run passes until every fold is done. The cached rows are a written table, so a lost block is just reread."""
+    stored = ScratchTable(rows.repartition(task_cnt), "boosting")
+    try:
+        stored.rows.persist()
+        while running := [training for training in trainings if not training.is_done]:
+            judged = {training.fold: training.judged_trees for training in running}
+            if max(map(len, judged.values())) >= ROUNDS_PER_CHECKPOINT:
+                outdated, stored = stored, ScratchTable(_with_trees_applied(stored.rows, judged), "boosting")
+                outdated.remove()
+                stored.rows.persist()
+                for training in running:
+                    training.stored_cnt += len(judged[training.fold])
+            works = {training.fold: training.next_work() for training in running}
+            sums = sum_per_key(stored.rows, partial(_measure, works), task_cnt)
+            for training in running:
+                training.advance(works[training.fold], sums)
+    finally:
+        stored.remove()
+
+
+def _on_raw_values(tree: Tree, edges: list[np.ndarray]) -> Tree:
+    """The tree with bin numbers replaced by their upper edges, so that scoring needs no binning."""
+    thresholds = [
+        edges[feature][int(last_bin)] if np.isfinite(last_bin) else np.inf
+        for feature, last_bin in zip(tree.feature, tree.threshold)
+    ]
+    return replace(tree, threshold=np.array(thresholds))
+
+
 def fit_boosted_folds(
-    table: DataFrame, features: Sequence[str], fold_cnt: int, settings: BoostingSettings
+    table: DataFrame, features: Sequence[str], fold_cnt: int, settings: BoostingSettings, task_cnt: int | None = None
 ) -> FoldModels:
     """Fit one model per fold on the rows of the other folds, stopping early on its own rows' error.
 
-    `table` has `fold`, `age_group` and the null-free `features`. It is read several times, so it should be a
-    written table, as `assign_folds` returns.
+    `table` has `fold`, `age_group` and the null-free `features`. It is read three times, so it should be a
+    written table. `task_cnt` follows from the rows and cores by default, and never changes the models.
     """
     sizes = table.groupBy("fold", "age_group").count().collect()
     if not sizes:
@@ -291,24 +319,11 @@ def fit_boosted_folds(
     priors = np.log(seen / seen.sum(axis=1, keepdims=True)).astype(np.float32)
 
     row_cnt, core_cnt = int(held_out.sum()), table.sparkSession.sparkContext.defaultParallelism
-    task_cnt = max(1, min(core_cnt, row_cnt // MIN_ROWS_PER_TASK), row_cnt // MAX_ROWS_PER_TASK)
+    task_cnt = task_cnt or max(1, min(core_cnt, row_cnt // MIN_ROWS_PER_TASK), row_cnt // MAX_ROWS_PER_TASK)
     edges = fit_bin_edges(table, features, settings.max_bins)
-    trainings = [_FoldTraining(fold, np.array(list(map(len, edges))), settings) for fold in range(fold_cnt)]
-    stored = ScratchTable(_binned_rows(table, features, edges, groups, priors).repartition(task_cnt), "boosting")
-    try:
-        stored.rows.persist()
-        while works := {fold: training.work() for fold, training in enumerate(trainings) if not training.is_done}:
-            if any(len(work.new_trees) >= ROUNDS_PER_CHECKPOINT for work in works.values()):
-                outdated, stored = stored, ScratchTable(_with_current_margins(stored.rows, works), "boosting")
-                outdated.remove()
-                stored.rows.persist()
-                for training in trainings:
-                    training.stored_cnt = len(training.trees)
-            else:
-                for fold, findings in _run_pass(stored.rows, works, settings, task_cnt).items():
-                    trainings[fold].advance(findings)
-    finally:
-        stored.remove()
+    bin_cnts = np.array(list(map(len, edges)))
+    trainings = [_FoldTraining(fold, bin_cnts, len(groups), settings) for fold in range(fold_cnt)]
+    _boost(_binned_rows(table, features, edges, groups, priors), trainings, task_cnt)
 
     models = [
         FoldModel(
@@ -320,12 +335,3 @@ def fit_boosted_folds(
         for prior, training, group_sizes in zip(priors, trainings, held_out)
     ]
     return FoldModels(tuple(features), tuple(groups), models)
-
-
-def _on_raw_values(tree: Tree, edges: list[np.ndarray]) -> Tree:
-    """The tree with bin numbers replaced by their upper edges, so that scoring needs no binning."""
-    thresholds = [
-        edges[feature][int(last_bin)] if np.isfinite(last_bin) else np.inf
-        for feature, last_bin in zip(tree.feature, tree.threshold)
-    ]
-    return replace(tree, threshold=np.array(thresholds))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agelens.functions.labels import AGE_GROUPS, likeliest_group, majority_vote
+from agelens.functions.labels import likeliest_group, majority_vote, per_group
 from agelens.functions.text import category_text
 from agelens.learning.folds import assign_folds_in_id_order
 from agelens.operators.joins import lookup, with_known_size
@@ -13,9 +13,8 @@ from agelens.operators.joins import lookup, with_known_size
 
 def _commonest_outside(fold: int) -> Column:
     """Aggregate: the commonest group among the rows of other folds, the lowest on ties; null without any."""
-    outside = F.col("fold") != fold
-    counts = F.array(*[F.count_if(outside & (F.col("age_group") == group)) for group in AGE_GROUPS])
-    return F.when(F.bool_or(outside), likeliest_group(counts))
+    counts = per_group(f"count_if(fold != {fold} AND age_group = {{0}})")
+    return F.when(F.bool_or(F.col("fold") != fold), likeliest_group(counts))
 
 
 class DeviceRules:

@@ -77,7 +77,7 @@ class FoldModels:
 
     def _probabilities(self, fold: int, rows: np.ndarray) -> np.ndarray:
         slots = np.zeros((len(rows), len(AGE_GROUPS)))
-        slots[:, self.groups] = softmax(self.folds[fold].margins(rows))
+        slots[:, self.groups] = softmax(self.folds[fold].margins(rows)).T
         return slots
 
     def probabilities(self, fold: Column) -> Column:
@@ -85,7 +85,7 @@ class FoldModels:
 
         @F.arrow_udf("array<double>")
         def probabilities(vectors: pa.Array, folds: pa.Array) -> pa.Array:
-            rows, folds = to_matrix(vectors, len(self.features)), folds.to_numpy()
+            rows, folds = to_matrix(vectors), folds.to_numpy()
             result = np.empty((len(rows), len(AGE_GROUPS)))
             for number in np.unique(folds):
                 result[folds == number] = self._probabilities(number, rows[folds == number])
@@ -98,7 +98,7 @@ class FoldModels:
 
         @F.arrow_udf("array<array<double>>")
         def probabilities_per_fold(vectors: pa.Array) -> pa.Array:
-            rows = to_matrix(vectors, len(self.features))
+            rows = to_matrix(vectors)
             return to_lists(np.stack([self._probabilities(fold, rows) for fold in range(len(self.folds))], axis=1))
 
         return probabilities_per_fold(feature_vector(self.features))
@@ -124,7 +124,7 @@ class FoldModels:
 
         @F.arrow_udf("array<double>")
         def contributions(vectors: pa.Array, labels: pa.Array) -> pa.Array:
-            rows, slots = to_matrix(vectors, len(self.features)), np.searchsorted(self.groups, labels.to_numpy())
+            rows, slots = to_matrix(vectors), np.searchsorted(self.groups, labels.to_numpy())
             credit, row_numbers = np.zeros(rows.shape), np.arange(len(rows))
             for tree in (tree for model in self.folds for tree in model.trees):
                 lead = tree.scores - tree.scores.mean(axis=1, keepdims=True, dtype=np.float64)

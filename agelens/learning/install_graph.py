@@ -7,14 +7,12 @@ vectors are written out after every step, which keeps the plan short and a lost
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agelens.functions.labels import AGE_GROUPS, count_per_group, total_over_groups
-from agelens.functions.numbers import elementwise
+from agelens.functions.labels import AGE_GROUPS, count_per_group, per_group, total_over_groups
+from agelens.functions.numbers import array_of
 from agelens.operators.demographics import app_age_counts
 from agelens.operators.installs import has_apps, installs
 from agelens.operators.joins import HotKeys, lookup
@@ -35,17 +33,17 @@ class _Graph:
         self._lists, self._width = lists, width
         self._popular_apps = HotKeys(installs(lists), "appid")
 
-    def to_users(self, apps: DataFrame, aggregate: Callable[[Column], Column]) -> DataFrame:
-        """Each user's `aggregate` of their apps' vectors."""
+    def to_users(self, apps: DataFrame, aggregate: str) -> DataFrame:
+        """Each user's `aggregate`, 'sum' or 'avg', of their apps' vectors."""
         edges = lookup(installs(self._lists), apps, "appid", hot=self._popular_apps)
-        return edges.groupBy("uid").agg(elementwise(aggregate, "vector", self._width).alias("vector"))
+        return edges.groupBy("uid").agg(array_of(aggregate + "(vector[{0}])", self._width).alias("vector"))
 
     def to_apps(self, users: DataFrame, fixed_part: DataFrame | None = None) -> DataFrame:
         """Each app's sum of its users' vectors, and of its vector in `fixed_part`."""
         edges = installs(self._lists.join(users, "uid")).select("appid", "vector")
         if fixed_part is not None:
             edges = edges.unionByName(fixed_part)
-        return edges.groupBy("appid").agg(elementwise(F.sum, "vector", self._width).alias("vector"))
+        return edges.groupBy("appid").agg(array_of("sum(vector[{0}])", self._width).alias("vector"))
 
 
 def propagate_labels(labelled: DataFrame, installed: DataFrame, steps: int = PROPAGATION_STEPS) -> DataFrame:
@@ -62,11 +60,11 @@ def propagate_labels(labelled: DataFrame, installed: DataFrame, steps: int = PRO
 
     graph = _Graph(lists, len(AGE_GROUPS))
     # Every user's scores add up to 1, so an app's sums add up to its number of users.
-    mean = F.array(*[F.col("vector")[group] / F.col("user_cnt") for group in AGE_GROUPS]).alias("vector")
+    mean = per_group("vector[{0}] / user_cnt").alias("vector")
     users = lists.select("uid", priors.alias("vector"))
     for _ in range(steps):
         sums = graph.to_apps(users, known_part).withColumn("user_cnt", total_over_groups("vector"))
-        users = graph.to_users(materialize(sums.select("appid", mean), "app-scores"), F.avg)
+        users = graph.to_users(materialize(sums.select("appid", mean), "app-scores"), "avg")
 
     prior = priors[F.col("age_group")]
     scores = users.select("uid", F.posexplode("vector").alias("age_group", "score")).where(prior > 0)
@@ -89,13 +87,13 @@ def latent_factors(installed: DataFrame, factor_cnt: int = FACTOR_CNT, seed: int
     """
     lists, width = has_apps(installed), factor_cnt + SPARE_FACTOR_CNT
     graph = _Graph(lists, width)
-    noise = F.array(*[F.xxhash64(F.lit(seed), F.lit(position), "uid") / 2.0**63 for position in range(width)])
+    noise = array_of(f"xxhash64({seed}, {{0}}, uid) / pow(2, 63)", width)
     users = lists.select("uid", noise.alias("vector"))
     for step in range(POWER_STEPS + 1):
         sums = materialize(graph.to_apps(users), "app-factors")
         kept = width if step < POWER_STEPS else factor_cnt
         orthonormal = times_matrix(F.col("vector"), _orthonormalizer(sums, width, kept))
-        users = graph.to_users(sums, F.sum).withColumn("vector", orthonormal)
+        users = graph.to_users(sums, "sum").withColumn("vector", orthonormal)
 
     return (
         users.select(F.lit("user"), F.col("uid").cast("string"), "vector")

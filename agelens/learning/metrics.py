@@ -69,7 +69,8 @@ def errors_per_segment(predictions: DataFrame, devices: DataFrame, active_users:
     """Wrong and far-off predictions by age group, gender, carrier and presence in `active_users`."""
     miss = F.abs(F.col("prediction") - F.col("age_group"))
     return (
-        predictions.join(devices, "uid", "left")
+        predictions.select("uid", "age_group", "prediction")
+        .join(devices, "uid", "left")
         .join(active_users.select("uid", F.lit("yes").alias("has_usage")), "uid", "left")
         .select(
             miss.alias("miss"),

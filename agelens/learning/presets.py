@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from agelens.learning.boosting import BoostingSettings
+from agelens.concurrency import run_together
+from agelens.learning.boosting import BoostingSettings, fit_boosted_folds
+from agelens.learning.fold_models import FoldModels
 from agelens.operators import matrix
-from agelens.operators.audience import audience_profiles
+from agelens.operators.audience import audience_profiles, statistics_and_first_user
 from agelens.operators.catalogue import Catalogue
 from agelens.operators.installs import rank_by_installs
-from agelens.operators.scaling import Scale, fit_scales, standardize
+from agelens.operators.scaling import Scale, standardize
 from agelens.operators.usage_features import category_features, usage_features
 from agelens.operators.vocabulary import Vocabulary
 from agelens.sources.inputs import Inputs
@@ -35,44 +38,58 @@ def saved_usage_features(inputs: Inputs, catalogue: Catalogue, result_dir: str)
     return save_and_reload(usage_features(inputs.usage, catalogue), f"{result_dir}/user_usage_features")
 
 
-def saved_app_profiles(inputs: Inputs, catalogue: Catalogue, user_categories: DataFrame, result_dir: str) -> DataFrame:
-    """The per-app table, saved under `<result_dir>/app_audience_profile` and read back."""
-    ranks = rank_by_installs(inputs.installed)
-    profiles = audience_profiles(inputs.usage, inputs.devices, catalogue, user_categories, ranks)
-    return save_and_reload(profiles, f"{result_dir}/app_audience_profile")
+def _user_categories(inputs: Inputs, catalogue: Catalogue) -> DataFrame:
+    return materialize(category_features(inputs.usage, catalogue), "user-categories")
+
+
+def saved_app_profiles(inputs: Inputs, catalogue: Catalogue, result_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The per-app table, saved under `<result_dir>/app_audience_profile` and read back, and the two category
+    features per user that went into it."""
+    apps, categories, ranks = run_together(
+        inputs.spark,
+        lambda: statistics_and_first_user(inputs.usage, inputs.devices),
+        lambda: _user_categories(inputs, catalogue),
+        lambda: rank_by_installs(inputs.installed),
+    )
+    profiles = audience_profiles(apps, inputs.devices, catalogue, categories, ranks)
+    return save_and_reload(profiles, f"{result_dir}/app_audience_profile"), categories
 
 
 def build_user_matrix(
-    inputs: Inputs, cohort: DataFrame, result_dir: str, encoding: Encoding | None = None
+    inputs: Inputs, cohort: DataFrame, result_dir: str, encoding: Encoding | None = None, scaled: Sequence[str] = ()
 ) -> tuple[DataFrame, Encoding]:
-    """The cohort's 32 features. Without an `encoding`, one is fitted on the labelled users of `inputs`."""
-    if encoding is None:
-        encoding = Encoding(Catalogue(inputs.app_info), matrix.fit_profile_codes(inputs.labelled, inputs.devices))
-    profiles = matrix.profile_features(cohort, inputs.devices, inputs.behaviour, encoding.codes)
-    usage = saved_usage_features(inputs, encoding.catalogue, result_dir)
-    return matrix.user_matrix(profiles, inputs.installed, usage), encoding
+    """The cohort's 32 features, with the `scaled` usage features as z-scores.
 
+    Without an `encoding`, one is fitted on the labelled users of `inputs`.
+    """
+    catalogue = encoding.catalogue if encoding else Catalogue(inputs.app_info)
 
-def build_standardized_matrix(
-    inputs: Inputs, cohort: DataFrame, result_dir: str, encoding: Encoding | None = None
-) -> tuple[DataFrame, Encoding]:
-    """As `build_user_matrix`, with three features as z-scores. A fit takes the cohort's train rows."""
-    rows, encoding = build_user_matrix(inputs, cohort, result_dir, encoding)
-    if not encoding.scales:
-        training = matrix.only_cohort(rows, matrix.TRAIN)
-        encoding = replace(encoding, scales=fit_scales(training, matrix.STANDARDIZED_FEATURES))
-    return standardize(rows, encoding.scales), encoding
+    def code_profiles() -> tuple[Vocabulary, DataFrame]:
+        fitted = encoding.codes if encoding else matrix.fit_profile_codes(inputs.labelled, inputs.devices)
+        return fitted, matrix.profile_features(cohort, inputs.devices, inputs.behaviour, fitted)
+
+    usage, (codes, profiles) = run_together(
+        inputs.spark, lambda: saved_usage_features(inputs, catalogue, result_dir), code_profiles
+    )
+    if encoding is None:
+        encoding = Encoding(catalogue, codes, matrix.fit_usage_scales(inputs.labelled, usage, scaled) if scaled else {})
+    return standardize(matrix.user_matrix(profiles, inputs.installed, usage), encoding.scales), encoding
 
 
 def build_audience_matrix(
     inputs: Inputs, cohort: DataFrame, result_dir: str, encoding: Encoding | None = None
 ) -> tuple[DataFrame, Encoding]:
     """The cohort's 35 features from the audiences of their apps. A fit profiles the apps in `inputs`."""
-    catalogue = encoding.catalogue if encoding else Catalogue(inputs.app_info)
-    categories = materialize(category_features(inputs.usage, catalogue), "user-categories")
     if encoding is None:
-        profiles = saved_app_profiles(inputs, catalogue, categories, result_dir)
-        encoding = Encoding(catalogue, matrix.fit_system_codes(inputs.labelled, inputs.devices), {}, profiles)
+        catalogue = Catalogue(inputs.app_info)
+        (profiles, categories), codes = run_together(
+            inputs.spark,
+            lambda: saved_app_profiles(inputs, catalogue, result_dir),
+            lambda: matrix.fit_system_codes(inputs.labelled, inputs.devices),
+        )
+        encoding = Encoding(catalogue, codes, app_profiles=profiles)
+    else:
+        categories = _user_categories(inputs, encoding.catalogue)
     rows = matrix.audience_matrix(
         cohort, inputs.devices, inputs.installed, encoding.app_profiles, categories, encoding.codes
     )
@@ -81,12 +98,17 @@ def build_audience_matrix(
 
 @dataclass(frozen=True)
 class Preset:
+    """`build_matrix` takes the arguments of `build_audience_matrix`, and its result has the `features`."""
+
     name: str
     build_matrix: Callable[..., tuple[DataFrame, Encoding]]
     features: tuple[str, ...]
     fold_cnt: int
     boosting: BoostingSettings
 
+    def fit(self, folded: DataFrame) -> FoldModels:
+        return fit_boosted_folds(folded, self.features, self.fold_cnt, self.boosting)
+
     def with_round_limit(self, round_limit: int | None) -> Preset:
         """The same recipe with another limit on boosting rounds; None keeps its own."""
         if round_limit is None:
@@ -98,7 +120,7 @@ PLAIN = Preset("plain", build_user_matrix, matrix.USER_FEATURES, fold_cnt=3, boo
 
 STANDARDIZED = Preset(
     "standardized",
-    build_standardized_matrix,
+    partial(build_user_matrix, scaled=matrix.STANDARDIZED_FEATURES),
     matrix.USER_FEATURES,
     fold_cnt=3,
     boosting=BoostingSettings(learning_rate=0.12, max_depth=None, max_bins=255),

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agelens.concurrency import run_concurrently
-from agelens.functions.numbers import elementwise, squared_distance
+from agelens.functions.constants import constant
+from agelens.functions.numbers import array_of, squared_distance
 from agelens.operators.catalogue import Catalogue
 from agelens.operators.installs import installed_categories
 from agelens.operators.small_tables import small_table
@@ -23,8 +24,9 @@ TOLERANCE = 5e-4
 
 def _with_distances(assigned: DataFrame, width: int) -> tuple[DataFrame, set[int]]:
     """Add `squared_distance` to the mean of the row's segment. Also returns the segments that have users."""
-    centres = dict(assigned.groupBy("segment").agg(elementwise(F.avg, "mix", width)).collect())
-    centre = F.create_map(*[F.lit(item) for pair in centres.items() for item in pair])[F.col("segment")]
+    centres = dict(assigned.groupBy("segment").agg(array_of("avg(mix[{0}])", width)).collect())
+    by_segment = constant([centres.get(segment) for segment in range(max(centres) + 1)], "array<array<double>>")
+    centre = by_segment[F.col("segment")]
     return assigned.withColumn("squared_distance", squared_distance("mix", centre)), set(centres)
 
 
@@ -37,7 +39,7 @@ def segment_users(installed: DataFrame, catalogue: Catalogue, segment_cnt: int =
     if users.isEmpty():
         return small_table(users.sparkSession, [], "uid long, segment int, squared_distance double")
 
-    points, width = users.withColumn("features", array_to_vector("mix")), len(catalogue.categories)
+    points, width = users.withColumn("features", array_to_vector("mix")), catalogue.category_cnt
     estimator = KMeans(k=segment_cnt, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment")
     fits = run_concurrently(users.sparkSession, lambda seed: estimator.fit(points, {estimator.seed: seed}), SEEDS)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
@@ -48,6 +50,6 @@ def segment_users(installed: DataFrame, catalogue: Catalogue, segment_cnt: int =
         worst = assigned.orderBy(F.desc("squared_distance"), "uid").first()
         if worst.squared_distance < 1e-24:
             break
-        moved = F.when(F.col("mix") == F.lit(worst.mix), segment).otherwise(F.col("segment"))
+        moved = F.when(F.col("mix") == constant(worst.mix, "array<double>"), segment).otherwise(F.col("segment"))
         assigned, _ = _with_distances(assigned.withColumn("segment", moved), width)
     return assigned.select("uid", "segment", "squared_distance")

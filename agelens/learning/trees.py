@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,6 +13,13 @@ import numpy as np
 UNIT = 2**12
 
 
+class Split(NamedTuple):
+    gain: float
+    feature_position: int
+    last_left_cell: int
+    row_cnts: tuple[int, int]
+
+
 @dataclass
 class Tree:
     """Nodes as parallel arrays, the root first.
@@ -64,51 +72,37 @@ def add_scores(margins: np.ndarray, rows: np.ndarray, trees: Sequence[Tree]) ->
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:
-    odds = np.exp(margins - margins.max(axis=1, keepdims=True).astype(np.float64))
-    return odds / odds.sum(axis=1, keepdims=True)
+    """Probabilities, groups by rows, from margins, rows by groups."""
+    by_group = np.ascontiguousarray(margins.T, np.float64)
+    odds = np.exp(by_group - by_group.max(axis=0))
+    return odds / odds.sum(axis=0)
 
 
 def derivatives(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and second derivatives of the log loss, groups by rows, in units of 1 / UNIT."""
-    probabilities = np.ascontiguousarray(softmax(margins).T)
-    is_label = np.arange(margins.shape[1])[:, None] == labels
+    probabilities = softmax(margins)
+    is_label = np.arange(len(probabilities))[:, None] == labels
     return np.rint((probabilities - is_label) * UNIT), np.ceil(probabilities * (1 - probabilities) * UNIT)
 
 
-def sums_per_cell(cells: np.ndarray, weights: np.ndarray, cell_cnt: int) -> np.ndarray:
-    """Per cell, the number of rows and then the sum of each line of `weights`.
-
-    `cells` has a column for each row, and as many lines as there are cells that a row falls into.
-    """
-    flat = cells.ravel()
-    sums = np.empty((1 + len(weights), cell_cnt), np.int64)
-    sums[0] = np.bincount(flat, minlength=cell_cnt)
-    for line, weight in enumerate(weights, start=1):
-        sums[line] = np.bincount(flat, np.tile(weight, len(cells)), cell_cnt)
-    return sums
+def sums_per_cell(cells: np.ndarray, weights: Sequence[np.ndarray], cell_cnt: int) -> np.ndarray:
+    """A line with the number of rows in each cell, then one with the cells' sums for each of `weights`."""
+    return np.array([np.bincount(cells, weight, cell_cnt) for weight in (None, *weights)], np.int64)
 
 
-def best_split(histogram: np.ndarray, bin_cnts: np.ndarray, min_leaf_rows: int, l2: float) -> list[float]:
-    """[gain, feature position, last bin on the left, rows left, rows right] for one node.
+def best_splits(histograms: np.ndarray, min_leaf_rows: int, l2: float) -> Iterator[Split]:
+    """Each node's best split, from the rows and the gradient sums per node, feature and cell.
 
-    `histogram` is `sums_per_cell` of the gradients over the bins of one feature after another. The gain is
-    the drop in their squared error, over all groups; it is 0 if no split leaves enough rows on both sides.
+    The gain is the drop in the gradients' squared error; it is 0 if no split leaves enough rows on both sides.
     """
-    total = histogram[:, : bin_cnts[0]].sum(axis=1, keepdims=True)
-    position = np.repeat(np.arange(len(bin_cnts)), bin_cnts)
-    filled = np.flatnonzero(histogram[0])
-    # Each feature's bins add up to the node's total, so the running sum restarts by subtracting it.
-    left = histogram.take(filled, axis=1).cumsum(axis=1) - total * position[filled]
-    allowed = np.flatnonzero(np.minimum(left[0], total[0] - left[0]) >= min_leaf_rows)
-    if not len(allowed):
-        return [0.0] * 5
 
     def fit(sums: np.ndarray) -> np.ndarray:
-        return np.square(sums[1:] / UNIT).sum(axis=0) / (sums[0] + l2)
-
-    left = left.take(allowed, axis=1)
-    gains = fit(left) + fit(total - left) - fit(total)
-    best = gains.argmax()
-    cell = filled[allowed[best]]
-    last_bin = cell - bin_cnts[: position[cell]].sum()
-    return np.array([gains[best], position[cell], last_bin, left[0, best], total[0, 0] - left[0, best]]).tolist()
+        return np.square(sums[1] / UNIT) / (np.maximum(sums[0], 1) + l2)
+
+    left = histograms.cumsum(axis=-1)
+    total = left[..., -1:]
+    right = total - left
+    gains = (fit(left) + fit(right) - fit(total)) * (np.minimum(left[0], right[0]) >= min_leaf_rows)
+    for node, node_gains in enumerate(gains):
+        best = (node, *divmod(int(node_gains.argmax()), gains.shape[-1]))
+        yield Split(gains[best], *best[1:], (left[0][best], right[0][best]))

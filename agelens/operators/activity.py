@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agelens.functions.calendar import WEEK_DAYS, day_count, day_mask, is_weekend, period_of, week_start
-from agelens.functions.numbers import sum_or_zero
+from agelens.functions.numbers import for_each, sum_or_zero
 from agelens.operators.catalogue import Catalogue
 from agelens.operators.joins import HotKeys
 from agelens.operators.usage_features import MEASURES
@@ -20,17 +20,16 @@ TOP_APP_CNT = 5
 
 def _having(usage: DataFrame, *columns: str) -> DataFrame:
     """The rows where none of `columns` is null. Unlike `dropna`, this filter reaches the scan."""
-    for name in columns:
-        usage = usage.where(F.col(name).isNotNull())
-    return usage
+    return usage.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def _user_app_totals(usage: DataFrame) -> DataFrame:
-    return usage.groupBy("uid", "appid").agg(
+def _totals_per_period(usage: DataFrame) -> DataFrame:
+    """One row per user, app and calendar period, with its rows, time, launches and mask of days."""
+    return usage.groupBy("uid", "appid", period_of("use_date").alias("period")).agg(
         F.count("*").alias("event_cnt"),
         sum_or_zero("duration").alias("duration_sum"),
         sum_or_zero("times").alias("times_sum"),
-        F.sort_array(F.collect_set("use_date")).alias("dates"),
+        day_mask("use_date").alias("days"),
     )
 
 
@@ -38,8 +37,9 @@ def top_apps(usage: DataFrame, app_cnt: int = TOP_APP_CNT) -> DataFrame:
     """Each user's apps with the most total time, ties by id. Spark applies the limit before the shuffle too."""
     by_time = Window.partitionBy("uid").orderBy(F.desc("duration_sum"), "appid")
     return (
-        _user_app_totals(_having(usage, "uid", "appid"))
-        .withColumn("day_cnt", F.size("dates").cast("long"))
+        _totals_per_period(_having(usage, "uid", "appid"))
+        .groupBy("uid", "appid")
+        .agg(*for_each(MEASURES, "sum({0}_sum) AS {0}_sum"), day_count("days").alias("day_cnt"))
         .select("uid", F.row_number().over(by_time).alias("app_rank"), "appid", "duration_sum", "times_sum", "day_cnt")
         .where(F.col("app_rank") <= app_cnt)
     )
@@ -47,18 +47,18 @@ def top_apps(usage: DataFrame, app_cnt: int = TOP_APP_CNT) -> DataFrame:
 
 def category_usage(usage: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Each user's rows, apps, days, time and launches per category, and the category's share of their rows."""
-    totals = ("event_cnt", "app_cnt", "duration_sum", "times_sum")
-    pairs = _user_app_totals(_having(usage, "uid")).withColumn("app_cnt", F.col("appid").isNotNull().cast("long"))
-    # A pair is repeated for each of its dates, and brings its totals along with the first.
-    is_first = F.coalesce("position", F.lit(0)) == 0
+    totals = for_each(("event_cnt", "app_cnt", "duration_sum", "times_sum"), "sum({0}) AS {0}")
+    is_first_period = F.row_number().over(Window.partitionBy("uid", "appid").orderBy("period")) == 1
+    periods = _totals_per_period(_having(usage, "uid")).withColumn(
+        "app_cnt", (is_first_period & F.col("appid").isNotNull()).cast("long")
+    )
     return (
-        catalogue.once_per_category(pairs, HotKeys(usage, "appid"))
-        .select("uid", "category", *totals, F.posexplode_outer("dates").alias("position", "use_date"))
-        .groupBy("uid", "category", period_of("use_date"))
-        .agg(day_mask("use_date").alias("days"), *[F.sum(F.when(is_first, F.col(n))).alias(n) for n in totals])
+        catalogue.once_per_category(periods, HotKeys(usage, "appid"))
+        .groupBy("uid", "category", "period")
+        .agg(F.bit_or("days").alias("days"), *totals)
         .repartition("uid")
         .groupBy("uid", "category")
-        .agg(day_count("days").alias("day_cnt"), *[F.sum(name).alias(name) for name in totals])
+        .agg(day_count("days").alias("day_cnt"), *totals)
         .withColumn("event_share", F.col("event_cnt") / F.sum("event_cnt").over(Window.partitionBy("uid")))
         .select("uid", "category", "event_cnt", "app_cnt", "day_cnt", "duration_sum", "times_sum", "event_share")
     )
@@ -100,7 +100,9 @@ def _visits_and_lapses(usage: DataFrame) -> DataFrame:
     enters, lapses = (days.isNull() | (days >= WEEK_DAYS) for days in (gap, wait))
     is_visit = F.col("is_visit")
     return (
-        _user_app_totals(_having(usage, "uid", "appid", "use_date"))
+        _having(usage, "uid", "appid", "use_date")
+        .groupBy("uid", "appid")
+        .agg(F.sort_array(F.collect_set("use_date")).alias("dates"))
         .select("uid", "appid", "dates", F.posexplode("dates").alias("position", "use_date"))
         .withColumn("is_visit", F.explode(F.when(lapses, F.lit([True, False])).otherwise(F.lit([True]))))
         .select(

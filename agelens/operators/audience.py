@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agelens.functions.numbers import duration_per_launch
+from agelens.functions.numbers import duration_per_launch, for_each
 from agelens.operators.catalogue import Catalogue
 from agelens.operators.joins import HotKeys, lookup
 from agelens.operators.usage_features import CATEGORY_FEATURES
@@ -23,8 +23,8 @@ MEASURES = EVENT_MEASURES + DEVICE_MEASURES
 STATISTICS = tuple(f"{measure}_{figure}" for measure in MEASURES for figure in ("max", "min", "mean"))
 FIRST_USER_ATTRIBUTES = ("city", "prodname", "color", "ct", "carrier")
 
-# The parts that a summary keeps of each measure, and how two summaries' parts combine.
-_MERGE_OF_PART = {"cnt": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+# Orders by date, then by user, with nulls last. Unlike a struct, one number keeps the aggregate hash-based.
+_ARRIVAL = "coalesce(unix_date(first_date), 1e10BD) * 1e20BD + coalesce(uid, 1e19BD)"
 
 
 def event_measures(usage: DataFrame) -> DataFrame:
@@ -39,60 +39,56 @@ def event_measures(usage: DataFrame) -> DataFrame:
 
 
 def device_measures(devices: DataFrame) -> DataFrame:
-    return devices.select("uid", *[F.col(measure).cast("double") for measure in DEVICE_MEASURES])
+    return devices.select("uid", *for_each(DEVICE_MEASURES, "double({0}) AS {0}"))
 
 
 def statistics_of_events(events: DataFrame) -> DataFrame:
     """Each app's rows and thirty statistics as a single aggregate, which a stream can keep as state."""
-    figures = {"max": F.max, "min": F.min, "mean": F.avg}
-    statistics = [figure(measure).alias(f"{measure}_{name}") for measure in MEASURES for name, figure in figures.items()]
+    statistics = for_each(MEASURES, "max({0}) AS {0}_max", "min({0}) AS {0}_min", "avg({0}) AS {0}_mean")
     return events.groupBy("appid").agg(F.count("*").alias("event_cnt"), *statistics)
 
 
-def _summarize_per_user(usage: DataFrame, devices: DataFrame) -> DataFrame:
-    """A summary per app and user. Reducing first means the device join moves these pairs, not the log."""
-    event_parts = [
-        aggregate(measure).alias(f"{measure}_{part}")
-        for measure in EVENT_MEASURES
-        for part, aggregate in (_MERGE_OF_PART | {"cnt": F.count}).items()
-    ]
+def summarize_audience(usage: DataFrame, devices: DataFrame, more: Sequence[Column] = ()) -> DataFrame:
+    """One row per app: its log rows, and each measure's count, sum, minimum and maximum over them.
+
+    The log is reduced to pairs of app and user first, so the device join moves those and not its rows. Any
+    `more` aggregates see these pairs, with their `first_date`.
+    """
+    event_parts = for_each(
+        EVENT_MEASURES, "count({0}) AS {0}_cnt", "sum({0}) AS {0}_sum", "min({0}) AS {0}_min", "max({0}) AS {0}_max"
+    )
+    device_parts = for_each(
+        DEVICE_MEASURES,
+        "sum(if({0} IS NULL, 0, event_cnt)) AS {0}_cnt",
+        "sum({0} * event_cnt) AS {0}_sum",
+        "min({0}) AS {0}_min",
+        "max({0}) AS {0}_max",
+    )
     pairs = (
         event_measures(usage)
         .groupBy("uid", "appid")
         .agg(F.count("*").alias("event_cnt"), F.min("use_date").alias("first_date"), *event_parts)
     )
-    device_parts = {}
-    for measure in DEVICE_MEASURES:
-        value = F.col(measure)
-        device_parts |= {
-            f"{measure}_cnt": F.when(value.isNotNull(), F.col("event_cnt")).otherwise(0),
-            f"{measure}_sum": value * F.col("event_cnt"),
-            f"{measure}_min": value,
-            f"{measure}_max": value,
-        }
-    return lookup(pairs, device_measures(devices), "uid", hot=HotKeys(usage, "uid")).withColumns(device_parts)
+    return (
+        lookup(pairs, device_measures(devices), "uid", hot=HotKeys(usage, "uid"))
+        .groupBy("appid")
+        .agg(*_merged_parts(EVENT_MEASURES), *device_parts, *more)
+    )
 
 
-def merge_audience_summaries(stacked: DataFrame, more: Sequence[Column] = ()) -> DataFrame:
-    """One summary row per app, with any `more` aggregates."""
-    parts = [
-        aggregate(f"{measure}_{part}").alias(f"{measure}_{part}")
-        for measure in MEASURES
-        for part, aggregate in _MERGE_OF_PART.items()
-    ]
-    return stacked.groupBy("appid").agg(F.sum("event_cnt").alias("event_cnt"), *parts, *more)
+def _merged_parts(measures: Sequence[str]) -> list[Column]:
+    parts = ("sum({0}_cnt) AS {0}_cnt", "sum({0}_sum) AS {0}_sum", "min({0}_min) AS {0}_min", "max({0}_max) AS {0}_max")
+    return [F.sum("event_cnt").alias("event_cnt"), *for_each(measures, *parts)]
 
 
-def summarize_audience(usage: DataFrame, devices: DataFrame) -> DataFrame:
-    """One row per app: its log rows, and each measure's count, sum, minimum and maximum over them."""
-    return merge_audience_summaries(_summarize_per_user(usage, devices))
+def merge_audience_summaries(stacked: DataFrame, more: Sequence[Column] = ()) -> DataFrame:
+    """One summary row per app from several, with any `more` aggregates."""
+    return stacked.groupBy("appid").agg(*_merged_parts(MEASURES), *more)
 
 
 def with_means(summaries: DataFrame) -> DataFrame:
     """Complete the thirty statistics. Means weigh log rows equally, not users."""
-    return summaries.withColumns(
-        {f"{measure}_mean": F.try_divide(f"{measure}_sum", f"{measure}_cnt") for measure in MEASURES}
-    )
+    return summaries.select("*", *for_each(MEASURES, "try_divide({0}_sum, {0}_cnt) AS {0}_mean"))
 
 
 def audience_statistics(usage: DataFrame, devices: DataFrame) -> DataFrame:
@@ -100,24 +96,25 @@ def audience_statistics(usage: DataFrame, devices: DataFrame) -> DataFrame:
     return with_means(summarize_audience(usage, devices)).select("appid", *STATISTICS)
 
 
+def statistics_and_first_user(usage: DataFrame, devices: DataFrame) -> DataFrame:
+    """`audience_statistics` as a written table, with the `uid` of each app's earliest date, then lowest id."""
+    summaries = summarize_audience(usage, devices, [F.min_by("uid", F.expr(_ARRIVAL)).alias("uid")])
+    return materialize(with_means(summaries).select("appid", "uid", *STATISTICS), "app-statistics")
+
+
 def audience_profiles(
-    usage: DataFrame, devices: DataFrame, catalogue: Catalogue, user_categories: DataFrame, ranks: DataFrame
+    apps: DataFrame, devices: DataFrame, catalogue: Catalogue, user_categories: DataFrame, ranks: DataFrame
 ) -> DataFrame:
-    """One row per used app: its statistics, category and install rank, and a sketch of its first user.
+    """`statistics_and_first_user` completed with each app's category, install rank and first user's attributes.
 
-    The first user has the app's earliest date, then the lowest id, with nulls last. `user_categories` holds
-    the two category features per user, and `ranks` holds `number_sort` per app.
+    `user_categories` holds the two category features per user, and `ranks` holds `number_sort` per app.
     """
-    arrival = F.struct(F.col("first_date").isNull(), "first_date", F.col("uid").isNull(), "uid")
-    summaries = merge_audience_summaries(_summarize_per_user(usage, devices), [F.min(arrival)["uid"].alias("uid")])
-    apps = materialize(with_means(summaries).select("appid", "uid", *STATISTICS), "app-statistics")
-
     first_users = HotKeys(apps, "uid")
     apps = lookup(apps, devices.select("uid", *FIRST_USER_ATTRIBUTES), "uid", hot=first_users)
     apps = lookup(apps, user_categories, "uid", hot=first_users)
-    return catalogue.with_primary_category(apps.join(ranks, "appid", "left")).select(
+    return catalogue.with_codes(catalogue.with_primary_category(apps.join(ranks, "appid", "left"))).select(
         "appid",
-        catalogue.code_of(F.col("primary_category")).alias("category"),
+        F.col("category_code").alias("category"),
         *CATEGORY_FEATURES,
         *FIRST_USER_ATTRIBUTES,
         *STATISTICS,

@@ -4,73 +4,74 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agelens.functions.constants import constant
 from agelens.operators.joins import HotKeys, lookup
+from agelens.operators.numbering import number_rows
 
 # The category reported for an app that has none, spelt as existing consumers expect it.
 UNKNOWN_CATEGORY = "unknow"
 
-# Categories are a taxonomy, and each is a slot in per-user vectors. More than this means a wrong column.
-MAX_CATEGORIES = 50_000
+# Up to this many category names become a constant in the plans. More stay a table, and are joined.
+MAX_INLINE_CATEGORIES = 1_000
 
 
 class Catalogue:
-    """Views of `app_info`, which may list an app under several categories, twice, or under none."""
+    """Views of `app_info`, which may list an app under several categories, twice, or under none.
 
-    def __init__(self, app_info: DataFrame):
-        self.rows = app_info
-        self._categorized = app_info.where(F.col("category").isNotNull())
+    A category's code is its position from 0 among the distinct names, in code point order.
+    """
 
-    @cached_property
-    def categories(self) -> list[str]:
-        """The category names in code point order. A name's position is its code."""
-        found = self._categorized.select("category").distinct().orderBy("category").take(MAX_CATEGORIES + 1)
-        if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"The catalogue has more than {MAX_CATEGORIES} categories")
-        return [row.category for row in found]
+    def __init__(self, app_info: DataFrame, max_inline: int = MAX_INLINE_CATEGORIES):
+        self.rows, self._max_inline = app_info, max_inline
+        self._categorized = app_info.where("category IS NOT NULL")
 
     @cached_property
-    def _names(self) -> Column:
-        return F.lit(self.categories).cast("array<string>")
+    def _inline_names(self) -> list[str] | None:
+        found = self._categorized.select("category").distinct().orderBy("category").take(self._max_inline + 1)
+        return [row.category for row in found] if len(found) <= self._max_inline else None
 
-    def code_of(self, category: Column) -> Column:
-        """The category's code; null for null and for names outside the catalogue."""
-        return (F.nullif(F.array_position(self._names, category), F.lit(0)) - 1).cast("int")
+    @cached_property
+    def _numbered_names(self) -> DataFrame:
+        numbered = number_rows(self._categorized.select("category").distinct(), ["category"], "code", start=0)
+        return numbered.selectExpr("category", "int(code) AS category_code")
 
-    def name_of(self, code: Column) -> Column:
-        return F.get(self._names, code)
+    @cached_property
+    def category_cnt(self) -> int:
+        return self._numbered_names.count() if self._inline_names is None else len(self._inline_names)
+
+    def with_codes(self, table: DataFrame) -> DataFrame:
+        """Add the `category_code` of each `category`; null for null and for names outside the catalogue."""
+        if self._inline_names is None:
+            return lookup(table, self._numbered_names, "category")
+        position = F.array_position(constant(self._inline_names, "array<string>"), F.col("category"))
+        return table.withColumn("category_code", (F.nullif(position, F.lit(0)) - 1).cast("int"))
+
+    def with_names(self, table: DataFrame) -> DataFrame:
+        """Add the `category` that each `category_code` stands for."""
+        if self._inline_names is None:
+            return lookup(table, self._numbered_names, "category_code")
+        return table.withColumn("category", F.get(constant(self._inline_names, "array<string>"), "category_code"))
 
     def vocabulary_entries(self) -> DataFrame:
         """The category codes in the layout of a vocabulary, with each category's catalogue rows."""
-        return self._categorized.groupBy(
-            F.lit("category").alias("column_name"), F.col("category").alias("value_text")
-        ).agg(self.code_of(F.col("category")).alias("code"), F.count("*").alias("row_cnt"))
-
-    def coded_rows(self) -> DataFrame:
-        """Every catalogue row, repeats included, as (appid, category, category_code)."""
-        return self.rows.withColumn("category_code", self.code_of(F.col("category")))
+        return self.with_codes(self._categorized.groupBy("category").count()).selectExpr(
+            "'category' AS column_name", "category AS value_text", "category_code AS code", "count AS row_cnt"
+        )
 
     def listings(self) -> DataFrame:
         """One row per app and category code, with how often it is listed and whether it is the app's lowest."""
-        lowest = F.min("category").over(Window.partitionBy("appid"))
-        return (
-            self._categorized.groupBy("appid", "category")
-            .agg(F.count("*").alias("listing_cnt"))
-            .select(
-                "appid",
-                self.code_of(F.col("category")).alias("category_code"),
-                "listing_cnt",
-                (F.col("category") == lowest).alias("is_primary"),
-            )
-        )
+        is_primary = F.col("category") == F.min("category").over(Window.partitionBy("appid"))
+        counted = self._categorized.groupBy("appid", "category").agg(F.count("*").alias("listing_cnt"))
+        return self.with_codes(counted.withColumn("is_primary", is_primary)).drop("category")
 
     def with_primary_category(self, apps: DataFrame) -> DataFrame:
-        """Add `primary_category`, the app's lowest or null, and `app_cate`, the same with null spelt out."""
-        primary = self._categorized.groupBy("appid").agg(F.min("category").alias("primary_category"))
+        """Add `category`, the app's lowest or null, and `app_cate`, the same with null spelt out."""
+        primary = self._categorized.groupBy("appid").agg(F.min("category").alias("category"))
         return apps.join(primary, "appid", "left").withColumn(
-            "app_cate", F.coalesce("primary_category", F.lit(UNKNOWN_CATEGORY))
+            "app_cate", F.coalesce("category", F.lit(UNKNOWN_CATEGORY))
         )
 
     def once_per_category(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:

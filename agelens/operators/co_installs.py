@@ -1,23 +1,19 @@
-"""Apps that are installed together: each app's closest partners, and frequent bundles."""
+"""Apps that are installed together: each app's closest partners by the overlap of their users."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agelens.functions.app_lists import SEPARATOR, distinct_apps, token_count
+from agelens.functions.app_lists import token_count
 from agelens.functions.numbers import sum_or_zero
-from agelens.operators.installs import has_apps, installs
+from agelens.operators.installs import installs
 from agelens.operators.joins import lookup
 from agelens.operators.numbering import number_rows
-from agelens.operators.small_tables import small_table
 from agelens.workspace import materialize
 
 MIN_SHARED_USERS = 5
@@ -27,9 +23,6 @@ PARTNER_CNT = 10
 WORK_PER_SLICE = 2_000_000
 WORK_PER_BUCKET = 8_000_000
 
-MIN_BUNDLE_USERS = 10
-MIN_BUNDLE_SUPPORT = Fraction(5, 100)
-
 
 def _tally_partners(bucket: pa.Table, min_shared: int) -> Iterator[np.ndarray]:
     """In a task: for one app of the bucket after another, (app, partner, lists that hold both)."""
@@ -55,7 +48,7 @@ def _shared_user_counts(installed: DataFrame, apps: DataFrame, min_shared: int,
     slice_cnt = F.ceil(F.col("work") / work_per_slice)
     bucket = F.pmod(F.xxhash64("app_no", F.pmod(F.xxhash64("uid"), slice_cnt)), bucket_cnt)
     # Slices have buckets of their own, with negative numbers.
-    entry = F.struct(F.col("app_no").cast("int"), F.when(slice_cnt > 1, -1 - bucket).otherwise(bucket).alias("bucket"))
+    entry = F.struct(F.col("app_no").cast("int").alias("app_no"), F.when(slice_cnt > 1, -1 - bucket).otherwise(bucket).alias("bucket"))
 
     def count_bucket(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         tallies = np.hstack(list(_tally_partners(rows, min_shared if key[0].as_py() >= 0 else 1)))
@@ -109,38 +102,3 @@ def closest_partners(
         .where(F.col("partner_rank") <= partner_cnt)
         .select("appid", "partner_rank", "partner_appid", "shared_cnt", "jaccard")
     )
-
-
-def frequent_bundles(
-    installed: DataFrame,
-    labelled: DataFrame,
-    min_support: Fraction = MIN_BUNDLE_SUPPORT,
-    min_users: int = MIN_BUNDLE_USERS,
-) -> DataFrame:
-    """Every set of two or more apps that enough users have in full, with their mean age group."""
-    baskets = has_apps(installed).select("uid", distinct_apps("appid").alias("apps"))
-    user_cnt = baskets.count()
-    needed = max(min_users, math.ceil(min_support * user_cnt))
-    if needed > user_cnt:
-        found = small_table(installed.sparkSession, [], "items array<string>, freq long")
-    else:
-        # Half a user less, so that rounding the share up to a count again gives exactly `needed`.
-        found = FPGrowth(itemsCol="apps", minSupport=(needed - 0.5) / user_cnt).fit(baskets).freqItemsets
-    bundle = F.array_join(F.sort_array("items"), SEPARATOR)
-    bundles = materialize(found.where(F.size("items") > 1).withColumn("bundle", bundle), "bundles")
-
-    # A bundle is tested only against the users who have its first app, which FP-growth makes its rarest.
-    by_first_app = bundles.select(F.col("items")[0].alias("appid"), "items", "bundle")
-    ages = (
-        lookup(baskets.join(labelled, "uid").withColumn("appid", F.explode("apps")), by_first_app, "appid", "inner")
-        .where(F.forall("items", lambda app: F.array_contains("apps", app)))
-        .groupBy("bundle")
-        .agg(F.avg("age_group").alias("mean_age_group"))
-    )
-    return bundles.join(ages, "bundle", "left").select(
-        "bundle",
-        F.size("items").alias("app_cnt"),
-        F.col("freq").alias("user_cnt"),
-        (F.col("freq") / user_cnt).alias("support"),
-        "mean_age_group",
-    )

@@ -19,7 +19,8 @@ from agelens.sources.schemas import DEVICE_COLUMNS, USAGE
 
 def _with_user_and_categories(usage: DataFrame, per_user: DataFrame, catalogue: Catalogue) -> DataFrame:
     # The catalogue multiplies rows, so it is joined after the shuffle that the user table may need.
-    return lookup(lookup(usage, per_user, "uid"), catalogue.coded_rows(), "appid", hot=HotKeys(usage, "appid"))
+    with_user = lookup(usage, per_user, "uid")
+    return lookup(with_user, catalogue.with_codes(catalogue.rows), "appid", hot=HotKeys(usage, "appid"))
 
 
 def enrich_events(usage: DataFrame, catalogue: Catalogue, devices: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agelens.functions.app_lists import SEPARATOR, distinct_apps, token_count
-from agelens.functions.numbers import sum_or_zero
+from agelens.functions.numbers import array_of
 from agelens.operators.catalogue import Catalogue
 from agelens.operators.joins import lookup
 from agelens.operators.numbering import number_rows
@@ -34,29 +34,24 @@ def rank_by_installs(installed: DataFrame) -> DataFrame:
 
 
 def installed_categories(installed: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """One row per list: its apps, those without a category, the count per category and the largest one."""
+    """One row per list: its apps, those without a category, the count per category and the largest one.
+
+    A list is counted where it is read, so just one row per user is shuffled.
+    """
     apps = installed.withColumn("appid", F.explode_outer(distinct_apps("appid")))
-    code = F.col("category_code")
-    tally = F.when(code.isNotNull(), F.struct(code, F.col("app_cnt").cast("int")))
-    all_codes = F.lit(list(range(len(catalogue.categories)))).cast("array<int>")
+    counts = array_of("count_if(category_code = {0})", catalogue.category_cnt).cast("array<int>")
     largest = F.array_max("category_counts")
-    top_code = F.when(largest > 0, F.array_position("category_counts", largest) - 1).cast("int")
-    return (
+    users = (
         lookup(apps, catalogue.listings(), "appid")
-        .groupBy("uid", code)
-        .agg(F.count("appid").alias("app_cnt"), F.count_if(~F.col("is_primary")).alias("recounted_cnt"))
         .groupBy("uid")
         .agg(
-            F.sum(F.col("app_cnt") - F.col("recounted_cnt")).cast("int").alias("app_cnt"),
-            sum_or_zero(F.when(code.isNull(), F.col("app_cnt"))).cast("int").alias("uncatalogued_cnt"),
-            F.map_from_entries(F.collect_list(tally)).alias("tallies"),
-        )
-        .withColumn(
-            "category_counts", F.transform(all_codes, lambda slot: F.coalesce(F.col("tallies")[slot], F.lit(0)))
+            (F.count("appid") - F.count_if(~F.col("is_primary"))).cast("int").alias("app_cnt"),
+            (F.count("appid") - F.count("category_code")).cast("int").alias("uncatalogued_cnt"),
+            counts.alias("category_counts"),
         )
-        .withColumn("top_category", catalogue.name_of(top_code))
-        .drop("tallies")
+        .withColumn("category_code", F.when(largest > 0, F.array_position("category_counts", largest) - 1).cast("int"))
     )
+    return catalogue.with_names(users).drop("category_code").withColumnRenamed("category", "top_category")
 
 
 def install_usage_overlap(installed: DataFrame, usage: DataFrame) -> DataFrame:

@@ -12,11 +12,18 @@ from agelens.workspace import materialize
 # Keys with at least this share of the rows are salted. Milder skew is left to adaptive execution.
 HOT_SHARE = 0.005
 
+# Up to this much of a lookup table per shuffle partition is hashed, which spares the other side its sort.
+MAX_HASHED_BYTES = 8 * 2**20
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for `table` is within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return _estimated_bytes(table) <= threshold
 
 
 def with_known_size(table: DataFrame, purpose: str) -> DataFrame:
@@ -43,9 +50,7 @@ class HotKeys:
         return list(keys.freqItems([self._key], self._share).first()[0])
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None) -> DataFrame:
     """Left or inner equi-join of `rows` with `table`, which has few rows per key.
 
     A table within the broadcast threshold is broadcast by Spark. Beyond it, the rows of each hot key, and
@@ -55,7 +60,8 @@ def lookup(
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or an inner join, not {how!r}")
     if fits_broadcast(table):
-        return rows.join(table, key, how)
+        # Named, because in an inner join Spark might pick `rows`, whose estimate ignores exploded lists.
+        return rows.join(F.broadcast(table), key, how)
 
     salt_cnt = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin((hot or HotKeys(rows, key)).values) | F.col(key).isNull()
@@ -63,4 +69,5 @@ def lookup(
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salt_cnt).otherwise(0))
     last_salt = F.when(is_hot, salt_cnt - 1).otherwise(0)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    strategy = "shuffle_hash" if _estimated_bytes(table) <= MAX_HASHED_BYTES * salt_cnt else "merge"
+    return salted.join(copied.hint(strategy), [key, "_salt"], how).drop("_salt")

@@ -18,7 +18,7 @@ def gram_matrix(table: DataFrame, vector: Column, width: int) -> np.ndarray:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros((width, width))
         for batch in batches:
-            rows = to_matrix(batch[0], width)
+            rows = to_matrix(batch[0])
             products += rows.T @ rows
         yield pa.record_batch({"cell": np.arange(products.size), "product": products.ravel()})
 
@@ -34,7 +34,7 @@ def times_matrix(vector: Column, matrix: np.ndarray) -> Column:
 
     @F.arrow_udf("array<double>")
     def product(vectors: pa.Array) -> pa.Array:
-        return to_lists(to_matrix(vectors, len(matrix)) @ matrix)
+        return to_lists(to_matrix(vectors) @ matrix)
 
     return product(vector)
 

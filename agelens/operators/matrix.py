@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agelens.functions.numbers import for_each
 from agelens.functions.text import MISSING_TEXT
 from agelens.operators.audience import STATISTICS
 from agelens.operators.installs import installed_app_counts, installs
 from agelens.operators.joins import lookup
+from agelens.operators.scaling import Scale, fit_scales
 from agelens.operators.usage_features import CATEGORY_FEATURES, USAGE_FEATURES
 from agelens.operators.vocabulary import Vocabulary
 from agelens.sources.schemas import BEHAVIOUR_COLUMNS, DEVICE_COLUMNS
@@ -79,6 +81,11 @@ def user_matrix(profiles: DataFrame, installed: DataFrame, usage_features: DataF
     return fill_gaps(joined, USER_FEATURES).select(*profiles.columns, "installed_app_cnt", *USAGE_FEATURES)
 
 
+def fit_usage_scales(labelled: DataFrame, usage_features: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
+    """Scales for some usage features as the training users have them in the matrix, filled gaps included."""
+    return fit_scales(fill_gaps(labelled.join(usage_features, "uid", "left"), USAGE_FEATURES), columns)
+
+
 def fit_system_codes(labelled: DataFrame, devices: DataFrame) -> Vocabulary:
     """Codes for `os` in the audience matrix, where a missing version counts as version 0."""
     return Vocabulary.fit(labelled.join(devices, "uid", "left").fillna(0, ["os"]), ["os"])
@@ -99,7 +106,7 @@ def audience_matrix(
     mean_profiles = (
         lookup(installs(installed), app_profiles.select("appid", *APP_FIGURES), "appid", "inner")
         .groupBy("uid")
-        .agg(*[F.avg(figure).alias(figure) for figure in APP_FIGURES])
+        .agg(*for_each(APP_FIGURES, "avg({0}) AS {0}"))
     )
     joined = (
         cohort.join(installed_app_counts(installed), "uid", "left")

@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agelens.functions.constants import constant
 from agelens.workspace import materialize
 
 # monotonically_increasing_id() holds the partition number above this many bits of row number.
 _ROW_BITS = 33
 
 
-def _mapped(values: Mapping, key: Column) -> Column:
-    if not values:
-        return F.lit(0)
-    return F.create_map(*[F.lit(item) for pair in values.items() for item in pair])[key]
-
-
 def number_rows(
     table: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, within: str | None = None
 ) -> DataFrame:
@@ -28,19 +23,18 @@ def number_rows(
     share of the rows. The table is range-sorted and written once; only the sizes of its partitions are
     collected, and become the offsets for the positions inside them.
     """
-    group = F.col(within) if within else F.lit(True)
+    group = F.col(within).cast("string") if within else F.lit("")
     in_order = table.orderBy(*([within] if within else []), *order)
     placed = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()), name)
-    partition = F.shiftright("_place", _ROW_BITS)
-    runs = placed.groupBy(partition.alias("partition"), group.alias("group")).agg(
-        F.min("_place").alias("first_place"), F.count("*").alias("row_cnt")
-    )
+    partition = F.shiftright("_place", _ROW_BITS).cast("int")
+    runs = placed.groupBy(partition, group).agg(F.min("_place"), F.count("*")).collect()
 
     shifts, group_starts, rows_before = {}, {}, 0
-    for run in sorted(runs.collect(), key=lambda run: run.first_place):
-        shifts.setdefault(run.partition, rows_before - run.first_place)
-        group_starts.setdefault(run.group, rows_before)
-        rows_before += run.row_cnt
+    for partition_no, group_name, first_place, row_cnt in sorted(runs, key=lambda run: run[2]):
+        shifts.setdefault(partition_no, rows_before - first_place)
+        group_starts.setdefault(group_name, rows_before)
+        rows_before += row_cnt
 
-    position = F.col("_place") + _mapped(shifts, partition) - _mapped(group_starts, group) + start
+    shift = constant([shifts.get(number) for number in range(max(shifts, default=0) + 1)], "array<long>")[partition]
+    position = F.col("_place") + shift - constant(group_starts, "map<string, long>")[group] + start
     return placed.withColumn(name, position).drop("_place")

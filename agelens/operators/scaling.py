@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agelens.functions.numbers import for_each
+
 
 class Scale(NamedTuple):
     mean: float | None
@@ -21,7 +23,7 @@ def sample_deviation(value: Column | str) -> Column:
 
 def feature_values(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The long form of a matrix: the `keep` columns, `feature` and its `value` as a double."""
-    numbers = table.select(*keep, *[F.col(name).cast("double") for name in columns])
+    numbers = table.select(*keep, *for_each(columns, "double({0}) AS {0}"))
     return numbers.unpivot(list(keep), list(columns), "feature", "value")
 
 

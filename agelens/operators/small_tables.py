@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """Built through Arrow, so that Spark knows its size and needs no Python worker to read it."""
+    """One partition, built through Arrow, so that Spark knows its size and needs no Python worker to read it."""
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agelens.functions.calendar import day_count, day_mask, period_of
+from agelens.functions.numbers import for_each
 from agelens.operators.catalogue import Catalogue
-from agelens.operators.joins import lookup
+from agelens.operators.joins import HotKeys, lookup
 
 MEASURES = ("duration", "times")
 CATEGORY_FEATURES = ("usage_category_cnt", "usage_most_used_category")
@@ -30,7 +31,7 @@ USAGE_FEATURES = (
 
 def summarize_apps(usage: DataFrame) -> DataFrame:
     """The number of log rows per user and app. Rows without an app are counted under a null `appid`."""
-    return usage.where(F.col("uid").isNotNull()).groupBy("uid", "appid").agg(F.count("*").alias("event_cnt"))
+    return usage.where("uid IS NOT NULL").groupBy("uid", "appid").agg(F.count("*").alias("event_cnt"))
 
 
 def merge_app_summaries(stacked: DataFrame) -> DataFrame:
@@ -40,16 +41,15 @@ def merge_app_summaries(stacked: DataFrame) -> DataFrame:
 def summarize_periods(usage: DataFrame) -> DataFrame:
     """One row per user and calendar period: the active days, and each measure's count, sum, maximum and
     scatter (its sum of squared deviations)."""
-    moments = []
-    for measure in MEASURES:
-        moments += [
-            F.count(measure).alias(f"{measure}_cnt"),
-            F.sum(F.col(measure).cast("double")).alias(f"{measure}_sum"),
-            F.max(measure).alias(f"{measure}_max"),
-            (F.var_pop(measure) * F.count(measure)).alias(f"{measure}_scatter"),
-        ]
+    moments = for_each(
+        MEASURES,
+        "count({0}) AS {0}_cnt",
+        "sum(double({0})) AS {0}_sum",
+        "max({0}) AS {0}_max",
+        "var_pop({0}) * count({0}) AS {0}_scatter",
+    )
     return (
-        usage.where(F.col("uid").isNotNull())
+        usage.where("uid IS NOT NULL")
         .groupBy("uid", period_of("use_date").alias("period"))
         .agg(day_mask("use_date").alias("days"), *moments)
     )
@@ -59,17 +59,17 @@ def _pool_periods(periods: DataFrame, keys: Sequence[str], days: Column) -> Data
     """Pool the moments of each group's parts (Chan, Golub and LeVeque), which stays accurate where a sum of
     squares would cancel. A group has one part per period and delivery, however many log rows are behind it."""
     group = Window.partitionBy(*keys)
-    pooled_means, moments = {}, []
-    for measure in MEASURES:
-        count, total = F.col(f"{measure}_cnt"), F.col(f"{measure}_sum")
-        pooled_means[f"{measure}_pooled"] = F.try_divide(F.sum(total).over(group), F.sum(count).over(group))
-        offset = F.try_divide(total, count) - F.col(f"{measure}_pooled")
-        moments += [
-            F.sum(count).alias(f"{measure}_cnt"),
-            F.sum(total).alias(f"{measure}_sum"),
-            F.max(f"{measure}_max").alias(f"{measure}_max"),
-            F.sum(F.col(f"{measure}_scatter") + count * offset * offset).alias(f"{measure}_scatter"),
-        ]
+    pooled_means = {
+        f"{measure}_pooled": F.try_divide(F.sum(f"{measure}_sum").over(group), F.sum(f"{measure}_cnt").over(group))
+        for measure in MEASURES
+    }
+    moments = for_each(
+        MEASURES,
+        "sum({0}_cnt) AS {0}_cnt",
+        "sum({0}_sum) AS {0}_sum",
+        "max({0}_max) AS {0}_max",
+        "sum({0}_scatter + {0}_cnt * pow(try_divide({0}_sum, {0}_cnt) - {0}_pooled, 2)) AS {0}_scatter",
+    )
     return periods.withColumns(pooled_means).groupBy(*keys).agg(days, *moments)
 
 
@@ -77,7 +77,7 @@ def merge_period_summaries(stacked: DataFrame) -> DataFrame:
     return _pool_periods(stacked, ["uid", "period"], F.bit_or("days").alias("days"))
 
 
-def app_and_category_features(apps: DataFrame, catalogue: Catalogue) -> DataFrame:
+def _app_and_category_features(apps: DataFrame, catalogue: Catalogue, hot: HotKeys | None) -> DataFrame:
     """From `summarize_apps`: each user's rows, distinct apps, distinct categories and most used category.
 
     A log row casts one vote per catalogue row of its app. The lowest code wins a tie.
@@ -85,9 +85,9 @@ def app_and_category_features(apps: DataFrame, catalogue: Catalogue) -> DataFram
     # An app with several categories is counted under one of them only.
     counts_app = F.coalesce("is_primary", F.col("appid").isNotNull())
     code = F.col("category_code")
-    standing = F.when(code.isNotNull(), F.struct((-F.col("vote_cnt")).alias("behind"), code))
+    standing = F.col("vote_cnt") * catalogue.category_cnt - code
     return (
-        lookup(apps, catalogue.listings(), "appid")
+        lookup(apps, catalogue.listings(), "appid", hot=hot)
         .groupBy("uid", code)
         .agg(
             F.sum(F.when(counts_app, F.col("event_cnt")).otherwise(0)).alias("event_cnt"),
@@ -99,31 +99,34 @@ def app_and_category_features(apps: DataFrame, catalogue: Catalogue) -> DataFram
             F.sum("event_cnt").alias("usage_cnt"),
             F.sum("app_cnt").alias("usage_appid_cnt"),
             F.count(code).alias("usage_category_cnt"),
-            F.min(standing)["category_code"].alias("usage_most_used_category"),
+            F.max_by(code, standing).alias("usage_most_used_category"),
         )
     )
 
 
-def features_from_summaries(apps: DataFrame, periods: DataFrame, catalogue: Catalogue) -> DataFrame:
+def features_from_summaries(
+    apps: DataFrame, periods: DataFrame, catalogue: Catalogue, hot_apps: HotKeys | None = None
+) -> DataFrame:
     """The eleven features, from summaries that hold each of their keys once."""
-    figures = {}
-    for measure in MEASURES:
-        count = F.col(f"{measure}_cnt")
-        figures[f"{measure}_mean"] = F.try_divide(f"{measure}_sum", count)
-        figures[f"{measure}_std"] = F.when(count > 1, F.sqrt(F.col(f"{measure}_scatter") / (count - 1)))
+    figures = for_each(
+        MEASURES,
+        "try_divide({0}_sum, {0}_cnt) AS {0}_mean",
+        "CASE WHEN {0}_cnt > 1 THEN sqrt({0}_scatter / ({0}_cnt - 1)) END AS {0}_std",
+    )
     return (
         _pool_periods(periods, ["uid"], day_count("days").alias("usage_date_cnt"))
-        .withColumns(figures)
-        .join(app_and_category_features(apps, catalogue), "uid")
+        .select("*", *figures)
+        .join(_app_and_category_features(apps, catalogue, hot_apps), "uid")
         .select("uid", *USAGE_FEATURES)
     )
 
 
 def usage_features(usage: DataFrame, catalogue: Catalogue) -> DataFrame:
     """One row per user in the log. Repeated rows count, and every figure skips nulls."""
-    return features_from_summaries(summarize_apps(usage), summarize_periods(usage), catalogue)
+    return features_from_summaries(summarize_apps(usage), summarize_periods(usage), catalogue, HotKeys(usage, "appid"))
 
 
 def category_features(usage: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Only the two category features, for every user in the log, from a scan of two of its columns."""
-    return app_and_category_features(summarize_apps(usage), catalogue).select("uid", *CATEGORY_FEATURES)
+    features = _app_and_category_features(summarize_apps(usage), catalogue, HotKeys(usage, "appid"))
+    return features.select("uid", *CATEGORY_FEATURES)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from agelens.learning.presets import AUDIENCE, PLAIN, STANDARDIZED, Preset, saved_app_profiles, saved_usage_features
 from agelens.operators import feature_statistics
 from agelens.operators.catalogue import Catalogue
-from agelens.operators.joins import with_known_size
 from agelens.operators.matrix import (
     CODED_COLUMNS,
     TRAIN,
@@ -32,9 +31,7 @@ def user_usage_features(spark: SparkSession, data_dir: str, result_dir: str | No
 def app_audience_profile(spark: SparkSession, data_dir: str, result_dir: str | None = None) -> DataFrame:
     """Reduce the usage log to a saved table that describes each app's use and its users' devices."""
     inputs = Inputs(spark, data_dir)
-    catalogue = Catalogue(inputs.app_info)
-    user_categories = with_known_size(category_features(inputs.usage, catalogue), "user-categories")
-    return saved_app_profiles(inputs, catalogue, user_categories, result_folder(spark, result_dir))
+    return saved_app_profiles(inputs, Catalogue(inputs.app_info), result_folder(spark, result_dir))[0]
 
 
 def user_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +62,7 @@ def _matrix_of_both_cohorts(inputs: Inputs, preset: Preset, result_dir: str | No
     return preset.build_matrix(inputs, cohort, result_folder(inputs.spark, result_dir))[0]
 
 
-def training_matrix(inputs: Inputs) -> DataFrame:
+def _training_matrix(inputs: Inputs) -> DataFrame:
     """The 32 features of the labelled users alone."""
     return PLAIN.build_matrix(inputs, as_cohort(inputs.labelled, TRAIN), result_folder(inputs.spark, None))[0]
 
@@ -92,12 +89,12 @@ def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_age_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each feature alone separates the age groups."""
-    return feature_statistics.age_separation(training_matrix(Inputs(spark, data_dir)), USER_FEATURES)
+    return feature_statistics.age_separation(_training_matrix(Inputs(spark, data_dir)), USER_FEATURES)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every two features over the training users, to find redundant ones."""
-    matrix = materialize(training_matrix(Inputs(spark, data_dir)), "matrix")
+    matrix = materialize(_training_matrix(Inputs(spark, data_dir)), "matrix")
     return feature_statistics.correlations(matrix, USER_FEATURES)
 
 

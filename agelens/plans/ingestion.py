@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agelens.functions.numbers import sum_or_zero
 from agelens.operators import quality
 from agelens.operators.audience import STATISTICS
 from agelens.operators.catalogue import Catalogue
@@ -14,14 +13,11 @@ from agelens.operators.usage_features import USAGE_FEATURES
 from agelens.sources.deliveries import line_account, load_delivery
 from agelens.sources.exports import BLANK
 from agelens.sources.inputs import Inputs
+from agelens.stores.deliveries import merge_next_delivery
 from agelens.stores.features import AudienceStore, UsageFeatureStore, merge_action
-from agelens.stores.usage_log import UsageLogStore, log_day
+from agelens.stores.usage_log import UsageLogStore
 from agelens.workspace import result_folder
 
-# The names under which stores remember the log that they started from and, by default, its next delivery.
-INITIAL_LOG = "initial"
-INCREMENT = "increment"
-
 
 def _load_export(spark: SparkSession, data_dir: str, result_dir: str | None, export: str) -> DataFrame:
     judged = load_delivery(Inputs(spark, data_dir).raw_lines, result_folder(spark, result_dir), [export])[export]
@@ -69,53 +65,28 @@ def cohort_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usage_log_merge(
-    spark: SparkSession, data_dir: str, result_dir: str | None = None, delivery: str = INCREMENT
+    spark: SparkSession, data_dir: str, result_dir: str | None = None, delivery: str | None = None
 ) -> DataFrame:
     """Merge the log and its next delivery into a repeat-free store, and describe each stored day."""
-    inputs = Inputs(spark, data_dir)
     store = UsageLogStore(spark, f"{result_folder(spark, result_dir)}/usage_log")
-    store.merge(INITIAL_LOG, inputs.usage)
-    store.merge(delivery, inputs.usage_increment)
-
-    offered = inputs.usage.unionByName(inputs.usage_increment).groupBy("use_date").count()
-    stored = (
-        store.read()
-        .groupBy("log_day")
-        .agg(
-            F.count("*").alias("stored_cnt"),
-            F.count_if(F.col("delivery") == delivery).alias("added_cnt"),
-            sum_or_zero("duration").alias("duration_sum"),
-        )
-    )
-    dropped_cnt = F.greatest(F.col("count") - F.col("stored_cnt"), F.lit(0)).alias("dropped_cnt")
-    days = stored.join(offered.select(log_day(), "count"), "log_day", "left")
-    return days.select("log_day", "stored_cnt", "added_cnt", dropped_cnt, "duration_sum")
+    return store.describe_days(merge_next_delivery(store, Inputs(spark, data_dir), delivery))
 
 
 def user_usage_features_merge(
-    spark: SparkSession, data_dir: str, result_dir: str | None = None, delivery: str = INCREMENT
+    spark: SparkSession, data_dir: str, result_dir: str | None = None, delivery: str | None = None
 ) -> DataFrame:
-    """Upsert the log's next delivery into the saved per-user features.
-
-    The log is summarized only by the first run on a result folder. Give each later delivery its own name.
-    """
-    inputs = Inputs(spark, data_dir)
-    folder = f"{result_folder(spark, result_dir)}/user_usage_store"
+    """Upsert the log's next delivery into the saved per-user features, and say what it did to each user."""
+    inputs, folder = Inputs(spark, data_dir), f"{result_folder(spark, result_dir)}/user_usage_store"
     store = UsageFeatureStore(spark, folder, Catalogue(inputs.app_info))
-    store.merge(INITIAL_LOG, inputs.usage)
-    store.merge(delivery, inputs.usage_increment)
+    delivery = merge_next_delivery(store, inputs, delivery)
     return store.read().select("uid", *USAGE_FEATURES, merge_action(delivery))
 
 
 def app_audience_stats_merge(
-    spark: SparkSession, data_dir: str, result_dir: str | None = None, delivery: str = INCREMENT
+    spark: SparkSession, data_dir: str, result_dir: str | None = None, delivery: str | None = None
 ) -> DataFrame:
-    """Upsert the log's next delivery into the saved per-app statistics.
-
-    The log is summarized only by the first run on a result folder. Give each later delivery its own name.
-    """
+    """Upsert the log's next delivery into the saved per-app statistics, and say what it did to each app."""
     inputs = Inputs(spark, data_dir)
     store = AudienceStore(spark, f"{result_folder(spark, result_dir)}/app_audience_store", inputs.devices)
-    store.merge(INITIAL_LOG, inputs.usage)
-    store.merge(delivery, inputs.usage_increment)
+    delivery = merge_next_delivery(store, inputs, delivery)
     return store.read().select("appid", "event_cnt", *STATISTICS, merge_action(delivery))

@@ -11,8 +11,15 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Boosting starts short Python tasks in every round, and TCP adds a delay to each of them.
+    # Boosting starts short Python tasks in every pass, and TCP adds a delay to each of them.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Recording the Python line of every column expression makes wide plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs in a copy of the session, which need not compile the same generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Room for a sketch per category and day, before a task falls back to sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 

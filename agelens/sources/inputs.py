@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,56 +21,63 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder)
+        self._opened, self._locks = {}, {table: Lock() for table in TABLES}
 
     def _read(self, table: str, export: str | None = None) -> DataFrame:
+        with self._locks[table]:
+            if table not in self._opened:
+                self._opened[table] = self._open(table, export or table)
+            return self._opened[table]
+
+    def _open(self, table: str, export: str) -> DataFrame:
         parquet, csv = table_path(self.folder, table), f"{self.folder}/{table}.csv"
         if exists(self.spark, parquet):
             return self.spark.read.schema(TABLES[table]).parquet(parquet)
         if exists(self.spark, csv):
-            return materialize(read_export(self.spark, csv, export or table), table)
+            return materialize(read_export(self.spark, csv, export), table)
         raise FileNotFoundError(f"Found neither {parquet} nor {csv}")
 
-    @cached_property
+    @property
     def labelled(self) -> DataFrame:
         """Users with a known age group."""
         return self._read("age_train")
 
-    @cached_property
+    @property
     def unlabelled(self) -> DataFrame:
         """Users to score."""
         return self._read("age_test")
 
-    @cached_property
+    @property
     def devices(self) -> DataFrame:
         """One row per user: gender, city and phone."""
         return self._read("user_basic_info")
 
-    @cached_property
+    @property
     def behaviour(self) -> DataFrame:
         """One row per user: use of the phone's own functions."""
         return self._read("user_behavior_info")
 
-    @cached_property
+    @property
     def installed(self) -> DataFrame:
         """One row per user: the packed list of installed apps."""
         return self._read("user_app_actived")
 
-    @cached_property
+    @property
     def app_info(self) -> DataFrame:
         """The app catalogue: one row per app and category, with repeats."""
         return self._read("app_info")
 
-    @cached_property
+    @property
     def usage(self) -> DataFrame:
         """The usage log, by far the largest table."""
         return self._read("user_app_usage")
 
-    @cached_property
+    @property
     def usage_increment(self) -> DataFrame:
         """The log's next delivery."""
         return self._read("usage_increment", export="user_app_usage")
 
-    @cached_property
+    @property
     def raw_lines(self) -> DataFrame:
         """A delivery as unparsed text: the table `csv_lines`, or else the folder's own CSV exports."""
         if exists(self.spark, table_path(self.folder, "csv_lines")):

@@ -8,8 +8,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from agelens.operators.small_tables import small_table
 from agelens.workspace import finished_subfolders
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -35,10 +35,10 @@ class BatchTable:
     offered again is recognized. An update writes only the rows that change.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, ddl: str, combine: Transform = lambda rows: rows):
+    def __init__(self, spark: SparkSession, folder: str, ddl: str, combine: Transform | None = None):
         self._spark, self._folder, self._combine = spark, folder, combine
-        self._empty = small_table(spark, [], f"{ddl}, batch_no int")
-        self._columns = self._empty.columns[:-1]
+        self._schema = StructType.fromDDL(f"{ddl}, batch_no int")
+        self._columns = self._schema.names[:-1]
 
     def _finished(self, kind: str) -> list[tuple[int, str, str]]:
         """(number, name, path) of the committed batches or snapshots, oldest first."""
@@ -55,7 +55,7 @@ class BatchTable:
         return [path for _, _, path in snapshot + later]
 
     def _load(self, paths: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _save(self, rows: DataFrame, kind: str, number: int, name: str) -> None:
         writer = rows.select(*self._columns, F.lit(number).alias("batch_no")).write
@@ -63,21 +63,26 @@ class BatchTable:
             f"{self._folder}/{kind}/{number:09d}-{uuid.uuid4().hex[:8]}-{name}"
         )
 
+    def batches(self) -> list[str]:
+        """The names of the stored batches, oldest first."""
+        return [name for _, name, _ in self._finished("batches")]
+
     def add(self, batch: str, build: Callable[[], DataFrame]) -> None:
         """Store the rows that `build` returns as `batch`, unless a batch of that name is stored already."""
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"A batch name may hold only letters, digits, '_', '.' and '-', unlike {batch!r}")
-        numbers = {name: number for number, name, _ in self._finished("batches")}
-        if batch in numbers:
+        stored = self.batches()
+        if batch in stored:
             return
-        number = max(numbers.values(), default=0) + 1
-        self._save(build(), "batches", number, batch)
+        self._save(build(), "batches", len(stored) + 1, batch)
         if len(self._live_paths()) > BATCHES_PER_SNAPSHOT:
-            self._save(self.read(), "snapshots", number, batch)
+            self._save(self.read(), "snapshots", len(stored) + 1, batch)
 
-    def read(self, narrow: Transform = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: Transform | None = None) -> DataFrame:
         """The current rows. `narrow` selects keys before the batches are combined, which spares the others."""
-        return self._combine(narrow(self._load(self._live_paths()))).select(*self._columns)
+        paths = self._live_paths()
+        rows = narrow(self._load(paths)) if narrow else self._load(paths)
+        return (self._combine(rows) if self._combine and len(paths) > 1 else rows).select(*self._columns)
 
     def read_batch(self, batch: str) -> DataFrame:
         return self._load([path for _, name, path in self._finished("batches") if name == batch]).drop("batch_no")

@@ -8,16 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from agelens.functions.numbers import sum_or_zero
 from agelens.operators.small_tables import small_table
 from agelens.sources.schemas import TEXT, USAGE, schema_of
+from agelens.stores.batch_table import BatchTable
 from agelens.workspace import exists
 
 UNDATED = "undated"
 
 _STORED = StructType([*USAGE, *schema_of(delivery=TEXT, log_day=TEXT)])
+_OFFERS_DDL = "log_day string, offered_cnt long"
 
 
-def log_day() -> Column:
+def _log_day() -> Column:
     """The day folder that a usage row belongs in."""
     return F.coalesce(F.col("use_date").cast("string"), F.lit(UNDATED)).alias("log_day")
 
@@ -27,6 +30,7 @@ class UsageLogStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
+        self._offers = BatchTable(spark, f"{folder}/_deliveries", _OFFERS_DDL)
 
     def _load(self, paths: list[str]) -> DataFrame:
         present = [path for path in paths if exists(self._spark, path)]
@@ -37,23 +41,45 @@ class UsageLogStore:
     def read(self) -> DataFrame:
         return self._load([self._folder])
 
+    def deliveries(self) -> list[str]:
+        return self._offers.batches()
+
     def merge(self, delivery: str, usage: DataFrame) -> None:
         """Add the rows that the store lacks. Only the days that the delivery touches are listed and read.
 
         Existing files are never rewritten, so a repeated merge adds just what a stopped one left out.
         """
-        days = [row.log_day for row in usage.select(log_day()).distinct().collect()]
-        stored = self._load([f"{self._folder}/log_day={day}" for day in days])
+        self._offers.add(delivery, lambda: self._add_rows(delivery, usage))
+
+    def _add_rows(self, delivery: str, usage: DataFrame) -> DataFrame:
+        """Returns the number of rows offered for each day."""
+        offered_cnts = dict(usage.groupBy("use_date").count().select(_log_day(), "count").collect())
+        stored = self._load([f"{self._folder}/log_day={day}" for day in offered_cnts])
         offered = usage.select(*USAGE.names).distinct()
         is_same = [offered[name].eqNullSafe(stored[name]) for name in USAGE.names]
         # A plain append would also commit the files that a killed job left in the folder's shared staging area.
         # A dynamic overwrite stages on its own, and as each load has a new subfolder, it replaces nothing.
         (
             offered.join(stored, is_same, "left_anti")
-            .select("*", F.lit(delivery).alias("delivery"), log_day(), F.lit(f"l{uuid.uuid4().hex}").alias("load"))
+            .select("*", F.lit(delivery).alias("delivery"), _log_day(), F.lit(f"l{uuid.uuid4().hex}").alias("load"))
             .hint("rebalance", "log_day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("log_day", "load")
             .parquet(self._folder)
         )
+        return small_table(self._spark, offered_cnts.items(), _OFFERS_DDL)
+
+    def describe_days(self, delivery: str) -> DataFrame:
+        """Per day: the stored rows, those that `delivery` added, the repeats dropped so far, and the time used."""
+        return (
+            self.read()
+            .groupBy("log_day")
+            .agg(
+                F.count("*").alias("stored_cnt"),
+                F.count_if(F.col("delivery") == delivery).alias("added_cnt"),
+                sum_or_zero("duration").alias("duration_sum"),
+            )
+            .join(self._offers.read().groupBy("log_day").agg(F.sum("offered_cnt").alias("offered_cnt")), "log_day")
+            .selectExpr("log_day", "stored_cnt", "added_cnt", "offered_cnt - stored_cnt AS dropped_cnt", "duration_sum")
+        )
