@@ -65,6 +65,21 @@ def weighted_f1_per_fold(predictions: DataFrame) -> list[float]:
     return [f1 for _, f1 in sorted(fold_scores(predictions).select("fold", "weighted_f1").collect())]
 
 
+def calibration(predictions: DataFrame) -> DataFrame:
+    """Per age group and tenth of the probability given to it: the users, their mean probability, and the share
+    who are in the group. The last two agree for a model whose probabilities can be taken at face value."""
+    return (
+        predictions.selectExpr("age_group AS label", "posexplode(probabilities) AS (age_group, probability)")
+        .where("probability > 0")
+        .groupBy("age_group", F.expr("least(int(probability * 10), 9) AS probability_band"))
+        .agg(
+            F.count("*").alias("user_cnt"),
+            F.avg("probability").alias("mean_probability"),
+            F.expr("avg(int(label = age_group)) AS observed_share"),
+        )
+    )
+
+
 def errors_per_segment(predictions: DataFrame, devices: DataFrame, active_users: DataFrame) -> DataFrame:
     """Wrong and far-off predictions by age group, gender, carrier and presence in `active_users`."""
     miss = F.abs(F.col("prediction") - F.col("age_group"))

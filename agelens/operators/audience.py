@@ -92,8 +92,8 @@ def with_means(summaries: DataFrame) -> DataFrame:
 
 
 def audience_statistics(usage: DataFrame, devices: DataFrame) -> DataFrame:
-    """One row per app with the maximum, minimum and mean of the ten measures."""
-    return with_means(summarize_audience(usage, devices)).select("appid", *STATISTICS)
+    """One row per app with its log rows and the maximum, minimum and mean of the ten measures."""
+    return with_means(summarize_audience(usage, devices)).select("appid", "event_cnt", *STATISTICS)
 
 
 def statistics_and_first_user(usage: DataFrame, devices: DataFrame) -> DataFrame:

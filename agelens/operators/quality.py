@@ -7,12 +7,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from agelens.functions.numbers import sum_or_zero
+from agelens.operators.installs import installs
 from agelens.operators.matrix import CODED_COLUMNS, PROFILE_FEATURES, TEST, TRAIN, only_cohort
 
-DRIFT_COLUMNS = ("gender", *CODED_COLUMNS)
+CATEGORICAL_COLUMNS = ("gender", *CODED_COLUMNS)
 
 
 def _tally(table: DataFrame, checked: Column, failures: Mapping[str, Column]) -> DataFrame:
@@ -33,8 +33,13 @@ def _copies(table: DataFrame) -> DataFrame:
     return table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
 
 
+def _known_keys(table: DataFrame, key: str) -> DataFrame:
+    """For a left join. Spark would push an anti join below the aggregate that has made the other side small."""
+    return table.selectExpr(key, "true AS is_known").distinct()
+
+
 def _unknown_keys(check: str, usage: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    keys = _copies(usage.select(key)).join(known.select(key, F.lit(True).alias("is_known")).distinct(), key, "left")
+    keys = _copies(usage.select(key)).join(_known_keys(known, key), key, "left")
     is_unknown = F.col(key).isNotNull() & F.col("is_known").isNull()
     return _tally(keys, F.col("copies"), {check: F.when(is_unknown, F.col("copies"))})
 
@@ -71,14 +76,33 @@ def cohort_checks(cohort: DataFrame, sources: Mapping[str, DataFrame]) -> DataFr
     return _tally(users, F.lit(1), {"cohort_overlap": F.col(TRAIN) & F.col(TEST)} | missing)
 
 
-def _cells(profiles: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A row per user and column, with the value under `text` or `number` according to its type."""
-    cells = []
-    for name in columns:
-        is_text = isinstance(profiles.schema[name].dataType, StringType)
-        text, number = (F.col(name), F.lit(None)) if is_text else (F.lit(None), F.col(name))
-        cells += [F.lit(name), text.cast("string"), number.cast("double")]
-    return profiles.select("cohort", F.stack(F.lit(len(columns)), *cells).alias("column_name", "text", "number"))
+def misspelt_apps(usage: DataFrame, installed: DataFrame, app_info: DataFrame) -> DataFrame:
+    """The ids that miss the catalogue only by case or outer spaces, with their log rows and installs.
+
+    `catalogue_appid` is the id that was probably meant, the lowest if the catalogue has several spellings.
+    """
+    folded = F.lower(F.trim("appid")).alias("folded")
+    spellings = app_info.groupBy(folded).agg(F.min("appid").alias("catalogue_appid"))
+    return (
+        usage.selectExpr("appid", "true AS is_event")
+        .union(installs(installed).selectExpr("appid", "false"))
+        .groupBy("appid")
+        .agg(F.count_if("is_event").alias("event_cnt"), F.count_if(~F.col("is_event")).alias("install_cnt"))
+        .join(_known_keys(app_info, "appid"), "appid", "left")
+        .where("is_known IS NULL")
+        .select("*", folded)
+        .join(spellings, "folded")
+        .select("appid", "catalogue_appid", "event_cnt", "install_cnt")
+    )
+
+
+def profile_cells(profiles: DataFrame, columns: Sequence[str], keep: str = "cohort") -> DataFrame:
+    """A row per user and column, with `keep` and the value under `text` or `number` according to its type."""
+    types = dict(profiles.dtypes)
+    cells = [
+        f"'{name}', {name}, NULL" if types[name] == "string" else f"'{name}', NULL, double({name})" for name in columns
+    ]
+    return profiles.selectExpr(keep, f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text, number)")
 
 
 def column_summary(cohort: DataFrame, devices: DataFrame, behaviour: DataFrame) -> DataFrame:
@@ -86,7 +110,7 @@ def column_summary(cohort: DataFrame, devices: DataFrame, behaviour: DataFrame)
     users, number = F.col("copies"), F.col("number")
     is_null = F.isnull("text") & number.isNull()
     return (
-        _copies(_cells(cohort.join(devices, "uid", "left").join(behaviour, "uid", "left"), PROFILE_FEATURES))
+        _copies(profile_cells(cohort.join(devices, "uid", "left").join(behaviour, "uid", "left"), PROFILE_FEATURES))
         .groupBy("cohort", "column_name")
         .agg(
             F.sum(users).alias("user_cnt"),
@@ -107,7 +131,7 @@ def profile_drift(cohort: DataFrame, devices: DataFrame) -> DataFrame:
     )
     distance = F.sum("difference") / 2
     return (
-        _cells(cohort.join(devices, "uid", "left"), DRIFT_COLUMNS)
+        profile_cells(cohort.join(devices, "uid", "left"), CATEGORICAL_COLUMNS)
         .groupBy("column_name", "text", "number")
         .agg(*[F.count_if(F.col("cohort") == name).alias(name) for name in (TRAIN, TEST)])
         .withColumn("difference", F.abs(train_share - test_share))

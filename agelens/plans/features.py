@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from agelens.learning.presets import AUDIENCE, PLAIN, STANDARDIZED, Preset, saved_app_profiles, saved_usage_features
 from agelens.operators import feature_statistics
 from agelens.operators.catalogue import Catalogue
+from agelens.operators.demographics import attribute_associations
 from agelens.operators.matrix import (
     CODED_COLUMNS,
     TRAIN,
@@ -17,7 +18,6 @@ from agelens.operators.matrix import (
     fit_profile_codes,
     profile_features,
 )
-from agelens.operators.usage_features import category_features
 from agelens.sources.inputs import Inputs
 from agelens.workspace import materialize, result_folder
 
@@ -92,6 +92,12 @@ def feature_age_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_statistics.age_separation(_training_matrix(Inputs(spark, data_dir)), USER_FEATURES)
 
 
+def profile_age_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much each categorical device attribute says about age, which its arbitrary codes hide."""
+    inputs = Inputs(spark, data_dir)
+    return attribute_associations(inputs.labelled, inputs.devices)
+
+
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every two features over the training users, to find redundant ones."""
     matrix = materialize(_training_matrix(Inputs(spark, data_dir)), "matrix")

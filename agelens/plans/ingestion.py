@@ -52,6 +52,12 @@ def input_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.log_checks(inputs.usage, inputs.app_info, inputs.devices).unionByName(cohort_report)
 
 
+def misspelt_app_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the app ids that lose their category only through case or spaces, so that they can be corrected."""
+    inputs = Inputs(spark, data_dir)
+    return quality.misspelt_apps(inputs.usage, inputs.installed, inputs.app_info)
+
+
 def profile_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how complete and how varied each raw device and behaviour attribute is, per cohort."""
     inputs = Inputs(spark, data_dir)

@@ -1,4 +1,4 @@
--- uses: app_audience_statistics, app_install_rank, category_codes, user_usage_features
+-- uses: app_audience_stats, app_install_rank, category_codes, user_usage_features
 WITH first_users AS (
     SELECT appid, uid
     FROM user_app_usage
@@ -9,7 +9,7 @@ SELECT
     figures.* EXCLUDE (appid, event_cnt),
     number_sort,
     coalesce(lowest.category, 'unknow') AS app_cate
-FROM app_audience_statistics AS figures
+FROM app_audience_stats AS figures
 JOIN first_users USING (appid)
 LEFT JOIN user_basic_info USING (uid)
 LEFT JOIN user_usage_features USING (uid)

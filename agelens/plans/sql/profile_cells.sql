@@ -2,6 +2,6 @@
 -- uses: cohort_users
 SELECT *
 FROM (
-    SELECT cohort, COLUMNS(* EXCLUDE (cohort, uid, age_group))::VARCHAR
+    SELECT cohort, age_group, COLUMNS(* EXCLUDE (cohort, uid, age_group))::VARCHAR
     FROM cohort_users LEFT JOIN user_basic_info USING (uid) LEFT JOIN user_behavior_info USING (uid)
-) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (cohort))))
+) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (cohort, age_group))))

@@ -1,2 +1,2 @@
--- uses: app_audience_statistics
-SELECT * FROM app_audience_statistics
+-- uses: app_audience_stats
+SELECT * FROM app_audience_stats
