@@ -10,19 +10,21 @@ from pyspark.sql.types import DataType, DoubleType
 MISSING_TEXT = "nan"
 
 
-def decimal_text(number: Column) -> Column:
+def _decimal_text(number: str) -> Column:
     """A double's shortest text with at least one decimal place: `8.0`, `9.1`, `10000000.0`.
 
-    Spark writes an exponent outside 0.001 to 10 million. It is spelt out wherever a decimal holds the number.
+    Spark writes an exponent outside 0.001 to 10 million, which is spelt out here.
     """
-    shortest = number.cast("string")
-    padded = F.format_string("%.18f", shortest.try_cast("decimal(38,18)"))
-    spelt_out = F.regexp_replace(padded, r"(?<=[0-9])0+\z", "")
-    is_exact = spelt_out.try_cast("double") == number
-    return F.when(shortest.contains("E") & is_exact, spelt_out).otherwise(shortest)
-
-
-def category_text(value: Column, data_type: DataType | None = None) -> Column:
-    """The value as text, never null. Nothing is trimmed or folded."""
-    text = decimal_text(value) if isinstance(data_type, DoubleType) else value.cast("string")
+    shortest = f"string({number})"
+    digits = f"trim(TRAILING '0' FROM translate(substring_index({shortest}, 'E', 1), '-.', ''))"
+    point = f"int(substring_index({shortest}, 'E', -1)) + 1"
+    small = f"'0.' || repeat('0', -({point})) || {digits}"
+    large = f"rpad({digits}, {point}, '0') || '.' || coalesce(nullif(substr({digits}, {point} + 1), ''), '0')"
+    spelt_out = f"if({number} < 0, '-', '') || if(abs({number}) < 1, {small}, {large})"
+    return F.expr(f"if(contains({shortest}, 'E'), {spelt_out}, {shortest})")
+
+
+def category_text(column: str, data_type: DataType | None = None) -> Column:
+    """The column's value as text, never null. Nothing is trimmed or folded."""
+    text = _decimal_text(column) if isinstance(data_type, DoubleType) else F.expr(f"string({column})")
     return F.coalesce(text, F.lit(MISSING_TEXT))

@@ -11,7 +11,8 @@ Three choices let one pass serve several boosting rounds of all folds:
   chosen on a random projection of the groups' gradients (Iosipoi and Vakhrushev, SketchBoost, 2022).
 - Each pass tries an evenly spaced draw of the bin edges, which keeps the histograms small.
 - Successive trees grow side by side, a level per pass, so a split is chosen on the gradients of its pass. Leaf
-  scores are set last, as Newton steps on what all earlier trees have left unexplained.
+  scores are set last, as Newton steps on what all earlier trees have left unexplained. That is exact for the
+  trees of earlier passes, and estimated from the rows that leaves share for those of the same pass.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from agelens.functions.arrow import to_lists, to_matrix
 from agelens.functions.constants import constant
 from agelens.learning.binning import fit_bin_edges
 from agelens.learning.fold_models import FoldModel, FoldModels
-from agelens.learning.trees import UNIT, Tree, add_scores, best_splits, derivatives, sums_per_cell
+from agelens.learning.trees import UNIT, Tree, add_scores, best_splits, loss_terms, shifted_derivatives, sums_per_cell
 from agelens.operators.array_sums import Key, sum_per_key
 from agelens.operators.matrix import feature_vector
 from agelens.workspace import ScratchTable
@@ -134,12 +135,12 @@ class _Sapling:
 
         `moved` is what trees finished since the sums were taken have added to each leaf's rows in total.
         """
-        row_cnts, (gradient, curvature) = leaf_sums[0], np.split(leaf_sums[1:] / UNIT, 2)
+        row_cnts = leaf_sums[0]
+        gradient, curvature = shifted_derivatives(leaf_sums[1:], moved / np.maximum(row_cnts, 1)[:, None])
         # The groups' scores move together although only their differences matter (Friedman, 2001).
         curvature = curvature * len(gradient) / max(len(gradient) - 1, 1) + settings.l2
         pull = np.sign(gradient) * np.maximum(np.abs(gradient) - settings.l1, 0)
-        step = -(pull / np.maximum(curvature, 1 / UNIT)).T - moved / np.maximum(row_cnts, 1)[:, None]
-        scores = settings.learning_rate * step
+        scores = -settings.learning_rate * (pull / np.maximum(curvature, 1 / UNIT)).T
         for node, left in reversed(list(enumerate(self.tree.left))):
             if left != node:
                 row_cnts[node] = row_cnts[left] + row_cnts[left + 1]
@@ -226,14 +227,14 @@ def _measure(works: Mapping[int, _Work], batch: pa.RecordBatch) -> Iterator[tupl
 
         bins, grown = all_bins[~held_out], []
         cells = work.cells.of(bins)
-        gradients, curvatures = derivatives(margins[~held_out], labels[~held_out])
+        chances, gradients, curvatures = loss_terms(margins[~held_out], labels[~held_out])
         projected = np.rint(work.projections @ gradients * _PROJECTION_SCALE)
         for place, sapling in enumerate(work.saplings):
             nodes, node_cnt = sapling.tree.leaves_of(bins), len(sapling.tree.left)
             if sapling.open_nodes:
                 yield (fold, _HISTOGRAMS, place), sapling.histograms(nodes, cells, projected[place])
             elif place == len(grown):
-                yield (fold, _LEAVES, place), sums_per_cell(nodes, [*gradients, *curvatures], node_cnt)
+                yield (fold, _LEAVES, place), sums_per_cell(nodes, [*chances, *gradients, *curvatures], node_cnt)
                 for earlier, (other_nodes, other_cnt) in enumerate(grown):
                     shared = sums_per_cell(nodes * other_cnt + other_nodes, [], node_cnt * other_cnt)
                     yield (fold, _SHARED_ROWS, place, earlier), shared.reshape(node_cnt, other_cnt)

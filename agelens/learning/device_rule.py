@@ -25,7 +25,7 @@ class DeviceRules:
         self._folded = assign_folds_in_id_order(self._with_phone(labelled), fold_cnt)
 
     def _with_phone(self, users: DataFrame) -> DataFrame:
-        phone = category_text(F.col("prodname")).alias("phone")
+        phone = category_text("prodname").alias("phone")
         return users.join(self._devices, "uid", "left").select(*users.columns, phone)
 
     def _with_votes(self, users: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def errors_per_segment(predictions: DataFrame, devices: DataFrame, active_users:
         .join(active_users.select("uid", F.lit("yes").alias("has_usage")), "uid", "left")
         .select(
             miss.alias("miss"),
-            *[category_text(F.col(name)).alias(name) for name in ("age_group", "gender", "carrier")],
+            *[category_text(name).alias(name) for name in ("age_group", "gender", "carrier")],
             F.coalesce("has_usage", F.lit("no")).alias("has_usage"),
         )
         .unpivot("miss", None, "attribute", "segment")

@@ -78,11 +78,23 @@ def softmax(margins: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=0)
 
 
-def derivatives(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and second derivatives of the log loss, groups by rows, in units of 1 / UNIT."""
-    probabilities = softmax(margins)
-    is_label = np.arange(len(probabilities))[:, None] == labels
-    return np.rint((probabilities - is_label) * UNIT), np.ceil(probabilities * (1 - probabilities) * UNIT)
+def loss_terms(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The probabilities, and the log loss's gradients and curvatures: groups by rows, in units of 1 / UNIT."""
+    chances = softmax(margins)
+    is_label = np.arange(len(chances))[:, None] == labels
+    return np.rint(chances * UNIT), np.rint((chances - is_label) * UNIT), np.ceil(chances * (1 - chances) * UNIT)
+
+
+def shifted_derivatives(term_sums: np.ndarray, shifts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each leaf's gradient and curvature sums after its rows' margins have moved by `shifts` on average.
+
+    `term_sums` are the leaves' sums of `loss_terms` before that. Rows are taken to move as their mean does.
+    """
+    chance_sums, gradient, curvature = np.split(term_sums / UNIT, 3)
+    margins = np.log(chance_sums + 1 / UNIT).T
+    before, after = softmax(margins), softmax(margins + shifts)
+    weight = curvature / np.maximum(before * (1 - before), np.finfo(float).eps)
+    return gradient + weight * (after - before), weight * after * (1 - after)
 
 
 def sums_per_cell(cells: np.ndarray, weights: Sequence[np.ndarray], cell_cnt: int) -> np.ndarray:

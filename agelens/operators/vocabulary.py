@@ -18,7 +18,7 @@ UNSEEN_CODE = 0
 def as_texts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace `columns` by the texts under which they are coded."""
     schema = table.schema
-    return table.withColumns({name: category_text(F.col(name), schema[name].dataType) for name in columns})
+    return table.withColumns({name: category_text(name, schema[name].dataType) for name in columns})
 
 
 class Vocabulary:
