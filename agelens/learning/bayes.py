@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from agelens.functions.labels import AGE_GROUPS, count_per_group, per_group
 from agelens.operators.demographics import app_age_counts
 from agelens.operators.installs import installs
-from agelens.operators.joins import HotKeys, lookup
+from agelens.operators.joins import LongTail
 from agelens.workspace import materialize
 
 # Scores this close count as a tie, so that the order of summation cannot decide a label.
@@ -27,7 +27,8 @@ def predict_by_app_counts(labelled: DataFrame, users: DataFrame, installed: Data
 
     apps = installs(installed.join(users, "uid", "left_semi"))
     evidence = (
-        lookup(apps, app_counts, "appid", "inner", HotKeys(installs(installed), "appid"))
+        LongTail(apps, "appid", counted_in=installs(installed))
+        .lookup(app_counts, "inner")
         .groupBy("uid")
         .agg(
             F.count("*").cast("int").alias("known_app_cnt"),

@@ -92,7 +92,8 @@ class _Cells(NamedTuple):
 
     def of(self, bins: np.ndarray) -> np.ndarray:
         """The cells, features by rows, of bins given as rows by features."""
-        return np.ascontiguousarray(((bins.astype(np.intp) * EDGES_PER_PASS + self.offsets) // self.bin_cnts).T)
+        stretched = np.ascontiguousarray(bins.T, np.intp) * EDGES_PER_PASS + self.offsets[:, None]
+        return np.array([line // bin_cnt for line, bin_cnt in zip(stretched, self.bin_cnts)])
 
     def last_bin(self, feature: int, cell: int) -> int:
         return ((cell + 1) * self.bin_cnts[feature] - 1 - self.offsets[feature]) // EDGES_PER_PASS

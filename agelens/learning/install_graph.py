@@ -15,7 +15,7 @@ from agelens.functions.labels import AGE_GROUPS, count_per_group, per_group, tot
 from agelens.functions.numbers import array_of
 from agelens.operators.demographics import app_age_counts
 from agelens.operators.installs import has_apps, installs
-from agelens.operators.joins import HotKeys, lookup
+from agelens.operators.joins import LongTail
 from agelens.operators.linear_algebra import gram_matrix, leading_eigenvectors, times_matrix
 from agelens.workspace import materialize
 
@@ -31,11 +31,11 @@ FACTOR_SEED = 1030
 class _Graph:
     def __init__(self, lists: DataFrame, width: int):
         self._lists, self._width = lists, width
-        self._popular_apps = HotKeys(installs(lists), "appid")
+        self._edges = LongTail(installs(lists), "appid")
 
     def to_users(self, apps: DataFrame, aggregate: str) -> DataFrame:
         """Each user's `aggregate`, 'sum' or 'avg', of their apps' vectors."""
-        edges = lookup(installs(self._lists), apps, "appid", hot=self._popular_apps)
+        edges = self._edges.lookup(apps)
         return edges.groupBy("uid").agg(array_of(aggregate + "(vector[{0}])", self._width).alias("vector"))
 
     def to_apps(self, users: DataFrame, fixed_part: DataFrame | None = None) -> DataFrame:

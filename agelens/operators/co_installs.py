@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from agelens.functions.app_lists import token_count
 from agelens.functions.numbers import sum_or_zero
 from agelens.operators.installs import installs
-from agelens.operators.joins import lookup
+from agelens.operators.joins import LongTail, lookup
 from agelens.operators.numbering import number_rows
 from agelens.workspace import materialize
 
@@ -55,7 +55,8 @@ def _shared_user_counts(installed: DataFrame, apps: DataFrame, min_shared: int,
         return pa.table(list(tallies), names=["app_no", "partner_no", "shared_cnt"])
 
     return (
-        lookup(installs(installed), apps, "appid", "inner")
+        LongTail(installs(installed), "appid")
+        .lookup(apps, "inner")
         .groupBy("uid")
         .agg(F.collect_list(entry).alias("entries"))
         .withColumn("bucket", F.explode(F.array_distinct("entries.bucket")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from agelens.functions.numbers import duration_per_launch
 from agelens.operators.audience import STATISTICS, audience_statistics
 from agelens.operators.catalogue import Catalogue
-from agelens.operators.joins import HotKeys, lookup, with_known_size
+from agelens.operators.joins import HotKeys, LongTail, lookup, with_known_size
 from agelens.operators.usage_features import CATEGORY_FEATURES, category_features
 from agelens.sources.schemas import DEVICE_COLUMNS, USAGE
 
@@ -42,4 +42,4 @@ def with_app_statistics(usage: DataFrame, devices: DataFrame) -> DataFrame:
     """Each log row with its measures replaced by their statistics over its app."""
     keys = ("uid", "appid", "use_date")
     per_app = with_known_size(audience_statistics(usage, devices), "app-statistics")
-    return lookup(usage.select(*keys), per_app, "appid").select(*keys, *STATISTICS)
+    return LongTail(usage.select(*keys), "appid").lookup(per_app).select(*keys, *STATISTICS)

@@ -1,4 +1,4 @@
-"""The join from many rows to a lookup table, safe when one key holds a large share of the rows."""
+"""Joins from many rows to a lookup table, safe when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ HOT_SHARE = 0.005
 # Up to this much of a lookup table per shuffle partition is hashed, which spares the other side its sort.
 MAX_HASHED_BYTES = 8 * 2**20
 
+# This many keys with a few dozen numbers each fit the default broadcast threshold.
+POPULAR_KEY_CNT = 20_000
+
 
 def _estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -71,3 +74,33 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot:
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     strategy = "shuffle_hash" if _estimated_bytes(table) <= MAX_HASHED_BYTES * salt_cnt else "merge"
     return salted.join(copied.hint(strategy), [key, "_salt"], how).drop("_salt")
+
+
+class LongTail:
+    """Rows that mostly have one of a few popular keys, among ever more rare ones, as installs and apps do.
+
+    A table of all these keys outgrows any broadcast, but its popular part does not. So most rows are joined
+    where they are, and just those with a rare key are shuffled, none of which can be hot. That reads `rows`
+    twice. The keys are counted once, in `counted_in` if that is cheaper to compute.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, counted_in: DataFrame | None = None):
+        self._rows, self._key = rows, key
+        self._counted_in = rows if counted_in is None else counted_in
+        self._hot = HotKeys(self._counted_in, key)
+
+    @cached_property
+    def _popular(self) -> DataFrame:
+        by_rows = self._counted_in.groupBy(F.col(self._key).alias("_popular")).count().orderBy(F.desc("count"))
+        return materialize(by_rows.limit(POPULAR_KEY_CNT).drop("count"), "popular-keys")
+
+    def lookup(self, table: DataFrame, how: str = "left") -> DataFrame:
+        """The same rows as the plain `lookup`, which takes over if even the popular part is too large."""
+        rows, key = self._rows, self._key
+        if not fits_broadcast(table) and fits_broadcast(self._popular):
+            popular, is_popular = F.broadcast(self._popular), F.col(key).eqNullSafe(F.col("_popular"))
+            head = materialize(table.join(popular, is_popular, "left_semi"), "popular-rows")
+            if fits_broadcast(head):
+                in_place = lookup(rows.join(popular, is_popular, "left_semi"), head, key, how)
+                return in_place.union(rows.join(popular, is_popular, "left_anti").join(table, key, how))
+        return lookup(rows, table, key, how, self._hot)

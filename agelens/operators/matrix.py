@@ -15,7 +15,7 @@ from agelens.functions.numbers import for_each
 from agelens.functions.text import MISSING_TEXT
 from agelens.operators.audience import STATISTICS
 from agelens.operators.installs import installed_app_counts, installs
-from agelens.operators.joins import lookup
+from agelens.operators.joins import LongTail
 from agelens.operators.scaling import Scale, fit_scales
 from agelens.operators.usage_features import CATEGORY_FEATURES, USAGE_FEATURES
 from agelens.operators.vocabulary import Vocabulary
@@ -104,7 +104,8 @@ def audience_matrix(
     Profiles describe apps, not users, so a user gets the mean profile of the distinct apps on their list.
     """
     mean_profiles = (
-        lookup(installs(installed), app_profiles.select("appid", *APP_FIGURES), "appid", "inner")
+        LongTail(installs(installed), "appid")
+        .lookup(app_profiles.select("appid", *APP_FIGURES), "inner")
         .groupBy("uid")
         .agg(*for_each(APP_FIGURES, "avg({0}) AS {0}"))
     )

@@ -49,7 +49,8 @@ class DailyCategoryStore:
     def merge(self, delivery: str, usage: DataFrame) -> None:
         """Upsert the totals of the delivery's days. A delivery whose name is known is not counted again."""
         with ScratchTable(self._per_user(usage), "daily-usage") as arrived:
-            days = [row.use_date for row in arrived.select("use_date").distinct().collect()]
+            day_numbers = arrived.select(F.unix_date("use_date")).distinct().collect()
+            days = [F.expr(f"date_from_unix_date({number})") for (number,) in day_numbers]
 
             def on_these_days(rows: DataFrame) -> DataFrame:
                 return rows.where(F.col("use_date").isin(days))

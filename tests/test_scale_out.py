@@ -14,10 +14,11 @@ from agelens.operators.array_sums import sum_per_key
 from agelens.operators.bundles import frequent_bundles
 from agelens.operators.catalogue import Catalogue
 from agelens.operators.co_installs import closest_partners
-from agelens.operators.joins import HotKeys, lookup
+from agelens.operators.joins import HotKeys, LongTail, lookup
 from agelens.operators.numbering import number_rows
 from agelens.operators.usage_features import usage_features
 from agelens.sources.inputs import Inputs
+from agelens.workspace import materialize
 from tests.comparison import assert_same_rows, stated_result
 from tests.tables import spark_table
 
@@ -31,6 +32,13 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def few_keys_fit(configure, monkeypatch):
+    """Broadcasts are so small that only the rows of ten popular keys fit."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "20k")
+    monkeypatch.setattr("agelens.operators.joins.POPULAR_KEY_CNT", 10)
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows share one key, and a third have none."""
@@ -54,6 +62,22 @@ def test_hot_and_null_keys_are_spread_over_all_tasks(spark, as_if_large, configu
     assert max(task.size for task in task_sizes) < 24_000 / 6
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_popular_keys_are_joined_in_place_and_rare_ones_by_shuffle(spark, few_keys_fit, plan_of, skewed, how):
+    table = materialize(spark.range(20_000).selectExpr("id DIV 2 AS key", "xxhash64(id) AS value"), "table")
+    joined = LongTail(skewed, "key").lookup(table, how)
+    assert "Union" in plan_of(joined) and "_salt" not in plan_of(joined)
+    assert_same_rows(joined, skewed.join(table, "key", how))
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["audience_feature_matrix", "event_app_stats", "user_audience_age_shares", "age_from_apps_bayes", "app_co_installs"],
+)
+def test_jobs_stay_exact_when_only_the_popular_apps_fit_a_broadcast(spark, sample_dir, few_keys_fit, job):
+    assert_same_rows(JOBS[job](spark, sample_dir), stated_result(sample_dir, job))
+
+
 def test_hot_keys_are_few_and_include_the_commonest(skewed):
     found = HotKeys(skewed, "key", share=0.01).values
     assert 7 in found and len(found) <= 100
