@@ -7,10 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from agelens.concurrency import run_together
 from agelens.learning.fold_models import FoldModels
 from agelens.learning.folds import assign_folds
 from agelens.learning.presets import PLAIN, PRESETS, Encoding, Preset
 from agelens.operators.catalogue import Catalogue
+from agelens.operators.fingerprints import fingerprint
 from agelens.operators.matrix import TEST, TRAIN, as_cohort, only_cohort
 from agelens.operators.scaling import Scale
 from agelens.operators.small_tables import small_table
@@ -19,20 +21,23 @@ from agelens.sources.inputs import Inputs
 from agelens.workspace import exists, materialize, result_folder
 
 _MANIFEST_DDL = """
-    version string, preset string, round_limit int, coded_columns array<string>, has_app_profiles boolean,
-    scales array<struct<feature: string, mean: double, deviation: double>>
+    version string, preset string, round_limit int, trained_on string, coded_columns array<string>,
+    has_app_profiles boolean, scales array<struct<feature: string, mean: double, deviation: double>>
 """
 
 
 @dataclass(frozen=True)
 class AgeModel:
+    """`trained_on` is the fingerprint of the labelled users."""
+
     preset: Preset
     encoding: Encoding
     folds: FoldModels
+    trained_on: str
 
-    def score(self, inputs: Inputs, cohort: DataFrame, result_dir: str) -> DataFrame:
+    def score(self, inputs: Inputs, cohort: DataFrame, result_dir: str | None = None) -> DataFrame:
         """The cohort, which may be a stream, with its features, `votes` and `label`. Nothing is refitted."""
-        rows, _ = self.preset.build_matrix(inputs, cohort, result_dir, self.encoding)
+        rows, _ = self.preset.build_matrix(inputs, cohort, result_folder(inputs.spark, result_dir), self.encoding)
         return self.folds.vote(rows)
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
@@ -44,8 +49,8 @@ class AgeModel:
         if encoding.app_profiles is not None:
             encoding.app_profiles.write.parquet(f"{model_dir}/{version}/app_profiles")
         scales = [(feature, *scale) for feature, scale in encoding.scales.items()]
-        recipe = (self.preset.name, self.preset.boosting.round_limit)
-        manifest = (version, *recipe, encoding.codes.columns, encoding.app_profiles is not None, scales)
+        origin = (self.preset.name, self.preset.boosting.round_limit, self.trained_on)
+        manifest = (version, *origin, encoding.codes.columns, encoding.app_profiles is not None, scales)
         small_table(spark, [manifest], _MANIFEST_DDL).write.mode("overwrite").json(f"{model_dir}/manifest")
 
     @staticmethod
@@ -65,7 +70,7 @@ class AgeModel:
             spark.read.parquet(f"{folder}/app_profiles") if manifest.has_app_profiles else None,
         )
         preset = PRESETS[manifest.preset].with_round_limit(manifest.round_limit)
-        return cls(preset, encoding, FoldModels.load(spark, f"{folder}/folds"))
+        return cls(preset, encoding, FoldModels.load(spark, f"{folder}/folds"), manifest.trained_on)
 
 
 @dataclass(frozen=True)
@@ -107,18 +112,40 @@ def train(
     inputs: Inputs, preset: Preset, users_to_score: DataFrame | None = None, result_dir: str | None = None
 ) -> Training:
     """Build the preset's matrix for the labelled users and any others, and fit its fold models."""
-    rows, encoding = folded_matrix(inputs, preset, users_to_score, result_dir)
-    return Training(AgeModel(preset, encoding, preset.fit(only_cohort(rows, TRAIN))), rows)
+    (rows, encoding), trained_on = run_together(
+        inputs.spark,
+        lambda: folded_matrix(inputs, preset, users_to_score, result_dir),
+        lambda: fingerprint(inputs.labelled),
+    )
+    return Training(AgeModel(preset, encoding, preset.fit(only_cohort(rows, TRAIN)), trained_on), rows)
 
 
-def train_or_load(
-    inputs: Inputs, round_limit: int | None, model_dir: str | None, users_to_score: DataFrame | None = None
-) -> Training:
-    """Train the plain preset, or spare the fit by taking the model in `model_dir`.
-
-    Folds follow from the labelled users, so held-out figures need a model that was trained on the same ones.
-    """
-    if model_dir is None:
-        return train(inputs, PLAIN.with_round_limit(round_limit), users_to_score)
-    model = AgeModel.load(inputs.spark, model_dir)
-    return Training(model, folded_matrix(inputs, model.preset, users_to_score, encoding=model.encoding)[0])
+@dataclass(frozen=True)
+class ModelSource:
+    """Where a report gets its model: from `model_dir` if there is one, else by training the plain preset."""
+
+    inputs: Inputs
+    round_limit: int | None = None
+    model_dir: str | None = None
+
+    def _train(self, users_to_score: DataFrame | None = None) -> Training:
+        return train(self.inputs, PLAIN.with_round_limit(self.round_limit), users_to_score)
+
+    def model(self) -> AgeModel:
+        return AgeModel.load(self.inputs.spark, self.model_dir) if self.model_dir else self._train().model
+
+    def held_out_predictions(self) -> DataFrame:
+        if not self.model_dir:
+            return self._train().held_out_predictions()
+        model = self.model()
+        if model.trained_on != fingerprint(self.inputs.labelled):
+            raise ValueError(f"{self.model_dir} was trained on other labelled users, so their folds would differ")
+        rows, _ = folded_matrix(self.inputs, model.preset, encoding=model.encoding)
+        return model.folds.predict_held_out(rows)
+
+    def model_and_votes(self, users: DataFrame) -> tuple[AgeModel, DataFrame]:
+        if not self.model_dir:
+            training = self._train(users)
+            return training.model, training.votes()
+        model = self.model()
+        return model, model.score(self.inputs, as_cohort(users, TEST))

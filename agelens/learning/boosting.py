@@ -17,6 +17,7 @@ Three choices let one pass serve several boosting rounds of all folds:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -36,6 +37,8 @@ from agelens.operators.array_sums import Key, sum_per_key
 from agelens.operators.matrix import feature_vector
 from agelens.workspace import ScratchTable
 
+log = logging.getLogger(__name__)
+
 ROUNDS_PER_PASS = 5
 EDGES_PER_PASS = 7
 
@@ -163,6 +166,14 @@ class _Work(NamedTuple):
     cells: _Cells
 
 
+def _draw_projections(random: np.random.Generator, count: int, group_cnt: int) -> np.ndarray:
+    """Random unit vectors that add up to 0, as gradients do. They are rounded so that projecting is exact."""
+    weights = random.normal(size=(count, group_cnt))
+    weights -= weights.mean(axis=1, keepdims=True)
+    lengths = np.linalg.norm(weights, axis=1, keepdims=True)
+    return np.rint(UNIT * weights / np.where(lengths > 0, lengths, 1)) / UNIT
+
+
 class _FoldTraining:
     """The progress of one fold between passes."""
 
@@ -192,9 +203,7 @@ class _FoldTraining:
         drawn_cnt = max(1, int(self.settings.feature_share * len(self.bin_cnts) + 0.5))
         for _ in range(min(ROUNDS_PER_PASS, self.settings.round_limit - len(self.trees) - len(self.saplings))):
             self.saplings.append(_Sapling(np.sort(self._random.choice(len(self.bin_cnts), drawn_cnt, replace=False))))
-        weights = self._random.normal(size=(len(self.saplings), self.group_cnt))
-        # Whole multiples of 1 / UNIT, so that projecting the gradients is exact as well.
-        projections = np.rint(UNIT * weights / np.linalg.norm(weights, axis=1, keepdims=True)) / UNIT
+        projections = _draw_projections(self._random, len(self.saplings), self.group_cnt)
         cells = _Cells(self.bin_cnts, self._random.integers(self.bin_cnts))
         return _Work(self.judged_trees, self.trees[len(self.wrong_cnts) :], list(self.saplings), projections, cells)
 
@@ -285,6 +294,7 @@ def _boost(rows: DataFrame, trainings: Sequence[_FoldTraining], task_cnt: int) -
                 stored.rows.persist()
                 for training in running:
                     training.stored_cnt += len(judged[training.fold])
+                    log.info("Fold %d: %d trees, best at %d", training.fold, training.stored_cnt, training.best_round)
             works = {training.fold: training.next_work() for training in running}
             sums = sum_per_key(stored.rows, partial(_measure, works), task_cnt)
             for training in running:

@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from agelens.functions.arrow import to_lists, to_matrix
@@ -29,6 +29,15 @@ _SAVED_DDL = """
 """
 
 
+def _record_of(tree: Tree) -> dict:
+    return {name: np.asarray(part).tolist() for name, part in vars(tree).items()}
+
+
+def _tree_of(record: Row) -> Tree:
+    *nodes, scores, depth = record
+    return Tree(*map(np.array, nodes), np.array(scores, np.float32), depth)
+
+
 @dataclass(frozen=True)
 class FoldModel:
     """One fold's trees up to its best round, and its held-out errors after every round that was tried."""
@@ -176,7 +185,7 @@ class FoldModels:
                 model.valid_cnt,
                 model.wrong_cnts,
                 model.prior.tolist(),
-                [{name: np.asarray(part).tolist() for name, part in vars(tree).items()} for tree in model.trees],
+                list(map(_record_of, model.trees)),
             )
             for fold, model in enumerate(self.folds)
         ]
@@ -186,12 +195,7 @@ class FoldModels:
     def load(cls, spark: SparkSession, path: str) -> FoldModels:
         rows = sorted(spark.read.schema(_SAVED_DDL).parquet(path).collect(), key=lambda row: row.fold)
         folds = [
-            FoldModel(
-                np.array(row.prior, np.float32),
-                [Tree(*map(np.array, nodes), np.array(scores, np.float32), depth) for *nodes, scores, depth in row.trees],
-                row.valid_cnt,
-                row.wrong_cnts,
-            )
+            FoldModel(np.array(row.prior, np.float32), list(map(_tree_of, row.trees)), row.valid_cnt, row.wrong_cnts)
             for row in rows
         ]
         return cls(tuple(rows[0].features), tuple(rows[0].groups), folds)

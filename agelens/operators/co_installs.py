@@ -48,7 +48,8 @@ def _shared_user_counts(installed: DataFrame, apps: DataFrame, min_shared: int,
     slice_cnt = F.ceil(F.col("work") / work_per_slice)
     bucket = F.pmod(F.xxhash64("app_no", F.pmod(F.xxhash64("uid"), slice_cnt)), bucket_cnt)
     # Slices have buckets of their own, with negative numbers.
-    entry = F.struct(F.col("app_no").cast("int").alias("app_no"), F.when(slice_cnt > 1, -1 - bucket).otherwise(bucket).alias("bucket"))
+    bucket = F.when(slice_cnt > 1, -1 - bucket).otherwise(bucket)
+    entry = F.struct(F.col("app_no").cast("int").alias("app_no"), bucket.alias("bucket"))
 
     def count_bucket(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         tallies = np.hstack(list(_tally_partners(rows, min_shared if key[0].as_py() >= 0 else 1)))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from agelens.workspace import materialize
 
-# Keys with at least this share of the rows are salted. Milder skew is left to adaptive execution.
-HOT_SHARE = 0.005
+# The commonest keys are salted, so no other holds more than one row in this many. Such milder skew is left to
+# adaptive execution.
+HOT_KEY_CNT = 200
 
 # Up to this much of a lookup table per shuffle partition is hashed, which spares the other side its sort.
 MAX_HASHED_BYTES = 8 * 2**20
@@ -38,25 +39,25 @@ def with_known_size(table: DataFrame, purpose: str) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table, purpose)
 
 
-class HotKeys:
-    """The commonest values of a column, found on first use in one pass with bounded memory.
+def _commonest_keys(rows: DataFrame, key: str, key_cnt: int) -> DataFrame:
+    return rows.groupBy(key).count().orderBy(F.desc("count")).limit(key_cnt).select(key)
 
-    Every value above `share` is listed. Rarer ones may be, but never more than `1 / share` in all.
-    """
 
-    def __init__(self, rows: DataFrame, key: str, share: float = HOT_SHARE):
-        self._rows, self._key, self._share = rows, key, share
+class HotKeys:
+    """The commonest values of a column. They are only counted if a join needs them, and then once."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._rows, self._key = rows, key
 
     @cached_property
     def values(self) -> list:
-        keys = self._rows.select(self._key).dropna()
-        return list(keys.freqItems([self._key], self._share).first()[0])
+        return [value for (value,) in _commonest_keys(self._rows, self._key, HOT_KEY_CNT).collect()]
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None) -> DataFrame:
     """Left or inner equi-join of `rows` with `table`, which has few rows per key.
 
-    A table within the broadcast threshold is broadcast by Spark. Beyond it, the rows of each hot key, and
+    A table within the broadcast threshold is broadcast. Beyond it, the rows of each hot key, and
     those without a key, are spread over all shuffle partitions, and only the hot keys' lookup rows are
     copied to meet them. Pass `hot` to find these keys in something cheaper to compute than `rows`.
     """
@@ -91,8 +92,8 @@ class LongTail:
 
     @cached_property
     def _popular(self) -> DataFrame:
-        by_rows = self._counted_in.groupBy(F.col(self._key).alias("_popular")).count().orderBy(F.desc("count"))
-        return materialize(by_rows.limit(POPULAR_KEY_CNT).drop("count"), "popular-keys")
+        keys = _commonest_keys(self._counted_in, self._key, POPULAR_KEY_CNT)
+        return materialize(keys.toDF("_popular"), "popular-keys")
 
     def lookup(self, table: DataFrame, how: str = "left") -> DataFrame:
         """The same rows as the plain `lookup`, which takes over if even the popular part is too large."""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from agelens.functions.calendar import week_start
 from agelens.operators.catalogue import Catalogue
-from agelens.operators.joins import HotKeys
 
 # HyperLogLog with 2**14 registers: at most 16 kB per sketch, and a standard error under 1%.
 SKETCH_BITS = 14
@@ -74,7 +73,9 @@ def heavy_apps(usage: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     candidates, so the counts are exact and no task holds a counter for every app.
     """
     apps = usage.where(F.col("appid").isNotNull())
-    candidates = HotKeys(apps, "appid", share / 2).values
+    # One task merges the counters of all others, so there are only as many as there are cores.
+    per_core = apps.coalesce(usage.sparkSession.sparkContext.defaultParallelism)
+    candidates = per_core.freqItems(["appid"], share / 2).first()[0]
     return (
         apps.groupBy(F.when(F.col("appid").isin(candidates), F.col("appid")).alias("appid"))
         .agg(F.count("*").alias("event_estimate"))

@@ -2,7 +2,8 @@
 WITH per_app AS (
     SELECT own.uid, histogram(age_group) AS peers, count(*) AS peer_cnt
     FROM installed_apps AS own
-    JOIN (SELECT * FROM installed_apps JOIN age_train USING (uid)) AS peer ON peer.appid = own.appid AND peer.uid <> own.uid
+    JOIN (SELECT * FROM installed_apps JOIN age_train USING (uid)) AS peer
+        ON peer.appid = own.appid AND peer.uid <> own.uid
     GROUP BY own.uid, own.appid
 ), per_user AS (
     SELECT

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from agelens.concurrency import run_concurrently
 from agelens.operators.joins import lookup
-from agelens.sources.exports import BLANK, OK, REPEATED_KEY, parse_lines, read_text
+from agelens.sources.exports import BLANK, OK, REPEATED_KEY, parse_lines, read_lines
 from agelens.sources.schemas import EXPORTS, PER_USER_EXPORTS
 from agelens.workspace import exists, materialize
 
@@ -25,17 +25,17 @@ def file_name_of(export: str) -> str:
 def read_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The unparsed lines of the exports in `folder`, as (line_id, file_name, raw_line).
 
-    Lines are numbered without a shuffle of the text: a first pass counts the lines of each file split, and
-    the second adds the lines before its split to each line's place in it.
+    Lines are numbered without a shuffle of the text, by adding the lines before a file split to each line's
+    place in it. They are written out first, because splits change with the executors that a cluster has.
     """
     exports = [
-        read_text(spark, f"{folder}/{file_name_of(export)}").select(
+        read_lines(spark.read, f"{folder}/{file_name_of(export)}").select(
             F.lit(file_name_of(export)).alias("file_name"),
             F.lit(number * LINE_ID_STRIDE).cast("long").alias("first_id"),
             F.col("_metadata.file_path").alias("part"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("raw_line"),
+            "raw_line",
         )
         for number, export in enumerate(EXPORTS)
         if exists(spark, f"{folder}/{file_name_of(export)}")
@@ -43,7 +43,8 @@ def read_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
     if not exports:
         raise FileNotFoundError(f"{folder} holds none of the exports {', '.join(map(file_name_of, EXPORTS))}")
 
-    lines = reduce(DataFrame.unionByName, exports).withColumn("split", F.concat_ws("@", "part", "split_start"))
+    lines = materialize(reduce(DataFrame.unionByName, exports), "lines")
+    lines = lines.withColumn("split", F.concat_ws("@", "part", "split_start"))
     so_far = Window.partitionBy("first_id").orderBy("part", "split_start")
     lines_before = F.sum("line_cnt").over(so_far) - F.col("line_cnt")
     shifts = (

@@ -5,8 +5,9 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from agelens.functions.csv_fields import is_missing, parse_field, split_fields, without_carriage_return
 from agelens.functions.labels import AGE_GROUPS
@@ -47,15 +48,15 @@ def parse_lines(lines: DataFrame, export: str) -> DataFrame:
     return parsed.select(*lines.columns, status.alias("status"), *schema.names)
 
 
-def read_text(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Each `raw_line` of a file or a folder of parts."""
     # Only a line feed ends a line; a carriage return elsewhere is part of the text.
-    return spark.read.text(path, lineSep="\n")
+    return reader.text(path, lineSep="\n").withColumnRenamed("value", "raw_line")
 
 
-def read_export(spark: SparkSession, path: str, export: str) -> DataFrame:
-    """A clean export (one file or a folder of parts) as a typed table. An unreadable line fails the job."""
-    text = read_text(spark, path).select(F.col("value").alias("raw_line"))
-    judged = parse_lines(text.where(~F.col("raw_line").isin("", "\r")), export)
+def read_export(reader: DataFrameReader | DataStreamReader, path: str, export: str) -> DataFrame:
+    """A clean export as a typed table or stream. An unreadable line fails the job."""
+    judged = parse_lines(read_lines(reader, path).where(~F.col("raw_line").isin("", "\r")), export)
     key, *others = EXPORTS[export].names
     complaint = F.format_string(
         "Unreadable line (%s) in %s; load_csv_delivery can quarantine it: %s", "status", F.lit(path), "raw_line"

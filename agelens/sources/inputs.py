@@ -34,7 +34,7 @@ class Inputs:
         if exists(self.spark, parquet):
             return self.spark.read.schema(TABLES[table]).parquet(parquet)
         if exists(self.spark, csv):
-            return materialize(read_export(self.spark, csv, export), table)
+            return materialize(read_export(self.spark.read, csv, export), table)
         raise FileNotFoundError(f"Found neither {parquet} nor {csv}")
 
     @property

@@ -42,5 +42,8 @@ def save_and_reload(table: DataFrame, path: str) -> DataFrame:
 
 
 def write_submission(predictions: DataFrame, result_dir: str) -> None:
-    """Save `id,label` under `<result_dir>/submission`. It is complete once it holds a `_SUCCESS` marker."""
-    write_csv_table(predictions.select("id", "label"), f"{result_dir}/submission")
+    """Save `id,label` under `<result_dir>/submission`, as one part unless it is large.
+
+    It is complete once it holds a `_SUCCESS` marker.
+    """
+    write_csv_table(predictions.select("id", "label").hint("rebalance"), f"{result_dir}/submission")

@@ -10,13 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from agelens.operators import audience
 from agelens.operators.catalogue import Catalogue
 from agelens.operators.joins import HotKeys, lookup
 from agelens.operators.usage_features import USAGE_FEATURES
-from agelens.sources.deliveries import accepted_rows, file_name_of, rejected_lines
+from agelens.sources.deliveries import accepted_rows, rejected_lines
 from agelens.sources.exports import parse_lines
 from agelens.sources.inputs import Inputs
 from agelens.sources.schemas import RAW_LINES, USAGE
@@ -24,7 +23,7 @@ from agelens.stores.activity import DailyCategoryStore, SpellStore
 from agelens.stores.batch_table import BatchTable, latest_per
 from agelens.stores.features import UsageFeatureStore
 from agelens.stores.usage_log import UsageLogStore
-from agelens.streaming.files import batch_name, run_stream, stream_table
+from agelens.streaming.files import batch_name, run_stream, stream_lines, stream_table
 from agelens.workspace import ScratchTable, result_folder
 
 _LOG = "user_app_usage"
@@ -103,6 +102,5 @@ def stream_usage_landing(
             quarantine.add(batch_name(batch_id), lambda: rejected_lines(judged))
             store.merge(batch_name(batch_id), accepted_rows(judged, _LOG))
 
-    lines = stream_table(spark, data_dir, "csv_lines").where(F.col("file_name") == file_name_of(_LOG))
-    run_stream(lines.writeStream.foreachBatch(land), folder, interval)
+    run_stream(stream_lines(spark, data_dir, _LOG).writeStream.foreachBatch(land), folder, interval)
     return store.read().select(*USAGE.names)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_NAME = f"agelens-{uuid.uuid4().hex}"
+_run_folders: set[str] = set()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -52,7 +53,9 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in this run's scratch space that nothing has used yet."""
-    return f"{_shared_folder(spark)}/{_RUN_NAME}/{purpose}-{uuid.uuid4().hex[:12]}"
+    run_folder = f"{_shared_folder(spark)}/{_RUN_NAME}"
+    _run_folders.add(run_folder)
+    return f"{run_folder}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def result_folder(spark: SparkSession, result_dir: str | None) -> str:
@@ -62,8 +65,9 @@ def result_folder(spark: SparkSession, result_dir: str | None) -> str:
 
 def remove_scratch_space(spark: SparkSession) -> None:
     """Remove the scratch space that this run made. Results that still read from it become unusable."""
-    file_system, located = _locate(spark, f"{_shared_folder(spark)}/{_RUN_NAME}")
-    file_system.delete(located, True)
+    while _run_folders:
+        file_system, located = _locate(spark, _run_folders.pop())
+        file_system.delete(located, True)
 
 
 class ScratchTable:

@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame
 from agelens.sources.schemas import TABLES
 from agelens.statements import statement_of
 
+# Settings that give small tables the plans of large ones: nothing is broadcast, and shuffles stay split.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 3,
+}
+
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as database:

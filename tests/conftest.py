@@ -7,6 +7,7 @@ import pytest
 
 from agelens.plans.prediction import save_age_model
 from agelens.session import build_session
+from tests.comparison import AS_IF_LARGE
 from tests.tables import hold_out_a_fifth, odd_tables, write_tables
 
 
@@ -40,10 +41,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """The plans of a cluster on small tables: nothing is broadcast, and shuffles keep several partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.shuffle.partitions", 3)
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture(scope="session")

@@ -116,7 +116,8 @@ def odd_tables(texts: Sequence[str] = (*ODD_TEXTS, *UNEXPORTABLE_TEXTS)) -> dict
     uids = [-(2**63), -1, 0, 2**63 - 1, *range(2**40, 2**40 + 56)]
     apps = ["a1", "a2", "a3", "a4", "A1", "a1 ", "side", *(text for text in texts if "#" not in text)]
     days = [date(2024, 2, 20) + timedelta(offset) for offset in (*range(12), 18, 25, *range(50, 62))]
-    days += [date(987, 6, 5), date(1582, 10, 10), date(9999, 12, 31), date(1969, 12, 31), date(1970, 1, 1), date(2020, 1, 1)]
+    days += [date(987, 6, 5), date(1582, 10, 10), date(9999, 12, 31)]
+    days += [date(1969, 12, 31), date(1970, 1, 1), date(2020, 1, 1)]
 
     def maybe(values: Sequence):
         return None if draw.random() < 0.12 else draw.choice(values)

@@ -1,10 +1,13 @@
 """The boosted fold models, on made-up users whose age group follows two of four features."""
 
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -136,6 +139,13 @@ def test_saved_models_load_unchanged(spark, users, models, tmp_path):
     assert_same_rows(loaded.predict_held_out(users), models.predict_held_out(users))
 
 
+def test_models_run_where_the_package_is_not_installed(models, tmp_path):
+    script = "import pickle, sys, numpy; pickle.load(sys.stdin.buffer).folds[0].margins(numpy.zeros((1, 4)))"
+    script += "; assert 'agelens' not in sys.modules"
+    shipped = cloudpickle.dumps(models)
+    subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True, timeout=60)
+
+
 def test_bins_are_even_and_give_few_values_one_each(users):
     rows, _ = arrays(users)
     smooth, steps, _, fixed = fit_bin_edges(users, FEATURES, max_bins=10)

@@ -1,7 +1,5 @@
 """Sketches, segments and latent factors, against exact or dense computations."""
 
-from datetime import date
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -39,7 +37,7 @@ def test_app_reach(spark, data_dir):
 
 
 def test_reach_stays_close_for_far_more_users_than_registers(spark):
-    log = spark.range(600_000).selectExpr("id DIV 2 AS uid", "'a' AS appid", f"DATE'{date(2024, 3, 1)}' AS use_date")
+    log = spark.range(600_000).selectExpr("id DIV 2 AS uid", "'a' AS appid", "DATE'2024-03-01' AS use_date")
     assert app_reach(log).collect() == [("a", 600_000, approx(300_000, rel=0.03), approx(300_000, rel=0.03))]
 
 
@@ -74,8 +72,8 @@ def test_heavy_apps(spark, data_dir):
 
 
 def test_a_heavy_app_is_found_wherever_its_rows_lie_among_one_off_apps(spark):
-    app = "CASE WHEN id < 500 THEN 'early' WHEN id >= 49500 THEN 'late' WHEN id % 98 = 0 THEN 'spread' ELSE string(id) END"
-    log = spark.range(0, 50_000, numPartitions=4).selectExpr(f"{app} AS appid")
+    app = "CASE WHEN id < 500 THEN 'early' WHEN id >= 49500 THEN 'late' WHEN id % 98 = 0 THEN 'spread' END"
+    log = spark.range(0, 50_000, numPartitions=4).selectExpr(f"coalesce({app}, string(id)) AS appid")
     assert sorted(heavy_apps(log).collect()) == [(name, 500, 50_000) for name in ("early", "late", "spread")]
 
 

@@ -83,6 +83,20 @@ def test_every_labelled_user_gets_held_out_probabilities(holdout, held_out, usef
     assert (held_out.prediction == held_out.age_group).mean() >= useful_accuracy
 
 
+def test_a_model_of_other_users_gives_no_held_out_figures(spark, sample_dir, model_dir):
+    with pytest.raises(ValueError, match="trained on other labelled users"):
+        evaluation.out_of_fold_probabilities(spark, sample_dir, model_dir=model_dir)
+
+
+def test_without_a_saved_model_a_report_trains_its_own(spark, odd_dir):
+    curve = evaluation.early_stopping_curve(spark, odd_dir, round_limit=2).select("fold", "round_no", "round_limit")
+    assert sorted(curve.collect()) == [(fold, round_no, 2) for fold in range(3) for round_no in (1, 2)]
+    segments = evaluation.segment_error_report(spark, odd_dir, round_limit=2).toPandas()
+    assert list(segments.groupby("attribute").user_cnt.sum()) == [len(read_rows(odd_dir, "age_train"))] * 4
+    mix = app_estimated_age_mix(spark, odd_dir, round_limit=2).toPandas()
+    np.testing.assert_allclose(mix.groupby("appid").share.sum(), 1)
+
+
 def test_fold_scores_agree_with_mllib(spark, report, held_out):
     evaluator = MulticlassClassificationEvaluator(labelCol="age_group", metricName="f1")
     scores = report(evaluation.cross_validation_scores).set_index("fold")

@@ -19,6 +19,7 @@ from tests.tables import gain_over_guessing, read_csv_folder, read_rows, spark_t
 
 def submission_in(result_dir):
     rows = read_csv_folder(result_dir / "submission")
+    assert len(list(result_dir.glob("submission/*.csv"))) == 1
     assert all(list(row) == ["id", "label"] for row in rows)
     return sorted((int(row["id"]), int(row["label"])) for row in rows)
 
@@ -59,7 +60,7 @@ def test_a_saved_model_rebuilds_the_features_and_votes_of_its_run(spark, odd_dir
     training.model.save(spark, f"{tmp_path}/model")
     loaded = AgeModel.load(spark, f"{tmp_path}/model")
     assert loaded.preset == training.model.preset
-    scored = loaded.score(inputs, as_cohort(inputs.unlabelled, TEST), str(tmp_path))
+    scored = loaded.score(inputs, as_cohort(inputs.unlabelled, TEST))
     assert_same_rows(scored, training.votes().drop("fold"))
 
 
@@ -88,7 +89,8 @@ def test_a_delivered_user_is_scored_from_their_own_lines_alone(spark, sample_dir
 def test_training_and_scoring_a_broken_delivery_answers_for_each_accepted_user(spark, odd_dir):
     scored = prediction.score_csv_delivery(spark, odd_dir, round_limit=2).collect()
     account = stated_result(odd_dir, "load_csv_delivery").to_pandas().set_index(["file_name", "status"]).line_cnt
-    assert Counter(row.cohort for row in scored) == {name: account[f"age_{name}.csv", "ok"] for name in ("train", "test")}
+    accepted = {cohort: account[f"age_{cohort}.csv", "ok"] for cohort in ("train", "test")}
+    assert Counter(row.cohort for row in scored) == accepted
 
 
 def test_explanations_rank_all_features_for_every_user(spark, holdout, model_dir):

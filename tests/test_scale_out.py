@@ -14,7 +14,7 @@ from agelens.operators.array_sums import sum_per_key
 from agelens.operators.bundles import frequent_bundles
 from agelens.operators.catalogue import Catalogue
 from agelens.operators.co_installs import closest_partners
-from agelens.operators.joins import HotKeys, LongTail, lookup
+from agelens.operators.joins import HOT_KEY_CNT, HotKeys, LongTail, lookup
 from agelens.operators.numbering import number_rows
 from agelens.operators.usage_features import usage_features
 from agelens.sources.inputs import Inputs
@@ -72,15 +72,21 @@ def test_popular_keys_are_joined_in_place_and_rare_ones_by_shuffle(spark, few_ke
 
 @pytest.mark.parametrize(
     "job",
-    ["audience_feature_matrix", "event_app_stats", "user_audience_age_shares", "age_from_apps_bayes", "app_co_installs"],
+    [
+        "audience_feature_matrix",
+        "event_app_stats",
+        "user_audience_age_shares",
+        "age_from_apps_bayes",
+        "app_co_installs",
+    ],
 )
 def test_jobs_stay_exact_when_only_the_popular_apps_fit_a_broadcast(spark, sample_dir, few_keys_fit, job):
     assert_same_rows(JOBS[job](spark, sample_dir), stated_result(sample_dir, job))
 
 
 def test_hot_keys_are_few_and_include_the_commonest(skewed):
-    found = HotKeys(skewed, "key", share=0.01).values
-    assert 7 in found and len(found) <= 100
+    found = HotKeys(skewed, "key").values
+    assert 7 in found and len(found) == HOT_KEY_CNT
 
 
 def test_rows_are_numbered_without_gaps_across_partitions(spark, as_if_large):

@@ -43,16 +43,24 @@ def test_a_missing_input_is_named(spark, tmp_path):
         Inputs(spark, tmp_path).unlabelled.collect()
 
 
-def test_lines_keep_their_numbers_across_file_splits(spark, exported, configure):
+def test_lines_keep_their_numbers_however_files_are_split(spark, exported, configure):
     configure("spark.sql.files.maxPartitionBytes", 4096)
     configure("spark.sql.files.openCostInBytes", 1)
-    lines = sorted(read_delivery_lines(spark, exported[0]).collect())
+    numbered = read_delivery_lines(spark, exported[0])
+    configure("spark.sql.files.maxPartitionBytes", 3000)
+    lines = sorted(numbered.collect())
     for export in EXPORTS:
         written = (Path(exported[0]) / f"{export}.csv").read_bytes().decode().split("\n")[:-1]
         read = [(line.line_id % LINE_ID_STRIDE, line.raw_line) for line in lines if line.file_name == f"{export}.csv"]
         assert read == list(enumerate(written, start=1))
 
 
+def test_a_folder_of_raw_files_loads_into_a_data_folder(spark, exported, tmp_path):
+    csv_dir, parquet_dir = exported
+    ingestion.load_csv_delivery(spark, csv_dir, tmp_path)
+    assert_same_rows(features.feature_matrix(spark, tmp_path), stated_result(parquet_dir, "feature_matrix"))
+
+
 def test_every_line_ends_in_a_table_or_in_quarantine_once_however_often_it_is_loaded(spark, odd_dir, tmp_path):
     ingestion.load_usage_csv(spark, odd_dir, tmp_path)
     ingestion.load_profile_csv(spark, odd_dir, tmp_path)

@@ -1,28 +1,41 @@
-"""Every job that has a SQL statement returns exactly the statement's rows."""
+"""Every job that has a SQL statement returns exactly the statement's rows.
+
+The jobs run on the sample, on odd rows with the plans of a cluster, and on one labelled user and nothing else.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from agelens.cli import JOBS
 from agelens.sources.schemas import TABLES
 from agelens.statements import has_statement
-from tests.comparison import assert_same_rows, stated_result
+from tests.comparison import AS_IF_LARGE, assert_same_rows, stated_result
 from tests.tables import write_tables
 
-pytestmark = pytest.mark.parametrize("job", [job for job in JOBS if has_statement(job)])
-
 
 @pytest.fixture(scope="module")
 def lone_user_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("lone"), **dict.fromkeys(TABLES, ()) | {"age_train": [(1, 4)]})
 
 
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_same_rows(JOBS[job](spark, sample_dir), stated_result(sample_dir, job))
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "lone_user_dir"])
+def runs(spark, request):
+    """The future rows of each selected job and of its statement. One small job alone leaves most cores idle."""
+    folder, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "odd_dir":
+        for name, value in AS_IF_LARGE.items():
+            session.conf.set(name, value)
 
+    def run(job):
+        return JOBS[job](session, folder).toArrow(), stated_result(folder, job)
 
-def test_on_odd_rows_with_the_plans_of_a_cluster(spark, odd_dir, as_if_large, job):
-    assert_same_rows(JOBS[job](spark, odd_dir), stated_result(odd_dir, job))
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case["job"]: pool.submit(run, case["job"]) for case in selected if case["runs"] == request.param}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_one_labelled_user_and_nothing_else(spark, lone_user_dir, job):
-    assert_same_rows(JOBS[job](spark, lone_user_dir), stated_result(lone_user_dir, job))
+@pytest.mark.parametrize("job", [job for job in JOBS if has_statement(job)])
+def test_job_matches_its_statement(runs, job):
+    assert_same_rows(*runs[job].result())

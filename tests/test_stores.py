@@ -4,10 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from agelens.operators.fingerprints import fingerprint
 from agelens.operators.small_tables import small_table
 from agelens.plans.ingestion import app_audience_stats_merge, usage_log_merge, user_usage_features_merge
 from agelens.stores.batch_table import BatchTable, latest_per
-from agelens.stores.deliveries import content_name
 from agelens.stores.usage_log import UsageLogStore
 from tests.comparison import assert_same_rows, stated_result
 from tests.stops import stopped_at
@@ -45,7 +45,7 @@ def test_a_batch_name_cannot_leave_its_folder(spark, tmp_path):
 def test_deliveries_are_named_by_their_rows_in_any_order(spark):
     one, other = (1, "a", 5, None, None), (1, "a", None, 5, None)
     deliveries = [[one, other], [other, one], [one, one], [one], [other], []]
-    names = [content_name(spark_table(spark, "usage_increment", rows)) for rows in deliveries]
+    names = [fingerprint(spark_table(spark, "usage_increment", rows)) for rows in deliveries]
     assert names[0] == names[1] and len(set(names)) == 5
 
 
