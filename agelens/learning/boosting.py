@@ -39,6 +39,7 @@ from agelens.workspace import ScratchTable
 
 log = logging.getLogger(__name__)
 
+# The trees that each fold starts in a pass, and the bin edges that a pass tries for each feature.
 ROUNDS_PER_PASS = 5
 EDGES_PER_PASS = 7
 
@@ -46,7 +47,7 @@ EDGES_PER_PASS = 7
 ROUNDS_PER_CHECKPOINT = 50
 
 # A task's histograms have the same size for any number of rows, so smaller tasks only add traffic.
-MIN_ROWS_PER_TASK = 2_000
+MIN_ROWS_PER_TASK = 3_500
 MAX_ROWS_PER_TASK = 1_000_000
 
 # Projected gradients only rank splits. They are scaled down by this factor, so their sums travel in fewer bytes.

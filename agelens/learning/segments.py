@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agelens.concurrency import run_concurrently
 from agelens.functions.constants import constant
-from agelens.functions.numbers import array_of, squared_distance
+from agelens.functions.numbers import squared_distance
 from agelens.operators.catalogue import Catalogue
 from agelens.operators.installs import installed_categories
 from agelens.operators.small_tables import small_table
@@ -22,9 +23,9 @@ MAX_ITERATIONS = 50
 TOLERANCE = 5e-4
 
 
-def _with_distances(assigned: DataFrame, width: int) -> tuple[DataFrame, set[int]]:
+def _with_distances(assigned: DataFrame) -> tuple[DataFrame, set[int]]:
     """Add `squared_distance` to the mean of the row's segment. Also returns the segments that have users."""
-    centres = dict(assigned.groupBy("segment").agg(array_of("avg(mix[{0}])", width)).collect())
+    centres = dict(assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features")))).collect())
     by_segment = constant([centres.get(segment) for segment in range(max(centres) + 1)], "array<array<double>>")
     centre = by_segment[F.col("segment")]
     return assigned.withColumn("squared_distance", squared_distance("mix", centre)), set(centres)
@@ -39,11 +40,11 @@ def segment_users(installed: DataFrame, catalogue: Catalogue, segment_cnt: int =
     if users.isEmpty():
         return small_table(users.sparkSession, [], "uid long, segment int, squared_distance double")
 
-    points, width = users.withColumn("features", array_to_vector("mix")), catalogue.category_cnt
+    points = users.withColumn("features", array_to_vector("mix"))
     estimator = KMeans(k=segment_cnt, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment")
     fits = run_concurrently(users.sparkSession, lambda seed: estimator.fit(points, {estimator.seed: seed}), SEEDS)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    assigned, used = _with_distances(best.transform(points), width)
+    assigned, used = _with_distances(best.transform(points))
 
     # With very few distinct mixes k-means can leave a segment empty. It goes to the worst placed mix.
     for segment in sorted(set(range(segment_cnt)) - used):
@@ -51,5 +52,5 @@ def segment_users(installed: DataFrame, catalogue: Catalogue, segment_cnt: int =
         if worst.squared_distance < 1e-24:
             break
         moved = F.when(F.col("mix") == constant(worst.mix, "array<double>"), segment).otherwise(F.col("segment"))
-        assigned, _ = _with_distances(assigned.withColumn("segment", moved), width)
+        assigned, _ = _with_distances(assigned.withColumn("segment", moved))
     return assigned.select("uid", "segment", "squared_distance")

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about folders."""
+"""Transformations from DataFrames to DataFrames. They open no inputs, and write only to scratch space."""

@@ -24,14 +24,14 @@ class Catalogue:
     A category's code is its position from 0 among the distinct names, in code point order.
     """
 
-    def __init__(self, app_info: DataFrame, max_inline: int = MAX_INLINE_CATEGORIES):
-        self.rows, self._max_inline = app_info, max_inline
+    def __init__(self, app_info: DataFrame):
+        self.rows = app_info
         self._categorized = app_info.where("category IS NOT NULL")
 
     @cached_property
     def _inline_names(self) -> list[str] | None:
-        found = self._categorized.select("category").distinct().orderBy("category").take(self._max_inline + 1)
-        return [row.category for row in found] if len(found) <= self._max_inline else None
+        found = self._categorized.select("category").distinct().orderBy("category").take(MAX_INLINE_CATEGORIES + 1)
+        return [row.category for row in found] if len(found) <= MAX_INLINE_CATEGORIES else None
 
     @cached_property
     def _numbered_names(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agelens.functions.app_lists import SEPARATOR, distinct_apps, token_count
@@ -11,6 +11,9 @@ from agelens.operators.catalogue import Catalogue
 from agelens.operators.joins import lookup
 from agelens.operators.numbering import number_rows
 
+# A counter per category is fastest, but Spark cannot compile an aggregate with thousands of them.
+MAX_CATEGORY_COUNTERS = 96
+
 
 def installed_app_counts(installed: DataFrame) -> DataFrame:
     """Each list reduced to its length, so that later joins do not shuffle the long text."""
@@ -33,13 +36,20 @@ def rank_by_installs(installed: DataFrame) -> DataFrame:
     return number_rows(counts, [F.desc("install_cnt"), "appid"], "number_sort")
 
 
+def _count_per_category(category_cnt: int) -> Column:
+    """Aggregate, over the apps of one list: an array with the rows that have each `category_code`."""
+    if category_cnt <= MAX_CATEGORY_COUNTERS:
+        return array_of("count_if(category_code = {0})", category_cnt)
+    codes, all_codes = F.collect_list("category_code"), F.sequence(F.lit(0), F.lit(category_cnt - 1))
+    return F.transform(all_codes, lambda code: F.size(codes) - F.size(F.array_remove(codes, code)))
+
+
 def installed_categories(installed: DataFrame, catalogue: Catalogue) -> DataFrame:
     """One row per list: its apps, those without a category, the count per category and the largest one.
 
     A list is counted where it is read, so just one row per user is shuffled.
     """
     apps = installed.withColumn("appid", F.explode_outer(distinct_apps("appid")))
-    counts = array_of("count_if(category_code = {0})", catalogue.category_cnt).cast("array<int>")
     largest = F.array_max("category_counts")
     users = (
         lookup(apps, catalogue.listings(), "appid")
@@ -47,7 +57,7 @@ def installed_categories(installed: DataFrame, catalogue: Catalogue) -> DataFram
         .agg(
             (F.count("appid") - F.count_if(~F.col("is_primary"))).cast("int").alias("app_cnt"),
             (F.count("appid") - F.count("category_code")).cast("int").alias("uncatalogued_cnt"),
-            counts.alias("category_counts"),
+            _count_per_category(catalogue.category_cnt).cast("array<int>").alias("category_counts"),
         )
         .withColumn("category_code", F.when(largest > 0, F.array_position("category_counts", largest) - 1).cast("int"))
     )

@@ -1,12 +1,14 @@
-"""Joins from many rows to a lookup table, safe when one key holds a large share of the rows."""
+"""Joins that choose their plan by the tables' sizes, and are safe when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agelens.functions.numbers import for_each
 from agelens.workspace import materialize
 
 # The commonest keys are salted, so no other holds more than one row in this many. Such milder skew is left to
@@ -40,6 +42,7 @@ def with_known_size(table: DataFrame, purpose: str) -> DataFrame:
 
 
 def _commonest_keys(rows: DataFrame, key: str, key_cnt: int) -> DataFrame:
+    """These only decide which way a row takes through a join. Every row is joined, whatever its key."""
     return rows.groupBy(key).count().orderBy(F.desc("count")).limit(key_cnt).select(key)
 
 
@@ -57,9 +60,9 @@ class HotKeys:
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None) -> DataFrame:
     """Left or inner equi-join of `rows` with `table`, which has few rows per key.
 
-    A table within the broadcast threshold is broadcast. Beyond it, the rows of each hot key, and
-    those without a key, are spread over all shuffle partitions, and only the hot keys' lookup rows are
-    copied to meet them. Pass `hot` to find these keys in something cheaper to compute than `rows`.
+    A table within the broadcast threshold is broadcast. Beyond it, the rows of each hot key, and those without
+    a key, are spread over all shuffle partitions, and only the hot keys' lookup rows are copied to meet them.
+    Pass `hot` to find these keys in something cheaper to compute than `rows`.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or an inner join, not {how!r}")
@@ -105,3 +108,16 @@ class LongTail:
                 in_place = lookup(rows.join(popular, is_popular, "left_semi"), head, key, how)
                 return in_place.union(rows.join(popular, is_popular, "left_anti").join(table, key, how))
         return lookup(rows, table, key, how, self._hot)
+
+
+def not_yet_stored(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The offered rows whose `keys` no stored row has, with null equal to null. Keys are unique on both sides.
+
+    An anti join can only broadcast the stored side. So if little is offered, its hashes first sieve out the few
+    stored rows that may match, and all others are never shuffled.
+    """
+    if fits_broadcast(offered) and not fits_broadcast(stored):
+        hashes = offered.select(F.xxhash64(*keys).alias("_hash"))
+        stored = stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    is_same = [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys]
+    return offered.join(stored.select(*for_each(keys, "{0} AS _stored_{0}")), is_same, "left_anti")

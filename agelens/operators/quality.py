@@ -33,13 +33,8 @@ def _copies(table: DataFrame) -> DataFrame:
     return table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
 
 
-def _known_keys(table: DataFrame, key: str) -> DataFrame:
-    """For a left join. Spark would push an anti join below the aggregate that has made the other side small."""
-    return table.selectExpr(key, "true AS is_known").distinct()
-
-
 def _unknown_keys(check: str, usage: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    keys = _copies(usage.select(key)).join(_known_keys(known, key), key, "left")
+    keys = _copies(usage.select(key)).join(known.selectExpr(key, "true AS is_known").distinct(), key, "left")
     is_unknown = F.col(key).isNotNull() & F.col("is_known").isNull()
     return _tally(keys, F.col("copies"), {check: F.when(is_unknown, F.col("copies"))})
 
@@ -88,8 +83,7 @@ def misspelt_apps(usage: DataFrame, installed: DataFrame, app_info: DataFrame) -
         .union(installs(installed).selectExpr("appid", "false"))
         .groupBy("appid")
         .agg(F.count_if("is_event").alias("event_cnt"), F.count_if(~F.col("is_event")).alias("install_cnt"))
-        .join(_known_keys(app_info, "appid"), "appid", "left")
-        .where("is_known IS NULL")
+        .join(app_info, "appid", "left_anti")
         .select("*", folded)
         .join(spellings, "folded")
         .select("appid", "catalogue_appid", "event_cnt", "install_cnt")

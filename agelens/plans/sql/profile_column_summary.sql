@@ -1,7 +1,8 @@
 -- uses: profile_cells
 SELECT
     cohort, column_name,
-    count(*) AS user_cnt, count(*) - count(value) AS null_cnt, count(DISTINCT value) AS distinct_cnt,
+    count(*) AS user_cnt, count(*) - count(value) AS null_cnt,
+    count(DISTINCT number) + count(DISTINCT value) FILTER (number IS NULL) AS distinct_cnt,
     min(number) AS min_value, max(number) AS max_value, avg(number) AS mean_value
 FROM (
     SELECT

@@ -8,30 +8,31 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Boosting starts short Python tasks in every pass, and TCP adds a delay to each of them.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python line of every column expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A stream runs in a copy of the session, which need not compile the same generated code again.
-    "spark.sql.artifact.isolation.enabled": "false",
+    # A whole prediction run generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Room for a sketch per category and day, before a task falls back to sorting its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    # A log of a few megabytes holds millions of rows, so it is worth splitting among the cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Boosting starts short Python tasks in every pass, and TCP adds a delay to each of them.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # A stream runs in a copy of the session, which need not compile the same generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session: on this machine if `local_cores` is given, else where spark-submit says."""
-    chosen = dict(SETTINGS)
+    builder = SparkSession.builder.appName("agelens").config(map=SETTINGS)
     if local_cores:
-        chosen |= {
-            "spark.master": f"local[{local_cores}]",
-            "spark.sql.shuffle.partitions": str(local_cores),
-            # A log of a few megabytes holds millions of rows, so it is worth splitting among the cores.
-            "spark.sql.files.openCostInBytes": "512k",
-            "spark.ui.showConsoleProgress": "false",
-        }
-    return SparkSession.builder.appName("agelens").config(map=chosen | dict(settings or {})).getOrCreate()
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from agelens.functions.numbers import sum_or_zero
 from agelens.operators.activity import join_spells, one_day_spells
 from agelens.operators.catalogue import Catalogue
+from agelens.operators.joins import not_yet_stored
 from agelens.stores.batch_table import BatchTable, latest_per
 from agelens.workspace import ScratchTable
 
@@ -58,7 +59,7 @@ class DailyCategoryStore:
             def newly_counted() -> DataFrame:
                 users = arrived.where(F.col("uid").isNotNull())
                 counted = self._counted.read(on_these_days)
-                return self._sorted_by_day(users.join(counted, [*_SEGMENT, "uid"], "left_anti"))
+                return self._sorted_by_day(not_yet_stored(users, counted, [*_SEGMENT, "uid"]))
 
             def corrected_totals() -> DataFrame:
                 new_users = self._counted.read_batch(delivery).withColumn("user_cnt", F.lit(1))

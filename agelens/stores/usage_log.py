@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from agelens.functions.numbers import sum_or_zero
+from agelens.operators.joins import not_yet_stored
 from agelens.operators.small_tables import small_table
 from agelens.sources.schemas import TEXT, USAGE, schema_of
 from agelens.stores.batch_table import BatchTable
@@ -55,12 +56,10 @@ class UsageLogStore:
         """Returns the number of rows offered for each day."""
         offered_cnts = dict(usage.groupBy("use_date").count().select(_log_day(), "count").collect())
         stored = self._load([f"{self._folder}/log_day={day}" for day in offered_cnts])
-        offered = usage.select(*USAGE.names).distinct()
-        is_same = [offered[name].eqNullSafe(stored[name]) for name in USAGE.names]
         # A plain append would also commit the files that a killed job left in the folder's shared staging area.
         # A dynamic overwrite stages on its own, and as each load has a new subfolder, it replaces nothing.
         (
-            offered.join(stored, is_same, "left_anti")
+            not_yet_stored(usage.select(*USAGE.names).distinct(), stored, USAGE.names)
             .select("*", F.lit(delivery).alias("delivery"), _log_day(), F.lit(f"l{uuid.uuid4().hex}").alias("load"))
             .hint("rebalance", "log_day")
             .write.mode("overwrite")

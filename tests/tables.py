@@ -147,7 +147,7 @@ def odd_tables(texts: Sequence[str] = (*ODD_TEXTS, *UNEXPORTABLE_TEXTS)) -> dict
         "age_train": [(uid, draw.choice([0, 1, 1, 3, 3, 6])) for uid in uids[:42]] + [(uids[42], 5)],
         "age_test": [(uid,) for uid in uids[40:58]],
         "user_basic_info": [device(uid) for uid in uids if draw.random() < 0.9],
-        "user_behavior_info": [(uid, 0.0, *[maybe([0.0, -1.0, 2.5, 1e9]) for _ in range(7)]) for uid in uids[5:]],
+        "user_behavior_info": [(uid, 0.0, *[maybe([0.0, -0.0, -1.0, 1e9]) for _ in range(7)]) for uid in uids[5:]],
         "user_app_actived": [*zip(uids[6:9], [None, "##", texts[-1]]), *[(u, app_list()) for u in uids[:5] + uids[9:]]],
         "app_info": [(draw.choice(apps[:4] + apps[7:12]), maybe([*texts, "unknow"])) for _ in range(22)],
         "user_app_usage": log,

@@ -14,8 +14,9 @@ from agelens.operators.array_sums import sum_per_key
 from agelens.operators.bundles import frequent_bundles
 from agelens.operators.catalogue import Catalogue
 from agelens.operators.co_installs import closest_partners
-from agelens.operators.joins import HOT_KEY_CNT, HotKeys, LongTail, lookup
+from agelens.operators.joins import HOT_KEY_CNT, HotKeys, LongTail, lookup, not_yet_stored
 from agelens.operators.numbering import number_rows
+from agelens.operators.small_tables import small_table
 from agelens.operators.usage_features import usage_features
 from agelens.sources.inputs import Inputs
 from agelens.workspace import materialize
@@ -84,6 +85,14 @@ def test_jobs_stay_exact_when_only_the_popular_apps_fit_a_broadcast(spark, sampl
     assert_same_rows(JOBS[job](spark, sample_dir), stated_result(sample_dir, job))
 
 
+def test_a_small_offer_sieves_the_stored_rows_and_tells_equal_hashes_apart(spark, few_keys_fit, plan_of):
+    stored = materialize(spark.range(20_000).selectExpr("id AS left", "nullif(id, 5) AS right"), "stored")
+    offered = small_table(spark, [(1, 1), (1, 2), (5, None), (None, 5)], "left long, right long")
+    new = not_yet_stored(offered, stored, ["left", "right"])
+    assert "BroadcastHashJoin LeftSemi" in plan_of(new)
+    assert set(new.collect()) == {(1, 2), (None, 5)}
+
+
 def test_hot_keys_are_few_and_include_the_commonest(skewed):
     found = HotKeys(skewed, "key").values
     assert 7 in found and len(found) == HOT_KEY_CNT
