@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -33,18 +34,18 @@ def _with_distances(assigned: DataFrame) -> tuple[DataFrame, set[int]]:
 
 def segment_users(installed: DataFrame, catalogue: Catalogue, segment_cnt: int = SEGMENT_CNT) -> DataFrame:
     """Each user with a categorized app, their segment and their squared distance from its centre."""
-    total = F.aggregate("category_counts", F.lit(0), lambda so_far, count: so_far + count)
-    counts = installed_categories(installed, catalogue).where(F.col("app_cnt") > F.col("uncatalogued_cnt"))
-    mix = F.transform("category_counts", lambda count: count / F.col("total")).alias("mix")
-    users = materialize(counts.withColumn("total", total).select("uid", mix), "category-mixes")
+    counts = installed_categories(installed, catalogue).where("app_cnt > uncatalogued_cnt")
+    vectors = counts.select("uid", array_to_vector("category_counts").alias("counts"))
+    mixes = Normalizer(p=1, inputCol="counts", outputCol="features").transform(vectors)
+    users = materialize(mixes.drop("counts"), "category-mixes").withColumn("mix", vector_to_array("features"))
     if users.isEmpty():
         return small_table(users.sparkSession, [], "uid long, segment int, squared_distance double")
 
-    points = users.withColumn("features", array_to_vector("mix"))
-    estimator = KMeans(k=segment_cnt, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment")
-    fits = run_concurrently(users.sparkSession, lambda seed: estimator.fit(points, {estimator.seed: seed}), SEEDS)
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    assigned, used = _with_distances(best.transform(points))
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segment_cnt, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed).fit(users)
+
+    best = min(run_concurrently(users.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
+    assigned, used = _with_distances(best.setPredictionCol("segment").transform(users))
 
     # With very few distinct mixes k-means can leave a segment empty. It goes to the worst placed mix.
     for segment in sorted(set(range(segment_cnt)) - used):
