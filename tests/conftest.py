@@ -8,7 +8,7 @@ import pytest
 from agelens.plans.prediction import save_age_model
 from agelens.session import build_session
 from tests.comparison import AS_IF_LARGE
-from tests.tables import hold_out_a_fifth, odd_tables, write_tables
+from tests.tables import hold_out_a_fifth, learnable_tables, odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -57,8 +57,9 @@ def odd_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def holdout(sample_dir, tmp_path_factory):
-    return hold_out_a_fifth(sample_dir, tmp_path_factory.mktemp("holdout"))
+def holdout(tmp_path_factory):
+    everyone = write_tables(tmp_path_factory.mktemp("learnable"), **learnable_tables())
+    return hold_out_a_fifth(everyone, tmp_path_factory.mktemp("holdout"))
 
 
 @pytest.fixture(scope="session")

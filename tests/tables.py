@@ -157,3 +157,23 @@ def odd_tables(texts: Sequence[str] = (*ODD_TEXTS, *UNEXPORTABLE_TEXTS)) -> dict
     lines = [(export, csv_line(row)) for export in EXPORTS for row in tables[export] if "\n" not in csv_line(row)]
     lines += [(export, line) for export, broken in BROKEN_LINES.items() for line in broken]
     return tables | {"csv_lines": [(3 * n, f"{export}.csv", line) for n, (export, line) in enumerate(lines)]}
+
+
+def learnable_tables() -> dict[str, list[tuple]]:
+    """The odd tables, and 1,500 more users whose phones, apps and use go roughly with their age. Nobody is in
+    group 4."""
+    tables, draw, groups = odd_tables(), random.Random(11), [0, 1, 2, 3, 5, 6]
+
+    def near(stage: int) -> int:
+        return stage + draw.choice([-1, 0, 0, 1])
+
+    for uid in range(10_000, 11_500):
+        stage = draw.choice([0, 1, 1, 2, 2, 2, 3, 3, 4, 5])
+        apps = [f"app{near(stage)}{draw.choice('xy')}" for _ in range(5)]
+        memory = (2.0 + near(stage), draw.random(), 64.0, None)
+        style = (draw.choice(ODD_TEXTS), draw.gauss(1 + stage / 20, 0.1), "wifi", draw.choice(["one", None]), 9.0)
+        tables["age_train"].append((uid, groups[stage] if draw.random() < 0.9 else draw.choice(groups)))
+        tables["user_basic_info"].append((uid, uid % 2, f"city{draw.randrange(9)}", f"p{near(stage)}", *memory, *style))
+        tables["user_app_actived"].append((uid, "#".join(apps)))
+        tables["user_app_usage"] += [(uid, app, draw.randrange(900), 6 - near(stage), date(2024, 3, 1)) for app in apps]
+    return tables

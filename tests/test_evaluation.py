@@ -31,8 +31,8 @@ def held_out(report):
 
 
 @pytest.fixture(scope="module")
-def useful_accuracy(sample_dir):
-    return stated_result(sample_dir, "label_distribution").to_pandas().share.max() + 0.10
+def useful_accuracy(holdout):
+    return stated_result(holdout.folder, "label_distribution").to_pandas().share.max() + 0.10
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
@@ -78,7 +78,7 @@ def test_error_rate_and_weighted_f1_by_hand(spark):
 def test_every_labelled_user_gets_held_out_probabilities(holdout, held_out, useful_accuracy):
     probabilities = np.stack(held_out.probabilities)
     assert sorted(zip(held_out.uid, held_out.age_group)) == sorted(read_rows(holdout.folder, "age_train"))
-    assert probabilities.sum(axis=1) == approx(1) and probabilities.min() >= 0 and not probabilities[:, 0].any()
+    assert probabilities.sum(axis=1) == approx(1) and probabilities.min() >= 0 and not probabilities[:, 4].any()
     assert (probabilities.argmax(axis=1) == held_out.prediction).all()
     assert (held_out.prediction == held_out.age_group).mean() >= useful_accuracy
 
@@ -166,7 +166,7 @@ def test_the_estimated_age_mix_covers_every_user_and_tracks_the_known_one(holdou
     assert known.corr(predicted) > 0.5
 
 
-def test_a_restarted_search_fits_only_unfinished_candidates(spark, sample_dir, tmp_path, monkeypatch, useful_accuracy):
+def test_a_restarted_search_fits_only_unfinished_candidates(spark, holdout, tmp_path, monkeypatch, useful_accuracy):
     fitted, failing = [], {(0.12, 255)}
 
     def fit_or_fail(preset, folded, fit=Preset.fit):
@@ -177,9 +177,9 @@ def test_a_restarted_search_fits_only_unfinished_candidates(spark, sample_dir, t
 
     monkeypatch.setattr(Preset, "fit", fit_or_fail)
     with pytest.raises(RuntimeError, match="Stopped on purpose"):
-        evaluation.boosting_parameter_search(spark, sample_dir, tmp_path, round_limit=10)
+        evaluation.boosting_parameter_search(spark, holdout.folder, tmp_path, round_limit=10)
     failing.clear()
-    search = evaluation.boosting_parameter_search(spark, sample_dir, tmp_path, round_limit=10)
+    search = evaluation.boosting_parameter_search(spark, holdout.folder, tmp_path, round_limit=10)
 
     assert len(fitted) == 7 and (fitted[-1].learning_rate, fitted[-1].max_bins) == (0.12, 255)
     assert len({replace(settings, learning_rate=1, max_bins=1) for settings in fitted}) == 1
@@ -189,8 +189,8 @@ def test_a_restarted_search_fits_only_unfinished_candidates(spark, sample_dir, t
     assert [row for row in candidates if row.is_best] == [max(candidates, key=lambda row: row.mean_f1)]
 
 
-def test_elimination_keeps_the_more_important_half(spark, sample_dir, useful_accuracy):
-    steps = sorted(evaluation.backward_feature_elimination(spark, sample_dir, round_limit=15).collect())
+def test_elimination_keeps_the_more_important_half(spark, holdout, useful_accuracy):
+    steps = sorted(evaluation.backward_feature_elimination(spark, holdout.folder, round_limit=15).collect())
     assert [(step.feature_cnt, len(set(step.features))) for step in steps] == [(4, 4), (8, 8), (16, 16), (32, 32)]
     for fewer, more in zip(steps, steps[1:]):
         assert set(fewer.features) == set(more.features[: fewer.feature_cnt])
@@ -199,9 +199,9 @@ def test_elimination_keeps_the_more_important_half(spark, sample_dir, useful_acc
     assert [step for step in steps if step.is_best] == [max(steps, key=lambda step: step.accuracy)]
 
 
-def test_the_presets_are_compared_on_all_labelled_users(spark, sample_dir, useful_accuracy):
-    comparison = evaluation.feature_set_comparison(spark, sample_dir, round_limit=10).toPandas()
-    sizes = stated_result(sample_dir, "label_distribution").to_pandas()
+def test_the_presets_are_compared_on_all_labelled_users(spark, holdout, useful_accuracy):
+    comparison = evaluation.feature_set_comparison(spark, holdout.folder, round_limit=10).toPandas()
+    sizes = stated_result(holdout.folder, "label_distribution").to_pandas()
     assert set(comparison.preset) == {"plain", "standardized", "audience"}
     for _, groups in comparison.groupby("preset"):
         assert dict(zip(groups.age_group, groups.user_cnt)) == dict(zip(sizes.age_group, sizes.user_cnt))

@@ -14,7 +14,12 @@ from agelens.operators.matrix import TEST, as_cohort
 from agelens.plans import prediction
 from agelens.sources.inputs import Inputs
 from tests.comparison import assert_same_rows, stated_result
-from tests.tables import gain_over_guessing, read_csv_folder, read_rows, spark_table, write_tables
+from tests.tables import gain_over_guessing, hold_out_a_fifth, read_csv_folder, read_rows, spark_table, write_tables
+
+
+@pytest.fixture(scope="module", params=["made_up", "sample"])
+def population(request, holdout, sample_dir, tmp_path_factory):
+    return holdout if request.param == "made_up" else hold_out_a_fifth(sample_dir, tmp_path_factory.mktemp("sample"))
 
 
 def submission_in(result_dir):
@@ -32,19 +37,19 @@ def submission_in(result_dir):
         (prediction.predict_age_group_audience, 4, 35),
     ],
 )
-def test_a_whole_run_beats_guessing_and_saves_its_results(spark, holdout, tmp_path, job, fold_cnt, feature_cnt):
+def test_a_whole_run_beats_guessing_and_saves_its_results(spark, population, tmp_path, job, fold_cnt, feature_cnt):
     # What a run that was stopped while writing leaves behind.
     (tmp_path / "submission").mkdir()
     (tmp_path / "submission" / "part-0.csv").write_text("id,label\n1,")
 
-    predictions = job(spark, holdout.folder, tmp_path).collect()
-    assert gain_over_guessing(holdout.labels, {row.id: row.label for row in predictions}) >= 0.15
+    predictions = job(spark, population.folder, tmp_path).collect()
+    assert gain_over_guessing(population.labels, {row.id: row.label for row in predictions}) >= 0.15
     assert all(len(row.votes) == fold_cnt and row.label == np.bincount(row.votes).argmax() for row in predictions)
     assert submission_in(tmp_path) == sorted((row.id, row.label) for row in predictions)
 
     (report,) = (json.loads(part.read_text()) for part in (tmp_path / "report").glob("*.json"))
     sizes = [report[name] for name in ("train_user_cnt", "test_user_cnt", "feature_cnt", "label_cnt")]
-    assert sizes == [len(read_rows(holdout.folder, "age_train")), len(holdout.labels), feature_cnt, 6]
+    assert sizes == [len(read_rows(population.folder, "age_train")), len(population.labels), feature_cnt, 6]
     assert len(report["fold_f1"]) == fold_cnt and min(report["fold_f1"]) > 0.4
 
 
@@ -70,20 +75,16 @@ def test_an_incompletely_saved_model_is_refused(spark, tmp_path):
         AgeModel.load(spark, str(tmp_path))
 
 
-def test_a_delivered_user_is_scored_from_their_own_lines_alone(spark, sample_dir, model_dir, tmp_path):
-    def score(name, lines):
-        delivery = write_tables(tmp_path / name, csv_lines=lines)
-        return prediction.score_with_saved_model(spark, delivery, model_dir, tmp_path / name).collect()
-
-    lines = read_rows(sample_dir, "csv_lines")
-    everyone = score("whole", lines)
-    labels = dict(read_rows(tmp_path / "whole" / "delivery", "age_train"))
+def test_a_delivered_user_is_scored_from_their_own_lines_alone(spark, sample_dir, tmp_path):
+    everyone = prediction.score_csv_delivery(spark, sample_dir, tmp_path).collect()
+    labels = dict(read_rows(tmp_path / "delivery", "age_train"))
     assert gain_over_guessing(labels, {row.id: row.label for row in everyone if row.cohort == "train"}) >= 0.10
-    assert submission_in(tmp_path / "whole") == sorted((row.id, row.label) for row in everyone if row.cohort == "test")
+    assert submission_in(tmp_path) == sorted((row.id, row.label) for row in everyone if row.cohort == "test")
 
     few = [row for row in everyone if row.cohort == "test"][:10]
-    own_lines = [line for line in lines if any(str(row.id) in line[2] for row in few)]
-    assert sorted(score("few", own_lines)) == sorted(few)
+    own_lines = [line for line in read_rows(sample_dir, "csv_lines") if any(str(row.id) in line[2] for row in few)]
+    delivery = write_tables(tmp_path / "few", csv_lines=own_lines)
+    assert sorted(prediction.score_with_saved_model(spark, delivery, f"{tmp_path}/model").collect()) == sorted(few)
 
 
 def test_training_and_scoring_a_broken_delivery_answers_for_each_accepted_user(spark, odd_dir):
@@ -100,10 +101,10 @@ def test_explanations_rank_all_features_for_every_user(spark, holdout, model_dir
     assert (np.diff(pushes) <= 0).all() and (pushes[1] > 0).all()
 
 
-def test_installed_apps_alone_beat_guessing(spark, holdout):
-    rows = prediction.age_from_apps_logistic(spark, holdout.folder).collect()
+def test_installed_apps_alone_beat_guessing(spark, population):
+    rows = prediction.age_from_apps_logistic(spark, population.folder).collect()
     assert all(sum(row.probabilities) == approx(1) and row.label == np.argmax(row.probabilities) for row in rows)
-    for cohort, labels in {"train": dict(read_rows(holdout.folder, "age_train")), "test": holdout.labels}.items():
+    for cohort, labels in {"train": dict(read_rows(population.folder, "age_train")), "test": population.labels}.items():
         assert gain_over_guessing(labels, {row.uid: row.label for row in rows if row.cohort == cohort}) >= 0.10
 
 
@@ -116,9 +117,9 @@ def test_apps_without_a_weight_of_their_own_still_count(spark):
     assert sorted((uid, np.argmax(probabilities)) for uid, probabilities in answers) == labelled
 
 
-def test_stacking_is_about_as_good_as_the_better_base_model(spark, holdout):
-    rows = prediction.stacked_age_model(spark, holdout.folder).collect()
-    for cohort, labels in {"train": dict(read_rows(holdout.folder, "age_train")), "test": holdout.labels}.items():
+def test_stacking_is_about_as_good_as_the_better_base_model(spark, population):
+    rows = prediction.stacked_age_model(spark, population.folder).collect()
+    for cohort, labels in {"train": dict(read_rows(population.folder, "age_train")), "test": population.labels}.items():
         stacked, *bases = (
             gain_over_guessing(labels, {row.uid: row[column] for row in rows if row.cohort == cohort})
             for column in ("label", "tree_label", "apps_label")
