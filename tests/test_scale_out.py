@@ -122,6 +122,15 @@ def test_array_sums_are_exact_for_any_tree_and_after_lost_tasks(spark, task_cnt)
     assert {key: total.tolist() for key, total in sums.items()} == expected
 
 
+@pytest.mark.parametrize("job", ["event_user_categories", "app_install_rank"])
+def test_lost_shuffle_output_is_recomputed_to_the_same_rows(spark, odd_dir, as_if_large, job):
+    result = JOBS[job](spark, odd_dir)
+    before = result.toArrow()
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_rows(result, before)
+
+
 def test_slicing_popular_apps_loses_no_partner(spark, odd_dir):
     partners = closest_partners(Inputs(spark, odd_dir).installed, work_per_slice=100)
     assert_same_rows(partners, stated_result(odd_dir, "app_co_installs"))
