@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agelens.functions.numbers import for_each
 from agelens.workspace import materialize
 
-# The commonest keys are salted, so no other holds more than one row in this many. Such milder skew is left to
-# adaptive execution.
-HOT_KEY_CNT = 200
+# A key is hot if it alone holds more rows than this share of an even shuffle partition, and more than a handful.
+HOT_PARTITION_SHARE = 0.5
+MIN_HOT_ROWS = 16
+
+# A hot key is cut into this many pieces for each such share, because hashing deals out large pieces unevenly.
+PIECES_PER_SHARE = 8
 
 # Up to this much of a lookup table per shuffle partition is hashed, which spares the other side its sort.
 MAX_HASHED_BYTES = 8 * 2**20
@@ -46,23 +50,66 @@ def _commonest_keys(rows: DataFrame, key: str, key_cnt: int) -> DataFrame:
     return rows.groupBy(key).count().orderBy(F.desc("count")).limit(key_cnt).select(key)
 
 
+def shuffle_partition_cnt(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """`name` with as many leading underscores as it takes to differ from every column of `tables`."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    name = f"_{name}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 class HotKeys:
-    """The commonest values of a column. They are only counted if a join needs them, and then once."""
+    """The values of a column that would overload a task. They are only counted if a join needs them, and then once.
 
-    def __init__(self, rows: DataFrame, key: str):
-        self._rows, self._key = rows, key
+    `rows` may be a summary of the rows to join, with their number in the column `weight`.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, weight: str | None = None):
+        self._rows, self._key, self._weight = rows, key, weight
 
     @cached_property
+    def pieces(self) -> list[tuple[object, int]]:
+        """Each hot value, with the number of pieces to cut it into. The number of partitions bounds both."""
+        most = math.ceil(shuffle_partition_cnt(self._rows) / HOT_PARTITION_SHARE)
+        counts = self._rows.groupBy(self._key).agg(F.sum(self._weight or F.lit(1))).toDF("value", "row_cnt")
+        even_share = counts.agg(F.greatest(F.sum("row_cnt") / most, F.lit(MIN_HOT_ROWS))).scalar()
+        hot = counts.select("value", (F.col("row_cnt") / even_share).alias("shares")).where("shares > 1")
+        return [(value, math.ceil(shares * PIECES_PER_SHARE)) for value, shares in hot.collect()]
+
+    @property
     def values(self) -> list:
-        return [value for (value,) in _commonest_keys(self._rows, self._key, HOT_KEY_CNT).collect()]
-
-
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None) -> DataFrame:
+        return [value for value, _ in self.pieces]
+
+    def piece_cnt(self, key: Column) -> Column:
+        named = [(value, pieces) for value, pieces in self.pieces if value is not None]
+        piece_cnt = F.when(key.isNull(), sum(pieces for value, pieces in self.pieces if value is None) or 1)
+        if named:
+            by_value = F.create_map(*(F.lit(part) for entry in named for part in entry))
+            piece_cnt = piece_cnt.when(key.isin([value for value, _ in named]), by_value[key])
+        return piece_cnt.otherwise(1)
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    hot: HotKeys | None = None,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
     """Left or inner equi-join of `rows` with `table`, which has few rows per key.
 
-    A table within the broadcast threshold is broadcast. Beyond it, the rows of each hot key, and those without
-    a key, are spread over all shuffle partitions, and only the hot keys' lookup rows are copied to meet them.
-    Pass `hot` to find these keys in something cheaper to compute than `rows`.
+    A table within the broadcast threshold is broadcast. Beyond it, the rows of each hot key, null included, are
+    cut into pieces, and only the hot keys' lookup rows are copied to meet them. Pass `hot` to find these keys
+    in something cheaper to compute than `rows`.
+
+    A row's piece follows from a hash of the columns `spread_by`, which lets later filters reach the scan.
+    Without them it follows from the row's partition, which stops filters but also separates identical rows.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or an inner join, not {how!r}")
@@ -70,14 +117,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot:
         # Named, because in an inner join Spark might pick `rows`, whose estimate ignores exploded lists.
         return rows.join(F.broadcast(table), key, how)
 
-    salt_cnt = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin((hot or HotKeys(rows, key)).values) | F.col(key).isNull()
-    # The partition number also separates identical rows, and a retried task gets the same one again.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salt_cnt).otherwise(0))
-    last_salt = F.when(is_hot, salt_cnt - 1).otherwise(0)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    strategy = "shuffle_hash" if _estimated_bytes(table) <= MAX_HASHED_BYTES * salt_cnt else "merge"
-    return salted.join(copied.hint(strategy), [key, "_salt"], how).drop("_salt")
+    is_hashed = _estimated_bytes(table) <= MAX_HASHED_BYTES * shuffle_partition_cnt(rows)
+    strategy, hot = "shuffle_hash" if is_hashed else "merge", hot or HotKeys(rows, key)
+    if not hot.pieces:
+        return rows.join(table.hint(strategy), key, how)
+
+    salt, piece_cnt = unused_name("salt", rows, table), hot.piece_cnt(F.col(key))
+    salted = rows.withColumn(salt, F.pmod(F.hash(*spread_by) if spread_by else F.spark_partition_id(), piece_cnt))
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), piece_cnt - 1)))
+    return salted.join(copied.hint(strategy), [key, salt], how).drop(salt)
 
 
 class LongTail:

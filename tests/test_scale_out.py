@@ -14,7 +14,7 @@ from agelens.operators.array_sums import sum_per_key
 from agelens.operators.bundles import frequent_bundles
 from agelens.operators.catalogue import Catalogue
 from agelens.operators.co_installs import closest_partners
-from agelens.operators.joins import HOT_KEY_CNT, HotKeys, LongTail, lookup, not_yet_stored
+from agelens.operators.joins import HotKeys, LongTail, lookup, not_yet_stored
 from agelens.operators.numbering import number_rows
 from agelens.operators.small_tables import small_table
 from agelens.operators.usage_features import usage_features
@@ -93,9 +93,9 @@ def test_a_small_offer_sieves_the_stored_rows_and_tells_equal_hashes_apart(spark
     assert set(new.collect()) == {(1, 2), (None, 5)}
 
 
-def test_hot_keys_are_few_and_include_the_commonest(skewed):
-    found = HotKeys(skewed, "key").values
-    assert 7 in found and len(found) == HOT_KEY_CNT
+def test_only_keys_with_a_large_share_of_the_rows_are_hot(skewed):
+    assert set(HotKeys(skewed, "key").values) == {7, None}
+    assert set(HotKeys(skewed.groupBy("key").count(), "key", weight="count").values) == {7, None}
 
 
 def test_rows_are_numbered_without_gaps_across_partitions(spark, as_if_large):
