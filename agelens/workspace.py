@@ -9,6 +9,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +72,28 @@ def remove_scratch_space(spark: SparkSession) -> None:
         file_system.delete(located, True)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a query's shuffle files go when it ends, instead of at some later garbage collection.
+
+    A chain of written steps then needs the disk of its largest step, not of all of them.
+    """
+    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 class ScratchTable:
     """A DataFrame written to scratch space, for long-running jobs that remove it as soon as it has served."""
 
