@@ -23,6 +23,9 @@ from agelens.workspace import materialize
 
 DIMENSIONS = ("bytes", "tokens", "rows")
 
+# All three can usually be balanced. Where one group makes that impossible, these weights let bytes prevail.
+DIMENSION_WEIGHTS = np.array([8.0, 1.0, 1.0])
+
 # A group is heavy if this many like it would fill a shard in some dimension, which bounds the number of such groups.
 HEAVY_PER_SHARD = 64
 
@@ -45,7 +48,8 @@ def _sums() -> list[Column]:
 
 
 def _demands(items: pa.Table, totals: np.ndarray) -> np.ndarray:
-    return np.column_stack([items[name].to_numpy() for name in DIMENSIONS]) / np.maximum(totals, 1)
+    shares = np.column_stack([items[name].to_numpy() for name in DIMENSIONS]) / np.maximum(totals, 1)
+    return shares * DIMENSION_WEIGHTS
 
 
 def pack(demands: np.ndarray, capacities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +65,7 @@ def _place_items(items: DataFrame, totals: np.ndarray, shard_cnt: int) -> DataFr
     limits = totals / (HEAVY_PER_SHARD * shard_cnt)
     is_heavy = F.greatest(*(F.col(name) > float(limit) for name, limit in zip(DIMENSIONS, limits)))
     heavy = items.where(is_heavy).toArrow().sort_by("item")
-    heavy_shards, residuals = pack(_demands(heavy, totals), np.full((shard_cnt, len(DIMENSIONS)), 1 / shard_cnt))
+    heavy_shards, residuals = pack(_demands(heavy, totals), np.tile(DIMENSION_WEIGHTS / shard_cnt, (shard_cnt, 1)))
     room = np.maximum(residuals, 1e-12)
     room /= room.sum(axis=0)
 
