@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from agelens.operators.matrix import feature_vector
 
-# Values that agree in this many leading bits always share a bin.
+# Values that agree in this many leading bits are ranked by the same task.
 SIGNIFICANT_BITS = 10
 
 
@@ -22,22 +22,28 @@ def _rounded(value: Column) -> Column:
 def fit_bin_edges(table: DataFrame, features: Sequence[str], max_bins: int) -> list[np.ndarray]:
     """Per feature, the ascending upper edges of at most `max_bins` bins; the last is infinite.
 
-    All rows are counted on a fixed logarithmic grid, whose size does not depend on theirs. Unlike a quantile
-    sketch, this gives the same edges for any row order and partitioning.
+    A feature with few enough distinct values gets a bin for each. Values are ranked exactly, so the edges are the
+    same for any row order and partitioning: a logarithmic grid of bounded size tells how many come before a cell,
+    and each cell ranks its own.
     """
-    whole = Window.partitionBy("feature")
-    ascending = whole.orderBy("cell")
-    middle_rank = F.sum("row_cnt").over(ascending) - F.col("row_cnt") / 2
-    bin_no = F.when(F.count("*").over(whole) <= max_bins, F.row_number().over(ascending)).otherwise(
-        F.floor(middle_rank * max_bins / F.sum("row_cnt").over(whole))
+    values = (
+        table.select(F.posexplode(feature_vector(features)).alias("feature", "value"))
+        .groupBy("feature", _rounded(F.col("value")).alias("cell"), "value")
+        .agg(F.count("*").alias("row_cnt"))
     )
+    whole, in_cell = Window.partitionBy("feature"), Window.partitionBy("feature", "cell").orderBy("value")
+    cells = values.groupBy("feature", "cell").agg(F.sum("row_cnt").alias("rows"), F.count("row_cnt").alias("values"))
+    for name in ("rows", "values"):
+        before = F.sum(name).over(whole.orderBy("cell")) - F.col(name)
+        cells = cells.withColumns({f"{name}_before": before, f"all_{name}": F.sum(name).over(whole)})
+
+    middle_rank = F.col("rows_before") + F.sum("row_cnt").over(in_cell) - F.col("row_cnt") / 2
+    own_bin = F.when(F.col("all_values") <= max_bins, F.col("values_before") + F.row_number().over(in_cell))
     bins = (
-        table.select(F.posexplode(feature_vector(features)).alias("feature", "value"))
-        .groupBy("feature", _rounded(F.col("value")).alias("cell"))
-        .agg(F.count("*").alias("row_cnt"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .withColumn("bin_no", bin_no)
+        values.join(cells, ["feature", "cell"])
+        .withColumn("bin_no", own_bin.otherwise(F.floor(middle_rank * max_bins / F.col("all_rows"))))
         .groupBy("feature", "bin_no")
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
     )
     halfway = F.col("high") / 2 + F.lead("low", default=float("inf")).over(whole.orderBy("bin_no")) / 2
     edges = bins.withColumn("edge", halfway).groupBy("feature").agg(F.sort_array(F.collect_list("edge")))

@@ -1,25 +1,22 @@
 """Multiclass gradient boosting as a chain of Spark aggregations, for all folds at once.
 
 MLlib boosts binary labels only and cannot stop on a held-out multiclass error. One-vs-rest with it takes a
-pass over the data for every fold, group, tree and level. Here every partition sums its rows' gradients per tree
-node, feature and range of bins, and Spark adds up these histograms. Their size is set by the settings, so rows
-never leave their partition.
-
-Three choices let one pass serve several boosting rounds of all folds:
-
-- A tree has a score per age group in each leaf, so a round adds one tree instead of one per group. Splits are
-  chosen on a random projection of the groups' gradients (Iosipoi and Vakhrushev, SketchBoost, 2022).
-- Each pass tries an evenly spaced draw of the bin edges, which keeps the histograms small.
-- Successive trees grow side by side, a level per pass, so a split is chosen on the gradients of its pass. Leaf
-  scores are set last, as Newton steps on what all earlier trees have left unexplained. That is exact for the
-  trees of earlier passes, and estimated from the rows that leaves share for those of the same pass.
+pass over the data for every fold, group, tree and level. Here a tree has a score per age group in each leaf, so a
+round adds one tree, and a pass grows every fold's tree by a level. Each partition sums its rows' gradients per
+node, feature, bin and group, and Spark adds up these histograms. Their size is set by the settings, so rows never
+leave their partition. Only the smaller child of a split is summed; the other follows by subtraction.
+
+Trees grow one after another, on the gradients that all earlier ones leave, and a split is the best of all bin
+edges for all groups together. The sums are whole numbers, so the models are the same for any number of tasks.
 """
 
 from __future__ import annotations
 
 import logging
+import math
+import pickle
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -28,38 +25,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agelens.concurrency import run_concurrently
 from agelens.functions.arrow import to_lists, to_matrix
 from agelens.functions.constants import constant
 from agelens.learning.binning import fit_bin_edges
 from agelens.learning.fold_models import FoldModel, FoldModels
-from agelens.learning.trees import UNIT, Tree, add_scores, best_splits, loss_terms, shifted_derivatives, sums_per_cell
+from agelens.learning.trees import UNIT, BinLayout, Tree, add_scores, loss_terms, sums_per_cell
 from agelens.operators.array_sums import Key, sum_per_key
 from agelens.operators.matrix import feature_vector
 from agelens.workspace import ScratchTable
 
 log = logging.getLogger(__name__)
 
-# The trees that each fold starts in a pass, and the bin edges that a pass tries for each feature.
-ROUNDS_PER_PASS = 5
-EDGES_PER_PASS = 7
-
 # Margins are written out after this many rounds; in between, tasks re-apply the newer trees.
-ROUNDS_PER_CHECKPOINT = 50
+ROUNDS_PER_CHECKPOINT = 8
 
 # A task's histograms have the same size for any number of rows, so smaller tasks only add traffic.
-MIN_ROWS_PER_TASK = 3_500
+MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 1_000_000
 
-# Projected gradients only rank splits. They are scaled down by this factor, so their sums travel in fewer bytes.
-_PROJECTION_SCALE = 2**-6
-# Added to every row's projected gradient, this puts a cell's number of rows into the high digits of its sum.
-_ONE_ROW = 2**30
-
 # Bin numbers are stored in 16 bits.
 BIN_LIMIT = 2**15
 
-# What a pass sums up. An array's key is the fold, one of these, and the place in line of each tree involved.
-_ERRORS, _HISTOGRAMS, _LEAVES, _SHARED_ROWS = range(4)
+# What a pass sums up. An array's key is the fold and one of these.
+_ERRORS, _HISTOGRAMS, _LEAVES = range(3)
 
 
 @dataclass(frozen=True)
@@ -88,103 +77,71 @@ class BoostingSettings:
             raise ValueError("feature_share must lie in (0, 1]")
 
 
-class _Cells(NamedTuple):
-    """Each feature's bins, merged into the ranges between `EDGES_PER_PASS` edges that `offsets` shift."""
-
-    bin_cnts: np.ndarray
-    offsets: np.ndarray
-
-    def of(self, bins: np.ndarray) -> np.ndarray:
-        """The cells, features by rows, of bins given as rows by features."""
-        stretched = np.ascontiguousarray(bins.T, np.intp) * EDGES_PER_PASS + self.offsets[:, None]
-        return np.array([line // bin_cnt for line, bin_cnt in zip(stretched, self.bin_cnts)])
+class _Work(NamedTuple):
+    """What a pass sums for one fold: histograms of the `nodes` of its growing `tree`, or without any its leaves."""
 
-    def last_bin(self, feature: int, cell: int) -> int:
-        return ((cell + 1) * self.bin_cnts[feature] - 1 - self.offsets[feature]) // EDGES_PER_PASS
+    tree: Tree
+    layout: BinLayout
+    nodes: list[int]
 
 
-@dataclass
 class _Sapling:
-    """A tree that is still growing, the features drawn for it, and the leaves that may yet be split."""
-
-    features: np.ndarray
-    tree: Tree = field(default_factory=Tree)
-    open_nodes: list[int] = field(default_factory=lambda: [0])
-
-    def histograms(self, nodes: np.ndarray, cells: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-        """In a task: the rows and their gradient sums per open node, drawn feature and cell."""
-        shape = len(self.tree.left), EDGES_PER_PASS + 1
-        starts, weights = nodes * shape[1], gradient + _ONE_ROW
-        per_feature = [np.bincount(starts + cells[feature], weights, shape[0] * shape[1]) for feature in self.features]
-        sums = np.reshape(per_feature, (-1, *shape)).swapaxes(0, 1)[self.open_nodes]
-        row_cnts = np.rint(sums / _ONE_ROW)
-        return np.array([row_cnts, sums - row_cnts * _ONE_ROW], np.int64)
-
-    def deepen(self, histograms: np.ndarray, cells: _Cells, settings: BoostingSettings) -> None:
-        """Split the open nodes, the most gainful first, as far as the leaf limit allows."""
-        splits = zip(best_splits(histograms, settings.min_leaf_rows, settings.l2), self.open_nodes)
-        self.open_nodes, leaves_before = [], self.tree.leaf_cnt
+    """A growing tree, with the histograms of the nodes that were split last."""
+
+    def __init__(self, layout: BinLayout, settings: BoostingSettings):
+        self.work, self._settings = _Work(Tree(), layout, [0]), settings
+        self._siblings: list[int] = []
+        self._parents: list[np.ndarray] = []
+
+    def deepen(self, summed: np.ndarray) -> None:
+        """Split the newest nodes, the most gainful first, as far as the leaf limit allows."""
+        (tree, layout, nodes), settings = self.work, self._settings
+        left_sums = dict(zip(nodes, map(layout.left_sums, summed)))
+        for node, sibling, parent in zip(nodes, self._siblings, self._parents):
+            left_sums[sibling] = parent - left_sums[node]
+        splits = [(layout.best_split(sums, settings.min_leaf_rows, settings.l2), n) for n, sums in left_sums.items()]
+
+        nodes, self._siblings, self._parents = [], [], []
         for split, node in sorted(splits, reverse=True):
-            if split.gain > 0 and self.tree.leaf_cnt < settings.max_leaves:
-                feature = self.features[split.feature_position]
-                children = self.tree.split(node, feature, cells.last_bin(feature, split.last_left_cell), split.gain)
-                self.open_nodes += [
-                    child for child, rows in zip(children, split.row_cnts) if rows >= 2 * settings.min_leaf_rows
-                ]
-        self.tree.depth += self.tree.leaf_cnt > leaves_before
-        if self.tree.leaf_cnt == settings.max_leaves or self.tree.depth == settings.max_depth:
-            self.open_nodes = []
-
-    def finish(self, leaf_sums: np.ndarray, moved: np.ndarray | int, settings: BoostingSettings) -> Tree:
-        """Score each leaf by a penalized Newton step, and each inner node by the mean over its rows.
-
-        `moved` is what trees finished since the sums were taken have added to each leaf's rows in total.
-        """
-        row_cnts = leaf_sums[0]
-        gradient, curvature = shifted_derivatives(leaf_sums[1:], moved / np.maximum(row_cnts, 1)[:, None])
+            if split.gain > 0 and tree.leaf_cnt < settings.max_leaves:
+                left, right = tree.split(node, split.feature, split.last_left_bin, split.gain)
+                nodes.append(left if split.left_is_smaller else right)
+                self._siblings.append(right if split.left_is_smaller else left)
+                self._parents.append(left_sums[node])
+        tree.depth += bool(nodes)
+        is_grown = tree.leaf_cnt == settings.max_leaves or tree.depth == settings.max_depth
+        self.work = _Work(tree, layout, [] if is_grown else nodes)
+
+    def finish(self, leaf_sums: np.ndarray) -> Tree:
+        """Score each leaf by a penalized Newton step, and each inner node by the mean over its rows."""
+        tree, settings, row_cnts = self.work.tree, self._settings, leaf_sums[0]
+        gradient, curvature = np.split(leaf_sums[1:] / UNIT, 2)
         # The groups' scores move together although only their differences matter (Friedman, 2001).
         curvature = curvature * len(gradient) / max(len(gradient) - 1, 1) + settings.l2
         pull = np.sign(gradient) * np.maximum(np.abs(gradient) - settings.l1, 0)
         scores = -settings.learning_rate * (pull / np.maximum(curvature, 1 / UNIT)).T
-        for node, left in reversed(list(enumerate(self.tree.left))):
+        for node, left in reversed(list(enumerate(tree.left))):
             if left != node:
                 row_cnts[node] = row_cnts[left] + row_cnts[left + 1]
                 scores[node] = row_cnts[left : left + 2] @ scores[left : left + 2] / row_cnts[node]
-        return replace(self.tree, scores=np.ascontiguousarray(scores, np.float32))
-
-
-class _Work(NamedTuple):
-    """What a pass needs of one fold.
-
-    The stored margins lack `judged_trees`, whose held-out errors are known, and `new_trees`. Each sapling has
-    a line in `projections`, with a weight for each group's gradient.
-    """
-
-    judged_trees: list[Tree]
-    new_trees: list[Tree]
-    saplings: list[_Sapling]
-    projections: np.ndarray
-    cells: _Cells
-
-
-def _draw_projections(random: np.random.Generator, count: int, group_cnt: int) -> np.ndarray:
-    """Random unit vectors that add up to 0, as gradients do. They are rounded so that projecting is exact."""
-    weights = random.normal(size=(count, group_cnt))
-    weights -= weights.mean(axis=1, keepdims=True)
-    lengths = np.linalg.norm(weights, axis=1, keepdims=True)
-    return np.rint(UNIT * weights / np.where(lengths > 0, lengths, 1)) / UNIT
+        return replace(tree, scores=np.ascontiguousarray(scores, np.float32))
 
 
 class _FoldTraining:
-    """The progress of one fold between passes."""
+    """The progress of one fold between passes. The stored margins hold its first `stored_cnt` trees."""
 
-    def __init__(self, fold: int, bin_cnts: np.ndarray, group_cnt: int, settings: BoostingSettings):
-        self.fold, self.bin_cnts, self.group_cnt, self.settings = fold, bin_cnts, group_cnt, settings
+    def __init__(self, fold: int, bin_cnts: np.ndarray, settings: BoostingSettings):
+        self.fold, self._bin_cnts, self._settings = fold, bin_cnts, settings
         self.trees: list[Tree] = []
-        self.saplings: list[_Sapling] = []
         self.wrong_cnts: list[int] = []
         self.stored_cnt = 0
         self._random = np.random.default_rng([settings.seed, fold])
+        self.sapling = self._plant()
+
+    def _plant(self) -> _Sapling:
+        drawn_cnt = max(1, int(self._settings.feature_share * len(self._bin_cnts) + 0.5))
+        features = np.sort(self._random.choice(len(self._bin_cnts), drawn_cnt, replace=False))
+        return _Sapling(BinLayout(features, self._bin_cnts[features]), self._settings)
 
     @property
     def best_round(self) -> int:
@@ -192,64 +149,51 @@ class _FoldTraining:
 
     @property
     def is_done(self) -> bool:
-        return len(self.wrong_cnts) >= min(self.settings.round_limit, self.best_round + self.settings.patience)
-
-    @property
-    def judged_trees(self) -> list[Tree]:
-        """The trees whose held-out errors are known, but which the stored margins lack."""
-        return self.trees[self.stored_cnt : len(self.wrong_cnts)]
-
-    def next_work(self) -> _Work:
-        """Plant the next rounds' trees and make the pass's random draws."""
-        drawn_cnt = max(1, int(self.settings.feature_share * len(self.bin_cnts) + 0.5))
-        for _ in range(min(ROUNDS_PER_PASS, self.settings.round_limit - len(self.trees) - len(self.saplings))):
-            self.saplings.append(_Sapling(np.sort(self._random.choice(len(self.bin_cnts), drawn_cnt, replace=False))))
-        projections = _draw_projections(self._random, len(self.saplings), self.group_cnt)
-        cells = _Cells(self.bin_cnts, self._random.integers(self.bin_cnts))
-        return _Work(self.judged_trees, self.trees[len(self.wrong_cnts) :], list(self.saplings), projections, cells)
-
-    def advance(self, work: _Work, sums: Mapping[Key, np.ndarray]) -> None:
-        """Take in a pass: note the newest trees' errors, deepen the saplings, and finish the oldest if grown."""
-        for wrong_cnt in sums[self.fold, _ERRORS].tolist():
-            if not self.is_done:
-                self.wrong_cnts.append(wrong_cnt)
-
-        finished = []
-        for place, sapling in enumerate(work.saplings):
-            if sapling.open_nodes:
-                sapling.deepen(sums[self.fold, _HISTOGRAMS, place], work.cells, self.settings)
-            elif place == len(finished):
-                moved = sum(sums[self.fold, _SHARED_ROWS, place, n] @ tree.scores for n, tree in enumerate(finished))
-                finished.append(sapling.finish(sums[self.fold, _LEAVES, place], moved, self.settings))
-        self.trees += finished
-        del self.saplings[: len(finished)]
-
-
-def _measure(works: Mapping[int, _Work], batch: pa.RecordBatch) -> Iterator[tuple[Key, np.ndarray]]:
-    """In a task: one batch's share of the sums that `advance` needs."""
-    all_bins, labels, folds = to_matrix(batch["bins"]), batch["label"].to_numpy(), batch["fold"].to_numpy()
+        return len(self.wrong_cnts) >= min(self._settings.round_limit, self.best_round + self._settings.patience)
+
+    def advance(self, sums: Mapping[Key, np.ndarray]) -> None:
+        """Take in a pass: note the errors after the newest tree, and deepen or finish the next one."""
+        if len(self.wrong_cnts) < len(self.trees):
+            self.wrong_cnts.append(sums[self.fold, _ERRORS].item())
+        if self.sapling.work.nodes:
+            self.sapling.deepen(sums[self.fold, _HISTOGRAMS])
+        else:
+            self.trees.append(self.sapling.finish(sums[self.fold, _LEAVES]))
+            self.sapling = self._plant()
+
+
+class _FoldRows:
+    """In a task: a batch of the training table as one fold sees it, once `trees` are added to its margins."""
+
+    def __init__(self, batch: pa.RecordBatch, fold: int, trees: Sequence[Tree]):
+        self._fold, self._all_bins, self._labels = fold, to_matrix(batch["bins"]), batch["label"].to_numpy()
+        self._margins, self._learns = to_matrix(batch[f"margins_{fold}"]), batch["fold"].to_numpy() != fold
+        self._bins = self._all_bins[self._learns]
+        self.add(trees)
+
+    def add(self, trees: Sequence[Tree]) -> None:
+        self._margins = add_scores(self._margins, self._all_bins, trees)
+        self._wrong_cnt = np.sum(~self._learns & (self._margins.argmax(axis=1) != self._labels), keepdims=True)
+        self._gradients, self._curvatures = loss_terms(self._margins[self._learns], self._labels[self._learns])
+
+    def measure(self, work: _Work) -> Iterator[tuple[Key, np.ndarray]]:
+        """These rows' share of the sums that `advance` needs."""
+        yield (self._fold, _ERRORS), self._wrong_cnt
+        reached = work.tree.leaves_of(self._bins)
+        if work.nodes:
+            chosen = (np.flatnonzero(reached == node) for node in work.nodes)
+            histograms = [work.layout.histogram(self._bins[rows], self._gradients[:, rows]) for rows in chosen]
+            yield (self._fold, _HISTOGRAMS), np.array(histograms)
+        else:
+            terms = [*self._gradients, *self._curvatures]
+            yield (self._fold, _LEAVES), sums_per_cell(reached, terms, len(work.tree.left))
+
+
+def _measure(
+    works: Mapping[int, _Work], new_trees: Mapping[int, list[Tree]], batch: pa.RecordBatch
+) -> Iterator[tuple[Key, np.ndarray]]:
     for fold, work in works.items():
-        margins = add_scores(to_matrix(batch[f"margins_{fold}"]), all_bins, work.judged_trees)
-        held_out, wrong_cnts = folds == fold, []
-        for tree in work.new_trees:
-            margins = add_scores(margins, all_bins, [tree])
-            wrong_cnts.append(np.sum(held_out & (margins.argmax(axis=1) != labels)))
-        yield (fold, _ERRORS), np.array(wrong_cnts, np.int64)
-
-        bins, grown = all_bins[~held_out], []
-        cells = work.cells.of(bins)
-        chances, gradients, curvatures = loss_terms(margins[~held_out], labels[~held_out])
-        projected = np.rint(work.projections @ gradients * _PROJECTION_SCALE)
-        for place, sapling in enumerate(work.saplings):
-            nodes, node_cnt = sapling.tree.leaves_of(bins), len(sapling.tree.left)
-            if sapling.open_nodes:
-                yield (fold, _HISTOGRAMS, place), sapling.histograms(nodes, cells, projected[place])
-            elif place == len(grown):
-                yield (fold, _LEAVES, place), sums_per_cell(nodes, [*chances, *gradients, *curvatures], node_cnt)
-                for earlier, (other_nodes, other_cnt) in enumerate(grown):
-                    shared = sums_per_cell(nodes * other_cnt + other_nodes, [], node_cnt * other_cnt)
-                    yield (fold, _SHARED_ROWS, place, earlier), shared.reshape(node_cnt, other_cnt)
-                grown.append((nodes, node_cnt))
+        yield from _FoldRows(batch, fold, new_trees[fold]).measure(work)
 
 
 def _binned_rows(
@@ -288,22 +232,39 @@ def _boost(rows: DataFrame, trainings: Sequence[_FoldTraining], task_cnt: int) -
     try:
         stored.rows.persist()
         while running := [training for training in trainings if not training.is_done]:
-            judged = {training.fold: training.judged_trees for training in running}
-            if max(map(len, judged.values())) >= ROUNDS_PER_CHECKPOINT:
-                outdated, stored = stored, ScratchTable(_with_trees_applied(stored.rows, judged), "boosting")
+            new_trees = {training.fold: training.trees[training.stored_cnt :] for training in running}
+            if max(map(len, new_trees.values())) >= ROUNDS_PER_CHECKPOINT:
+                outdated, stored = stored, ScratchTable(_with_trees_applied(stored.rows, new_trees), "boosting")
                 outdated.remove()
                 stored.rows.persist()
                 for training in running:
-                    training.stored_cnt += len(judged[training.fold])
+                    training.stored_cnt = len(training.trees)
                     log.info("Fold %d: %d trees, best at %d", training.fold, training.stored_cnt, training.best_round)
-            works = {training.fold: training.next_work() for training in running}
-            sums = sum_per_key(stored.rows, partial(_measure, works), task_cnt)
+                continue
+            works = {training.fold: training.sapling.work for training in running}
+            sums = sum_per_key(stored.rows, partial(_measure, works, new_trees), task_cnt)
             for training in running:
-                training.advance(works[training.fold], sums)
+                training.advance(sums)
     finally:
         stored.remove()
 
 
+def _boost_without_exchange(rows: DataFrame, training: _FoldTraining) -> None:
+    """The same passes for rows that are too few to divide. One task's sums are the totals, so it need not send them."""
+
+    def run_passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_rows = _FoldRows(pa.concat_batches(list(batches)), training.fold, [])
+        while not training.is_done:
+            training.advance(dict(own_rows.measure(training.sapling.work)))
+            if len(training.trees) > len(training.wrong_cnts):
+                own_rows.add(training.trees[-1:])
+        yield pa.record_batch({"fitted": [pickle.dumps((list(map(vars, training.trees)), training.wrong_cnts))]})
+
+    ((fitted,),) = rows.coalesce(1).mapInArrow(run_passes, "fitted binary").collect()
+    trees, training.wrong_cnts = pickle.loads(fitted)
+    training.trees = [Tree(**parts) for parts in trees]
+
+
 def _on_raw_values(tree: Tree, edges: list[np.ndarray]) -> Tree:
     """The tree with bin numbers replaced by their upper edges, so that scoring needs no binning."""
     thresholds = [
@@ -332,11 +293,15 @@ def fit_boosted_folds(
     priors = np.log(seen / seen.sum(axis=1, keepdims=True)).astype(np.float32)
 
     row_cnt, core_cnt = int(held_out.sum()), table.sparkSession.sparkContext.defaultParallelism
-    task_cnt = task_cnt or max(1, min(core_cnt, row_cnt // MIN_ROWS_PER_TASK), row_cnt // MAX_ROWS_PER_TASK)
+    task_cnt = task_cnt or max(min(core_cnt, math.ceil(row_cnt / MIN_ROWS_PER_TASK)), row_cnt // MAX_ROWS_PER_TASK)
     edges = fit_bin_edges(table, features, settings.max_bins)
     bin_cnts = np.array(list(map(len, edges)))
-    trainings = [_FoldTraining(fold, bin_cnts, len(groups), settings) for fold in range(fold_cnt)]
-    _boost(_binned_rows(table, features, edges, groups, priors), trainings, task_cnt)
+    trainings = [_FoldTraining(fold, bin_cnts, settings) for fold in range(fold_cnt)]
+    rows = _binned_rows(table, features, edges, groups, priors)
+    if task_cnt == 1 and row_cnt <= MIN_ROWS_PER_TASK:
+        run_concurrently(table.sparkSession, partial(_boost_without_exchange, rows), trainings)
+    else:
+        _boost(rows, trainings, task_cnt)
 
     models = [
         FoldModel(

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +16,9 @@ UNIT = 2**12
 
 class Split(NamedTuple):
     gain: float
-    feature_position: int
-    last_left_cell: int
-    row_cnts: tuple[int, int]
+    feature: int = 0
+    last_left_bin: int = 0
+    left_is_smaller: bool = True
 
 
 @dataclass
@@ -78,43 +79,50 @@ def softmax(margins: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=0)
 
 
-def loss_terms(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The probabilities, and the log loss's gradients and curvatures: groups by rows, in units of 1 / UNIT."""
+def loss_terms(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log loss's gradients and curvatures: groups by rows, in units of 1 / UNIT."""
     chances = softmax(margins)
     is_label = np.arange(len(chances))[:, None] == labels
-    return np.rint(chances * UNIT), np.rint((chances - is_label) * UNIT), np.ceil(chances * (1 - chances) * UNIT)
+    return np.rint((chances - is_label) * UNIT), np.ceil(chances * (1 - chances) * UNIT)
 
 
-def shifted_derivatives(term_sums: np.ndarray, shifts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each leaf's gradient and curvature sums after its rows' margins have moved by `shifts` on average.
-
-    `term_sums` are the leaves' sums of `loss_terms` before that. Rows are taken to move as their mean does.
-    """
-    chance_sums, gradient, curvature = np.split(term_sums / UNIT, 3)
-    margins = np.log(chance_sums + 1 / UNIT).T
-    before, after = softmax(margins), softmax(margins + shifts)
-    weight = curvature / np.maximum(before * (1 - before), np.finfo(float).eps)
-    return gradient + weight * (after - before), weight * after * (1 - after)
-
-
-def sums_per_cell(cells: np.ndarray, weights: Sequence[np.ndarray], cell_cnt: int) -> np.ndarray:
+def sums_per_cell(cells: np.ndarray, weights: Iterable[np.ndarray], cell_cnt: int) -> np.ndarray:
     """A line with the number of rows in each cell, then one with the cells' sums for each of `weights`."""
-    return np.array([np.bincount(cells, weight, cell_cnt) for weight in (None, *weights)], np.int64)
+    return np.array([np.bincount(cells, weight, cell_cnt) for weight in chain([None], weights)], np.int64)
 
 
-def best_splits(histograms: np.ndarray, min_leaf_rows: int, l2: float) -> Iterator[Split]:
-    """Each node's best split, from the rows and the gradient sums per node, feature and cell.
+class BinLayout:
+    """The bins of the features drawn for a tree, end to end.
 
-    The gain is the drop in the gradients' squared error; it is 0 if no split leaves enough rows on both sides.
+    A node's histogram has a column per bin. Its first line counts rows, and the others sum each group's gradients.
     """
 
-    def fit(sums: np.ndarray) -> np.ndarray:
-        return np.square(sums[1] / UNIT) / (np.maximum(sums[0], 1) + l2)
-
-    left = histograms.cumsum(axis=-1)
-    total = left[..., -1:]
-    right = total - left
-    gains = (fit(left) + fit(right) - fit(total)) * (np.minimum(left[0], right[0]) >= min_leaf_rows)
-    for node, node_gains in enumerate(gains):
-        best = (node, *divmod(int(node_gains.argmax()), gains.shape[-1]))
-        yield Split(gains[best], *best[1:], (left[0][best], right[0][best]))
+    def __init__(self, features: np.ndarray, bin_cnts: np.ndarray):
+        self._features, self._bin_cnts, self._starts = features, bin_cnts, bin_cnts.cumsum() - bin_cnts
+
+    def histogram(self, bins: np.ndarray, gradients: np.ndarray) -> np.ndarray:
+        cells = (bins.take(self._features, axis=1) + self._starts).ravel()
+        return sums_per_cell(cells, (line.repeat(len(self._features)) for line in gradients), self._bin_cnts.sum())
+
+    def left_sums(self, histogram: np.ndarray) -> np.ndarray:
+        """For each bin, the sums over it and the lower bins of its feature."""
+        steps = histogram.copy()
+        steps[:, self._starts[1:]] -= histogram[:, : self._bin_cnts[0]].sum(axis=1, keepdims=True)
+        return steps.cumsum(axis=1)
+
+    def best_split(self, left_sums: np.ndarray, min_leaf_rows: int, l2: float) -> Split:
+        """The split that most lowers the gradients' squared error. Its gain is 0 if none leaves enough rows."""
+
+        def fit(sums: np.ndarray) -> np.ndarray:
+            return np.einsum("gb,gb->b", sums[1:], sums[1:]) / (sums[0] + l2)
+
+        total = left_sums[:, -1:].astype(float)
+        (allowed,) = np.nonzero((left_sums[0] >= min_leaf_rows) & (left_sums[0] <= total[0] - min_leaf_rows))
+        if not len(allowed):
+            return Split(0.0)
+        left = left_sums.take(allowed, axis=1).astype(float)
+        gains = (fit(left) + fit(total - left) - fit(total)) / UNIT**2
+        best = gains.argmax()
+        place = np.searchsorted(self._starts, allowed[best], "right") - 1
+        last_left_bin = allowed[best] - self._starts[place]
+        return Split(gains[best], self._features[place], last_left_bin, 2 * left[0, best] <= total[0, 0])

@@ -80,21 +80,46 @@ def test_leaf_scores_are_newton_steps_after_all_earlier_trees(users):
         residuals, curvatures, leaves = np.eye(3)[labels] - chances, chances * (1 - chances), tree.leaves_of(rows)
         for leaf in np.unique(leaves):
             step = residuals[leaves == leaf].sum(axis=0) / curvatures[leaves == leaf].sum(axis=0) * 2 / 3
-            # Trees that finish in one pass allow for each other by an estimate.
-            assert tree.scores[leaf] == approx(0.1 * step, rel=0.1 if number else 0.005, abs=0.005)
-
-
-def test_a_stump_takes_the_split_that_an_exhaustive_search_finds(users):
-    two_groups = users.where("age_group > 0").withColumn("smooth", F.least(F.floor("smooth"), F.lit(4)))
-    settings = replace(SETTINGS, round_limit=1, max_leaves=2, feature_share=1, l2=0)
-    (stump,) = fit_boosted_folds(two_groups, FEATURES[:2], 2, settings).folds[0].trees
-    rows, labels = arrays(two_groups.where("fold = 1"))
-
-    def squared_error(is_left):
-        return sum(labels[side].var() * side.sum() for side in (is_left, ~is_left))
-
-    lowest = min(squared_error(column <= cut) for column in rows.T[:2] for cut in np.unique(column)[:-1])
-    assert squared_error(rows[:, stump.feature[0]] <= stump.threshold[0]) == lowest
+            assert tree.scores[leaf] == approx(0.1 * step, rel=0.005, abs=0.0005)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_each_stump_is_the_best_of_all_splits_on_what_the_stumps_before_leave(spark, seed):
+    draw = np.random.default_rng(seed)
+    rows = draw.integers(200, size=(4_000, 2)).astype(float)
+    ordered = 1 * (rows[:, 0] >= 77) + (rows[:, 1] >= 141)
+    labels = np.where(draw.random(4_000) < 0.3, draw.integers(3, size=4_000), ordered)
+    columns = {"fold": np.arange(4_000) % 2, "age_group": labels.astype(np.int32), "x": rows[:, 0], "y": rows[:, 1]}
+    settings = BoostingSettings(learning_rate=0.8, round_limit=6, max_leaves=2, feature_share=1, l2=0, seed=seed)
+    model = fit_boosted_folds(spark.createDataFrame(pa.table(columns)), ["x", "y"], 2, settings).folds[0]
+
+    rows, labels = np.ascontiguousarray(rows[1::2]), labels[1::2]
+    for number, stump in enumerate(model.trees[:2]):
+        margins = add_scores(np.tile(model.prior, (len(rows), 1)), rows, model.trees[:number])
+        residuals = np.eye(3)[labels] - softmax(margins).T
+        errors = {
+            (feature, cut): sum(residuals[side].var(axis=0).sum() * side.sum() for side in (column < cut, column > cut))
+            for feature, column in enumerate(rows.T)
+            for cut in np.arange(199) + 0.5
+        }
+        assert (stump.feature[0], stump.threshold[0]) == min(errors, key=errors.get)
+    assert {stump.feature[0] for stump in model.trees[:2]} == {0, 1}
+
+
+def test_deeper_splits_are_the_best_for_their_own_rows(users):
+    settings = replace(SETTINGS, round_limit=1, max_leaves=8, max_bins=3_000, feature_share=1, l2=0)
+    (tree,) = fit_boosted_folds(users, FEATURES, 2, settings).folds[0].trees
+    rows, labels = arrays(users.where("fold = 1"))
+    visited, inner_nodes = np.array(list(tree.descend(rows))), np.flatnonzero(tree.gain)
+    assert len(inner_nodes) > 3
+    for node in inner_nodes:
+        own, best_gain = (visited == node).any(axis=0), 0
+        centred, sizes = np.eye(3)[labels[own]] - np.eye(3)[labels[own]].mean(axis=0), np.arange(1, own.sum())
+        for column in rows[own].T:
+            gains = (centred[column.argsort()].cumsum(axis=0)[:-1] ** 2).sum(axis=1) * (1 / sizes + 1 / sizes[::-1])
+            is_allowed = (np.diff(np.sort(column)) > 0) & (np.minimum(sizes, sizes[::-1]) >= 40)
+            best_gain = gains[is_allowed].max(initial=best_gain)
+        assert tree.gain[node] == approx(best_gain, rel=1e-3)
 
 
 def test_models_do_not_depend_on_partitions_batches_checkpoints_or_cache(spark, users, models, configure, monkeypatch):
@@ -153,6 +178,11 @@ def test_bins_are_even_and_give_few_values_one_each(users):
     assert steps.tolist() == [-1.5, -0.5, 0.5, 1.5, np.inf] and fixed.tolist() == [np.inf]
 
 
+def test_large_neighbouring_codes_get_bins_of_their_own(spark):
+    (edges,) = fit_bin_edges(spark.range(1_000_000, 1_000_200), ["id"], max_bins=230)
+    assert edges.tolist() == [*np.arange(1_000_000.5, 1_000_199), np.inf]
+
+
 def test_a_single_labelled_user_is_enough_but_none_is_not(users):
     lone = users.where("uid = 0")
     voted = fit_boosted_folds(lone, FEATURES, 3, replace(SETTINGS, round_limit=3)).vote(users)
