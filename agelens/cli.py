@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +16,28 @@ from agelens.session import build_session
 from agelens.streaming import scoring, usage
 from agelens.workspace import remove_scratch_space
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (prediction, features, evaluation, ingestion, users, apps, usage, scoring)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that `modules` define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(prediction, features, evaluation, ingestion, users, apps, usage, scoring)
 
 _PARAMETER_HELP = {
     "result_dir": "folder for what the job saves; give the same one again to replace, resume or update it",
     "model_dir": "folder of a saved age model",
     "round_limit": "most boosting rounds (default: the preset's own limit)",
+    "settings": "JSON object that changes fold_cnt or boosting settings, such as learning_rate and max_leaves",
     "preset": "plain, standardized or audience",
-    "delivery": "name of the delivery (default: derived from its rows)",
+    "delivery": "name of the delivery (default: derived from its files)",
     "interval": "keep looking for new files this often, such as '5 minutes' (default: stop when none are left)",
     "seed": "seed of the shuffle",
 }
@@ -38,13 +48,14 @@ def _job_parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job, eval_str=True).parameters.values())[2:]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="agelens", description="Audience analytics and age-group prediction.")
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="agelens", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
+        command.set_defaults(run=job)
         command.add_argument("data_dir", help="folder with the input tables, as <table>.parquet or <table>.csv")
         for parameter in _job_parameters(job):
             command.add_argument(
@@ -61,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = JOBS[arguments.job]
+    job = arguments.run
     options = {parameter.name: getattr(arguments, parameter.name) for parameter in _job_parameters(job)}
     result = job(spark, arguments.data_dir, **options)
     if arguments.output:
@@ -70,8 +81,8 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def main(command_line: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(command_line)
+def main(command_line: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    arguments = build_parser(jobs).parse_args(command_line)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("agelens").setLevel(logging.INFO)
     with build_session(arguments.local_cores) as spark:

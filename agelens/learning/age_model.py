@@ -18,14 +18,19 @@ from agelens.operators.scaling import Scale
 from agelens.operators.small_tables import small_table
 from agelens.operators.vocabulary import Vocabulary
 from agelens.sources.inputs import Inputs
-from agelens.workspace import exists, materialize, result_folder
+from agelens.workspace import finished_subfolders, materialize, result_folder
 
 _MANIFEST_DDL = """
-    version string, preset string, round_limit int, trained_on string, coded_columns array<string>,
+    preset string, settings string, trained_on string, coded_columns array<string>,
     has_app_profiles boolean, scales array<struct<feature: string, mean: double, deviation: double>>
 """
 
 
+def saved_versions(spark: SparkSession, model_dir: str) -> list[str]:
+    """The completely saved versions, oldest first."""
+    return finished_subfolders(spark, f"{model_dir}/manifest")
+
+
 @dataclass(frozen=True)
 class AgeModel:
     """`trained_on` is the fingerprint of the labelled users."""
@@ -41,35 +46,35 @@ class AgeModel:
         return self.folds.vote(rows)
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
-        """Save all that scoring needs. The manifest is written last, so parts of two models never mix."""
-        version, encoding = uuid.uuid4().hex, self.encoding
+        """Save all that scoring needs as a new version. Until its manifest is written, the one before is loaded."""
+        version, encoding = f"{len(saved_versions(spark, model_dir)) + 1:06d}-{uuid.uuid4().hex[:8]}", self.encoding
         self.folds.save(spark, f"{model_dir}/{version}/folds")
         encoding.catalogue.rows.write.parquet(f"{model_dir}/{version}/catalogue")
         encoding.codes.entries.write.parquet(f"{model_dir}/{version}/codes")
         if encoding.app_profiles is not None:
             encoding.app_profiles.write.parquet(f"{model_dir}/{version}/app_profiles")
         scales = [(feature, *scale) for feature, scale in encoding.scales.items()]
-        origin = (self.preset.name, self.preset.boosting.round_limit, self.trained_on)
-        manifest = (version, *origin, encoding.codes.columns, encoding.app_profiles is not None, scales)
-        small_table(spark, [manifest], _MANIFEST_DDL).write.mode("overwrite").json(f"{model_dir}/manifest")
+        origin = (self.preset.name, self.preset.settings, self.trained_on)
+        manifest = (*origin, encoding.codes.columns, encoding.app_profiles is not None, scales)
+        small_table(spark, [manifest], _MANIFEST_DDL).write.json(f"{model_dir}/manifest/{version}")
 
     @staticmethod
     def is_saved(spark: SparkSession, model_dir: str) -> bool:
-        return exists(spark, f"{model_dir}/manifest/_SUCCESS")
+        return bool(saved_versions(spark, model_dir))
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> AgeModel:
-        if not cls.is_saved(spark, model_dir):
+        if not (versions := saved_versions(spark, model_dir)):
             raise FileNotFoundError(f"{model_dir} holds no completely saved model")
-        manifest = spark.read.schema(_MANIFEST_DDL).json(f"{model_dir}/manifest").first()
-        folder = f"{model_dir}/{manifest.version}"
+        manifest = spark.read.schema(_MANIFEST_DDL).json(f"{model_dir}/manifest/{versions[-1]}").first()
+        folder = f"{model_dir}/{versions[-1]}"
         encoding = Encoding(
             Catalogue(spark.read.parquet(f"{folder}/catalogue")),
             Vocabulary(spark.read.parquet(f"{folder}/codes"), manifest.coded_columns),
             {feature: Scale(mean, deviation) for feature, mean, deviation in manifest.scales},
             spark.read.parquet(f"{folder}/app_profiles") if manifest.has_app_profiles else None,
         )
-        preset = PRESETS[manifest.preset].with_round_limit(manifest.round_limit)
+        preset = PRESETS[manifest.preset].with_settings(settings=manifest.settings)
         return cls(preset, encoding, FoldModels.load(spark, f"{folder}/folds"), manifest.trained_on)
 
 
@@ -129,7 +134,7 @@ class ModelSource:
     model_dir: str | None = None
 
     def _train(self, users_to_score: DataFrame | None = None) -> Training:
-        return train(self.inputs, PLAIN.with_round_limit(self.round_limit), users_to_score)
+        return train(self.inputs, PLAIN.with_settings(self.round_limit), users_to_score)
 
     def model(self) -> AgeModel:
         return AgeModel.load(self.inputs.spark, self.model_dir) if self.model_dir else self._train().model

@@ -17,6 +17,7 @@ from agelens.operators.demographics import app_age_counts
 from agelens.operators.installs import has_apps, installs
 from agelens.operators.joins import LongTail
 from agelens.operators.linear_algebra import gram_matrix, leading_eigenvectors, times_matrix
+from agelens.operators.small_tables import small_table
 from agelens.workspace import materialize
 
 PROPAGATION_STEPS = 10
@@ -51,9 +52,12 @@ def propagate_labels(labelled: DataFrame, installed: DataFrame, steps: int = PRO
 
     In a step, every app takes the mean of its users' scores, then every unlabelled user the mean of their
     apps'. Labelled users never change, so their part of each app's sum is counted once, before the loop.
+    If no labelled user has apps, there is no group to score.
     """
     sizes = labelled.join(has_apps(installed), "uid", "left_semi").agg(count_per_group()).first()[0]
-    priors = F.lit([size / max(sum(sizes), 1) for size in sizes])
+    if not sum(sizes):
+        return small_table(labelled.sparkSession, [], "uid long, age_group int, score double, lift double")
+    priors = F.lit([size / sum(sizes) for size in sizes])
     known_part = app_age_counts(labelled, installed).select("appid", F.col("counts").cast("array<double>"))
     known_part = materialize(known_part.toDF("appid", "vector"), "app-age-counts")
     lists = materialize(has_apps(installed).join(labelled, "uid", "left_anti"), "unlabelled-lists")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -109,11 +110,23 @@ class Preset:
     def fit(self, folded: DataFrame) -> FoldModels:
         return fit_boosted_folds(folded, self.features, self.fold_cnt, self.boosting)
 
-    def with_round_limit(self, round_limit: int | None) -> Preset:
-        """The same recipe with another limit on boosting rounds; None keeps its own."""
-        if round_limit is None:
-            return self
-        return replace(self, boosting=replace(self.boosting, round_limit=round_limit))
+    def with_settings(self, round_limit: int | None = None, settings: str | None = None) -> Preset:
+        """The same recipe with another limit on boosting rounds, or with other `settings`; None keeps its own.
+
+        `settings` is a JSON object with `fold_cnt` or any fields of `BoostingSettings`, as in '{"max_leaves": 63}'.
+        """
+        changes = json.loads(settings or "{}") | ({} if round_limit is None else {"round_limit": round_limit})
+        fold_cnt = changes.pop("fold_cnt", self.fold_cnt)
+        if unknown := changes.keys() - asdict(self.boosting).keys():
+            raise ValueError(f"Unknown settings {sorted(unknown)}; the preset has {self.settings}")
+        if fold_cnt < 2:
+            raise ValueError("fold_cnt must be at least 2")
+        return replace(self, fold_cnt=fold_cnt, boosting=replace(self.boosting, **changes))
+
+    @property
+    def settings(self) -> str:
+        """All that `with_settings` can change, in the form that it takes."""
+        return json.dumps({"fold_cnt": self.fold_cnt, **asdict(self.boosting)})
 
 
 PLAIN = Preset("plain", build_user_matrix, matrix.USER_FEATURES, fold_cnt=3, boosting=BoostingSettings())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,6 +19,8 @@ from agelens.operators.installs import installed_categories
 from agelens.operators.small_tables import small_table
 from agelens.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 SEGMENT_CNT = 8
 # k-means only finds a local optimum, so the best of a few starts is kept.
 SEEDS = (1030, 1031, 1032)
@@ -45,6 +49,8 @@ def segment_users(installed: DataFrame, catalogue: Catalogue, segment_cnt: int =
         return KMeans(k=segment_cnt, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed).fit(users)
 
     best = min(run_concurrently(users.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter == MAX_ITERATIONS:
+        log.warning("The segments have not settled in %d iterations", MAX_ITERATIONS)
     assigned, used = _with_distances(best.setPredictionCol("segment").transform(users))
 
     # With very few distinct mixes k-means can leave a segment empty. It goes to the worst placed mix.

@@ -1,11 +1,18 @@
-"""Recognizing a table by its rows, such as a replayed delivery or the users that a model has learnt from."""
+"""Short names by which a later run recognizes what an earlier one has worked on."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def short_name(*parts: str) -> str:
+    """A name for a folder or a batch that changes with any of `parts`."""
+    return hashlib.sha256("\0".join(parts).encode()).hexdigest()[:24]
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A short name that is the same for the same rows, in any order and file layout."""
     # Hashing skips nulls, so where they stand is hashed as well.

@@ -20,7 +20,8 @@ from agelens.workspace import result_folder
 
 
 def _load_export(spark: SparkSession, data_dir: str, result_dir: str | None, export: str) -> DataFrame:
-    judged = load_delivery(Inputs(spark, data_dir).raw_lines, result_folder(spark, result_dir), [export])[export]
+    lines = Inputs(spark, data_dir).raw_lines([export])
+    judged = load_delivery(lines, result_folder(spark, result_dir), [export])[export]
     return judged.where(F.col("status") != BLANK).drop("file_name", "raw_line")
 
 
@@ -36,7 +37,7 @@ def load_profile_csv(spark: SparkSession, data_dir: str, result_dir: str | None
 
 def load_csv_delivery(spark: SparkSession, data_dir: str, result_dir: str | None = None) -> DataFrame:
     """Load all seven exports into typed tables and a quarantine, and account for every line."""
-    return line_account(load_delivery(Inputs(spark, data_dir).raw_lines, result_folder(spark, result_dir)))
+    return line_account(load_delivery(Inputs(spark, data_dir).raw_lines(), result_folder(spark, result_dir)))
 
 
 def input_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agelens.concurrency import run_concurrently
-from agelens.operators.joins import lookup
+from agelens.operators.joins import lookup, with_known_size
 from agelens.sources.exports import BLANK, OK, REPEATED_KEY, parse_lines, read_lines
 from agelens.sources.schemas import EXPORTS, PER_USER_EXPORTS
 from agelens.workspace import exists, materialize
@@ -22,13 +22,13 @@ def file_name_of(export: str) -> str:
     return f"{export}.csv"
 
 
-def read_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The unparsed lines of the exports in `folder`, as (line_id, file_name, raw_line).
+def read_delivery_lines(spark: SparkSession, folder: str, exports: Sequence[str] = tuple(EXPORTS)) -> DataFrame:
+    """The unparsed lines of those `exports` that lie in `folder`, as (line_id, file_name, raw_line).
 
     Lines are numbered without a shuffle of the text, by adding the lines before a file split to each line's
     place in it. They are written out first, because splits change with the executors that a cluster has.
     """
-    exports = [
+    files = [
         read_lines(spark.read, f"{folder}/{file_name_of(export)}").select(
             F.lit(file_name_of(export)).alias("file_name"),
             F.lit(number * LINE_ID_STRIDE).cast("long").alias("first_id"),
@@ -38,12 +38,12 @@ def read_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
             "raw_line",
         )
         for number, export in enumerate(EXPORTS)
-        if exists(spark, f"{folder}/{file_name_of(export)}")
+        if export in exports and exists(spark, f"{folder}/{file_name_of(export)}")
     ]
-    if not exports:
-        raise FileNotFoundError(f"{folder} holds none of the exports {', '.join(map(file_name_of, EXPORTS))}")
+    if not files:
+        raise FileNotFoundError(f"{folder} holds none of the exports {', '.join(map(file_name_of, exports))}")
 
-    lines = materialize(reduce(DataFrame.unionByName, exports), "lines")
+    lines = materialize(reduce(DataFrame.unionByName, files), "lines", ["file_name"])
     lines = lines.withColumn("split", F.concat_ws("@", "part", "split_start"))
     so_far = Window.partitionBy("first_id").orderBy("part", "split_start")
     lines_before = F.sum("line_cnt").over(so_far) - F.col("line_cnt")
@@ -52,7 +52,7 @@ def read_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("line_cnt"), F.min("place").alias("first_place"))
         .select("split", (F.col("first_id") + lines_before - F.col("first_place") + 1).alias("shift"))
     )
-    return lookup(lines, materialize(shifts, "line-shifts"), "split").select(
+    return lookup(lines, materialize(shifts, "line-shifts"), "split", spread_by=["place"]).select(
         (F.col("place") + F.col("shift")).alias("line_id"), "file_name", "raw_line"
     )
 
@@ -70,15 +70,9 @@ def judge_lines(lines: DataFrame, export: str) -> DataFrame:
 
     if export in PER_USER_EXPORTS:
         judged = _mark_repeated_users(materialize(judged, export))
-    else:
-        judged = materialize(judged.withColumn("raw_line", rejected_text), export)
-    return judged.select(
-        "line_id",
-        "file_name",
-        rejected_text.alias("raw_line"),
-        "status",
-        *[F.when(is_ok, F.col(name)).alias(name) for name in columns],
-    )
+    values = [F.when(is_ok, F.col(name)).alias(name) for name in columns]
+    judged = materialize(judged.withColumn("raw_line", rejected_text), export)
+    return judged.select("line_id", "file_name", "raw_line", "status", *values)
 
 
 def _mark_repeated_users(judged: DataFrame) -> DataFrame:
@@ -91,7 +85,7 @@ def _mark_repeated_users(judged: DataFrame) -> DataFrame:
         .select("uid", "first_line_id")
     )
     is_later = is_ok & (F.col("line_id") > F.col("first_line_id"))
-    return lookup(judged, repeated, "uid").withColumn(
+    return lookup(judged, with_known_size(repeated, "repeated-users"), "uid").withColumn(
         "status", F.when(is_later, REPEATED_KEY).otherwise(F.col("status"))
     )
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from agelens.sources.deliveries import read_delivery_lines
+from agelens.operators.fingerprints import short_name
+from agelens.sources.deliveries import file_name_of, read_delivery_lines
 from agelens.sources.exports import read_export
-from agelens.sources.schemas import TABLES
-from agelens.workspace import exists, materialize
+from agelens.sources.schemas import EXPORTS, TABLES
+from agelens.workspace import describe_files, exists, materialize
 
 
 def table_path(folder: str, table: str) -> str:
@@ -29,13 +32,21 @@ class Inputs:
                 self._opened[table] = self._open(table, export or table)
             return self._opened[table]
 
+    def _path_of(self, table: str) -> str:
+        paths = table_path(self.folder, table), f"{self.folder}/{table}.csv"
+        for path in paths:
+            if exists(self.spark, path):
+                return path
+        raise FileNotFoundError(f"Found neither {' nor '.join(paths)}")
+
     def _open(self, table: str, export: str) -> DataFrame:
-        parquet, csv = table_path(self.folder, table), f"{self.folder}/{table}.csv"
-        if exists(self.spark, parquet):
-            return self.spark.read.schema(TABLES[table]).parquet(parquet)
-        if exists(self.spark, csv):
-            return materialize(read_export(self.spark.read, csv, export), table)
-        raise FileNotFoundError(f"Found neither {parquet} nor {csv}")
+        if (path := self._path_of(table)).endswith(".parquet"):
+            return self.spark.read.schema(TABLES[table]).parquet(path)
+        return materialize(read_export(self.spark.read, path, export), table)
+
+    def version_of(self, table: str) -> str:
+        """A name that changes whenever one of the table's files does. No row is read."""
+        return short_name(*describe_files(self.spark, self._path_of(table)))
 
     @property
     def labelled(self) -> DataFrame:
@@ -77,9 +88,12 @@ class Inputs:
         """The log's next delivery."""
         return self._read("usage_increment", export="user_app_usage")
 
-    @property
-    def raw_lines(self) -> DataFrame:
-        """A delivery as unparsed text: the table `csv_lines`, or else the folder's own CSV exports."""
-        if exists(self.spark, table_path(self.folder, "csv_lines")):
-            return self._read("csv_lines")
-        return read_delivery_lines(self.spark, self.folder)
+    def raw_lines(self, exports: Sequence[str] = tuple(EXPORTS)) -> DataFrame:
+        """A delivery's `exports` as unparsed text: from the table `csv_lines`, or else from their own CSV files.
+
+        The input is read once, and a filter on `file_name` then reads that export's lines alone.
+        """
+        if not exists(self.spark, table_path(self.folder, "csv_lines")):
+            return read_delivery_lines(self.spark, self.folder, exports)
+        lines = self._read("csv_lines").where(F.col("file_name").isin(*map(file_name_of, exports)))
+        return materialize(lines, "lines", ["file_name"]) if len(exports) > 1 else lines

@@ -63,6 +63,9 @@ EXPORTS = {
     "user_app_usage": USAGE,
 }
 
+# The exports that features are built from.
+FEATURE_EXPORTS = ("user_basic_info", "user_behavior_info", "user_app_actived", "app_info", "user_app_usage")
+
 # The exports that hold one row per user. The other two may repeat their first column.
 PER_USER_EXPORTS = ("age_train", "age_test", "user_basic_info", "user_behavior_info", "user_app_actived")
 

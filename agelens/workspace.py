@@ -9,8 +9,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_NAME = f"agelens-{uuid.uuid4().hex}"
 _run_folders: set[str] = set()
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -25,10 +27,9 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="agelens-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -47,17 +48,51 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """In order, the paths under `folder` that match a glob `pattern`, both relative to it."""
+    file_system, located = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    found = (status.getPath().toString().split("/") for status in file_system.globStatus(located) or [])
+    return sorted("/".join(parts[-1 - pattern.count("/") :]) for parts in found)
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names, in order, of the subfolders whose write Spark has committed."""
-    file_system, pattern = _locate(spark, f"{escape_glob(folder)}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
+    return sorted(marker.partition("/")[0] for marker in matching_paths(spark, folder, "*/_SUCCESS"))
+
+
+def describe_files(spark: SparkSession, path: str) -> list[str]:
+    """In order, the path, size and modification time of each file at or under `path`."""
+    file_system, located = _locate(spark, path)
+    files, found = file_system.listFiles(located, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that this run has written."""
+    file_system, located = _locate(spark, path)
+    file_system.delete(located, True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in this run's scratch space that nothing has used yet."""
     run_folder = f"{_shared_folder(spark)}/{_RUN_NAME}"
     _run_folders.add(run_folder)
-    return f"{run_folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_passing_folder.get() or run_folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def passing_scratch_space(spark: SparkSession) -> Iterator[None]:
+    """The scratch tables that this thread writes inside the block are removed at its end."""
+    folder = scratch_folder(spark, "passing")
+    token = _passing_folder.set(folder)
+    try:
+        yield
+    finally:
+        _passing_folder.reset(token)
+        remove_own(spark, folder)
 
 
 def result_folder(spark: SparkSession, result_dir: str | None) -> str:
@@ -68,8 +103,7 @@ def result_folder(spark: SparkSession, result_dir: str | None) -> str:
 def remove_scratch_space(spark: SparkSession) -> None:
     """Remove the scratch space that this run made. Results that still read from it become unusable."""
     while _run_folders:
-        file_system, located = _locate(spark, _run_folders.pop())
-        file_system.delete(located, True)
+        remove_own(spark, _run_folders.pop())
 
 
 @contextmanager
@@ -97,16 +131,15 @@ def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
 class ScratchTable:
     """A DataFrame written to scratch space, for long-running jobs that remove it as soon as it has served."""
 
-    def __init__(self, table: DataFrame, purpose: str):
+    def __init__(self, table: DataFrame, purpose: str, partition_by: Sequence[str] = ()):
         self._spark = table.sparkSession
         self._folder = scratch_folder(self._spark, purpose)
-        table.write.parquet(self._folder)
+        table.write.partitionBy(*partition_by).parquet(self._folder)
         self.rows = self._spark.read.schema(table.schema).parquet(self._folder)
 
     def remove(self) -> None:
         self.rows.unpersist()
-        file_system, located = _locate(self._spark, self._folder)
-        file_system.delete(located, True)
+        remove_own(self._spark, self._folder)
 
     def __enter__(self) -> DataFrame:
         return self.rows
@@ -115,6 +148,6 @@ class ScratchTable:
         self.remove()
 
 
-def materialize(table: DataFrame, purpose: str) -> DataFrame:
+def materialize(table: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `table` once and read it back: this cuts its lineage and tells Spark its real size."""
-    return ScratchTable(table, purpose).rows
+    return ScratchTable(table, purpose, partition_by).rows

@@ -10,7 +10,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from agelens.sources.schemas import TABLES
 from agelens.statements import statement_of
 
 # Settings that give small tables the plans of large ones: nothing is broadcast, and shuffles stay split.
@@ -23,10 +22,8 @@ AS_IF_LARGE = {
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(sql).arrow())
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from agelens.plans.prediction import save_age_model
 from agelens.session import build_session
+from agelens.workspace import ScratchTable
 from tests.comparison import AS_IF_LARGE
 from tests.tables import hold_out_a_fifth, learnable_tables, odd_tables, write_tables
 
@@ -45,9 +46,24 @@ def as_if_large(configure):
         configure(name, value)
 
 
+@pytest.fixture
+def written_tables(monkeypatch) -> list:
+    """The DataFrames that the test's jobs write to scratch space, in order."""
+    written, write = [], ScratchTable.__init__
+
+    def note_and_write(scratch, table, *arguments):
+        written.append(table)
+        write(scratch, table, *arguments)
+
+    monkeypatch.setattr(ScratchTable, "__init__", note_and_write)
+    return written
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Generated tables with about 2,000 users."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder with the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,6 +1,7 @@
 """Folds, scores and model selection. Reports are recomputed from the held-out predictions."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from agelens.plans import evaluation
 from agelens.plans.apps import app_estimated_age_mix
 from agelens.sources.inputs import Inputs
 from tests.comparison import stated_result
-from tests.tables import read_rows
+from tests.tables import odd_tables, read_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -189,6 +190,22 @@ def test_a_restarted_search_fits_only_unfinished_candidates(spark, holdout, tmp_
     assert [row for row in candidates if row.is_best] == [max(candidates, key=lambda row: row.mean_f1)]
 
 
+def test_a_search_starts_afresh_when_an_input_or_a_setting_changes(spark, tmp_path, monkeypatch):
+    def refuse(*arguments):
+        raise RuntimeError("Asked to fit")
+
+    data_dir = write_tables(tmp_path / "data", **odd_tables())
+    search = partial(evaluation.boosting_parameter_search, spark, data_dir, tmp_path, round_limit=1)
+    first = search().collect()
+    monkeypatch.setattr(evaluation, "folded_matrix", refuse)
+    assert sorted(search().collect()) == sorted(first)
+    with pytest.raises(RuntimeError, match="Asked to fit"):
+        search(settings='{"l2": 3}')
+    write_tables(tmp_path / "data", user_app_usage=[])
+    with pytest.raises(RuntimeError, match="Asked to fit"):
+        search()
+
+
 def test_elimination_keeps_the_more_important_half(spark, holdout, useful_accuracy):
     steps = sorted(evaluation.backward_feature_elimination(spark, holdout.folder, round_limit=15).collect())
     assert [(step.feature_cnt, len(set(step.features))) for step in steps] == [(4, 4), (8, 8), (16, 16), (32, 32)]

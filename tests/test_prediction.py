@@ -2,15 +2,19 @@
 
 import json
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pytest import approx
 
 from agelens.learning.age_model import AgeModel, folded_cohort, train
-from agelens.learning.logistic import held_out_or_mean, with_app_probabilities
+from agelens.learning.app_weights import APP_PENALTY, with_app_probabilities
+from agelens.learning.logistic import held_out_or_mean
 from agelens.learning.presets import AUDIENCE, STANDARDIZED
+from agelens.learning.trees import softmax
 from agelens.operators.matrix import TEST, as_cohort
+from agelens.operators.small_tables import small_table
 from agelens.plans import prediction
 from agelens.sources.inputs import Inputs
 from tests.comparison import assert_same_rows, stated_result
@@ -61,7 +65,7 @@ def test_the_fallback_rule_writes_a_submission(spark, odd_dir, tmp_path):
 @pytest.mark.parametrize("preset", [STANDARDIZED, AUDIENCE], ids=lambda preset: preset.name)
 def test_a_saved_model_rebuilds_the_features_and_votes_of_its_run(spark, odd_dir, tmp_path, preset):
     inputs = Inputs(spark, odd_dir)
-    training = train(inputs, preset.with_round_limit(2), inputs.unlabelled)
+    training = train(inputs, preset.with_settings(2), inputs.unlabelled)
     training.model.save(spark, f"{tmp_path}/model")
     loaded = AgeModel.load(spark, f"{tmp_path}/model")
     assert loaded.preset == training.model.preset
@@ -69,6 +73,25 @@ def test_a_saved_model_rebuilds_the_features_and_votes_of_its_run(spark, odd_dir
     assert_same_rows(scored, training.votes().drop("fold"))
 
 
+def test_custom_settings_are_saved_and_a_stopped_save_leaves_the_model_before(spark, odd_dir, tmp_path):
+    changes = {"fold_cnt": 2, "learning_rate": 0.3, "max_depth": None}
+    prediction.save_age_model(spark, odd_dir, str(tmp_path), round_limit=2, settings=json.dumps(changes))
+    model = AgeModel.load(spark, str(tmp_path))
+    assert json.loads(model.preset.settings).items() >= (changes | {"round_limit": 2}).items()
+    assert len(model.folds.folds) == 2
+
+    replace(model, trained_on="others").save(spark, str(tmp_path))
+    assert AgeModel.load(spark, str(tmp_path)).trained_on == "others"
+    max(tmp_path.glob("manifest/*/_SUCCESS")).unlink()
+    assert AgeModel.load(spark, str(tmp_path)).trained_on == model.trained_on
+
+
+@pytest.mark.parametrize("settings, complaint", [('{"leaves": 3}', "leaves"), ('{"fold_cnt": 1}', "at least 2")])
+def test_unknown_or_impossible_settings_are_refused(settings, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        AUDIENCE.with_settings(settings=settings)
+
+
 def test_an_incompletely_saved_model_is_refused(spark, tmp_path):
     (tmp_path / "manifest").mkdir()
     with pytest.raises(FileNotFoundError, match="no completely saved model"):
@@ -108,13 +131,33 @@ def test_installed_apps_alone_beat_guessing(spark, population):
         assert gain_over_guessing(labels, {row.uid: row.label for row in rows if row.cohort == cohort}) >= 0.10
 
 
-def test_apps_without_a_weight_of_their_own_still_count(spark):
-    labelled = [(uid, 1 + uid % 3) for uid in range(90)]
-    installed = spark_table(spark, "user_app_actived", [(uid, f"common#for{group}") for uid, group in labelled])
-    users = folded_cohort(spark_table(spark, "age_train", labelled), 2)
-    scored = with_app_probabilities(users, installed, 2, own_weight_cnt=1)
+def test_each_of_very_many_rare_apps_has_a_weight_of_its_own(spark):
+    def apps_of(owner: int) -> list[str]:
+        return [f"{owner}.{number}" for number in range(900)]
+
+    # Two users of each age group in turn own 900 apps each; whoever is scored has just one of them.
+    owners = [(uid, 1 + uid // 2 % 2, uid % 2) for uid in range(300)]
+    lists = [(uid, "#".join(apps_of(uid))) for uid in range(300)] + [(-1 - n, apps_of(n)[-1]) for n in range(300)]
+    users = small_table(spark, owners + [(-1 - n, None, None) for n in range(300)], "uid long, age_group int, fold int")
+    scored = with_app_probabilities(users, spark_table(spark, "user_app_actived", lists), 2).where("uid < 0")
     answers = scored.select("uid", held_out_or_mean("app_probabilities", 2)).collect()
-    assert sorted((uid, np.argmax(probabilities)) for uid, probabilities in answers) == labelled
+    assert {-1 - uid: np.argmax(own) for uid, own in answers} == {uid: group for uid, group, _ in owners}
+
+
+def test_app_weights_reach_the_minimum_of_the_penalized_loss(spark, monkeypatch):
+    monkeypatch.setattr("agelens.learning.app_weights.TOLERANCE", 1e-7)
+    draw, groups = np.random.default_rng(0), np.arange(600) % 5 // 2
+    has_app = draw.random((600, 8)) < draw.random((3, 8))[groups]
+    lists = [(uid, "#".join(map(str, np.flatnonzero(own)))) for uid, own in enumerate(has_app)]
+    users = small_table(spark, [(n, int(groups[n]), n % 2) for n in range(600)], "uid long, age_group int, fold int")
+    scored = with_app_probabilities(users, spark_table(spark, "user_app_actived", lists), 2).orderBy("uid").collect()
+
+    features, weights = np.column_stack([has_app, np.ones(600)]), np.zeros((9, 3))
+    for _ in range(20_000):
+        chances = softmax(features @ weights).T
+        penalty = APP_PENALTY * weights * (np.arange(9) < 8)[:, None]
+        weights -= (features[1::2].T @ (chances - np.eye(3)[groups])[1::2] + penalty) / 1_000
+    np.testing.assert_allclose([row.app_probabilities[0][:3] for row in scored], chances, atol=2e-3)
 
 
 def test_stacking_is_about_as_good_as_the_better_base_model(spark, population):

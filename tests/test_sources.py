@@ -109,3 +109,16 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "matrix")
+
+
+def test_loading_one_export_opens_no_other_and_a_whole_delivery_is_read_once(spark, odd_dir, tmp_path, written_tables):
+    def input_names() -> list[str]:
+        return [Path(file).name for table in written_tables for file in table.inputFiles()]
+
+    # Made up: one readable line of each export.
+    (tmp_path / "user_basic_info.csv").write_text("1" + "," * 12)
+    (tmp_path / "user_app_usage.csv").write_text("1,a,2,3,2024-03-11")
+    assert ingestion.load_profile_csv(spark, tmp_path).count() == 1
+    assert [name for name in input_names() if name.endswith(".csv")] == ["user_basic_info.csv"]
+    written_tables.append(ingestion.load_csv_delivery(spark, odd_dir))
+    assert input_names().count("csv_lines.parquet") == 1
