@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from agelens.functions.numbers import duration_per_launch, for_each
 from agelens.operators.catalogue import Catalogue
-from agelens.operators.joins import HotKeys, lookup
+from agelens.operators.joins import HotKeys, lookup, lookup_once
 from agelens.operators.usage_features import CATEGORY_FEATURES
 from agelens.workspace import materialize
 
@@ -27,9 +27,9 @@ FIRST_USER_ATTRIBUTES = ("city", "prodname", "color", "ct", "carrier")
 _ARRIVAL = "coalesce(unix_date(first_date), 1e10BD) * 1e20BD + coalesce(uid, 1e19BD)"
 
 
-def event_measures(usage: DataFrame) -> DataFrame:
-    """The log rows that name an app, with their three measures as doubles."""
-    return usage.where(F.col("appid").isNotNull()).withColumns(
+def _event_measures(usage: DataFrame) -> DataFrame:
+    """The log rows with their three measures as doubles."""
+    return usage.withColumns(
         {
             "duration_average": duration_per_launch(),
             "duration": F.col("duration").cast("double"),
@@ -38,21 +38,17 @@ def event_measures(usage: DataFrame) -> DataFrame:
     )
 
 
-def device_measures(devices: DataFrame) -> DataFrame:
+def _device_measures(devices: DataFrame) -> DataFrame:
     return devices.select("uid", *for_each(DEVICE_MEASURES, "double({0}) AS {0}"))
 
 
-def statistics_of_events(events: DataFrame) -> DataFrame:
-    """Each app's rows and thirty statistics as a single aggregate, which a stream can keep as state."""
-    statistics = for_each(MEASURES, "max({0}) AS {0}_max", "min({0}) AS {0}_min", "avg({0}) AS {0}_mean")
-    return events.groupBy("appid").agg(F.count("*").alias("event_cnt"), *statistics)
-
-
-def summarize_audience(usage: DataFrame, devices: DataFrame, more: Sequence[Column] = ()) -> DataFrame:
+def summarize_audience(
+    usage: DataFrame, devices: DataFrame, more: Sequence[Column] = (), with_unnamed: bool = False
+) -> DataFrame:
     """One row per app: its log rows, and each measure's count, sum, minimum and maximum over them.
 
     The log is reduced to pairs of app and user first, so the device join moves those and not its rows. Any
-    `more` aggregates see these pairs, with their `first_date`.
+    `more` aggregates see these pairs, with their `first_date`. `with_unnamed` adds a row for the null app.
     """
     event_parts = for_each(
         EVENT_MEASURES, "count({0}) AS {0}_cnt", "sum({0}) AS {0}_sum", "min({0}) AS {0}_min", "max({0}) AS {0}_max"
@@ -65,12 +61,12 @@ def summarize_audience(usage: DataFrame, devices: DataFrame, more: Sequence[Colu
         "max({0}) AS {0}_max",
     )
     pairs = (
-        event_measures(usage)
+        _event_measures(usage if with_unnamed else usage.where(F.col("appid").isNotNull()))
         .groupBy("uid", "appid")
         .agg(F.count("*").alias("event_cnt"), F.min("use_date").alias("first_date"), *event_parts)
     )
     return (
-        lookup(pairs, device_measures(devices), "uid", hot=HotKeys(usage, "uid"))
+        lookup_once(pairs, _device_measures(devices), "uid")
         .groupBy("appid")
         .agg(*_merged_parts(EVENT_MEASURES), *device_parts, *more)
     )

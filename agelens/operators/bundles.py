@@ -1,8 +1,9 @@
 """Frequent bundles: the sets of apps that many users have together.
 
-Bundles grow by one app at a time, and every partition counts the candidates among its own users (count
-distribution: Agrawal and Shafer, 1996). Users are never shuffled by app. FP-growth would send all users of a
-frequent app, so at least the minimum support of everyone, to one task.
+Bundles grow by one app at a time, and each level is a table. Two frequent bundles that differ only in their last
+app make a candidate, which stays if all its other subsets are frequent too (Agrawal and Srikant, 1994). Users are
+bit maps, in slices, and candidates come in chunks; a task counts one chunk in one slice. So no task needs all
+users of a frequent app, as it would in FP-growth, nor all candidates.
 """
 
 from __future__ import annotations
@@ -10,28 +11,35 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import batched
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from agelens.functions.app_lists import SEPARATOR, distinct_apps
-from agelens.operators.array_sums import Key, sum_per_key
+from agelens.functions.arrow import to_matrix
+from agelens.functions.constants import constant
+from agelens.functions.numbers import for_each
 from agelens.operators.installs import has_apps, installs
 from agelens.operators.small_tables import small_table
-from agelens.workspace import ScratchTable, scratch_folder
+from agelens.workspace import ScratchTable, materialize
 
 MIN_USERS = 10
 MIN_SUPPORT = Fraction(5, 100)
 
-# More candidates than this are counted in several passes.
-CANDIDATES_PER_PASS = 200_000
-USERS_PER_TASK = 25_000
+CANDIDATES_PER_TASK = 50_000
+USERS_PER_SLICE = 500_000
+
+# Bit maps are intersected in steps of this many 64-bit words.
+_WORDS_PER_STEP = 2**18
 
 _UNLABELLED = -1
+_SUMS = ("user_cnt", "labelled_cnt", "group_sum")
+_NO_COUNTS = pa.schema({"members": pa.list_(pa.int32())} | dict.fromkeys(_SUMS, pa.int64())).empty_table()
 _BUNDLE_DDL = "bundle string, app_cnt int, user_cnt long, support double, mean_age_group double"
 
 
@@ -53,20 +61,44 @@ def _user_bitmaps(installed: DataFrame, labelled: DataFrame, apps: Sequence[str]
     return users.mapInArrow(pack, "age_group int, bits binary")
 
 
-def _count_extensions(bitmaps: DataFrame, bundles: np.ndarray, app_cnt: int, task_cnt: int) -> dict[int, np.ndarray]:
-    """Per age group, a matrix of its users who have both a bundle and an app that sorts after the bundle's."""
+def _count_holders(candidates: pa.Table, bitmaps: pa.Table, app_cnt: int) -> pa.Table:
+    """In a task: each candidate's users in the slice, the labelled ones among them, and the sum of their groups."""
+    members, sums = to_matrix(candidates["members"].combine_chunks()), np.zeros((3, len(candidates)), np.int64)
+    for group, block in zip(bitmaps["age_group"].to_pylist(), bitmaps["bits"]):
+        has_app = np.frombuffer(block.as_py(), np.uint64).reshape(app_cnt, -1)
+        worth = np.array([[1], [0], [0]] if group == _UNLABELLED else [[1], [1], [group]])
+        step = math.ceil(_WORDS_PER_STEP / has_app.shape[1] / members.shape[1])
+        for some in (slice(start, start + step) for start in range(0, len(members), step)):
+            has_bundle = np.bitwise_and.reduce(has_app[members[some].T])
+            sums[:, some] += worth * np.bitwise_count(has_bundle).sum(axis=1, dtype=np.int64)
+    return pa.table([candidates["members"], *sums], names=["members", *_SUMS])
+
+
+def _counted(candidates: DataFrame, chunk_cnt: int, bitmaps: DataFrame, slice_cnt: int, app_cnt: int) -> DataFrame:
+    def count(chunk: pa.Table, users: pa.Table) -> pa.Table:
+        return _count_holders(chunk, users, app_cnt) if len(chunk) else _NO_COUNTS
+
+    chunks = candidates.select("*", F.pmod(F.xxhash64("members"), chunk_cnt).alias("chunk"), _each("slice", slice_cnt))
+    slices = bitmaps.select("*", _each("chunk", chunk_cnt))
+    tiles = chunks.groupBy("chunk", "slice").cogroup(slices.groupBy("chunk", "slice"))
+    counts = tiles.applyInArrow(count, from_arrow_schema(_NO_COUNTS.schema))
+    return counts.groupBy("members").agg(*for_each(_SUMS, "sum({0}) AS {0}"))
 
-    def count(blocks: pa.RecordBatch) -> Iterator[tuple[Key, np.ndarray]]:
-        for group, block in zip(*blocks.to_pydict().values()):
-            has_app = np.frombuffer(block, np.uint64).reshape(app_cnt, -1)
-            has_bundle = np.bitwise_and.reduce(has_app[bundles.T])
-            user_cnts = np.zeros((len(bundles), app_cnt), np.int64)
-            for app, users in enumerate(has_app):
-                extended = bundles[:, -1] < app
-                user_cnts[extended, app] = np.bitwise_count(has_bundle[extended] & users).sum(axis=1)
-            yield (group,), user_cnts
 
-    return {group: user_cnts for (group,), user_cnts in sum_per_key(bitmaps, count, task_cnt).items()}
+def _each(name: str, count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1))).alias(name)
+
+
+def _candidates(frequent: DataFrame, size: int) -> DataFrame:
+    """The sets of `size` + 1 apps all of whose subsets of `size` apps are `frequent`."""
+    ends = frequent.select(F.slice("members", 1, size - 1).alias("prefix"), F.element_at("members", size).alias("last"))
+    pairs = ends.join(ends.withColumnRenamed("last", "next"), "prefix").where("last < next")
+    joined = pairs.select(F.concat("prefix", F.array("last", "next")).alias("members"), "prefix")
+    if size == 1:
+        return joined.select("members")
+    subsets = joined.withColumn("subset", F.explode(F.transform("prefix", lambda app: F.array_remove("members", app))))
+    known = subsets.join(frequent.select(F.col("members").alias("subset")), "subset")
+    return known.groupBy("members").count().where(F.col("count") == size - 1).select("members")
 
 
 def frequent_bundles(
@@ -74,32 +106,33 @@ def frequent_bundles(
     labelled: DataFrame,
     min_support: Fraction = MIN_SUPPORT,
     min_users: int = MIN_USERS,
-    candidates_per_pass: int = CANDIDATES_PER_PASS,
+    candidates_per_task: int = CANDIDATES_PER_TASK,
+    users_per_slice: int = USERS_PER_SLICE,
 ) -> DataFrame:
     """Every set of two or more apps that enough users have in full, with their mean age group."""
     spark, user_cnt = installed.sparkSession, has_apps(installed).count()
-    needed, task_cnt = max(min_users, math.ceil(min_support * user_cnt)), math.ceil(user_cnt / USERS_PER_TASK)
+    needed, slice_cnt = max(min_users, math.ceil(min_support * user_cnt)), math.ceil(user_cnt / users_per_slice)
     # There are at most as many as the mean length of a list divided by the support, for any number of users.
     frequent_apps = installs(installed).groupBy("appid").count().where(F.col("count") >= needed)
     apps = sorted(row.appid for row in frequent_apps.collect())
-
-    def supersets(bitmaps: DataFrame, bundles: Sequence[tuple[int, ...]]) -> Iterator[tuple]:
-        for chunk in batched(bundles, math.ceil(candidates_per_pass / len(apps))):
-            per_group = _count_extensions(bitmaps, np.array(chunk), len(apps), task_cnt)
-            holder_cnts, found = sum(per_group.values()), []
-            for position, app in np.argwhere(holder_cnts >= needed).tolist():
-                found.append((*chunk[position], app))
-                holder_cnt = int(holder_cnts[position, app])
-                ages = {group: counts[position, app] for group, counts in per_group.items() if group != _UNLABELLED}
-                mean_age = np.average(list(ages), weights=list(ages.values())) if any(ages.values()) else None
-                name = SEPARATOR.join(apps[member] for member in found[-1])
-                yield name, len(found[-1]), holder_cnt, holder_cnt / user_cnt, mean_age
-            yield from supersets(bitmaps, found)
-
-    parts = []
-    if len(apps) > 1:
-        with ScratchTable(_user_bitmaps(installed, labelled, apps), "user-bitmaps") as bitmaps:
-            for rows in batched(supersets(bitmaps, [(app,) for app in range(len(apps))]), CANDIDATES_PER_PASS):
-                parts.append(scratch_folder(spark, "bundles"))
-                small_table(spark, rows, _BUNDLE_DDL).write.parquet(parts[-1])
-    return spark.read.schema(_BUNDLE_DDL).parquet(*parts)
+    if len(apps) < 2:
+        return small_table(spark, [], _BUNDLE_DDL)
+
+    slice_no = F.pmod(F.xxhash64(F.monotonically_increasing_id()), slice_cnt)
+    levels = [spark.range(len(apps)).select(F.array(F.col("id").cast("int")).alias("members"))]
+    with ScratchTable(_user_bitmaps(installed, labelled, apps).withColumn("slice", slice_no), "user-bits") as bitmaps:
+        while True:
+            with ScratchTable(_candidates(levels[-1], len(levels)), "candidates") as candidates:
+                if not (chunk_cnt := math.ceil(candidates.count() / candidates_per_task)):
+                    break
+                counted = _counted(candidates, chunk_cnt, bitmaps, slice_cnt, len(apps))
+                levels.append(materialize(counted.where(F.col("user_cnt") >= needed), "bundles"))
+
+    names = F.transform("members", lambda member: constant(apps, "array<string>")[member])
+    return reduce(DataFrame.union, levels[1:]).select(
+        F.array_join(names, SEPARATOR).alias("bundle"),
+        F.size("members").alias("app_cnt"),
+        "user_cnt",
+        (F.col("user_cnt") / user_cnt).alias("support"),
+        F.try_divide("group_sum", "labelled_cnt").alias("mean_age_group"),
+    )

@@ -23,9 +23,12 @@ PARTNER_CNT = 10
 WORK_PER_SLICE = 2_000_000
 WORK_PER_BUCKET = 8_000_000
 
+# In a list, an app is its number times this, plus its number of users.
+_APP_STRIDE = 2**34
 
-def _tally_partners(bucket: pa.Table, min_shared: int) -> Iterator[np.ndarray]:
-    """In a task: for one app of the bucket after another, (app, partner, lists that hold both)."""
+
+def _tally_partners(bucket: pa.Table, min_shared: int, partner_cnt: int | None) -> Iterator[np.ndarray]:
+    """In a task: for one app of the bucket after another, (app, partner, lists that hold both), the closest first."""
     lists, own_apps = bucket["apps"].combine_chunks(), bucket["own_apps"].combine_chunks()
     apps, holders = own_apps.flatten().to_numpy(), own_apps.value_parent_indices().to_numpy()
     order = np.argsort(apps)
@@ -33,15 +36,19 @@ def _tally_partners(bucket: pa.Table, min_shared: int) -> Iterator[np.ndarray]:
     for app, rows in zip(distinct, np.split(holders[order], starts[1:])):
         partners, shared = np.unique(lists.take(rows).flatten().to_numpy(), return_counts=True)
         kept = (shared >= min_shared) & (partners != app)
-        yield np.stack([np.full(kept.sum(), app), partners[kept], shared[kept]])
+        (partners, user_cnts), shared = np.divmod(partners[kept], _APP_STRIDE), shared[kept]
+        closest = np.argsort(-shared / (len(rows) + user_cnts - shared), kind="stable")[:partner_cnt]
+        yield np.stack([np.full(len(closest), app // _APP_STRIDE), partners[closest], shared[closest]])
 
 
-def _shared_user_counts(installed: DataFrame, apps: DataFrame, min_shared: int, work_per_slice: int) -> DataFrame:
-    """(app_no, partner_no, shared_cnt) for the pairs with at least `min_shared` users.
+def _shared_user_counts(
+    installed: DataFrame, apps: DataFrame, partner_cnt: int, min_shared: int, work_per_slice: int
+) -> DataFrame:
+    """(app_no, partner_no, shared_cnt) for the pairs with at least `min_shared` users that may be among the closest.
 
     No row is made per user and pair. Apps are dealt to buckets, each list goes as one integer array to the
-    buckets of its apps, and a task tallies the partners of one app at a time. A popular app's users are cut
-    into slices in different buckets; only such apps' partial tallies are sent on without the threshold.
+    buckets of its apps, and a task tallies the partners of one app at a time and keeps the closest. A popular
+    app's users are cut into slices in different buckets; only such apps' tallies are sent on in full.
     """
     total_work = apps.agg(sum_or_zero("work")).first()[0]
     bucket_cnt = max(apps.sparkSession.sparkContext.defaultParallelism, total_work // WORK_PER_BUCKET)
@@ -49,10 +56,11 @@ def _shared_user_counts(installed: DataFrame, apps: DataFrame, min_shared: int,
     bucket = F.pmod(F.xxhash64("app_no", F.pmod(F.xxhash64("uid"), slice_cnt)), bucket_cnt)
     # Slices have buckets of their own, with negative numbers.
     bucket = F.when(slice_cnt > 1, -1 - bucket).otherwise(bucket)
-    entry = F.struct(F.col("app_no").cast("int").alias("app_no"), bucket.alias("bucket"))
+    entry = F.struct((F.col("app_no") * _APP_STRIDE + F.col("user_cnt")).alias("app"), bucket.alias("bucket"))
 
     def count_bucket(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        tallies = np.hstack(list(_tally_partners(rows, min_shared if key[0].as_py() >= 0 else 1)))
+        limits = (min_shared, partner_cnt) if key[0].as_py() >= 0 else (1, None)
+        tallies = np.hstack(list(_tally_partners(rows, *limits)))
         return pa.table(list(tallies), names=["app_no", "partner_no", "shared_cnt"])
 
     return (
@@ -63,8 +71,8 @@ def _shared_user_counts(installed: DataFrame, apps: DataFrame, min_shared: int,
         .withColumn("bucket", F.explode(F.array_distinct("entries.bucket")))
         .select(
             "bucket",
-            F.col("entries.app_no").alias("apps"),
-            F.filter("entries", lambda item: item["bucket"] == F.col("bucket"))["app_no"].alias("own_apps"),
+            F.col("entries.app").alias("apps"),
+            F.filter("entries", lambda item: item["bucket"] == F.col("bucket"))["app"].alias("own_apps"),
         )
         .repartition(bucket_cnt, "bucket")
         .groupBy("bucket")
@@ -94,7 +102,7 @@ def closest_partners(
         F.col("appid").alias("partner_appid"),
         F.col("user_cnt").alias("partner_user_cnt"),
     )
-    pairs = materialize(_shared_user_counts(installed, apps, min_shared, work_per_slice), "co-installs")
+    pairs = materialize(_shared_user_counts(installed, apps, partner_cnt, min_shared, work_per_slice), "co-installs")
     either_cnt = F.col("user_cnt") + F.col("partner_user_cnt") - F.col("shared_cnt")
     closeness = Window.partitionBy("appid").orderBy(F.desc("jaccard"), "partner_appid")
     return (

@@ -6,40 +6,49 @@ but it would put all rows of the busiest key into one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agelens.functions.numbers import duration_per_launch
-from agelens.operators.audience import STATISTICS, audience_statistics
+from agelens.operators.audience import STATISTICS, summarize_audience, with_means
 from agelens.operators.catalogue import Catalogue
-from agelens.operators.joins import HotKeys, LongTail, lookup, with_known_size
-from agelens.operators.usage_features import CATEGORY_FEATURES, category_features
+from agelens.operators.joins import HotKeys, lookup, with_known_size
+from agelens.operators.usage_features import CATEGORY_FEATURES, app_and_category_features
 from agelens.sources.schemas import DEVICE_COLUMNS, USAGE
+from agelens.workspace import materialize
 
 
-def _with_user_and_categories(usage: DataFrame, per_user: DataFrame, catalogue: Catalogue) -> DataFrame:
+def _with_user_and_categories(
+    usage: DataFrame, per_user: DataFrame, catalogue: Catalogue, hot: Callable[[str], HotKeys]
+) -> DataFrame:
     # The catalogue multiplies rows, so it is joined after the shuffle that the user table may need.
-    with_user = lookup(usage, per_user, "uid")
-    return lookup(with_user, catalogue.with_codes(catalogue.rows), "appid", hot=HotKeys(usage, "appid"))
+    with_user = lookup(usage, per_user, "uid", hot=hot("uid"), spread_by=USAGE.names)
+    return lookup(with_user, catalogue.with_codes(catalogue.rows), "appid", hot=hot("appid"), spread_by=USAGE.names)
 
 
 def enrich_events(usage: DataFrame, catalogue: Catalogue, devices: DataFrame) -> DataFrame:
     """Each log row, once per catalogue row of its app, with time per launch and its user's device."""
-    return _with_user_and_categories(usage, devices, catalogue).select(
+    return _with_user_and_categories(usage, devices, catalogue, partial(HotKeys, usage)).select(
         *USAGE.names, "category", "category_code", duration_per_launch().alias("duration_average"), *DEVICE_COLUMNS
     )
 
 
 def with_user_categories(usage: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Each log row, once per catalogue row of its app, with its user's two category features."""
-    per_user = with_known_size(category_features(usage, catalogue), "user-categories")
-    return _with_user_and_categories(usage, per_user, catalogue).select(
+    pairs = materialize(usage.groupBy("uid", "appid").agg(F.count("*").alias("event_cnt")), "user-apps")
+    per_user = app_and_category_features(pairs.where("uid IS NOT NULL"), catalogue).select("uid", *CATEGORY_FEATURES)
+    hot = partial(HotKeys, pairs, weight="event_cnt")
+    return _with_user_and_categories(usage, with_known_size(per_user, "user-categories"), catalogue, hot).select(
         *USAGE.names, F.col("category_code").alias("category"), *CATEGORY_FEATURES
     )
 
 
 def with_app_statistics(usage: DataFrame, devices: DataFrame) -> DataFrame:
     """Each log row with its measures replaced by their statistics over its app."""
-    keys = ("uid", "appid", "use_date")
-    per_app = with_known_size(audience_statistics(usage, devices), "app-statistics")
-    return LongTail(usage.select(*keys), "appid").lookup(per_app).select(*keys, *STATISTICS)
+    summaries = materialize(with_means(summarize_audience(usage, devices, with_unnamed=True)), "app-statistics")
+    per_app, hot = summaries.select("appid", *STATISTICS), HotKeys(summaries, "appid", "event_cnt")
+    joined = lookup(usage, per_app, "appid", hot=hot, spread_by=USAGE.names)
+    return joined.select("uid", "appid", "use_date", *STATISTICS)

@@ -128,6 +128,11 @@ def lookup(
     return salted.join(copied.hint(strategy), [key, salt], how).drop(salt)
 
 
+def lookup_once(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """`lookup` for `rows` that are costly to compute, such as a summary of the log: they are computed just once."""
+    return lookup(rows if fits_broadcast(table) else materialize(rows, "lookup-rows"), table, key, how)
+
+
 class LongTail:
     """Rows that mostly have one of a few popular keys, among ever more rare ones, as installs and apps do.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 1000
 
 HEAVY_SHARE = 0.01
+# The most summaries that one task merges on the two lower levels of their tree.
+SUMMARY_FAN_IN = 128
 
 
 def _distinct_estimate(value: Column) -> Column:
@@ -69,13 +73,20 @@ def duration_quantiles(usage: DataFrame) -> DataFrame:
 def heavy_apps(usage: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The apps with at least `share` of the log's rows.
 
-    A first pass keeps a fixed number of counters and cannot miss such an app. A second counts only these
-    candidates, so the counts are exact and no task holds a counter for every app.
+    A first pass keeps a fixed number of counters per split, merges them in a tree, and cannot miss such an app.
+    A second counts only these candidates, so the counts are exact and no task holds a counter for every app.
     """
     apps = usage.where(F.col("appid").isNotNull())
-    # One task merges the counters of all others, so there are only as many as there are cores.
-    per_core = apps.coalesce(usage.sparkSession.sparkContext.defaultParallelism)
-    candidates = per_core.freqItems(["appid"], share / 2).first()[0]
+    # The sketch errs by at most 3.5 rows per `counter_cnt`, and lists each app that has twice as many.
+    counter_cnt = math.ceil(8 / share)
+    summaries = apps.groupBy(F.floor(F.spark_partition_id() / SUMMARY_FAN_IN).alias("branch")).agg(
+        F.expr(f"approx_top_k_accumulate(appid, {counter_cnt}) AS summary")
+    )
+    merged = F.expr(f"approx_top_k_combine(summary, {counter_cnt}) AS summary")
+    for branch in (F.floor(F.col("branch") / SUMMARY_FAN_IN), F.lit("root")):
+        summaries = summaries.groupBy(branch.alias("branch")).agg(merged)
+    found = summaries.selectExpr(f"inline(approx_top_k_estimate(summary, {counter_cnt}))")
+    candidates = [candidate.item for candidate in found.collect()]
     return (
         apps.groupBy(F.when(F.col("appid").isin(candidates), F.col("appid")).alias("appid"))
         .agg(F.count("*").alias("event_estimate"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from agelens.functions.calendar import day_count, day_mask, period_of
 from agelens.functions.numbers import for_each
 from agelens.operators.catalogue import Catalogue
-from agelens.operators.joins import HotKeys, lookup
+from agelens.operators.joins import lookup_once
 
 MEASURES = ("duration", "times")
 CATEGORY_FEATURES = ("usage_category_cnt", "usage_most_used_category")
@@ -77,7 +77,7 @@ def merge_period_summaries(stacked: DataFrame) -> DataFrame:
     return _pool_periods(stacked, ["uid", "period"], F.bit_or("days").alias("days"))
 
 
-def _app_and_category_features(apps: DataFrame, catalogue: Catalogue, hot: HotKeys | None) -> DataFrame:
+def app_and_category_features(apps: DataFrame, catalogue: Catalogue) -> DataFrame:
     """From `summarize_apps`: each user's rows, distinct apps, distinct categories and most used category.
 
     A log row casts one vote per catalogue row of its app. The lowest code wins a tie.
@@ -87,7 +87,7 @@ def _app_and_category_features(apps: DataFrame, catalogue: Catalogue, hot: HotKe
     code = F.col("category_code")
     standing = F.col("vote_cnt") * catalogue.category_cnt - code
     return (
-        lookup(apps, catalogue.listings(), "appid", hot=hot)
+        lookup_once(apps, catalogue.listings(), "appid")
         .groupBy("uid", code)
         .agg(
             F.sum(F.when(counts_app, F.col("event_cnt")).otherwise(0)).alias("event_cnt"),
@@ -104,9 +104,7 @@ def _app_and_category_features(apps: DataFrame, catalogue: Catalogue, hot: HotKe
     )
 
 
-def features_from_summaries(
-    apps: DataFrame, periods: DataFrame, catalogue: Catalogue, hot_apps: HotKeys | None = None
-) -> DataFrame:
+def features_from_summaries(apps: DataFrame, periods: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The eleven features, from summaries that hold each of their keys once."""
     figures = for_each(
         MEASURES,
@@ -116,17 +114,17 @@ def features_from_summaries(
     return (
         _pool_periods(periods, ["uid"], day_count("days").alias("usage_date_cnt"))
         .select("*", *figures)
-        .join(_app_and_category_features(apps, catalogue, hot_apps), "uid")
+        .join(app_and_category_features(apps, catalogue), "uid")
         .select("uid", *USAGE_FEATURES)
     )
 
 
 def usage_features(usage: DataFrame, catalogue: Catalogue) -> DataFrame:
     """One row per user in the log. Repeated rows count, and every figure skips nulls."""
-    return features_from_summaries(summarize_apps(usage), summarize_periods(usage), catalogue, HotKeys(usage, "appid"))
+    return features_from_summaries(summarize_apps(usage), summarize_periods(usage), catalogue)
 
 
 def category_features(usage: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Only the two category features, for every user in the log, from a scan of two of its columns."""
-    features = _app_and_category_features(summarize_apps(usage), catalogue, HotKeys(usage, "appid"))
+    features = app_and_category_features(summarize_apps(usage), catalogue)
     return features.select("uid", *CATEGORY_FEATURES)

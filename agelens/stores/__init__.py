@@ -1,5 +1,5 @@
 """Tables that are kept between runs and updated one delivery at a time, by batch and streaming jobs alike.
 
 Every update can be repeated after a stop without losing or recounting rows. A store has one writer at a time,
-and only ever adds files.
+and removes only superseded files that the same run has written.
 """

@@ -9,7 +9,7 @@ from agelens.functions.numbers import sum_or_zero
 from agelens.operators.activity import join_spells, one_day_spells
 from agelens.operators.catalogue import Catalogue
 from agelens.operators.joins import not_yet_stored
-from agelens.stores.batch_table import BatchTable, latest_per
+from agelens.stores.batch_table import BatchTable, by_day, by_key, latest_per
 from agelens.workspace import ScratchTable
 
 # The age group under which unlabelled and unknown users are totalled.
@@ -26,13 +26,9 @@ class DailyCategoryStore:
         self._catalogue, self._labelled = catalogue, labelled
         segment = "use_date date, category string, age_group int"
         totals = ", ".join(f"{name} long" for name in _TOTALS)
-        self._counted = BatchTable(spark, f"{folder}/counted_users", f"{segment}, uid long", self._sorted_by_day)
-        self._totals = BatchTable(spark, f"{folder}/totals", f"{segment}, {totals}", latest_per(*_SEGMENT))
-
-    @staticmethod
-    def _sorted_by_day(rows: DataFrame) -> DataFrame:
-        # Parquet's date ranges then let a delivery skip the days that it does not touch.
-        return rows.sortWithinPartitions("use_date")
+        day = by_day("use_date")
+        self._counted = BatchTable(spark, f"{folder}/counted_users", f"{segment}, uid long", bucket=day)
+        self._totals = BatchTable(spark, f"{folder}/totals", f"{segment}, {totals}", latest_per(*_SEGMENT), day)
 
     def _per_user(self, usage: DataFrame) -> DataFrame:
         return (
@@ -50,21 +46,17 @@ class DailyCategoryStore:
     def merge(self, delivery: str, usage: DataFrame) -> None:
         """Upsert the totals of the delivery's days. A delivery whose name is known is not counted again."""
         with ScratchTable(self._per_user(usage), "daily-usage") as arrived:
-            day_numbers = arrived.select(F.unix_date("use_date")).distinct().collect()
-            days = [F.expr(f"date_from_unix_date({number})") for (number,) in day_numbers]
-
-            def on_these_days(rows: DataFrame) -> DataFrame:
-                return rows.where(F.col("use_date").isin(days))
+            days = self._totals.buckets_of(arrived)
 
             def newly_counted() -> DataFrame:
                 users = arrived.where(F.col("uid").isNotNull())
-                counted = self._counted.read(on_these_days)
-                return self._sorted_by_day(not_yet_stored(users, counted, [*_SEGMENT, "uid"]))
+                counted = self._counted.read(buckets=days)
+                return not_yet_stored(users, counted, [*_SEGMENT, "uid"])
 
             def corrected_totals() -> DataFrame:
                 new_users = self._counted.read_batch(delivery).withColumn("user_cnt", F.lit(1))
                 return (
-                    self._totals.read(on_these_days)
+                    self._totals.read(buckets=days)
                     .unionByName(arrived, allowMissingColumns=True)
                     .unionByName(new_users, allowMissingColumns=True)
                     .groupBy(*_SEGMENT)
@@ -83,13 +75,16 @@ class SpellStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         ddl = "uid long, start_date date, end_date date, day_cnt int, event_cnt long, duration_sum long"
-        self._spells = BatchTable(spark, folder, ddl, latest_per("uid"))
+        self._spells = BatchTable(spark, folder, ddl, latest_per("uid"), by_key("uid"))
 
     def merge(self, delivery: str, usage: DataFrame) -> None:
         """Replace the spells of the delivery's users, which its days may extend or join."""
+        self._spells.add(delivery, lambda: self._changed_spells(usage))
+
+    def _changed_spells(self, usage: DataFrame) -> DataFrame:
         users = usage.select("uid").distinct()
-        stored = self._spells.read(lambda rows: rows.join(users, "uid")).drop("day_cnt")
-        self._spells.add(delivery, lambda: join_spells(stored.unionByName(one_day_spells(usage))))
+        stored = self._spells.read(lambda rows: rows.join(users, "uid"), self._spells.buckets_of(usage))
+        return join_spells(stored.drop("day_cnt").unionByName(one_day_spells(usage)))
 
     def read(self) -> DataFrame:
         return self._spells.read()

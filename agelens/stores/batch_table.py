@@ -1,22 +1,44 @@
-"""Repeatable appends and upserts on plain Parquet: each named batch is a folder, combined with the rest on read."""
+"""Repeatable appends and upserts on plain Parquet: each named batch is a folder, combined with the rest on read.
+
+Rows are divided into buckets, by key or by day. An update reads, writes and compacts only the buckets that it
+touches, so its cost follows the delivery and not the table.
+"""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from agelens.workspace import finished_subfolders
+from agelens.workspace import finished_subfolders, matching_paths, remove_own
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# After this many batches the combined table is saved as a snapshot, and reads start from there.
+# A bucket that is spread over more batches than this is saved as a snapshot, and its reads start from there.
 BATCHES_PER_SNAPSHOT = 16
 
+# The buckets of a table that is divided by key. It must not change while a stored table is in use.
+KEY_BUCKET_CNT = 16
+
+_BATCHES, _SNAPSHOTS = "batches", "snapshots"
+
+# The folders that this run has written. Superseded files are removed from these, and from no others.
+_own_folders: set[str] = set()
+
+
+def by_key(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), KEY_BUCKET_CNT)
+
+
+def by_day(day: str) -> Column:
+    return F.unix_date(day)
+
 
 def latest_per(*keys: str) -> Transform:
     """The way to combine batches that upsert: a key's rows in a later batch replace all its earlier ones."""
@@ -28,61 +50,104 @@ def latest_per(*keys: str) -> Transform:
     return combine
 
 
+class _Part(NamedTuple):
+    """What a batch or snapshot holds of one bucket: a subfolder, or in a table without buckets a file."""
+
+    kind: str
+    number: int
+    folder: str
+    entry: str
+
+    @property
+    def bucket(self) -> str:
+        return self.entry.partition("=")[2]
+
+    @property
+    def path(self) -> str:
+        return f"{self.folder}/{self.entry}"
+
+
 class BatchTable:
     """A table with the columns in `ddl`. `combine` turns its stacked batches, with `batch_no`, into its rows.
 
     A batch counts once Spark has committed its folder, so a stopped write is invisible and a batch that is
-    offered again is recognized. An update writes only the rows that change.
+    offered again is recognized. `bucket` is a whole number, equal for all rows that `combine` brings together.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, ddl: str, combine: Transform | None = None):
-        self._spark, self._folder, self._combine = spark, folder, combine
+    def __init__(
+        self, spark: SparkSession, folder: str, ddl: str, combine: Transform | None = None, bucket: Column | None = None
+    ):
+        self._spark, self._folder, self._combine, self._bucket = spark, folder, combine, bucket
         self._schema = StructType.fromDDL(f"{ddl}, batch_no int")
         self._columns = self._schema.names[:-1]
 
-    def _finished(self, kind: str) -> list[tuple[int, str, str]]:
-        """(number, name, path) of the committed batches or snapshots, oldest first."""
-        found = []
-        for subfolder in finished_subfolders(self._spark, f"{self._folder}/{kind}"):
-            number, _attempt, name = subfolder.split("-", 2)
-            found.append((int(number), name, f"{self._folder}/{kind}/{subfolder}"))
-        return found
+    def _parts(self, kind: str) -> list[_Part]:
+        folder = f"{self._folder}/{kind}"
+        finished = set(finished_subfolders(self._spark, folder))
+        found = (path.split("/") for path in matching_paths(self._spark, folder, "*/{bucket=,part-}*"))
+        return [_Part(kind, int(name[:9]), f"{folder}/{name}", entry) for name, entry in found if name in finished]
 
-    def _live_paths(self) -> list[str]:
-        snapshot = self._finished("snapshots")[-1:]
-        covered = snapshot[0][0] if snapshot else 0
-        later = [batch for batch in self._finished("batches") if batch[0] > covered]
-        return [path for _, _, path in snapshot + later]
+    def _live_and_superseded(self) -> tuple[list[_Part], list[_Part]]:
+        snapshots, live, superseded = self._parts(_SNAPSHOTS), [], []
+        covered = {part.bucket: part.number for part in snapshots}
+        for part in snapshots + self._parts(_BATCHES):
+            oldest_live = covered.get(part.bucket, 0) + (part.kind == _BATCHES)
+            (live if part.number >= oldest_live else superseded).append(part)
+        return live, superseded
 
-    def _load(self, paths: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def _load(self, parts: list[_Part]) -> DataFrame:
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(part.path for part in parts))
 
     def _save(self, rows: DataFrame, kind: str, number: int, name: str) -> None:
-        writer = rows.select(*self._columns, F.lit(number).alias("batch_no")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self._folder}/{kind}/{number:09d}-{uuid.uuid4().hex[:8]}-{name}"
-        )
+        rows = rows.select(*self._columns, F.lit(number).alias("batch_no"))
+        writer = rows.write
+        if self._bucket is not None:
+            writer = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket").write.partitionBy("bucket")
+        folder = f"{self._folder}/{kind}/{number:09d}-{uuid.uuid4().hex[:8]}-{name}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        _own_folders.add(folder)
 
     def batches(self) -> list[str]:
         """The names of the stored batches, oldest first."""
-        return [name for _, name, _ in self._finished("batches")]
+        return [name.split("-", 2)[2] for name in finished_subfolders(self._spark, f"{self._folder}/{_BATCHES}")]
 
     def add(self, batch: str, build: Callable[[], DataFrame]) -> None:
-        """Store the rows that `build` returns as `batch`, unless a batch of that name is stored already."""
+        """Store the rows that `build` returns as `batch`, unless a batch of that name is stored already.
+
+        What earlier additions have superseded is retired first, so readers have until the next addition.
+        """
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"A batch name may hold only letters, digits, '_', '.' and '-', unlike {batch!r}")
         stored = self.batches()
         if batch in stored:
             return
-        self._save(build(), "batches", len(stored) + 1, batch)
-        if len(self._live_paths()) > BATCHES_PER_SNAPSHOT:
-            self._save(self.read(), "snapshots", len(stored) + 1, batch)
-
-    def read(self, narrow: Transform | None = None) -> DataFrame:
-        """The current rows. `narrow` selects keys before the batches are combined, which spares the others."""
-        paths = self._live_paths()
-        rows = narrow(self._load(paths)) if narrow else self._load(paths)
-        return (self._combine(rows) if self._combine and len(paths) > 1 else rows).select(*self._columns)
+        for part in self._live_and_superseded()[1]:
+            if part.folder in _own_folders:
+                remove_own(self._spark, part.path)
+
+        self._save(build(), _BATCHES, len(stored) + 1, batch)
+        live, _ = self._live_and_superseded()
+        layers = Counter(bucket for bucket, _ in {(part.bucket, part.folder) for part in live})
+        if crowded := {bucket for bucket, layer_cnt in layers.items() if layer_cnt > BATCHES_PER_SNAPSHOT}:
+            self._save(self.read(buckets=crowded), _SNAPSHOTS, len(stored) + 1, batch)
+
+    def superseded_paths(self) -> list[str]:
+        """What no read needs any more. A run retires only its own files, and leaves older ones to the table's owner."""
+        return [part.path for part in self._live_and_superseded()[1]]
+
+    def buckets_of(self, rows: DataFrame) -> set[str]:
+        """The buckets that rows with these keys or days fall into."""
+        return {str(bucket) for (bucket,) in rows.select(self._bucket).distinct().collect()}
+
+    def read(self, narrow: Transform | None = None, buckets: Collection[str] | None = None) -> DataFrame:
+        """The current rows of all or some `buckets`. `narrow` selects keys before the batches are combined."""
+        parts = [part for part in self._live_and_superseded()[0] if buckets is None or part.bucket in buckets]
+        rows = narrow(self._load(parts)) if narrow and parts else self._load(parts)
+        is_layered = len({part.folder for part in parts}) > 1
+        return (self._combine(rows) if self._combine and is_layered else rows).select(*self._columns)
 
     def read_batch(self, batch: str) -> DataFrame:
-        return self._load([path for _, name, path in self._finished("batches") if name == batch]).drop("batch_no")
+        """The rows that `batch`, the latest one, brought."""
+        number = self.batches().index(batch) + 1
+        return self._load([part for part in self._parts(_BATCHES) if part.number == number]).drop("batch_no")

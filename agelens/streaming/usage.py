@@ -1,8 +1,8 @@
 """Streams over the usage log. Each returns its stored table as it stands when the stream ends.
 
 Rows arrive weeks late, and devices with a reset clock report dates years back, so no watermark could expire
-state without dropping rows. State of a fixed size per app lives in Spark's state store. State that grows with
-the log, such as who was seen on which day, lives in Parquet stores that the batch merges use as well.
+state without dropping rows. So the state lives in Parquet stores that the batch merges use as well, and in no
+executor's memory. Each micro-batch is an ordinary delivery, which is reduced first and searched for its own hot keys.
 """
 
 from __future__ import annotations
@@ -11,19 +11,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agelens.operators import audience
+from agelens.operators.audience import STATISTICS
 from agelens.operators.catalogue import Catalogue
-from agelens.operators.joins import HotKeys, lookup
 from agelens.operators.usage_features import USAGE_FEATURES
 from agelens.sources.deliveries import accepted_rows, rejected_lines
 from agelens.sources.exports import parse_lines
 from agelens.sources.inputs import Inputs
 from agelens.sources.schemas import RAW_LINES, USAGE
 from agelens.stores.activity import DailyCategoryStore, SpellStore
-from agelens.stores.batch_table import BatchTable, latest_per
-from agelens.stores.features import UsageFeatureStore
+from agelens.stores.batch_table import BatchTable
+from agelens.stores.features import AudienceStore, UsageFeatureStore
 from agelens.stores.usage_log import UsageLogStore
-from agelens.streaming.files import batch_name, run_stream, stream_lines, stream_table
+from agelens.streaming.files import run_stream, stream_lines, stream_table
 from agelens.workspace import ScratchTable, result_folder
 
 _LOG = "user_app_usage"
@@ -31,8 +30,7 @@ _LOG = "user_app_usage"
 
 def _merge_log(inputs: Inputs, merge: Callable[[str, DataFrame], None], folder: str, interval: str | None) -> None:
     """Hand each micro-batch of the log to a store's `merge`, as a delivery of its own."""
-    writer = stream_table(inputs.spark, inputs.folder, _LOG).writeStream
-    run_stream(writer.foreachBatch(lambda rows, batch_id: merge(batch_name(batch_id), rows)), folder, interval)
+    run_stream(stream_table(inputs.spark, inputs.folder, _LOG), merge, folder, interval)
 
 
 def stream_user_usage_features(
@@ -70,23 +68,9 @@ def stream_app_audience_stats(
 ) -> DataFrame:
     """Keep each app's audience statistics current while the log arrives."""
     inputs, folder = Inputs(spark, data_dir), f"{result_folder(spark, result_dir)}/app_audience_stream"
-    events = audience.event_measures(stream_table(spark, data_dir, _LOG))
-    # A stream cannot be searched for hot users, so those of the log so far are salted.
-    events = lookup(events, audience.device_measures(inputs.devices), "uid", hot=HotKeys(inputs.usage, "uid"))
-    statistics = audience.statistics_of_events(events)
-
-    table = BatchTable(spark, folder, statistics.schema.toNullable().toDDL(), latest_per("appid"))
-    writer = statistics.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: _upsert_state(table, changed, batch_id)
-    )
-    run_stream(writer, folder, interval)
-    return table.read()
-
-
-def _upsert_state(table: BatchTable, changed: DataFrame, batch_id: int) -> None:
-    # The state store only commits a batch that is computed in full, also when the table has it already.
-    with ScratchTable(changed, "changed-rows") as rows:
-        table.add(batch_name(batch_id), lambda: rows)
+    store = AudienceStore(spark, folder, inputs.devices)
+    _merge_log(inputs, store.merge, folder, interval)
+    return store.read().select("appid", "event_cnt", *STATISTICS)
 
 
 def stream_usage_landing(
@@ -97,10 +81,10 @@ def stream_usage_landing(
     store = UsageLogStore(spark, f"{folder}/usage_log")
     quarantine = BatchTable(spark, f"{folder}/quarantine", f"{RAW_LINES.toDDL()}, status string")
 
-    def land(lines: DataFrame, batch_id: int) -> None:
+    def land(batch: str, lines: DataFrame) -> None:
         with ScratchTable(parse_lines(lines, _LOG), "parsed-lines") as judged:
-            quarantine.add(batch_name(batch_id), lambda: rejected_lines(judged))
-            store.merge(batch_name(batch_id), accepted_rows(judged, _LOG))
+            quarantine.add(batch, lambda: rejected_lines(judged))
+            store.merge(batch, accepted_rows(judged, _LOG))
 
-    run_stream(stream_lines(spark, data_dir, _LOG).writeStream.foreachBatch(land), folder, interval)
+    run_stream(stream_lines(spark, data_dir, _LOG), land, folder, interval)
     return store.read().select(*USAGE.names)

@@ -21,7 +21,7 @@ from agelens.operators.usage_features import usage_features
 from agelens.sources.inputs import Inputs
 from agelens.workspace import materialize
 from tests.comparison import assert_same_rows, stated_result
-from tests.tables import spark_table
+from tests.tables import odd_tables, spark_table, write_tables
 
 
 @pytest.fixture
@@ -136,12 +136,53 @@ def test_slicing_popular_apps_loses_no_partner(spark, odd_dir):
     assert_same_rows(partners, stated_result(odd_dir, "app_co_installs"))
 
 
-def test_counting_candidates_in_several_passes_loses_no_bundle(spark, odd_dir):
+def test_counting_candidates_in_chunks_and_users_in_slices_loses_no_bundle(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
-    bundles = frequent_bundles(inputs.installed, inputs.labelled, candidates_per_pass=60)
+    bundles = frequent_bundles(inputs.installed, inputs.labelled, candidates_per_task=60, users_per_slice=15)
     assert_same_rows(bundles, stated_result(odd_dir, "frequent_app_bundles"))
 
 
+def test_the_bundles_of_apps_that_everyone_has_never_pass_through_this_process(spark, monkeypatch):
+    def collect_little(table, collect=type(spark.range(0)).collect):
+        assert len(rows := collect(table)) <= 14
+        return rows
+
+    monkeypatch.setattr(type(spark.range(0)), "collect", collect_little)
+    installed = spark_table(spark, "user_app_actived", [(uid, "#".join("abcdefghijklmn")) for uid in range(30)])
+    bundles = frequent_bundles(installed, spark_table(spark, "age_train", [(0, 1), (1, 4)]))
+    kinds = bundles.groupBy("user_cnt", "mean_age_group").agg(F.count_distinct("bundle"), F.count("*"))
+    assert kinds.collect() == [(30, 2.5, 2**14 - 15, 2**14 - 15)]
+
+
+def test_an_unsliced_app_writes_only_its_closest_partners(spark, sample_dir, written_tables):
+    closest_partners(Inputs(spark, sample_dir).installed)
+    assert written_tables[-1].groupBy("app_no").count().agg(F.max("count")).first()[0] == 10
+
+
+@pytest.mark.parametrize(
+    "job", ["event_app_stats", "event_user_categories", "app_audience_profile", "segment_usage_totals"]
+)
+def test_large_table_plans_read_the_log_at_most_twice(spark, odd_dir, as_if_large, monkeypatch, job):
+    log, rows_read = Inputs(spark, odd_dir).usage, spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Inputs, "usage", log.mapInArrow(count_rows, log.schema))
+    assert_same_rows(JOBS[job](spark, odd_dir), stated_result(odd_dir, job))
+    assert log.count() <= rows_read.value <= 2 * log.count()
+
+
+def test_a_date_filter_passes_a_salted_join_and_reaches_the_scan(spark, as_if_large, plan_of, tmp_path):
+    tables = odd_tables()
+    tables["user_app_usage"] += [(1, "flood", n, 1, None) for n in range(len(tables["user_app_usage"]))]
+    enriched = JOBS["usage_events_enriched"](spark, write_tables(tmp_path, **tables))
+    plan = plan_of(enriched.where("use_date = '2024-03-01'"))
+    assert "_salt" in plan and re.search(r"PushedFilters: .*EqualTo\(use_date,2024-03-01\)", plan)
+
+
 def test_a_bundle_exactly_at_the_support_is_frequent(spark):
     installed = spark_table(spark, "user_app_actived", enumerate(["a#b"] * 7 + ["a#c"] * 6 + ["c"] * 87 + ["#"]))
     bundles = frequent_bundles(installed, spark_table(spark, "age_train", []), Fraction(7, 100), min_users=1)

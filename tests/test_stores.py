@@ -1,13 +1,18 @@
 """Stored tables give the same result however deliveries are split, replayed or interrupted."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
+from agelens.operators.catalogue import Catalogue
 from agelens.operators.fingerprints import fingerprint
 from agelens.operators.small_tables import small_table
 from agelens.plans.ingestion import app_audience_stats_merge, usage_log_merge, user_usage_features_merge
-from agelens.stores.batch_table import BatchTable, latest_per
+from agelens.sources.inputs import Inputs
+from agelens.stores.activity import SpellStore
+from agelens.stores.batch_table import BatchTable, by_key, latest_per
+from agelens.stores.features import AudienceStore, UsageFeatureStore
 from agelens.stores.usage_log import UsageLogStore
 from tests.comparison import assert_same_rows, stated_result
 from tests.stops import stopped_at
@@ -28,6 +33,48 @@ def test_later_batches_replace_keys_also_across_snapshots(spark, tmp_path, monke
     assert {Path(file).parents[1].name for file in table.read().inputFiles()} == {"snapshots"}
 
 
+def test_a_run_compacts_only_crowded_buckets_and_retires_only_its_own_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("agelens.stores.batch_table.BATCHES_PER_SNAPSHOT", 4)
+    table = BatchTable(spark, str(tmp_path), DDL, latest_per("key"), by_key("key"))
+    table.add("earlier-run", lambda: small_table(spark, [(key, "old") for key in range(200)], DDL))
+    earlier_files = set(tmp_path.rglob("*.parquet"))
+    monkeypatch.setattr("agelens.stores.batch_table._own_folders", set())
+    for number in range(40):
+        table.add(f"n{number}", lambda number=number: small_table(spark, [(7, str(number))], DDL))
+        assert len(set(tmp_path.rglob("*.parquet")) - earlier_files) <= 6
+    assert earlier_files < set(tmp_path.rglob("*.parquet"))
+    for path in table.superseded_paths():
+        shutil.rmtree(path)
+    assert sorted(table.read().collect()) == [(key, "39" if key == 7 else "old") for key in range(200)]
+
+
+@pytest.mark.parametrize("kind", ["features", "audience", "spells"])
+def test_a_delivery_of_one_row_reads_one_bucket(spark, odd_dir, tmp_path, monkeypatch, kind):
+    inputs, opened = Inputs(spark, odd_dir), set()
+    store = {
+        "features": UsageFeatureStore(spark, str(tmp_path), Catalogue(inputs.app_info)),
+        "audience": AudienceStore(spark, str(tmp_path), inputs.devices),
+        "spells": SpellStore(spark, str(tmp_path)),
+    }[kind]
+    store.merge("log", inputs.usage)
+
+    def note_and_load(table, parts, load=BatchTable._load):
+        opened.update(Path(file).parent.name for file in load(table, parts).inputFiles())
+        return load(table, parts)
+
+    monkeypatch.setattr(BatchTable, "_load", note_and_load)
+    store.merge("one-row", spark_table(spark, "user_app_usage", inputs.usage.dropna().take(1)))
+    assert len(opened) == 1 < len({folder.name for folder in tmp_path.rglob("bucket=*")})
+
+
+def test_two_deliveries_with_the_same_rows_both_count(spark, tmp_path):
+    row = (1, "a", 5, 1, None)
+    for part in ("first", "second"):
+        data_dir = write_tables(tmp_path / part, app_info=[], user_app_usage=[row], usage_increment=[row])
+        merged = user_usage_features_merge(spark, data_dir, tmp_path / "results")
+    assert merged.first().usage_cnt == 3
+
+
 def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), DDL)
     table.add("monday", lambda: small_table(spark, [(1, "half written")], DDL))
@@ -42,7 +89,7 @@ def test_a_batch_name_cannot_leave_its_folder(spark, tmp_path):
         BatchTable(spark, str(tmp_path), DDL).add("../elsewhere", lambda: small_table(spark, [], DDL))
 
 
-def test_deliveries_are_named_by_their_rows_in_any_order(spark):
+def test_tables_are_recognized_by_their_rows_in_any_order(spark):
     one, other = (1, "a", 5, None, None), (1, "a", None, 5, None)
     deliveries = [[one, other], [other, one], [one, one], [one], [other], []]
     names = [fingerprint(spark_table(spark, "usage_increment", rows)) for rows in deliveries]
