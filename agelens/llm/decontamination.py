@@ -158,7 +158,9 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, settings: LeakSett
     """Every row of `docs` with whether it is `contaminated`, by how many items, and its longest match in tokens."""
     leaks = find_leaks(docs, benchmark, settings).groupBy("key")
     facts = leaks.agg(
-        F.lit(True).alias("contaminated"), F.count("*").alias("n_items"), F.max("matched_tokens").alias("matched_tokens")
+        F.lit(True).alias("contaminated"),
+        F.count("*").alias("n_items"),
+        F.max("matched_tokens").alias("matched_tokens"),
     )
     return attach(docs, materialize(facts, "leaks")).fillna({"contaminated": False, "n_items": 0, "matched_tokens": 0})
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from agelens.llm.decontamination import with_contamination
 from agelens.llm.documents import text_or_empty
+from agelens.llm.fingerprints import fingerprint
 from agelens.llm.line_templates import drop_recurring_lines
 from agelens.llm.mixing import cycled_weights, mix_sources
 from agelens.llm.quality import GOOD_SCORE, fit_quality_model
@@ -34,6 +35,11 @@ def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the multiset hash of its paragraphs."""
+    return read_table(spark, data_dir, "documents").select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the probability that its quality is good, from trees that saw no held-out label."""
     docs = read_table(spark, data_dir, "documents")

@@ -27,7 +27,7 @@ FIELD = "<*>"
 
 @dataclass(frozen=True)
 class TemplateSettings:
-    """A template recurs in `min_docs` documents. `similarity` of its tokens, and at least `min_constants`, are fixed."""
+    """A template recurs in `min_docs` documents. `similarity` of its tokens, at least `min_constants`, are fixed."""
 
     min_docs: int = 5
     leading_tokens: int = 2

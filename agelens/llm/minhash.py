@@ -89,7 +89,8 @@ class MinHash:
     @cached_property
     def looks(self) -> list[tuple[slice, int]]:
         """The bands to compare at each look, and the matches that a pair needs by then to stay."""
-        spans = [slice(start, min(start + BANDS_PER_LOOK, self.bands)) for start in range(0, self.bands, BANDS_PER_LOOK)]
+        starts = range(0, self.bands, BANDS_PER_LOOK)
+        spans = [slice(start, min(start + BANDS_PER_LOOK, self.bands)) for start in starts]
         return [(span, self._least_matches(span.stop * self.values_per_band)) for span in spans]
 
     def prune(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

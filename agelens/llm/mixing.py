@@ -58,7 +58,8 @@ def with_targets(sources: DataFrame, volume: float, max_repeats: int) -> DataFra
     full = F.coalesce(F.sum(cap).over(by_fill.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     open_weight = F.sum(weight).over(Window.orderBy((cap / weight).desc(), F.desc("key")))
     budget = volume * (sources.agg(F.sum("source_size")).first()[0] or 0)
-    (level,) = sources.where(weight > 0).select(((budget - full) / open_weight).alias("level")).agg(F.max("level")).first()
+    levels = sources.where(weight > 0).select(((budget - full) / open_weight).alias("level"))
+    (level,) = levels.agg(F.max("level")).first()
     return sources.withColumn("target", F.least(cap.cast("double"), weight * (level or 0.0)))
 
 
@@ -95,8 +96,9 @@ def _spans(start: Column, quota_ends: Column, block_words: int, max_repeats: int
 
         def in_block(block: Column) -> Column:
             begin, end = F.greatest(first, block * block_words), F.least(stop, (block + 1) * block_words)
-            shard = F.size(F.filter(quota_ends, lambda quota_end: quota_end <= block)).alias("shard")
-            return F.struct(shard, block.alias("block"), (begin - first).alias("first_word"), (end - begin).alias("words"))
+            shard = F.size(F.filter(quota_ends, lambda quota_end: quota_end <= block))
+            span = {"shard": shard, "block": block, "first_word": begin - first, "words": end - begin}
+            return F.struct(*(value.alias(name) for name, value in span.items()))
 
         blocks = F.sequence(F.floor(first / block_words), F.floor((stop - 1) / block_words))
         return F.when(quota_ends.isNotNull() & (stop > first), F.transform(blocks, in_block))
@@ -105,7 +107,7 @@ def _spans(start: Column, quota_ends: Column, block_words: int, max_repeats: int
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
-    """Every row of `docs`, which also has a `source`, with its part in the mix that `weights` (`source`, `weight`) sets.
+    """Every row of `docs`, which has a `source`, with its part in the mix that `weights` (`source`, `weight`) sets.
 
     `size` counts its words, `source_size` and `target` describe its source, `spans` lists the stretches of its words
     that are drawn, each with its shard and block, and `taken` adds them up. Null is a source like any other; one

@@ -66,7 +66,7 @@ class _LyndonGroups:
         self._open_groups(parents, targets, prefixes)
 
     def descend(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per step: its first slot and its suffixes, each with the rank of its repeated prefix and the position after."""
+        """Per step: its first slot and its suffixes, each with the rank of its repeated prefix and where that ends."""
         top, reach = len(self.order), 1
         while top > _SENTINELS:
             bottom = self._independent_from(top, reach)

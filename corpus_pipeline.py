@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from agelens.cli import main
 from agelens.llm import stages
 from agelens.llm.tables import read_table
 
@@ -19,3 +20,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents of the data folder that are fit for training, as often as the mix takes them, in shards."""
     return stages.run_stages(spark, read_table(spark, sf_dir, "documents"), sf_dir, STAGES)
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
