@@ -123,7 +123,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = Mix
     sources = sizes.groupBy(F.col(key).alias("key")).agg(F.sum("size").alias("source_size"))
     sources = materialize(sources.join(weighted, "key", "left").fillna(0), "sources")
     targets = with_targets(sources, settings.volume, settings.max_repeats)
-    total, smallest = targets.where("target > 0").agg(F.sum("target"), F.min("target")).fillna(0).first()
+    total, smallest = targets.where("target > 0").agg(F.sum(F.round("target")), F.min("target")).fillna(0).first()
     block_words = max(min(int(smallest / settings.min_blocks), settings.max_block_words), 1)
 
     quotas = apportion(targets, round(total / block_words), settings.shard_cnt)
