@@ -3,7 +3,7 @@
 One suffix array over a corpus needs the corpus in one place. But only suffixes that start with the same window
 have to meet, so the work is divided by the anchors of `shared_segments`:
 
-1. Identical segments are merged before any shuffle, and remember their first document.
+1. Identical texts and identical segments are merged, and remember their first document.
 2. The distinct segments of an anchor go to one task, together with those of other anchors. In the task's suffix
    array equal windows are neighbours, which shows the first document of each. An anchor that has just one distinct
    segment leaves nothing to sort. One with too many is cut into cells by the hashes of its windows.
@@ -31,6 +31,9 @@ WIDTH = 50
 # A suffix array covers about this many segments, some two megabytes.
 SEGMENTS_PER_SORT = 2**15
 
+# The mark of a document that is a copy of an earlier one.
+_WHOLE_TEXT = -1
+
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
 
@@ -83,7 +86,8 @@ def _marks_by_document(docs: DataFrame, width: int, per_sort: int) -> DataFrame:
     """Per document (`key`) that repeats anything: `marked`, a list of segment starts with their windows' bits."""
     texts = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("bytes"))
     texts = texts.select("key.doc_id", "key.text_hash", "bytes").dropna().where(F.length("bytes") >= width)
-    occurrences = materialize(shared_segments(texts, width), "segment-occurrences")
+    found = materialize(shared_segments(texts, width), "segment-occurrences")
+    occurrences, copies = found.where("piece IS NOT NULL"), found.where("start IS NULL")
     segments = occurrences.groupBy("anchor", "piece").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("uses"))
     segments = materialize(segments, "segments")
 
@@ -99,13 +103,16 @@ def _marks_by_document(docs: DataFrame, width: int, per_sort: int) -> DataFrame:
     hot = HotKeys(verdicts, "digest", "uses")
     judged = lookup(places, verdicts.drop("uses"), "digest", "inner", hot, spread_by=["doc_id", "start"])
     marks = F.when(F.col("doc_id") > F.col("first_id"), F.col("all_windows")).otherwise(F.col("marks"))
-    by_document = judged.withColumn("marks", marks).where("marks != 0").groupBy("doc_id", "text_hash")
-    marked = by_document.agg(F.collect_set(F.shiftleft("start", 32) + F.col("marks")).alias("marked"))
+    entries = judged.where(marks != 0).select("doc_id", "text_hash", (F.shiftleft("start", 32) + marks).alias("entry"))
+    entries = entries.union(copies.select("doc_id", "text_hash", F.lit(_WHOLE_TEXT)))
+    marked = entries.groupBy("doc_id", "text_hash").agg(F.collect_set("entry").alias("marked"))
     return marked.select(key_of(F.col("doc_id"), F.col("text_hash")).alias("key"), "marked")
 
 
-def _merged_spans(marked: np.ndarray, width: int) -> list[tuple[int, int]]:
+def _merged_spans(marked: np.ndarray, byte_cnt: int, width: int) -> list[tuple[int, int]]:
     """The maximal runs of bytes under the marked windows."""
+    if _WHOLE_TEXT in marked:
+        return [(0, byte_cnt)]
     marked, offsets = np.sort(marked)[:, None], np.arange(MAX_SEGMENT_WINDOWS)
     windows = ((marked >> 32) + offsets)[marked >> offsets & 1 == 1]
     gaps = np.flatnonzero(np.diff(windows) > width)
@@ -129,7 +136,10 @@ def remove_repeated_spans(docs: DataFrame, width: int = WIDTH, per_sort: int = S
         raise ValueError(f"Repeats must have at least {MIN_WIDTH} bytes, not {width}")
 
     def cut(texts: pa.Array, marked: pa.Array) -> pa.Array:
-        spans = [_merged_spans(own.values.to_numpy(), width) if own.is_valid else [] for own in marked]
+        spans = [
+            _merged_spans(own.values.to_numpy(), byte_cnt, width) if own.is_valid else []
+            for own, byte_cnt in zip(marked, pc.binary_length(texts).to_pylist())
+        ]
         kept = pa.array((_bytes_outside(text.as_py(), own) for text, own in zip(texts, spans)), pa.binary())
         return pa.StructArray.from_arrays([pa.array(spans, _SPANS), kept], ["removed", "kept"])
 

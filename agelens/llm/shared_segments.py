@@ -17,8 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agelens.functions.numbers import sum_or_zero
 from agelens.llm.text_batches import MIXER, runs, sorted_distinct
-from agelens.operators.joins import shuffle_partition_cnt
+from agelens.operators.joins import HotKeys, shuffle_partition_cnt
+from agelens.workspace import materialize
 
 MIN_WIDTH = 8
 MAX_SEGMENT_WINDOWS = 27
@@ -31,6 +33,7 @@ BLOCKS_PER_BUCKET = 4
 _STEP_WINDOWS = 2**15
 _POSITION_MASK = np.uint64(2**16 - 1)
 
+_IDENTITY = ["doc_id", "text_hash"]
 _TAG_LISTS = "block long, bucket long, tags array<int>"
 
 
@@ -77,7 +80,8 @@ def _tags_in(lists: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _as_lists(owners: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The distinct values of the sorted `owners`, and the tags of each."""
     starts, _ = runs(owners)
-    return owners[starts], pa.ListArray.from_arrays(np.append(starts, len(tags)).astype(np.int32), tags.astype(np.int32))
+    offsets = np.append(starts, len(tags)).astype(np.int32)
+    return owners[starts], pa.ListArray.from_arrays(offsets, tags.astype(np.int32))
 
 
 def _keep_shared_tags(bucket: pa.Table) -> pa.Table:
@@ -88,25 +92,44 @@ def _keep_shared_tags(bucket: pa.Table) -> pa.Table:
     return bucket.select(["block", "bucket"]).take(rows).append_column("tags", shared)
 
 
+def _originals_and_copies(block: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The first row with each text of a block, and the ids of the rows that have such a text under a higher id."""
+    firsts, copies, ids = {}, [], block["doc_id"].to_numpy()
+    for row in ids.argsort().tolist():
+        if ids[firsts.setdefault(block["bytes"][row].as_py(), row)] < ids[row]:
+            copies.append(row)
+    return block.take(list(firsts.values())), block.select(_IDENTITY).take(pa.array(copies, pa.int64()))
+
+
+def _in_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
+    """`texts` with a `block` that copies have in common, unless they are too many, and the number of blocks."""
+    sizes = materialize(texts.select("text_hash", F.length("bytes").alias("size")), "text-sizes")
+    block_cnt = max(math.ceil(sizes.agg(sum_or_zero("size")).first()[0] / BLOCK_BYTES), shuffle_partition_cnt(texts))
+    piece = F.pmod(F.hash("doc_id"), HotKeys(sizes, "text_hash", "size").piece_cnt(F.col("text_hash")))
+    return texts.withColumn("block", F.pmod(F.xxhash64("text_hash", piece), F.lit(block_cnt))), block_cnt
+
+
 def shared_segments(texts: DataFrame, width: int) -> DataFrame:
-    """The segments (`start`, `anchor`, `piece`) of `texts` whose anchors also occur in another row.
+    """The segments (`start`, `anchor`, `piece`) of `texts` whose anchors also occur in another text.
 
     `texts` has the columns `doc_id` and `text_hash`, which are passed on, and `bytes`, at least `width` of them.
+    A text that is seen to be a copy of one with a lower id is not cut up, and gets one row of nulls instead.
     """
-    (byte_cnt,) = texts.agg(F.sum(F.length("bytes"))).first()
-    block_cnt = max(math.ceil((byte_cnt or 0) / BLOCK_BYTES), shuffle_partition_cnt(texts))
+    blocks, block_cnt = _in_blocks(texts)
     bucket_cnt = max(block_cnt // BLOCKS_PER_BUCKET, shuffle_partition_cnt(texts))
 
     def list_anchors(block: pa.Table) -> pa.Table:
         """An anchor is listed twice at most, so that a frequent one cannot flood its bucket."""
-        anchors = [sorted_distinct(segments_of(text.as_py(), width)[2])[0] for text in block["bytes"]]
+        originals, _ = _originals_and_copies(block)
+        anchors = [sorted_distinct(segments_of(text.as_py(), width)[2])[0] for text in originals["bytes"]]
         addresses, counts = sorted_distinct(_addresses(np.concatenate(anchors), bucket_cnt))
         addresses = addresses.repeat(np.minimum(counts, 2))
         buckets, tags = _as_lists(addresses >> 32, addresses)
         return pa.table({"block": pa.repeat(block["block"][0], len(buckets)), "bucket": buckets, "tags": tags})
 
     def cut_segments(block: pa.Table, shared: pa.Table) -> pa.Table:
-        own_texts = block["bytes"].to_pylist()
+        originals, copies = _originals_and_copies(block)
+        own_texts = originals["bytes"].to_pylist()
         segments = [segments_of(text, width) for text in own_texts]
         owners = np.arange(len(segments)).repeat([own.shape[1] for own in segments])
         segments, (rows, tags) = np.hstack(segments), _tags_in(shared)
@@ -115,10 +138,10 @@ def shared_segments(texts: DataFrame, width: int) -> DataFrame:
         owners, (starts, stops, anchors) = owners[is_shared], segments[:, is_shared]
         bounds = zip(owners.tolist(), starts.tolist(), stops.tolist())
         pieces = pa.array([own_texts[owner][start:stop] for owner, start, stop in bounds], pa.binary())
-        identity = {name: block[name].take(owners) for name in ("doc_id", "text_hash")}
-        return pa.table(identity | {"start": starts, "anchor": anchors, "piece": pieces})
+        identity = {name: originals[name].take(owners) for name in _IDENTITY}
+        found = pa.table(identity | {"start": starts, "anchor": anchors, "piece": pieces})
+        return pa.concat_tables([found, copies], promote_options="default")
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(block_cnt)))
     listed = blocks.groupBy("block").applyInArrow(list_anchors, _TAG_LISTS)
     shared = listed.groupBy("bucket").applyInArrow(_keep_shared_tags, _TAG_LISTS)
     together = blocks.groupBy("block").cogroup(shared.groupBy("block"))
