@@ -1,6 +1,6 @@
 """Preparing a text corpus for language-model training: filtering, deduplication, decontamination, mixing, sharding.
 
-The operators take a DataFrame of documents with the columns `doc_id` and `text`, and return DataFrames. Other
+The operators take a DataFrame of documents with an integer `doc_id` and a `text`, and return DataFrames. Other
 columns pass through, unless a result column of the same name replaces them. `jobs` applies the operators to a
 data folder. Nothing else in the library depends on this package.
 """

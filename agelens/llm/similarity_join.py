@@ -1,22 +1,22 @@
 """A self-join of documents on the Jaccard similarity of their word shingles, with Bayesian pruning.
 
 1. Exact copies become one text, which remembers their number.
-2. Texts that agree on a band of their MinHash signatures meet in a bucket. A large bucket is cut into chunks,
-   and each pair of chunks is a tile for some task, so no task needs a whole bucket.
+2. Texts that agree on a band of their MinHash signatures meet in a bucket. Large buckets are thinned out as
+   `crowded_buckets` says. What remains is cut into chunks, and each pair of chunks is a tile for some task.
 3. Inside a tile, signatures are compared incrementally, and pairs that are unlikely to reach the threshold leave.
    A pair belongs to the first band on which it agrees, so it is considered once.
 4. Only then do texts travel. The remaining pairs are verified on their whole shingle sets.
 5. Each block of verified pairs returns a link count per text and a spanning forest, never its pairs. Connected
    components of the forests are the classes.
 
-Rows therefore grow with texts times chunks. The comparisons inside one family of near copies are quadratic, as
-exact link counts require, but they are bit operations spread over the whole cluster.
+Only texts that resemble very many others without being close to their pivot cost quadratic work, as bit
+operations that are spread over the whole cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import combinations_with_replacement
+from collections.abc import Iterable, Iterator
+from itertools import chain, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 
 from agelens.functions.arrow import to_matrix
 from agelens.llm.components import connected_components
+from agelens.llm.crowded_buckets import families_and_loners, with_settled_members
 from agelens.llm.documents import attach, digest, document_key, text_or_empty
 from agelens.llm.minhash import MinHash
 from agelens.llm.text_batches import sorted_distinct
 from agelens.operators.joins import HotKeys, lookup, unused_name
+from agelens.operators.small_tables import small_table
 from agelens.workspace import materialize, shuffles_released
 
 CHUNK_TEXTS = 512
@@ -50,30 +52,53 @@ def _distinct_texts(docs: DataFrame, minhash: MinHash) -> DataFrame:
     return materialize(texts.select(node, "digest", "key", "copies", "sketch.*"), "sketches")
 
 
-def _tiles(texts: DataFrame, chunk_texts: int) -> DataFrame:
-    """The `members` of each pair of chunks of each bucket that holds several texts."""
+def _with_bodies(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """`nodes`, which have a `key`, with their `text`: once for each repeat of that row."""
+    return nodes.join(docs.select(document_key().alias("key"), F.make_valid_utf8(text_or_empty()).alias("text")), "key")
+
+
+def _bucket_members(
+    docs: DataFrame, texts: DataFrame, minhash: MinHash, chunk_texts: int, closeness: float
+) -> tuple[DataFrame, DataFrame]:
+    """The members of all buckets with several texts, as `with_settled_members` describes them, and the families."""
     entries = texts.select("node", F.explode("signature").alias("bucket"))
     buckets = materialize(entries.groupBy("bucket").count().where("count > 1"), "buckets")
     shared = lookup(entries, buckets, "bucket", "inner", HotKeys(buckets, "bucket", "count"), spread_by=["node"])
-
-    chunk_cnt = F.ceil(F.col("count") / chunk_texts)
-    dealt = shared.join(texts.select("node", "shingle_cnt", "signature"), "node").select(
-        "*",
-        F.pmod(F.xxhash64("node"), chunk_cnt).alias("chunk"),
-        F.explode(F.sequence(F.lit(0), chunk_cnt - 1)).alias("facing"),
+    is_large, none_settled = F.col("count") > chunk_texts, {"settled_cnt": F.lit(0), "is_settled": F.lit(False)}
+    if buckets.where(is_large).isEmpty():
+        return shared.withColumns(none_settled), small_table(docs.sparkSession, [], "node long, family long")
+
+    shared = materialize(shared, "bucket-members")
+    crowd, others = shared.where(is_large), shared.where(~is_large).withColumns(none_settled)
+    keys = materialize(texts.select("node", "key").join(crowd, "node", "left_semi"), "crowd-keys")
+    families, loners = families_and_loners(crowd, _with_bodies(keys, docs).distinct(), minhash, closeness)
+    return others.unionByName(with_settled_members(crowd, families, loners)), families
+
+
+def _tiles(members: DataFrame, texts: DataFrame, families: DataFrame, chunk_texts: int) -> DataFrame:
+    """The `members` of each pair of chunks of a bucket. Settled members have the last chunks, which never meet."""
+    open_chunks, settled_chunks = (F.ceil(F.col(count) / chunk_texts) for count in ("count", "settled_cnt"))
+    chunk_cnt, draw = open_chunks + settled_chunks, F.xxhash64("node")
+    chunk = F.when(F.col("is_settled"), open_chunks + F.pmod(draw, settled_chunks)).otherwise(F.pmod(draw, open_chunks))
+    facing = F.sequence(F.lit(0), F.when(F.col("is_settled"), open_chunks).otherwise(chunk_cnt) - 1)
+    dealt = (
+        members.where("count > 0")
+        .join(texts.select("node", "shingle_cnt", "signature"), "node")
+        .join(families, "node", "left")
+        .select("*", chunk.alias("chunk"), F.explode(facing).alias("facing"))
     )
     tile = F.least("chunk", "facing") * chunk_cnt + F.greatest("chunk", "facing")
-    member = F.struct("chunk", "node", "shingle_cnt", "signature")
+    kin = F.coalesce("family", -1 - F.col("node")).alias("kin")
     return dealt.groupBy("bucket", tile.alias("tile"), (F.col("chunk") == F.col("facing")).alias("is_diagonal")).agg(
-        F.sort_array(F.collect_list(member)).alias("members")
+        F.sort_array(F.collect_list(F.struct("chunk", "node", kin, "shingle_cnt", "signature"))).alias("members")
     )
 
 
-def _candidates(signatures: np.ndarray, chunks: np.ndarray, band: int, is_diagonal: bool) -> tuple[np.ndarray, ...]:
-    """The pairs of members that are this tile's to consider: those that agree on no earlier band."""
+def _candidates(chunks: np.ndarray, is_diagonal: bool, ways_to_meet: Iterable[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The pairs that are this tile's to consider: those that have not met in a family or in an earlier band."""
     places = np.arange(len(chunks))
     left, right = np.nonzero(places[:, None] < places if is_diagonal else chunks[:, None] < chunks)
-    for earlier in signatures.T[:band]:
+    for earlier in ways_to_meet:
         is_new = earlier[left] != earlier[right]
         left, right = left[is_new], right[is_new]
         if not len(left):
@@ -99,12 +124,12 @@ def _plausible_pairs(tiles: DataFrame, minhash: MinHash) -> DataFrame:
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members, rows = batch["members"].flatten(), []
-            chunks, nodes, sizes = (members.field(name).to_numpy() for name in ("chunk", "node", "shingle_cnt"))
+            chunks, nodes, kin, sizes = (field.to_numpy() for field in members.flatten()[:4])
             signatures, start = to_matrix(members.field("signature")), 0
             heads = (batch[name].to_pylist() for name in ("bucket", "tile", "is_diagonal"))
             for bucket, tile, is_diagonal, size in zip(*heads, batch["members"].value_lengths().to_pylist()):
                 own, start = slice(start, start + size), start + size
-                candidates = _candidates(signatures[own], chunks[own], bucket >> 48, is_diagonal)
+                candidates = _candidates(chunks[own], is_diagonal, chain([kin[own]], signatures[own].T[: bucket >> 48]))
                 left, right = minhash.prune(signatures[own], *candidates)
                 for block, (chosen, partners) in enumerate(_blocks(left, right, sizes[own]) if len(left) else ()):
                     for slot, node in enumerate(nodes[own][chosen].tolist()):
@@ -157,9 +182,7 @@ def _verify_block(members: pa.StructArray, minhash: MinHash) -> np.ndarray:
 
 def _verified_links(docs: DataFrame, texts: DataFrame, plausible: DataFrame, minhash: MinHash) -> DataFrame:
     """Per text and block in which it has links: their number, counted in documents, and an edge of the forest."""
-    wanted = plausible.join(texts.select("node", "key", "copies"), "node").join(
-        docs.select(document_key().alias("key"), F.make_valid_utf8(text_or_empty()).alias("text")), "key"
-    )
+    wanted = _with_bodies(plausible.join(texts.select("node", "key", "copies"), "node"), docs)
     # A set, because a repeated row brings its text several times.
     members = F.sort_array(F.collect_set(F.struct("slot", "node", "copies", F.hex("partners").alias("bits"), "text")))
     blocks = wanted.groupBy("bucket", "tile", "block").agg(members.alias("members"))
@@ -170,15 +193,28 @@ def _verified_links(docs: DataFrame, texts: DataFrame, plausible: DataFrame, min
             found = np.hstack([_verify_block(block.values, minhash) for block in batch["members"]])
             yield pa.record_batch(list(found), ["node", "other", "links"])
 
-    links = blocks.select(unpacked.alias("members")).mapInArrow(verify, "node long, other long, links long")
-    return materialize(links, "links")
+    return blocks.select(unpacked.alias("members")).mapInArrow(verify, "node long, other long, links long")
 
 
-def _text_classes(docs: DataFrame, minhash: MinHash, chunk_texts: int) -> DataFrame:
-    """Per text: its `digest`, `copies`, `n_links`, the `key` of its first document and that of its `leader`."""
+def _family_links(texts: DataFrame, families: DataFrame) -> DataFrame:
+    """Rows like those of `_verified_links` for the links inside families, with edges to their pivots."""
+    members = families.join(texts.select("node", "copies"), "node")
+    totals = members.groupBy("family").agg(F.sum("copies").alias("total"))
+    counted = lookup(members, totals, "family", hot=HotKeys(families, "family"), spread_by=["node"])
+    return counted.select("node", F.col("family").alias("other"), (F.col("total") - F.col("copies")).alias("links"))
+
+
+def _text_classes(docs: DataFrame, minhash: MinHash, chunk_texts: int, closeness: float) -> DataFrame:
+    """Per text: its `digest`, `copies`, `n_links`, the `key` of its first document and that of its `leader`.
+
+    Classes are right for any `closeness` of families from the threshold up; link counts need it halfway to 1.
+    """
     with shuffles_released(docs.sparkSession):
         texts = _distinct_texts(docs, minhash)
-        links = _verified_links(docs, texts, _plausible_pairs(_tiles(texts, chunk_texts), minhash), minhash)
+        members, families = _bucket_members(docs, texts, minhash, chunk_texts, closeness)
+        plausible = _plausible_pairs(_tiles(members, texts, families, chunk_texts), minhash)
+        verified = _verified_links(docs, texts, plausible, minhash)
+        links = materialize(verified.union(_family_links(texts, families)), "links")
     linked = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = linked.join(connected_components(links), "node").join(texts.select("node", "key"), "node")
     linked = materialize(linked, "linked-texts")
@@ -201,7 +237,7 @@ def with_similarity_classes(docs: DataFrame, minhash: MinHash = MinHash(), chunk
     Repeated rows are linked like any copies. Case and the kind of white space do not matter. Texts of under
     `shingle_words` words are linked if they have the same words, so null, empty and blank texts form one class.
     """
-    classes = materialize(_text_classes(docs, minhash, chunk_texts), "classes")
+    classes = materialize(_text_classes(docs, minhash, chunk_texts, (1 + minhash.threshold) / 2), "classes")
     facts = classes.select(F.col("digest").alias("key"), F.col("leader.doc_id").alias("class_id"), "n_links")
     return attach(docs, facts, digest(text_or_empty()), HotKeys(classes, "digest", "copies"))
 
@@ -212,7 +248,8 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), chunk_te
     Missing ids come last, and a hash of the row decides between rows with the same id.
     """
     key, place = unused_name("key", docs), unused_name("place", docs)
-    leaders = _text_classes(docs, minhash, chunk_texts).where("key = leader").select(F.col("key").alias(key))
+    classes = _text_classes(docs, minhash, chunk_texts, minhash.threshold)
+    leaders = classes.where("key = leader").select(F.col("key").alias(key))
     other_columns = F.to_json(F.struct("*").dropFields("text"))
     return (
         docs.withColumns({key: document_key(), place: F.xxhash64(other_columns)})

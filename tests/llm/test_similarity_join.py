@@ -58,6 +58,26 @@ def test_cutting_buckets_into_tiles_and_blocks_loses_and_doubles_no_link(spark,
     assert results_in(found.collect()) == by_brute_force(families)
 
 
+def test_dropping_needs_only_the_classes_and_finds_the_same_ones(spark, families):
+    kept = drop_near_duplicates(documents(spark, families), chunk_texts=16)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[1] for row in by_brute_force(families)})
+
+
+def test_close_copies_and_shared_boilerplate_fill_no_large_tiles(spark, monkeypatch):
+    draw, members = random.Random(5), []
+    original, notice = prose(draw, 200), prose(draw, 60)
+    texts = [with_edits(draw, original, 1) for _ in range(600)] + [f"{notice} {prose(draw, 20)}" for _ in range(600)]
+
+    def note_members(rows, *arguments, tiles=similarity_join._tiles):
+        members.extend(rows.collect())
+        return tiles(rows, *arguments)
+
+    monkeypatch.setattr(similarity_join, "_tiles", note_members)
+    found = with_similarity_classes(documents(spark, enumerate(texts)), chunk_texts=32).collect()
+    assert sorted(results_in(found)) == [(n, 0, 599) if n < 600 else (n, n, 0) for n in range(1_200)]
+    assert max(member["count"] for member in members) <= 32
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     first, second = (prose(random.Random(seed), 104).split() for seed in (2, 3))
     rows = enumerate(" ".join(words) for words in (first, first[:84], second, second[:83]))
