@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -73,25 +74,27 @@ class HotKeys:
         self._rows, self._key, self._weight = rows, key, weight
 
     @cached_property
-    def pieces(self) -> list[tuple[object, int]]:
-        """Each hot value, with the number of pieces to cut it into. The number of partitions bounds both."""
+    def _by_piece_cnt(self) -> dict[int, list]:
+        """The hot values by the number of pieces to cut them into, a power of two. The partitions bound both."""
         most = math.ceil(shuffle_partition_cnt(self._rows) / HOT_PARTITION_SHARE)
         counts = self._rows.groupBy(self._key).agg(F.sum(self._weight or F.lit(1))).toDF("value", "row_cnt")
         even_share = counts.agg(F.greatest(F.sum("row_cnt") / most, F.lit(MIN_HOT_ROWS))).scalar()
         hot = counts.select("value", (F.col("row_cnt") / even_share).alias("shares")).where("shares > 1")
-        return [(value, math.ceil(shares * PIECES_PER_SHARE)) for value, shares in hot.collect()]
+        found = defaultdict(list)
+        for value, shares in hot.collect():
+            found[PIECES_PER_SHARE * 2 ** round(math.log2(shares))].append(value)
+        return found
 
     @property
     def values(self) -> list:
-        return [value for value, _ in self.pieces]
+        return [value for values in self._by_piece_cnt.values() for value in values]
 
     def piece_cnt(self, key: Column) -> Column:
-        named = [(value, pieces) for value, pieces in self.pieces if value is not None]
-        piece_cnt = F.when(key.isNull(), sum(pieces for value, pieces in self.pieces if value is None) or 1)
-        if named:
-            by_value = F.create_map(*(F.lit(part) for entry in named for part in entry))
-            piece_cnt = piece_cnt.when(key.isin([value for value, _ in named]), by_value[key])
-        return piece_cnt.otherwise(1)
+        cases = [
+            F.when(key.isin(values) | (key.isNull() & F.lit(None in values)), piece_cnt)
+            for piece_cnt, values in self._by_piece_cnt.items()
+        ]
+        return F.coalesce(*cases, F.lit(1))
 
 
 def lookup(
@@ -119,7 +122,7 @@ def lookup(
 
     is_hashed = _estimated_bytes(table) <= MAX_HASHED_BYTES * shuffle_partition_cnt(rows)
     strategy, hot = "shuffle_hash" if is_hashed else "merge", hot or HotKeys(rows, key)
-    if not hot.pieces:
+    if not hot.values:
         return rows.join(table.hint(strategy), key, how)
 
     salt, piece_cnt = unused_name("salt", rows, table), hot.piece_cnt(F.col(key))

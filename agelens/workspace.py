@@ -6,6 +6,7 @@ never loses more than the tasks it was running.
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Rows of a few numbers each that are worth a task and a file.
+NARROW_ROWS_PER_TASK = 250_000
+
 _RUN_NAME = f"agelens-{uuid.uuid4().hex}"
 _run_folders: set[str] = set()
 _passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
@@ -151,3 +155,8 @@ class ScratchTable:
 def materialize(table: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `table` once and read it back: this cuts its lineage and tells Spark its real size."""
     return ScratchTable(table, purpose, partition_by).rows
+
+
+def materialize_narrow(table: DataFrame, purpose: str, most_rows: int) -> DataFrame:
+    """`materialize` for narrow rows, in no more tasks and files than `most_rows` of them are worth."""
+    return materialize(table.coalesce(max(math.ceil(most_rows / NARROW_ROWS_PER_TASK), 1)), purpose)
