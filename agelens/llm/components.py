@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agelens.operators.joins import HotKeys, lookup
-from agelens.workspace import materialize
+from agelens.workspace import materialize_narrow
 
 
 def _in_both_directions(edges: DataFrame) -> DataFrame:
@@ -16,34 +14,41 @@ def _in_both_directions(edges: DataFrame) -> DataFrame:
     return edges.where("node != other").select(F.inline(pair)).distinct()
 
 
+def _leaders(edges: DataFrame, edge_cnt: int, seed: int) -> tuple[DataFrame, HotKeys]:
+    """Each `node` with the first-ranking node within two edges, as its `component`; and the nodes with most edges."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    nodes = edges.groupBy("node").agg(F.min_by("other", rank("other")).alias("other"), F.count("*").alias("degree"))
+    nearest = F.when(rank("node") < rank("other"), F.col("node")).otherwise(F.col("other")).alias("near")
+    nodes = materialize_narrow(nodes.select(F.col("node").alias("other"), nearest, "degree"), "neighbours", edge_cnt)
+    hubs = HotKeys(nodes, "other", "degree")
+    paths = lookup(edges, nodes.drop("degree"), "other", "inner", hubs, spread_by=["node"])
+    leaders = paths.groupBy("node").agg(F.min_by("near", rank("near")).alias("component"))
+    return materialize_narrow(leaders, "leaders", edge_cnt), hubs
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges (`node`, `other`) between longs: each `node` that has a neighbour, and a node of its `component`.
 
-    In each step every node draws a priority and merges into the first-ranking one among itself and its
-    neighbours. That removes a constant share of the nodes whatever the graph's shape, so even a chain needs only
-    logarithmically many steps. Each step is written to shared storage.
+    In each step every node draws a priority and merges into the first-ranking one within two edges. That
+    ends a star at once, and removes a constant share of the nodes of any graph, so even a chain needs only
+    logarithmically many steps. Each step is written to shared storage, in fewer files as the graph shrinks.
     """
-    edges, merges = materialize(_in_both_directions(edges), "edges"), []
-    for step in count():
-        if edges.isEmpty():
-            break
-        neighbours = edges.groupBy("node").agg(
-            F.min_by("other", F.xxhash64(F.lit(step), "other")).alias("other"), F.count("*").alias("degree")
-        )
-        leads = F.xxhash64(F.lit(step), "node") < F.xxhash64(F.lit(step), "other")
-        leader = F.when(leads, F.col("node")).otherwise(F.col("other"))
-        merge = materialize(neighbours.select("node", leader.alias("component"), "degree"), "merges")
-        hubs, leaders = HotKeys(merge, "node", "degree"), merge.drop("degree")
-        for _ in ("one end", "the other end"):
-            renamed = lookup(edges, leaders, "node", "inner", hubs, spread_by=["other"])
-            edges = renamed.select(F.col("other").alias("node"), F.col("component").alias("other")).distinct()
-        edges = materialize(edges.where("node != other"), "edges")
-        merges.append(leaders)
+    edges, merges = materialize_narrow(_in_both_directions(edges), "edges", 2 * edges.count()), []
+    while edge_cnt := edges.count():
+        leaders, hubs = _leaders(edges, edge_cnt, seed=len(merges))
+        for end in ("node", "other"):
+            edges = lookup(edges, leaders.toDF(end, f"new_{end}"), end, "inner", hubs, spread_by=["node", "other"])
+        edges = edges.select("new_node", "new_other").toDF("node", "other").where("node != other").distinct()
+        edges = materialize_narrow(edges, "edges", edge_cnt)
+        merges.append((leaders, edge_cnt))
 
     # From the smallest graph back to the largest, so that each step's nodes are joined just once.
-    components = merges.pop() if merges else edges.toDF("node", "component")
-    for leaders in reversed(merges):
+    components = merges.pop()[0] if merges else edges.toDF("node", "component")
+    for leaders, edge_cnt in reversed(merges):
         resolved = lookup(leaders, components.toDF("component", "final"), "component", spread_by=["node"])
         components = resolved.select("node", F.coalesce("final", "component").alias("component"))
-        components = materialize(components, "components")
+        components = materialize_narrow(components, "components", edge_cnt)
     return components

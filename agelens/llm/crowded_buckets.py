@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from agelens.llm.minhash import MinHash
 from agelens.llm.text_batches import map_texts
 from agelens.operators.joins import HotKeys, lookup
-from agelens.workspace import materialize
+from agelens.workspace import materialize, materialize_narrow
 
 
 def _shingle_set(text: str, minhash: MinHash) -> Column:
@@ -30,12 +30,12 @@ def _shingle_set(text: str, minhash: MinHash) -> Column:
     return F.array_distinct(map_texts(text, shingle_lists, "array<long>"))
 
 
-def _pivots(crowd: DataFrame) -> DataFrame:
+def _pivots(crowd: DataFrame, entry_cnt: int) -> DataFrame:
     """Each node's `pivot`: of the texts that it meets in large buckets, the one whose large buckets hold the most."""
     ranks = crowd.groupBy("node").agg(F.struct(F.sum("count"), "node").alias("rank"))
-    heads = materialize(crowd.join(ranks, "node").groupBy("bucket").agg(F.max("rank").alias("rank")), "bucket-heads")
-    met = lookup(crowd, heads, "bucket", spread_by=["node"])
-    return met.groupBy("node").agg(F.max("rank")["node"].alias("pivot"))
+    heads = crowd.join(ranks, "node").groupBy("bucket").agg(F.max("rank").alias("rank"))
+    met = lookup(crowd, materialize_narrow(heads, "bucket-heads", entry_cnt), "bucket", spread_by=["node"])
+    return materialize_narrow(met.groupBy("node").agg(F.max("rank")["node"].alias("pivot")), "pivots", entry_cnt)
 
 
 def families_and_loners(
@@ -46,7 +46,7 @@ def families_and_loners(
     `crowd` lists the nodes of each large `bucket`, with its `count`, and `bodies` has the `text` of each of them.
     """
     sets = materialize(bodies.select("node", _shingle_set("text", minhash).alias("shingles")), "crowd-shingles")
-    pivots = materialize(_pivots(crowd), "pivots")
+    pivots = _pivots(crowd, crowd.count())
     pivot_sets = sets.toDF("pivot", "pivot_shingles").join(pivots.select("pivot").distinct(), "pivot")
     pivot_sets, hot = materialize(pivot_sets, "pivot-shingles"), HotKeys(pivots, "pivot")
     pairs = lookup(sets.join(pivots, "node"), pivot_sets, "pivot", "inner", hot, spread_by=["node"])

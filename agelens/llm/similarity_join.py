@@ -31,7 +31,7 @@ from agelens.llm.minhash import MinHash
 from agelens.llm.text_batches import sorted_distinct
 from agelens.operators.joins import HotKeys, lookup, unused_name
 from agelens.operators.small_tables import small_table
-from agelens.workspace import materialize, shuffles_released
+from agelens.workspace import materialize, materialize_narrow, shuffles_released
 
 CHUNK_TEXTS = 512
 
@@ -65,12 +65,12 @@ def _bucket_members(
     buckets = materialize(entries.groupBy("bucket").count().where("count > 1"), "buckets")
     shared = lookup(entries, buckets, "bucket", "inner", HotKeys(buckets, "bucket", "count"), spread_by=["node"])
     is_large, none_settled = F.col("count") > chunk_texts, {"settled_cnt": F.lit(0), "is_settled": F.lit(False)}
-    if buckets.where(is_large).isEmpty():
+    if not (crowd_size := buckets.where(is_large).agg(F.sum("count")).first()[0]):
         return shared.withColumns(none_settled), small_table(docs.sparkSession, [], "node long, family long")
 
     shared = materialize(shared, "bucket-members")
     crowd, others = shared.where(is_large), shared.where(~is_large).withColumns(none_settled)
-    keys = materialize(texts.select("node", "key").join(crowd, "node", "left_semi"), "crowd-keys")
+    keys = materialize_narrow(texts.select("node", "key").join(crowd, "node", "left_semi"), "crowd-keys", crowd_size)
     families, loners = families_and_loners(crowd, _with_bodies(keys, docs).distinct(), minhash, closeness)
     return others.unionByName(with_settled_members(crowd, families, loners)), families
 
@@ -119,7 +119,7 @@ def _blocks(left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> Iterator[
 
 
 def _plausible_pairs(tiles: DataFrame, minhash: MinHash) -> DataFrame:
-    """One row per text and block in which it has to be verified, with its `partners` there as bits."""
+    """One row per text and block in which it has to be verified, with its `partners` there as bits in hex."""
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,11 +133,11 @@ def _plausible_pairs(tiles: DataFrame, minhash: MinHash) -> DataFrame:
                 left, right = minhash.prune(signatures[own], *candidates)
                 for block, (chosen, partners) in enumerate(_blocks(left, right, sizes[own]) if len(left) else ()):
                     for slot, node in enumerate(nodes[own][chosen].tolist()):
-                        rows.append((bucket, tile, block, slot, node, partners[slot].tobytes()))
+                        rows.append((bucket, tile, block, slot, node, partners[slot].tobytes().hex()))
             if rows:
                 yield pa.record_batch(list(zip(*rows)), ["bucket", "tile", "block", "slot", "node", "partners"])
 
-    return tiles.mapInArrow(screen, "bucket long, tile long, block long, slot long, node long, partners binary")
+    return tiles.mapInArrow(screen, "bucket long, tile long, block long, slot long, node long, partners string")
 
 
 def _similarities(shingles: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -172,8 +172,8 @@ def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _verify_block(members: pa.StructArray, minhash: MinHash) -> np.ndarray:
     """Three rows with an entry per linked text: its node, its root's node and its number of links."""
     nodes, copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
-    partners = np.frombuffer(b"".join(members.field("partners").to_pylist()), np.uint8).reshape(len(nodes), -1)
-    left, right = np.nonzero(np.unpackbits(partners, axis=1))
+    partners = np.frombuffer(bytes.fromhex("".join(members.field("partners").to_pylist())), np.uint8)
+    left, right = np.nonzero(np.unpackbits(partners).reshape(len(nodes), -1))
     is_linked = _similarities(*minhash.shingles(members.field("text")), left, right) >= minhash.threshold
     left, right = left[is_linked], right[is_linked]
     links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
@@ -184,16 +184,15 @@ def _verified_links(docs: DataFrame, texts: DataFrame, plausible: DataFrame, min
     """Per text and block in which it has links: their number, counted in documents, and an edge of the forest."""
     wanted = _with_bodies(plausible.join(texts.select("node", "key", "copies"), "node"), docs)
     # A set, because a repeated row brings its text several times.
-    members = F.sort_array(F.collect_set(F.struct("slot", "node", "copies", F.hex("partners").alias("bits"), "text")))
+    members = F.sort_array(F.collect_set(F.struct("slot", "node", "copies", "partners", "text")))
     blocks = wanted.groupBy("bucket", "tile", "block").agg(members.alias("members"))
-    unpacked = F.transform("members", lambda member: member.withField("partners", F.unhex(member["bits"])))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.hstack([_verify_block(block.values, minhash) for block in batch["members"]])
             yield pa.record_batch(list(found), ["node", "other", "links"])
 
-    return blocks.select(unpacked.alias("members")).mapInArrow(verify, "node long, other long, links long")
+    return blocks.select("members").mapInArrow(verify, "node long, other long, links long")
 
 
 def _family_links(texts: DataFrame, families: DataFrame) -> DataFrame:
@@ -217,9 +216,9 @@ def _text_classes(docs: DataFrame, minhash: MinHash, chunk_texts: int, closeness
         links = materialize(verified.union(_family_links(texts, families)), "links")
     linked = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = linked.join(connected_components(links), "node").join(texts.select("node", "key"), "node")
-    linked = materialize(linked, "linked-texts")
+    linked = materialize_narrow(linked, "linked-texts", link_cnt := links.count())
 
-    leaders = materialize(linked.groupBy("component").agg(F.min("key").alias("leader")), "leaders")
+    leaders = materialize_narrow(linked.groupBy("component").agg(F.min("key").alias("leader")), "leaders", link_cnt)
     led = lookup(linked, leaders, "component", spread_by=["node"]).select("node", "links", "leader")
     return texts.join(led, "node", "left").select(
         "digest",

@@ -2,7 +2,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 from pytest import approx
 
 from agelens.llm import jobs
