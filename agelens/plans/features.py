@@ -9,6 +9,7 @@ from agelens.learning.presets import AUDIENCE, PLAIN, STANDARDIZED, Preset, save
 from agelens.operators import feature_statistics
 from agelens.operators.catalogue import Catalogue
 from agelens.operators.demographics import attribute_associations
+from agelens.operators.imputation import fill_from_medians, fit_phone_medians
 from agelens.operators.matrix import (
     CODED_COLUMNS,
     TRAIN,
@@ -42,6 +43,13 @@ def user_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_features(cohort, inputs.devices, inputs.behaviour, codes)
 
 
+def impute_device_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill both cohorts' missing numeric device attributes with the training users' medians per phone model."""
+    inputs = Inputs(spark, data_dir)
+    cohort = both_cohorts(inputs.labelled, inputs.unlabelled).drop("age_group")
+    return fill_from_medians(cohort, inputs.devices, fit_phone_medians(inputs.labelled, inputs.devices))
+
+
 def category_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the code of every app category (from 0) and of every categorical device value (from 1)."""
     inputs = Inputs(spark, data_dir)
