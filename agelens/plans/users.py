@@ -9,6 +9,7 @@ from agelens.learning.segments import segment_users
 from agelens.operators import activity, demographics, events, installs
 from agelens.operators.catalogue import Catalogue
 from agelens.operators.matrix import both_cohorts
+from agelens.operators.neighbours import closest_labelled_users
 from agelens.sources.inputs import Inputs
 
 
@@ -70,6 +71,12 @@ def user_audience_age_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return demographics.peer_age_shares(cohort, inputs.labelled, inputs.installed)
 
 
+def similar_labelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user to score, list ten labelled users with very similar installed apps, and their age groups."""
+    inputs = Inputs(spark, data_dir)
+    return closest_labelled_users(inputs.labelled, inputs.unlabelled, inputs.installed)
+
+
 def segment_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the labelled users' usage by age group, gender and carrier, with all subtotals."""
     inputs = Inputs(spark, data_dir)
