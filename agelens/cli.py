@@ -11,7 +11,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agelens.plans import apps, evaluation, features, ingestion, prediction, users
+from agelens.plans import apps, evaluation, features, ingestion, prediction, serving, users
 from agelens.session import build_session
 from agelens.streaming import scoring, usage
 from agelens.workspace import remove_scratch_space
@@ -29,13 +29,15 @@ def jobs_in(*modules: ModuleType) -> Jobs:
     }
 
 
-JOBS = jobs_in(prediction, features, evaluation, ingestion, users, apps, usage, scoring)
+JOBS = jobs_in(prediction, serving, features, evaluation, ingestion, users, apps, usage, scoring)
 
 _PARAMETER_HELP = {
     "result_dir": "folder for what the job saves; give the same one again to replace, resume or update it",
     "model_dir": "folder of a saved age model",
     "round_limit": "most boosting rounds (default: the preset's own limit)",
-    "settings": "JSON object that changes fold_cnt or boosting settings, such as learning_rate and max_leaves",
+    "settings": "JSON object that changes fold_cnt, seed or boosting settings, such as learning_rate and max_leaves",
+    "versions": "JSON list with an object of settings for each version to train (default: stumps, then a full model)",
+    "version": "number of a saved version, from 1 (default: the newest complete one)",
     "preset": "plain, standardized or audience",
     "delivery": "name of the delivery (default: derived from its files)",
     "interval": "keep looking for new files this often, such as '5 minutes' (default: stop when none are left)",

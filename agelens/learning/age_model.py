@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from agelens.concurrency import run_together
 from agelens.learning.fold_models import FoldModels
-from agelens.learning.folds import assign_folds
+from agelens.learning.folds import FOLD_SEED, assign_folds
+from agelens.learning.metrics import fold_scores
 from agelens.learning.presets import PLAIN, PRESETS, Encoding, Preset
 from agelens.operators.catalogue import Catalogue
 from agelens.operators.fingerprints import fingerprint
@@ -31,23 +32,38 @@ def saved_versions(spark: SparkSession, model_dir: str) -> list[str]:
     return finished_subfolders(spark, f"{model_dir}/manifest")
 
 
+def _versions_by_number(spark: SparkSession, model_dir: str) -> dict[int, str]:
+    return {int(name.partition("-")[0]): name for name in saved_versions(spark, model_dir)}
+
+
 @dataclass(frozen=True)
 class AgeModel:
-    """`trained_on` is the fingerprint of the labelled users."""
+    """`trained_on` is the fingerprint of the labelled users. A loaded model knows its `version`, counted from 1."""
 
     preset: Preset
     encoding: Encoding
     folds: FoldModels
     trained_on: str
+    version: int | None = None
+
+    def reusing(self, usage: DataFrame) -> AgeModel:
+        """The same model, which scores from these usage features instead of the log."""
+        return replace(self, preset=self.preset.reusing(usage))
 
     def score(self, inputs: Inputs, cohort: DataFrame, result_dir: str | None = None) -> DataFrame:
         """The cohort, which may be a stream, with its features, `votes` and `label`. Nothing is refitted."""
         rows, _ = self.preset.build_matrix(inputs, cohort, result_folder(inputs.spark, result_dir), self.encoding)
         return self.folds.vote(rows)
 
-    def save(self, spark: SparkSession, model_dir: str) -> None:
-        """Save all that scoring needs as a new version. Until its manifest is written, the one before is loaded."""
-        version, encoding = f"{len(saved_versions(spark, model_dir)) + 1:06d}-{uuid.uuid4().hex[:8]}", self.encoding
+    def save(self, spark: SparkSession, model_dir: str, scores: DataFrame | None = None) -> int:
+        """Save all that scoring needs, and any `scores`, as a new version, and return its number.
+
+        A version counts once its manifest is written, which comes last. Earlier versions are never touched.
+        """
+        number = max(_versions_by_number(spark, model_dir), default=0) + 1
+        version, encoding = f"{number:06d}-{uuid.uuid4().hex[:8]}", self.encoding
+        if scores is not None:
+            scores.write.json(f"{model_dir}/{version}/scores")
         self.folds.save(spark, f"{model_dir}/{version}/folds")
         encoding.catalogue.rows.write.parquet(f"{model_dir}/{version}/catalogue")
         encoding.codes.entries.write.parquet(f"{model_dir}/{version}/codes")
@@ -57,17 +73,22 @@ class AgeModel:
         origin = (self.preset.name, self.preset.settings, self.trained_on)
         manifest = (*origin, encoding.codes.columns, encoding.app_profiles is not None, scales)
         small_table(spark, [manifest], _MANIFEST_DDL).write.json(f"{model_dir}/manifest/{version}")
+        return number
 
     @staticmethod
     def is_saved(spark: SparkSession, model_dir: str) -> bool:
         return bool(saved_versions(spark, model_dir))
 
     @classmethod
-    def load(cls, spark: SparkSession, model_dir: str) -> AgeModel:
-        if not (versions := saved_versions(spark, model_dir)):
+    def load(cls, spark: SparkSession, model_dir: str, version: int | None = None) -> AgeModel:
+        """The chosen version, by default the newest complete one."""
+        if not (versions := _versions_by_number(spark, model_dir)):
             raise FileNotFoundError(f"{model_dir} holds no completely saved model")
-        manifest = spark.read.schema(_MANIFEST_DDL).json(f"{model_dir}/manifest/{versions[-1]}").first()
-        folder = f"{model_dir}/{versions[-1]}"
+        version = max(versions) if version is None else version
+        if version not in versions:
+            raise FileNotFoundError(f"{model_dir} holds no version {version}, only {sorted(versions)}")
+        manifest = spark.read.schema(_MANIFEST_DDL).json(f"{model_dir}/manifest/{versions[version]}").first()
+        folder = f"{model_dir}/{versions[version]}"
         encoding = Encoding(
             Catalogue(spark.read.parquet(f"{folder}/catalogue")),
             Vocabulary(spark.read.parquet(f"{folder}/codes"), manifest.coded_columns),
@@ -75,7 +96,7 @@ class AgeModel:
             spark.read.parquet(f"{folder}/app_profiles") if manifest.has_app_profiles else None,
         )
         preset = PRESETS[manifest.preset].with_settings(settings=manifest.settings)
-        return cls(preset, encoding, FoldModels.load(spark, f"{folder}/folds"), manifest.trained_on)
+        return cls(preset, encoding, FoldModels.load(spark, f"{folder}/folds"), manifest.trained_on, version)
 
 
 @dataclass(frozen=True)
@@ -91,10 +112,17 @@ class Training:
     def votes(self) -> DataFrame:
         return self.model.folds.vote(only_cohort(self.matrix, TEST))
 
+    def save(self, model_dir: str) -> tuple[int, DataFrame]:
+        """Save the model with its held-out scores per fold. Returns the number of the version, and these scores."""
+        scores = materialize(fold_scores(self.held_out_predictions()), "fold-scores")
+        return self.model.save(self.matrix.sparkSession, model_dir, scores), scores
+
 
-def folded_cohort(labelled: DataFrame, fold_cnt: int, users_to_score: DataFrame | None = None) -> DataFrame:
+def folded_cohort(
+    labelled: DataFrame, fold_cnt: int, users_to_score: DataFrame | None = None, seed: int = FOLD_SEED
+) -> DataFrame:
     """(cohort, uid, age_group, fold) for the labelled users, and without label or fold for any users to score."""
-    folded = assign_folds(as_cohort(labelled, TRAIN), fold_cnt)
+    folded = assign_folds(as_cohort(labelled, TRAIN), fold_cnt, seed)
     if users_to_score is None:
         return folded
     return folded.unionByName(as_cohort(users_to_score, TEST), allowMissingColumns=True)
@@ -108,7 +136,7 @@ def folded_matrix(
     encoding: Encoding | None = None,
 ) -> tuple[DataFrame, Encoding]:
     """The preset's matrix of `folded_cohort`, written once so that fitting and scoring repeat no join."""
-    cohort = folded_cohort(inputs.labelled, preset.fold_cnt, users_to_score)
+    cohort = folded_cohort(inputs.labelled, preset.fold_cnt, users_to_score, preset.boosting.seed)
     rows, encoding = preset.build_matrix(inputs, cohort, result_folder(inputs.spark, result_dir), encoding)
     return materialize(rows, "matrix"), encoding
 

@@ -18,6 +18,7 @@ import pickle
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from numbers import Integral, Real
 from typing import NamedTuple
 
 import numpy as np
@@ -62,19 +63,25 @@ class BoostingSettings:
     max_depth: int | None = 20
     max_bins: int = 230
     min_leaf_rows: int = 50
-    feature_share: float = 0.8
+    feature_fraction: float = 0.8
     l1: float = 0.1
     l2: float = 0.2
     seed: int = 1030
 
     def __post_init__(self):
+        for name, value in vars(self).items():
+            if name in ("learning_rate", "feature_fraction", "l1", "l2"):
+                if not (isinstance(value, Real) and 0 <= value < math.inf):
+                    raise ValueError(f"{name} must be a finite number that is not negative")
+            elif not (isinstance(value, Integral) and value >= 0 or (name, value) == ("max_depth", None)):
+                raise ValueError(f"{name} must be a whole number that is not negative")
         for name in ("learning_rate", "round_limit", "patience", "max_leaves", "max_depth", "min_leaf_rows"):
             if (value := getattr(self, name)) is not None and value <= 0:
                 raise ValueError(f"{name} must be positive")
         if not 0 < self.max_bins <= BIN_LIMIT:
             raise ValueError(f"max_bins must lie between 1 and {BIN_LIMIT}")
-        if not 0 < self.feature_share <= 1:
-            raise ValueError("feature_share must lie in (0, 1]")
+        if not 0 < self.feature_fraction <= 1:
+            raise ValueError("feature_fraction must lie in (0, 1]")
 
 
 class _Work(NamedTuple):
@@ -139,7 +146,7 @@ class _FoldTraining:
         self.sapling = self._plant()
 
     def _plant(self) -> _Sapling:
-        drawn_cnt = max(1, int(self._settings.feature_share * len(self._bin_cnts) + 0.5))
+        drawn_cnt = max(1, int(self._settings.feature_fraction * len(self._bin_cnts) + 0.5))
         features = np.sort(self._random.choice(len(self._bin_cnts), drawn_cnt, replace=False))
         return _Sapling(BinLayout(features, self._bin_cnts[features]), self._settings)
 

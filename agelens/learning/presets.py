@@ -57,11 +57,17 @@ def saved_app_profiles(inputs: Inputs, catalogue: Catalogue, result_dir: str) ->
 
 
 def build_user_matrix(
-    inputs: Inputs, cohort: DataFrame, result_dir: str, encoding: Encoding | None = None, scaled: Sequence[str] = ()
+    inputs: Inputs,
+    cohort: DataFrame,
+    result_dir: str,
+    encoding: Encoding | None = None,
+    scaled: Sequence[str] = (),
+    known_usage: DataFrame | None = None,
 ) -> tuple[DataFrame, Encoding]:
     """The cohort's 32 features, with the `scaled` usage features as z-scores.
 
-    Without an `encoding`, one is fitted on the labelled users of `inputs`.
+    Without an `encoding`, one is fitted on the labelled users of `inputs`. The log is not opened if the caller has
+    its features already, as `known_usage`.
     """
     catalogue = encoding.catalogue if encoding else Catalogue(inputs.app_info)
 
@@ -69,9 +75,10 @@ def build_user_matrix(
         fitted = encoding.codes if encoding else matrix.fit_profile_codes(inputs.labelled, inputs.devices)
         return fitted, matrix.profile_features(cohort, inputs.devices, inputs.behaviour, fitted)
 
-    usage, (codes, profiles) = run_together(
-        inputs.spark, lambda: saved_usage_features(inputs, catalogue, result_dir), code_profiles
-    )
+    def reduce_log() -> DataFrame:
+        return saved_usage_features(inputs, catalogue, result_dir) if known_usage is None else known_usage
+
+    usage, (codes, profiles) = run_together(inputs.spark, reduce_log, code_profiles)
     if encoding is None:
         encoding = Encoding(catalogue, codes, matrix.fit_usage_scales(inputs.labelled, usage, scaled) if scaled else {})
     return standardize(matrix.user_matrix(profiles, inputs.installed, usage), encoding.scales), encoding
@@ -110,6 +117,10 @@ class Preset:
     def fit(self, folded: DataFrame) -> FoldModels:
         return fit_boosted_folds(folded, self.features, self.fold_cnt, self.boosting)
 
+    def reusing(self, usage: DataFrame) -> Preset:
+        """The same recipe on per-user usage features that are at hand. Not for the audience matrix, which has none."""
+        return replace(self, build_matrix=partial(self.build_matrix, known_usage=usage))
+
     def with_settings(self, round_limit: int | None = None, settings: str | None = None) -> Preset:
         """The same recipe with another limit on boosting rounds, or with other `settings`; None keeps its own.
 
@@ -119,8 +130,8 @@ class Preset:
         fold_cnt = changes.pop("fold_cnt", self.fold_cnt)
         if unknown := changes.keys() - asdict(self.boosting).keys():
             raise ValueError(f"Unknown settings {sorted(unknown)}; the preset has {self.settings}")
-        if fold_cnt < 2:
-            raise ValueError("fold_cnt must be at least 2")
+        if not isinstance(fold_cnt, int) or fold_cnt < 2:
+            raise ValueError("fold_cnt must be a whole number of at least 2")
         return replace(self, fold_cnt=fold_cnt, boosting=replace(self.boosting, **changes))
 
     @property

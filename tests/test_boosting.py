@@ -71,7 +71,7 @@ def test_the_error_curve_is_that_of_the_held_out_rows_and_ends_when_patience_doe
 
 
 def test_leaf_scores_are_newton_steps_after_all_earlier_trees(users):
-    settings = replace(SETTINGS, round_limit=12, feature_share=0.5, l1=0, l2=0)
+    settings = replace(SETTINGS, round_limit=12, feature_fraction=0.5, l1=0, l2=0)
     model = fit_boosted_folds(users, FEATURES, 2, settings).folds[0]
     rows, labels = arrays(users.where("fold = 1"))
     assert len(model.trees) > 1
@@ -90,7 +90,7 @@ def test_each_stump_is_the_best_of_all_splits_on_what_the_stumps_before_leave(sp
     ordered = 1 * (rows[:, 0] >= 77) + (rows[:, 1] >= 141)
     labels = np.where(draw.random(4_000) < 0.3, draw.integers(3, size=4_000), ordered)
     columns = {"fold": np.arange(4_000) % 2, "age_group": labels.astype(np.int32), "x": rows[:, 0], "y": rows[:, 1]}
-    settings = BoostingSettings(learning_rate=0.8, round_limit=6, max_leaves=2, feature_share=1, l2=0, seed=seed)
+    settings = BoostingSettings(learning_rate=0.8, round_limit=6, max_leaves=2, feature_fraction=1, l2=0, seed=seed)
     model = fit_boosted_folds(spark.createDataFrame(pa.table(columns)), ["x", "y"], 2, settings).folds[0]
 
     rows, labels = np.ascontiguousarray(rows[1::2]), labels[1::2]
@@ -107,7 +107,7 @@ def test_each_stump_is_the_best_of_all_splits_on_what_the_stumps_before_leave(sp
 
 
 def test_deeper_splits_are_the_best_for_their_own_rows(users):
-    settings = replace(SETTINGS, round_limit=1, max_leaves=8, max_bins=3_000, feature_share=1, l2=0)
+    settings = replace(SETTINGS, round_limit=1, max_leaves=8, max_bins=3_000, feature_fraction=1, l2=0)
     (tree,) = fit_boosted_folds(users, FEATURES, 2, settings).folds[0].trees
     rows, labels = arrays(users.where("fold = 1"))
     visited, inner_nodes = np.array(list(tree.descend(rows))), np.flatnonzero(tree.gain)
@@ -191,7 +191,7 @@ def test_a_single_labelled_user_is_enough_but_none_is_not(users):
         fit_boosted_folds(users.where("uid < 0"), FEATURES, 3, SETTINGS)
 
 
-@pytest.mark.parametrize("name, value", [("round_limit", 0), ("max_bins", 2**16), ("feature_share", 1.5)])
+@pytest.mark.parametrize("name, value", [("round_limit", 0), ("max_bins", 2**16), ("feature_fraction", 1.5)])
 def test_impossible_settings_are_refused(name, value):
     with pytest.raises(ValueError, match=name):
         BoostingSettings(**{name: value})
