@@ -27,7 +27,7 @@ class DailyCategoryStore:
         segment = "use_date date, category string, age_group int"
         totals = ", ".join(f"{name} long" for name in _TOTALS)
         day = by_day("use_date")
-        self._counted = BatchTable(spark, f"{folder}/counted_users", f"{segment}, uid long", bucket=day)
+        self._counted = BatchTable(spark, f"{folder}/counted_users", f"{segment}, uid long", by=day)
         self._totals = BatchTable(spark, f"{folder}/totals", f"{segment}, {totals}", latest_per(*_SEGMENT), day)
 
     def _per_user(self, usage: DataFrame) -> DataFrame:
@@ -46,17 +46,17 @@ class DailyCategoryStore:
     def merge(self, delivery: str, usage: DataFrame) -> None:
         """Upsert the totals of the delivery's days. A delivery whose name is known is not counted again."""
         with ScratchTable(self._per_user(usage), "daily-usage") as arrived:
-            days = self._totals.buckets_of(arrived)
+            days = self._totals.cells_of(arrived)
 
             def newly_counted() -> DataFrame:
                 users = arrived.where(F.col("uid").isNotNull())
-                counted = self._counted.read(buckets=days)
+                counted = self._counted.read(cells=days)
                 return not_yet_stored(users, counted, [*_SEGMENT, "uid"])
 
             def corrected_totals() -> DataFrame:
                 new_users = self._counted.read_batch(delivery).withColumn("user_cnt", F.lit(1))
                 return (
-                    self._totals.read(buckets=days)
+                    self._totals.read(cells=days)
                     .unionByName(arrived, allowMissingColumns=True)
                     .unionByName(new_users, allowMissingColumns=True)
                     .groupBy(*_SEGMENT)
@@ -83,7 +83,7 @@ class SpellStore:
 
     def _changed_spells(self, usage: DataFrame) -> DataFrame:
         users = usage.select("uid").distinct()
-        stored = self._spells.read(lambda rows: rows.join(users, "uid"), self._spells.buckets_of(usage))
+        stored = self._spells.read(lambda rows: rows.join(users, "uid"), self._spells.cells_of(usage))
         return join_spells(stored.drop("day_cnt").unionByName(one_day_spells(usage)))
 
     def read(self) -> DataFrame:

@@ -1,7 +1,8 @@
 """Repeatable appends and upserts on plain Parquet: each named batch is a folder, combined with the rest on read.
 
 Rows are divided into buckets, by key or by day. An update reads, writes and compacts only the buckets that it
-touches, so its cost follows the delivery and not the table.
+touches, so its cost follows the delivery and not the table. A table by key takes its number of buckets from the
+session when it gets its first rows, and remembers it in the buckets' names.
 """
 
 from __future__ import annotations
@@ -23,21 +24,32 @@ Transform = Callable[[DataFrame], DataFrame]
 # A bucket that is spread over more batches than this is saved as a snapshot, and its reads start from there.
 BATCHES_PER_SNAPSHOT = 16
 
-# The buckets of a table that is divided by key. It must not change while a stored table is in use.
-KEY_BUCKET_CNT = 16
+BUCKETS_SETTING = "spark.agelens.store.buckets"
+DEFAULT_BUCKET_CNT = 16
+
+# Keys are hashed into this many cells, which tables share out evenly among their buckets.
+KEY_CELL_CNT = 2**14
 
 _BATCHES, _SNAPSHOTS = "batches", "snapshots"
+_OUT_OF = "-of-"
 
 # The folders that this run has written. Superseded files are removed from these, and from no others.
 _own_folders: set[str] = set()
 
 
-def by_key(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), KEY_BUCKET_CNT)
+class Division(NamedTuple):
+    """A row's `cell` is a whole number that decides its bucket. Hashed cells share buckets; others have their own."""
+
+    cell: Column
+    is_hashed: bool
+
 
+def by_key(key: str) -> Division:
+    return Division(F.pmod(F.xxhash64(key), KEY_CELL_CNT), is_hashed=True)
 
-def by_day(day: str) -> Column:
-    return F.unix_date(day)
+
+def by_day(day: str) -> Division:
+    return Division(F.unix_date(day), is_hashed=False)
 
 
 def latest_per(*keys: str) -> Transform:
@@ -71,13 +83,13 @@ class BatchTable:
     """A table with the columns in `ddl`. `combine` turns its stacked batches, with `batch_no`, into its rows.
 
     A batch counts once Spark has committed its folder, so a stopped write is invisible and a batch that is
-    offered again is recognized. `bucket` is a whole number, equal for all rows that `combine` brings together.
+    offered again is recognized. The division `by` must keep together all rows that `combine` brings together.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, ddl: str, combine: Transform | None = None, bucket: Column | None = None
+        self, spark: SparkSession, folder: str, ddl: str, combine: Transform | None = None, by: Division | None = None
     ):
-        self._spark, self._folder, self._combine, self._bucket = spark, folder, combine, bucket
+        self._spark, self._folder, self._combine, self._division = spark, folder, combine, by
         self._schema = StructType.fromDDL(f"{ddl}, batch_no int")
         self._columns = self._schema.names[:-1]
 
@@ -99,11 +111,39 @@ class BatchTable:
         reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
         return reader.parquet(*(part.path for part in parts))
 
-    def _save(self, rows: DataFrame, kind: str, number: int, name: str) -> None:
+    def _combined(self, parts: list[_Part], narrow: Transform | None = None) -> DataFrame:
+        rows = narrow(self._load(parts)) if narrow and parts else self._load(parts)
+        is_layered = len({part.folder for part in parts}) > 1
+        return (self._combine(rows) if self._combine and is_layered else rows).select(*self._columns)
+
+    def _bucket_cnt(self, live: list[_Part]) -> int:
+        if live:
+            return int(live[0].bucket.partition(_OUT_OF)[2])
+        wanted = int(self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKET_CNT)))
+        if wanted < 1 or KEY_CELL_CNT % wanted:
+            raise ValueError(f"{BUCKETS_SETTING} must be a power of two up to {KEY_CELL_CNT}, not {wanted}")
+        return wanted
+
+    def _bucket_name(self, live: list[_Part]) -> Column:
+        if not self._division.is_hashed:
+            return self._division.cell
+        bucket_cnt = self._bucket_cnt(live)
+        return F.concat((self._division.cell % bucket_cnt).cast("string"), F.lit(f"{_OUT_OF}{bucket_cnt}"))
+
+    def _holding(self, cells: Collection[int], live: list[_Part]) -> list[_Part]:
+        if self._division.is_hashed:
+            bucket_cnt = self._bucket_cnt(live)
+            names = {f"{cell % bucket_cnt}{_OUT_OF}{bucket_cnt}" for cell in cells}
+        else:
+            names = set(map(str, cells))
+        return [part for part in live if part.bucket in names]
+
+    def _save(self, rows: DataFrame, live: list[_Part], kind: str, number: int, name: str) -> None:
         rows = rows.select(*self._columns, F.lit(number).alias("batch_no"))
         writer = rows.write
-        if self._bucket is not None:
-            writer = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket").write.partitionBy("bucket")
+        if self._division:
+            divided = rows.withColumn("bucket", self._bucket_name(live))
+            writer = divided.hint("rebalance", "bucket").write.partitionBy("bucket")
         folder = f"{self._folder}/{kind}/{number:09d}-{uuid.uuid4().hex[:8]}-{name}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         _own_folders.add(folder)
@@ -122,30 +162,29 @@ class BatchTable:
         stored = self.batches()
         if batch in stored:
             return
-        for part in self._live_and_superseded()[1]:
+        live, superseded = self._live_and_superseded()
+        for part in superseded:
             if part.folder in _own_folders:
                 remove_own(self._spark, part.path)
 
-        self._save(build(), _BATCHES, len(stored) + 1, batch)
+        self._save(build(), live, _BATCHES, len(stored) + 1, batch)
         live, _ = self._live_and_superseded()
         layers = Counter(bucket for bucket, _ in {(part.bucket, part.folder) for part in live})
-        if crowded := {bucket for bucket, layer_cnt in layers.items() if layer_cnt > BATCHES_PER_SNAPSHOT}:
-            self._save(self.read(buckets=crowded), _SNAPSHOTS, len(stored) + 1, batch)
+        if crowded := [part for part in live if layers[part.bucket] > BATCHES_PER_SNAPSHOT]:
+            self._save(self._combined(crowded), live, _SNAPSHOTS, len(stored) + 1, batch)
 
     def superseded_paths(self) -> list[str]:
         """What no read needs any more. A run retires only its own files, and leaves older ones to the table's owner."""
         return [part.path for part in self._live_and_superseded()[1]]
 
-    def buckets_of(self, rows: DataFrame) -> set[str]:
-        """The buckets that rows with these keys or days fall into."""
-        return {str(bucket) for (bucket,) in rows.select(self._bucket).distinct().collect()}
+    def cells_of(self, rows: DataFrame) -> set[int]:
+        """The cells of these rows' keys or days. They hold for any table of the same division, whatever its buckets."""
+        return {cell for (cell,) in rows.select(self._division.cell).distinct().collect()}
 
-    def read(self, narrow: Transform | None = None, buckets: Collection[str] | None = None) -> DataFrame:
-        """The current rows of all or some `buckets`. `narrow` selects keys before the batches are combined."""
-        parts = [part for part in self._live_and_superseded()[0] if buckets is None or part.bucket in buckets]
-        rows = narrow(self._load(parts)) if narrow and parts else self._load(parts)
-        is_layered = len({part.folder for part in parts}) > 1
-        return (self._combine(rows) if self._combine and is_layered else rows).select(*self._columns)
+    def read(self, narrow: Transform | None = None, cells: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those of the buckets with `cells`. `narrow` selects keys before batches are combined."""
+        live, _ = self._live_and_superseded()
+        return self._combined(live if cells is None else self._holding(cells, live), narrow)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that `batch`, the latest one, brought."""

@@ -12,10 +12,10 @@ def stopped_at(folder_ending: str, batch_no: int, after_saving: bool = False):
     """Expects the block to fail where the table in that folder saves its batch with that number."""
     save = BatchTable._save
 
-    def save_or_stop(table, rows, kind, number, name):
+    def save_or_stop(table, rows, live, kind, number, name):
         stops = table._folder.endswith(folder_ending) and number == batch_no
         if after_saving or not stops:
-            save(table, rows, kind, number, name)
+            save(table, rows, live, kind, number, name)
         if stops:
             raise RuntimeError("Stopped on purpose")
 

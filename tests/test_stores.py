@@ -11,9 +11,10 @@ from agelens.operators.small_tables import small_table
 from agelens.plans.ingestion import app_audience_stats_merge, usage_log_merge, user_usage_features_merge
 from agelens.sources.inputs import Inputs
 from agelens.stores.activity import SpellStore
-from agelens.stores.batch_table import BatchTable, by_key, latest_per
+from agelens.stores.batch_table import BUCKETS_SETTING, BatchTable, by_key, latest_per
 from agelens.stores.features import AudienceStore, UsageFeatureStore
 from agelens.stores.usage_log import UsageLogStore
+from agelens.workspace import session_setting
 from tests.comparison import assert_same_rows, stated_result
 from tests.stops import stopped_at
 from tests.tables import odd_tables, read_rows, spark_table, write_tables
@@ -67,6 +68,29 @@ def test_a_delivery_of_one_row_reads_one_bucket(spark, odd_dir, tmp_path, monkey
     assert len(opened) == 1 < len({folder.name for folder in tmp_path.rglob("bucket=*")})
 
 
+@pytest.mark.parametrize("bucket_cnt", [1, 32])
+def test_a_table_keeps_the_number_of_buckets_that_it_began_with(spark, tmp_path, bucket_cnt):
+    def opened() -> BatchTable:
+        return BatchTable(spark, str(tmp_path), DDL, latest_per("key"), by_key("key"))
+
+    change = small_table(spark, [(7, "new")], DDL)
+    with session_setting(spark, BUCKETS_SETTING, str(bucket_cnt)):
+        opened().add("all", lambda: small_table(spark, [(key, "old") for key in range(640)], DDL))
+    opened().add("change", lambda: change)
+    assert len({folder.name for folder in tmp_path.rglob("bucket=*")}) == bucket_cnt
+    neighbours = opened().read(cells=opened().cells_of(change)).collect()
+    assert [row.value for row in neighbours if row.key == 7] == ["new"]
+    assert 0.4 < len(neighbours) * bucket_cnt / 640 < 2
+
+
+@pytest.mark.parametrize("bucket_cnt", [0, 12, 2**15])
+def test_buckets_that_cannot_share_the_cells_evenly_are_refused(spark, tmp_path, bucket_cnt):
+    table = BatchTable(spark, str(tmp_path), DDL, by=by_key("key"))
+    with session_setting(spark, BUCKETS_SETTING, str(bucket_cnt)), pytest.raises(ValueError, match="power of two"):
+        table.add("first", lambda: small_table(spark, [(1, "a")], DDL))
+    assert table.batches() == []
+
+
 def test_two_deliveries_with_the_same_rows_both_count(spark, tmp_path):
     row = (1, "a", 5, 1, None)
     for part in ("first", "second"):
