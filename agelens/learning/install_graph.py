@@ -7,6 +7,8 @@ vectors are written out after every step, which keeps the plan short and a lost
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from agelens.operators.linear_algebra import gram_matrix, leading_eigenvectors,
 from agelens.operators.small_tables import small_table
 from agelens.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 PROPAGATION_STEPS = 10
 
 FACTOR_CNT = 16
@@ -28,6 +32,9 @@ SPARE_FACTOR_CNT = 8
 POWER_STEPS = 3
 FACTOR_SEED = 1030
 
+# The factors have settled if their last step adds at most this share to the installs that they explain.
+SETTLED_GAIN = 0.05
+
 
 class _Graph:
     def __init__(self, lists: DataFrame, width: int):
@@ -75,29 +82,35 @@ def propagate_labels(labelled: DataFrame, installed: DataFrame, steps: int = PRO
     return scores.withColumn("lift", F.col("score") / prior)
 
 
-def _orthonormalizer(apps: DataFrame, width: int, kept: int) -> np.ndarray:
-    """The matrix that turns the app vectors into their `kept` strongest orthonormal directions."""
+def _orthonormalizer(apps: DataFrame, width: int, kept: int) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix that turns the app vectors into their `kept` strongest orthonormal directions, and their lengths."""
     strengths, directions = leading_eigenvectors(gram_matrix(apps, F.col("vector"), width), kept)
     # Directions that are only rounding noise, as when there are fewer apps than factors, become zero.
     is_real = strengths > strengths[0] * 1e-12
-    return directions / np.sqrt(np.where(is_real, strengths, np.inf))
+    return directions / np.sqrt(np.where(is_real, strengths, np.inf)), np.sqrt(np.where(is_real, strengths, 0))
 
 
-def latent_factors(installed: DataFrame, factor_cnt: int = FACTOR_CNT, seed: int = FACTOR_SEED) -> DataFrame:
+def latent_factors(
+    installed: DataFrame, factor_cnt: int = FACTOR_CNT, seed: int = FACTOR_SEED, power_steps: int = POWER_STEPS
+) -> DataFrame:
     """Vectors for users and apps whose dot products approximate who has what.
 
     This is a truncated SVD of the 0/1 install matrix by randomized subspace iteration (Halko, Martinsson and
-    Tropp, 2011). A user's vector is the sum of their apps' vectors, so new users need no refit.
+    Tropp, 2011). A user's vector is the sum of their apps' vectors, so new users need no refit. A warning tells
+    if the last of the `power_steps` still improved the factors noticeably.
     """
     lists, width = has_apps(installed), factor_cnt + SPARE_FACTOR_CNT
     graph = _Graph(lists, width)
     noise = array_of(f"xxhash64({seed}, {{0}}, uid) / pow(2, 63)", width)
-    users = lists.select("uid", noise.alias("vector"))
-    for step in range(POWER_STEPS + 1):
+    users, explained = lists.select("uid", noise.alias("vector")), 0.0
+    for step in range(power_steps + 1):
         sums = materialize(graph.to_apps(users), "app-factors")
-        kept = width if step < POWER_STEPS else factor_cnt
-        orthonormal = times_matrix(F.col("vector"), _orthonormalizer(sums, width, kept))
+        matrix, lengths = _orthonormalizer(sums, width, width if step < power_steps else factor_cnt)
+        orthonormal = times_matrix(F.col("vector"), matrix)
         users = graph.to_users(sums, "sum").withColumn("vector", orthonormal)
+        before, explained = explained, lengths[:factor_cnt].sum()
+    if explained > before * (1 + SETTLED_GAIN):
+        log.warning("The factors have not settled in %d steps", power_steps)
 
     return (
         users.select(F.lit("user"), F.col("uid").cast("string"), "vector")

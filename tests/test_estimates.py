@@ -5,11 +5,12 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from agelens.learning.install_graph import latent_factors
 from agelens.operators.sketches import QUANTILES, app_reach, heavy_apps
 from agelens.plans import apps, users
 from agelens.statements import statement_of
 from tests.comparison import run_sql, stated_result
-from tests.tables import write_tables
+from tests.tables import spark_table, write_tables
 
 
 @pytest.fixture(params=["odd_dir", "sample_dir"])
@@ -135,3 +136,10 @@ def test_factors_reproduce_lists_exactly_when_there_are_fewer_apps_than_factors(
     lists = ["a#b", "a#b", "b#c##c", "A", None, "#"]
     has_app, scores = installs_and_scores(spark, write_tables(tmp_path, user_app_actived=enumerate(lists)))
     np.testing.assert_allclose(scores, has_app, atol=1e-9)
+
+
+@pytest.mark.parametrize("power_steps, has_settled", [(1, False), (3, True)])
+def test_factors_that_have_not_settled_are_reported(spark, caplog, power_steps, has_settled):
+    lists = spark_table(spark, "user_app_actived", [(uid, f"a#b{uid % 5}") for uid in range(200)])
+    latent_factors(lists, factor_cnt=2, power_steps=power_steps)
+    assert ("not settled" not in caplog.text) == has_settled
