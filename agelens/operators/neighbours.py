@@ -1,9 +1,15 @@
-"""The labelled users whose installed apps are most like another user's, in work that is linear in the users.
+"""The labelled users whose installed apps are most like another user's, found exactly in two passes.
 
-Nearly all users share some popular app, so a join on apps would pair everyone with everyone. Instead, users are
-sorted by their MinHash values, which brings similar lists together, as in an LSH forest (Bawa, Condie and Ganesan
-2005). Each of several such orders is cut into blocks with equally many labelled users, and a user is compared
-exactly with the block that they fall into. Blocks are cut by position, so no app or common list can swell one.
+Nearly all users share some popular app, so a join on apps would pair everyone with everyone. Instead:
+
+1. Users are sorted by their MinHash values, which brings similar lists together, as in an LSH forest (Bawa, Condie
+   and Ganesan 2005). Each of several such orders is cut into blocks, and a user is compared with the block that
+   they fall into. The last of their neighbours so far is a bound that all their true neighbours reach.
+2. The labelled users are cut into blocks by the length of their lists. A user is compared with every block that the
+   prefix and length filters (Bayardo, Ma and Srikant 2007) cannot rule out, and only pairs that reach the bound
+   leave a task. Low bounds rule out little, and the work then nears the product of the two cohorts.
+
+Blocks are cut by position, so no app or common list can swell one.
 """
 
 from __future__ import annotations
@@ -18,14 +24,14 @@ from pyspark.sql import functions as F
 
 from agelens.functions.app_lists import distinct_apps
 from agelens.operators.installs import has_apps
-from agelens.operators.joins import lookup_once
+from agelens.operators.joins import lookup
 from agelens.operators.matrix import TEST, TRAIN, both_cohorts, only_cohort
 from agelens.operators.numbering import number_rows
 from agelens.workspace import materialize
 
 NEIGHBOUR_CNT = 10
 
-# More orders, or larger blocks, find closer neighbours at a proportional cost.
+# More orders, or larger blocks, give tighter bounds at a proportional cost. Neither changes the result.
 ORDER_CNT = 8
 BLOCK_USERS = 1024
 HASHES_PER_ORDER = 6
@@ -78,41 +84,62 @@ def _shared_counts(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     return shared
 
 
-def _closest_in_blocks(members: DataFrame, neighbour_cnt: int) -> DataFrame:
+def _closest_in_blocks(members: DataFrame, keys: list[str], neighbour_cnt: int) -> DataFrame:
+    """Each seeker's ranked neighbours, among the labelled members with the same `keys` who reach their `bound`."""
+
     def compare(block: pa.Table) -> pa.Table:
         seekers, labelled = (block.filter(pc.equal(block["cohort"], name)).sort_by("uid") for name in (TEST, TRAIN))
         shared = _shared_counts(seekers["apps"], labelled["apps"])
         shared[seekers["uid"].to_numpy()[:, None] == labelled["uid"].to_numpy()] = 0
         sizes = (pc.list_value_length(side["apps"]).to_numpy() for side in (seekers, labelled))
         jaccard = shared / (np.add.outer(*sizes) - shared)
+        jaccard[jaccard < seekers["bound"].to_numpy()[:, None]] = 0
         closest = np.argsort(-jaccard, axis=1, kind="stable")[:, :neighbour_cnt]
-        rows, ranks = np.nonzero(np.take_along_axis(shared, closest, axis=1))
+        rows, ranks = np.nonzero(np.take_along_axis(jaccard, closest, axis=1))
         pairs = rows, closest[rows, ranks]
         neighbours = labelled.select(["uid", "age_group"]).take(pairs[1]).columns
         return pa.table([seekers["uid"].take(rows), *neighbours, shared[pairs], jaccard[pairs]], list(_MATCHES))
 
     ddl = ", ".join(f"{name} {data_type}" for name, data_type in _MATCHES.items())
-    return members.groupBy("ordering", "block", "piece").applyInArrow(compare, ddl)
-
+    closeness = Window.partitionBy("uid").orderBy(F.desc("jaccard"), "neighbour_uid")
+    return (
+        members.groupBy(*keys)
+        .applyInArrow(compare, ddl)
+        .withColumn("neighbour_rank", F.dense_rank().over(closeness))
+        .where(F.col("neighbour_rank") <= neighbour_cnt)
+        .select("uid", "neighbour_rank", "neighbour_uid", "age_group", "shared_cnt", "jaccard")
+        .distinct()
+    )
 
-def _through_any_app(seekers: DataFrame, labelled: DataFrame) -> DataFrame:
-    """For each app of each seeker, a match with the other labelled user who has it on the shortest list."""
-    holder = F.struct(F.size("apps"), "uid")
-    holders = labelled.select(holder.alias("holder"), F.explode("apps").alias("appid")).groupBy("appid")
-    # The last holder stands in where the first one is the seeker.
-    ends = holders.agg(F.min("holder")["uid"].alias("first"), F.max("holder")["uid"].alias("last"))
-    neighbour = F.when(F.col("first") == F.col("uid"), F.col("last")).otherwise(F.col("first")).alias("neighbour_uid")
-    wanted = seekers.select("uid", F.explode("apps").alias("appid"))
-    pairs = lookup_once(wanted, materialize(ends, "app-holders"), "appid", "inner").select("uid", neighbour)
-    pairs = pairs.where("uid != neighbour_uid").distinct().join(seekers.select("uid", "apps"), "uid")
 
-    others = labelled.selectExpr("uid AS neighbour_uid", "age_group", "apps AS other_apps")
-    return (
-        lookup_once(pairs, others, "neighbour_uid", "inner")
-        .withColumn("shared_cnt", F.size(F.array_intersect("apps", "other_apps")))
-        .withColumn("jaccard", F.col("shared_cnt") / (F.size("apps") + F.size("other_apps") - F.col("shared_cnt")))
-        .select(*_MATCHES)
+def _blocks_in_reach(seekers: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each seeker's `uid` with every `block` of labelled users in which someone may reach their `bound`."""
+    app_cnt, appid = F.size("apps").alias("app_cnt"), F.explode("apps").alias("appid")
+    held = labelled.select("block", app_cnt, appid).groupBy("appid", "block").agg(
+        F.count("*").alias("holder_cnt"), F.min("app_cnt").alias("shortest"), F.max("app_cnt").alias("longest")
     )
+    held = materialize(held, "block-apps")
+    popularity = materialize(held.groupBy("appid").agg(F.sum("holder_cnt").alias("popularity")), "app-holders")
+
+    # Whoever has none of a seeker's rarer apps shares at most this one and the commoner ones.
+    most_shared = F.row_number().over(Window.partitionBy("uid").orderBy(F.desc("popularity"), "appid"))
+    wanted = lookup(seekers.select("uid", "bound", app_cnt, appid), popularity, "appid", "inner", spread_by=["uid"])
+    prefixes = wanted.withColumn("most_shared", most_shared).where("most_shared / app_cnt >= bound")
+    offers = lookup(materialize(prefixes, "prefixes"), held, "appid", "inner", spread_by=["uid"])
+
+    shared = F.least("most_shared", "longest")
+    best_jaccard = shared / (F.col("app_cnt") + F.greatest(shared, "shortest") - shared)
+    return offers.where(best_jaccard >= F.col("bound")).select("uid", "block").distinct()
+
+
+def _length_blocks(seekers: DataFrame, labelled: DataFrame, block_users: int) -> DataFrame:
+    """The members of each (`block`, `piece`), such that a seeker meets everyone who reaches their `bound`."""
+    part = F.floor(F.col("place") / block_users)
+    labelled = number_rows(labelled, [F.size("apps"), "uid"], "place", start=0).withColumn("block", part).drop("place")
+    visits = number_rows(_blocks_in_reach(seekers, labelled), ["block", "uid"], "place", start=0)
+    visits = visits.select("uid", "block", part.alias("piece"))
+    hosts = labelled.join(visits.select("block", "piece").distinct(), "block")
+    return seekers.join(visits, "uid").unionByName(hosts, allowMissingColumns=True)
 
 
 def closest_labelled_users(
@@ -125,21 +152,15 @@ def closest_labelled_users(
 ) -> DataFrame:
     """Up to `neighbour_cnt` labelled users for each unlabelled one, ranked by the Jaccard overlap of their apps.
 
-    Overlaps are exact, but a closer user may be missed. Whoever shares an app with another labelled user gets at
-    least one neighbour, and nobody is their own. Ties go to the lower id.
+    The result is that of comparing all pairs. Neighbours share at least one app, and nobody is their own. Ties go
+    to the lower id.
     """
     lists = has_apps(installed).select("uid", distinct_apps("appid").alias("apps"))
     users = materialize(both_cohorts(labelled, unlabelled).join(lists, "uid"), "app-lists")
-    members = _blocks(users, order_cnt, block_users).join(users, ["cohort", "uid"])
-    matches = materialize(_closest_in_blocks(members, neighbour_cnt), "matches")
+    members = _blocks(users, order_cnt, block_users).join(users, ["cohort", "uid"]).withColumn("bound", F.lit(0.0))
+    nearby = _closest_in_blocks(members, ["ordering", "block", "piece"], neighbour_cnt)
+    bounds = nearby.where(F.col("neighbour_rank") == neighbour_cnt).select("uid", F.col("jaccard").alias("bound"))
 
-    unmatched = materialize(only_cohort(users, TEST).join(matches, "uid", "left_anti"), "unmatched")
-    if not unmatched.isEmpty():
-        matches = matches.union(_through_any_app(unmatched, only_cohort(users, TRAIN)))
-    closeness = Window.partitionBy("uid").orderBy(F.desc("jaccard"), "neighbour_uid")
-    return (
-        matches.withColumn("neighbour_rank", F.dense_rank().over(closeness))
-        .where(F.col("neighbour_rank") <= neighbour_cnt)
-        .select("uid", "neighbour_rank", "neighbour_uid", "age_group", "shared_cnt", "jaccard")
-        .distinct()
-    )
+    seekers = materialize(only_cohort(users, TEST).join(bounds, "uid", "left").fillna({"bound": 0.0}), "bounds")
+    members = _length_blocks(seekers, only_cohort(users, TRAIN), block_users)
+    return _closest_in_blocks(members, ["block", "piece"], neighbour_cnt)

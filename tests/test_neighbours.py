@@ -1,5 +1,6 @@
 """The search for similar labelled users, against a comparison of all pairs."""
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -47,6 +48,17 @@ def test_small_blocks_find_nine_tenths_of_the_best_overlap(spark, sample_dir):
     assert reached >= 0.9 * best
 
 
+def test_many_blocks_give_the_exact_best_ten_even_among_equal_lists(spark, tmp_path, as_if_large):
+    draw, apps = random.Random(0), [f"app{n}" for n in range(300)]
+    weights = [1 / (n + 1) for n in range(300)]
+    lists = [(uid, "#".join(draw.choices(apps, weights, k=draw.randint(1, 40)))) for uid in range(240)]
+    lists += [(uid, "app0#app1#app7") for uid in range(240, 320)]
+    labelled = [(uid, uid % 7) for uid in range(320) if uid % 5]
+    folder = write_tables(tmp_path, age_train=labelled, age_test=zip(range(0, 320, 5)), user_app_actived=lists)
+    best = {uid: own[:10] for uid, own in all_candidates(folder).items()}
+    assert search(spark, folder, order_cnt=2, block_users=16) == best
+
+
 def test_a_single_shared_app_is_found_outside_the_users_blocks(spark, tmp_path, as_if_large):
     # Users come in couples who share one app, and everyone is in both cohorts.
     lists = [(uid, "#".join([f"couple{uid // 2}", *(f"{uid}.{n}" for n in range(30))])) for uid in range(40)]
