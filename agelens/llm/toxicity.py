@@ -5,8 +5,8 @@ dot products of all pairs of their factors, so an insult can count for more besi
 the two do apart. The pairs are never listed: their sum is half of |Σv|² - Σ|v|².
 
 Terms are lower-cased words and their stems, and count once however often they occur, so that a long text does
-not dilute a toxic passage. Spark counts all terms of a bounded sample of labelled documents, and keeps those that
-say most about the label, plus the commonest, which may matter only in pairs. Scoring needs no shuffle.
+not dilute a toxic passage. Every term that recurs in a bounded sample of labelled documents is fitted, with sparse
+products, and the penalties alone decide which of them matter. Scoring needs no shuffle.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agelens.llm.text_batches import Tokens, hash_strings, map_texts, sorted_distinct
+from agelens.llm.text_batches import Tokens, hash_strings, map_texts, runs, sorted_distinct
 from agelens.llm.training import MAX_TRAINING_ROWS, logistic, prior_log_odds, training_rows
-from agelens.workspace import materialize
 
 TOXIC_SCORE = 0.7
 
@@ -36,8 +35,6 @@ CHANCE_EVIDENCE = 25.0
 class MachineSettings:
     """The penalties, on each weight's size and on the length of each term's factors, count against the summed loss."""
 
-    telling_terms: int = 1536
-    common_terms: int = 128
     factor_cnt: int = 8
     steps: int = 1500
     batch_rows: int = 256
@@ -73,38 +70,57 @@ def _places_in(vocabulary: np.ndarray, terms: pa.Array) -> pa.Array:
     return _lists_by_owner(owners.to_numpy(), places.drop_null().to_numpy(), len(terms))
 
 
-def _presence(places: pa.Array, term_cnt: int) -> np.ndarray:
-    """A matrix of texts and terms, with ones where a text has the term."""
-    matrix = np.zeros((len(places), term_cnt), np.float32)
-    matrix[pc.list_parent_indices(places).to_numpy(), places.flatten().to_numpy()] = 1
-    return matrix
+@dataclass(frozen=True)
+class _Presence:
+    """A sparse matrix of texts and terms, with a one wherever text `owners[i]` has term `places[i]`."""
+
+    owners: np.ndarray
+    places: np.ndarray
+    text_cnt: int
+
+    @classmethod
+    def of(cls, places: pa.Array) -> _Presence:
+        return cls(pc.list_parent_indices(places).to_numpy(), places.flatten().to_numpy().astype(np.intp), len(places))
+
+    def where(self, is_kept: np.ndarray) -> _Presence:
+        (kept,) = is_kept.nonzero()
+        return _Presence(self.owners[kept], self.places[kept], self.text_cnt)
 
 
-def _margins(presence: np.ndarray, weights: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _squared_lengths(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
+
+
+def _margins(presence: _Presence, weights: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per text: the weights and pairwise products of its terms added up, and the sum of their factors."""
-    sums = presence @ factors
-    return presence @ (weights - (factors**2).sum(axis=1) / 2) + (sums**2).sum(axis=1) / 2, sums
+    own, (starts, _) = factors.take(presence.places, axis=0), runs(presence.owners)
+    sums = np.zeros((presence.text_cnt, factors.shape[1]))
+    sums[presence.owners[starts]] = np.add.reduceat(own, starts)
+    alone = np.bincount(presence.owners, weights[presence.places] - _squared_lengths(own) / 2, presence.text_cnt)
+    return alone + _squared_lengths(sums) / 2, sums
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """Each term of the `vocabulary` has a weight and a row of factors. For all other terms both are zero."""
+
     vocabulary: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        presence = _presence(_places_in(self.vocabulary, _terms_of(texts)), len(self.vocabulary))
+        presence = _Presence.of(_places_in(self.vocabulary, _terms_of(texts)))
         return pa.array(logistic(self.bias + _margins(presence, self.weights, self.factors)[0]))
 
     def score(self, text: Column | str) -> Column:
         """The probability of label 1, from the whole text alone. A null text scores as an empty one."""
-        # Rounded, because the last digits of a matrix product depend on the batch that a text arrives in.
+        # Rounded, because the last digits of a sum may depend on the batch that a text arrives in.
         return F.round(map_texts(text, self.probabilities, "double"), 10)
 
 
-def _choose_terms(sample: DataFrame, settings: MachineSettings) -> pa.Table:
-    """The model's terms, each with its `evidence`: the G statistic of its presence against the label."""
+def _recurring_terms(sample: DataFrame) -> pa.Table:
+    """The terms of several texts, each with its `evidence`: the G statistic of its presence against the label."""
     rows, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     terms = sample.select("label", F.explode("features").alias("term"))
     counts = terms.groupBy("term").agg(F.count("*").alias("rows"), F.sum("label").alias("toxic")).where("rows > 1")
@@ -114,25 +130,30 @@ def _choose_terms(sample: DataFrame, settings: MachineSettings) -> pa.Table:
 
     apart = log_likelihood(counts.toxic, counts.rows) + log_likelihood(toxic - counts.toxic, rows - counts.rows)
     evidence = 2 * (apart - log_likelihood(F.lit(toxic), F.lit(rows)))
-    judged = materialize(counts.select("term", "rows", evidence.alias("evidence")), "terms")
-    telling = judged.orderBy(F.desc("evidence"), "term").limit(settings.telling_terms)
-    common = judged.orderBy(F.desc("rows"), "term").limit(settings.common_terms)
-    return telling.union(common).distinct().toArrow().sort_by("term")
+    return counts.select("term", evidence.alias("evidence")).toArrow().sort_by("term")
 
 
 class _Parameters:
     """Rows of numbers that proximal AdaGrad fits (Duchi and others 2011), which leaves unneeded rows exactly zero."""
 
     def __init__(self, values: np.ndarray, rate: float, penalty: float | np.ndarray = 0.0):
-        self.values, self._rate, self._penalty = values, rate, penalty
-        self._squares = np.full(len(values), 1e-6)
+        self.values, self.in_use = values.astype(np.float32), values.any(axis=1)
+        self._rate, self._penalties = rate, np.full(len(values), penalty, np.float32)
+        self._squares = np.full(len(values), 1e-6, np.float32)
+
+    def movable(self, places: np.ndarray) -> np.ndarray:
+        """The rows that a step can change if only `places` have gradients: all others are zero and stay so."""
+        is_movable = self.in_use.copy()
+        is_movable[places] = True
+        return np.flatnonzero(is_movable)
 
-    def descend(self, gradients: np.ndarray) -> None:
-        self._squares += (gradients**2).sum(axis=1)
-        rates = self._rate / np.sqrt(self._squares)
-        moved = self.values - rates[:, None] * gradients
-        lengths = np.maximum(np.linalg.norm(moved, axis=1), 1e-12)
-        self.values = moved * np.maximum(1 - rates * self._penalty / lengths, 0)[:, None]
+    def descend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        self._squares[rows] = squares = self._squares[rows] + _squared_lengths(gradients)
+        rates = self._rate / np.sqrt(squares)
+        moved = self.values.take(rows, axis=0) - rates[:, None] * gradients
+        lengths = np.maximum(np.sqrt(_squared_lengths(moved)), 1e-12)
+        kept = np.maximum(1 - rates * self._penalties[rows] / lengths, 0)
+        self.values[rows], self.in_use[rows] = moved * kept[:, None], kept > 0
 
 
 def _fit_machine(terms: pa.Table, places: pa.Array, labels: np.ndarray, settings: MachineSettings) -> ToxicityModel:
@@ -144,16 +165,30 @@ def _fit_machine(terms: pa.Table, places: pa.Array, labels: np.ndarray, settings
     weights = _Parameters(np.zeros((len(terms), 1)), settings.weight_rate, doubt * settings.weight_penalty / row_cnt)
     factors = _Parameters(first_factors, settings.factor_rate, settings.factor_penalty / row_cnt)
 
+    ranks = np.empty(len(terms), np.intp)
     for _ in range(settings.steps if len(labels) else 0):
         batch = random.integers(len(labels), size=settings.batch_rows)
-        presence = _presence(places.take(batch), len(terms))
-        margins, sums = _margins(presence, weights.values.ravel().astype(np.float32), factors.values.astype(np.float32))
-        errors = ((logistic(bias.values.item() + margins) - labels[batch]) / len(batch)).astype(np.float32)[:, None]
-        by_term = presence.T @ errors
-        factors.descend(presence.T @ (errors * sums) - by_term * factors.values)
-        weights.descend(by_term)
-        bias.descend(errors.sum(keepdims=True))
-    return ToxicityModel(terms["term"].to_numpy(), bias.values.item(), weights.values.ravel(), factors.values)
+        presence, in_use = _Presence.of(places.take(batch)), weights.in_use | factors.in_use
+        margins, sums = _margins(presence.where(in_use[presence.places]), weights.values.ravel(), factors.values)
+        errors = (logistic(bias.values.item() + margins) - labels[batch]) / len(batch)
+        by_term = np.bincount(presence.places, errors[presence.owners], len(terms)).astype(np.float32)[:, None]
+
+        # Only texts with an error and with factors pull on the factors of their terms.
+        text_pulls = errors * sums.T
+        pulling = presence.where(text_pulls.any(axis=0)[presence.owners])
+        rows = factors.movable(pulling.places)
+        ranks[rows] = np.arange(len(rows))
+        pulled, gradients = ranks[pulling.places], -by_term.take(rows, axis=0) * factors.values.take(rows, axis=0)
+        for gradient, pulls in zip(gradients.T, text_pulls):
+            gradient += np.bincount(pulled, pulls[pulling.owners], len(rows)).astype(np.float32)
+        factors.descend(rows, gradients)
+        rows = weights.movable(presence.places)
+        weights.descend(rows, by_term.take(rows, axis=0))
+        bias.descend(np.arange(1), errors.sum().reshape(1, 1))
+
+    used = weights.in_use | factors.in_use
+    fitted = weights.values[used, 0].astype(float), factors.values[used].astype(float)
+    return ToxicityModel(terms["term"].to_numpy()[used], bias.values.item(), *fitted)
 
 
 def fit_toxicity_model(
@@ -164,7 +199,7 @@ def fit_toxicity_model(
     Without any usable label, the model scores every text 0.5.
     """
     sample = training_rows(docs, labels, map_texts("text", _terms_of, "array<int>"), max_rows)
-    terms = _choose_terms(sample, settings)
+    terms = _recurring_terms(sample)
     vocabulary = terms["term"].to_numpy()
 
     def to_places(all_terms: pa.Array) -> pa.Array:

@@ -87,7 +87,7 @@ def test_factors_learn_a_pairing_of_terms_that_weights_alone_cannot(spark):
         scores = fit_toxicity_model(docs, labels, settings).probabilities(pa.array(texts[1_000:])).to_numpy()
         return np.mean((scores >= 0.7) == truth[1_000:])
 
-    settings = MachineSettings(telling_terms=200)
+    settings = MachineSettings()
     assert accuracy(settings) > 0.95 and accuracy(replace(settings, factor_cnt=0)) < 0.65
 
 
@@ -100,6 +100,28 @@ def test_an_insult_counts_anywhere_in_a_long_text_and_in_any_spelling(spark):
     assert {row.doc_id for row in drop_toxic(fresh, model).collect()} == {0, 4, 5}
 
 
+def test_every_word_of_a_large_lexicon_counts(spark):
+    # The insults are strings of random consonants, made up for the test.
+    draw = random.Random(4)
+    insults = ["".join(draw.choices("bcdfghjklmnpqrstvwxz", k=8)) for _ in range(2_000)]
+    texts = [f"{prose(draw, 3)} {insult}" for insult in insults * 6] + [prose(draw, 4) for _ in range(24_000)]
+    labels = labels_of(spark, [(n, int(n < 12_000)) for n in range(len(texts))])
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), labels)
+    toxic = model.probabilities(pa.array([f"{insult} {prose(draw, 3)}" for insult in insults])).to_numpy()
+    clean = model.probabilities(pa.array([prose(draw, 4) for _ in insults])).to_numpy()
+    assert np.mean(toxic >= 0.7) > 0.98 and np.mean(clean >= 0.7) < 0.01
+
+
+def test_a_pairing_is_learnt_among_hundreds_of_commoner_terms(spark):
+    draw, common = random.Random(5), [f"w{n}" for n in range(200)]
+    phrases = {"vermin neighbours": 1, "vermin cellar": 0, "paint neighbours": 0, "paint cellar": 1}
+    chosen = list(phrases) * 1_000
+    texts = [" ".join([phrase, *draw.sample(common, 160), prose(draw, 10)]) for phrase in chosen]
+    truth = np.array([phrases[phrase] for phrase in chosen])
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), labels_of(spark, enumerate(truth[:3_600].tolist())))
+    assert np.mean((model.probabilities(pa.array(texts[3_600:])).to_numpy() >= 0.7) == truth[3_600:]) > 0.95
+
+
 def test_the_sample_is_bounded_repeatable_and_ignores_unusable_labels(spark):
     docs = documents(spark, [(n, "text") for n in range(500)] + [(0, "again"), (None, "nameless")])
     labels = labels_of(spark, [(n, n % 2) for n in range(900)])
