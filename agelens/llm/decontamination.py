@@ -1,16 +1,19 @@
 """Finding benchmark items in documents, even with other numbers, names or units, in DataFrame functions alone.
 
 1. Both sides become templates: "Tom walks 3 km" reads "<name> walks <number> <unit>". Any capitalized word is a
-   name, so each item is also indexed in lower case and in capitals, for copies that lost their case.
+   name, so each item is also indexed in lower case and in capitals, for copies that lost their case. A text with
+   slots of several tokens, such as "Mary Jane" or "3 1/2", is read a second time with each of them as one token.
 2. All windows of the templates are hashed and joined. A bit map of the benchmark's hashes, of bounded size, sieves
    the corpus where it lies, so only windows that probably match are shuffled.
 3. Matches at the same offset between a document and an item form an alignment. It is a leak if it covers enough
    of the item, either word for word or with consistently refilled slots: what was one value is one value again,
    and different names stay different.
+4. An item that is shorter than a window has to occur as a whole, word for word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,6 +39,12 @@ UNITS = (*_UNIT_SIGNS.split(), *(noun + ending for noun in _UNIT_NOUNS.split() f
 # A window with fewer words than this between its slots is no template, and has to match word for word.
 MIN_WINDOW_WORDS = 2
 
+# Fewer tokens than this meet by chance in running text, so such an item leaks only as a line of its own.
+MIN_PHRASE_TOKENS = 3
+
+# The combining grapheme joiner. It is a mark, so the words on both sides of it make one token.
+_JOINER = "\u034f"
+
 # The sieve has 2^27 bits, so its broadcast holds at most 2^21 longs, however large the benchmark.
 SIEVE_BITS = 27
 
@@ -65,6 +74,16 @@ def canonical(token: Column) -> Column:
     return plain.when(token.rlike(r"^\p{Lu}\p{Ll}"), NAME).when(token.rlike(r"^\p{N}"), NUMBER).otherwise(word)
 
 
+def _with_joined_slots(text: Column | str) -> Column:
+    """The text with each run of names, and each number in several parts, as a single token."""
+    names = F.regexp_replace(text, r"(\p{Lu}\p{Ll}[\p{Ll}\p{M}]*+)[\s\h-]++(?=\p{Lu}\p{Ll})", f"$1{_JOINER}")
+    return F.regexp_replace(names, r"(\p{N})[\h/:](?=\p{N})", "$1,")
+
+
+def _spellings() -> list[Column]:
+    return [F.col("text"), F.lower("text"), F.upper("text")]
+
+
 def _windows(texts: DataFrame, width: int) -> DataFrame:
     """From `owner` and `text`: each window's `start`, `words` and template `hash`, with the text's `token_cnt`."""
     templates = texts.select("owner", tokens(F.col("text")).alias("tokens"))
@@ -84,21 +103,51 @@ def _windows(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    spellings = F.explode(F.array("text", F.lower("text"), F.upper("text"))).alias("text")
+    spellings = F.explode(F.array(*_spellings(), _with_joined_slots("text"))).alias("text")
     items = benchmark.select("item_id", spellings).distinct()
     owner = F.struct("item_id", F.xxhash64("text").alias("spelling"))
     windows = _windows(items.select(owner.alias("owner"), "text"), width)
     return materialize(windows.toDF("item", "item_tokens", "item_start", "item_words", "hash"), "benchmark-windows")
 
 
-def _matching_windows(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
-    items = _item_windows(benchmark, width)
+def _sieved(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """The distinct `windows` whose `hash` is probably among those of `items`."""
     cell, bit = F.shiftrightunsigned("hash", 64 - SIEVE_BITS + 6), F.expr("shiftleft(1L, int(hash & 63))")
     sieve = items.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
-    windows = _windows(docs.select(document_key().alias("owner"), text_or_empty().alias("text")), width)
     passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bit) != 0)
-    sieved = windows.join(F.broadcast(sieve), passes).select(F.col("owner").alias("key"), "start", "words", "hash")
-    return lookup(materialize(sieved.distinct(), "sieved-windows"), items, "hash", "inner", spread_by=["key", "start"])
+    return materialize(windows.join(F.broadcast(sieve), passes).select(*windows.columns).distinct(), "sieved-windows")
+
+
+def _matching_windows(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
+    items = _item_windows(benchmark, width)
+    texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
+    readings = F.posexplode(F.array_distinct(F.array("text", _with_joined_slots("text")))).alias("reading", "text")
+    texts = texts.select("key", readings).select(F.struct("key", "reading").alias("owner"), "text")
+    windows = _windows(texts, width).select("owner.*", "start", "words", "hash")
+    return lookup(_sieved(windows, items), items, "hash", "inner", spread_by=["key", "start"])
+
+
+def _short_item_leaks(docs: DataFrame, benchmark: DataFrame, width: int) -> Iterator[DataFrame]:
+    """Tables of the leaks of items that have no window. The corpus is read only for the lengths that occur."""
+    words = tokens(F.lower("text")).alias("words")
+    items = benchmark.select("item_id", F.explode(F.array(*_spellings())).alias("text")).select("item_id", words)
+    items = items.select("item_id", F.size("words").alias("matched_tokens"), F.xxhash64("words").alias("hash"))
+    items = materialize(items.where(F.col("matched_tokens").between(1, width - 1)).distinct(), "short-items")
+    lengths = [length for (length,) in items.select("matched_tokens").distinct().collect()]
+
+    def leaks_in(texts: DataFrame, phrase: Column) -> DataFrame:
+        phrases = _sieved(texts.select("key", F.xxhash64(phrase).alias("hash")), items)
+        found = lookup(phrases, items, "hash", "inner", spread_by=["key"])
+        return found.select("key", "item_id", "matched_tokens", F.lit(True).alias("is_verbatim"))
+
+    key = document_key().alias("key")
+    if any(length < MIN_PHRASE_TOKENS for length in lengths):
+        lines = docs.select(key, F.explode(F.split("text", r"\R")).alias("text"))
+        yield leaks_in(lines.select("key", words), F.col("words"))
+    if lengths := [length for length in lengths if length >= MIN_PHRASE_TOKENS]:
+        starts = docs.select(key, words).select("*", F.posexplode("words"))
+        starts = starts.withColumn("length", F.explode(F.lit(lengths)))
+        yield leaks_in(starts, F.slice("words", F.col("pos") + 1, F.col("length")))
 
 
 def _aligned_tokens(matches: DataFrame, width: int) -> DataFrame:
@@ -106,7 +155,7 @@ def _aligned_tokens(matches: DataFrame, width: int) -> DataFrame:
 
     def own_tokens(*among: str) -> Column:
         """How many of a window's tokens come before the next window starts."""
-        order = Window.partitionBy("key", "item", "offset", *among).orderBy("item_start")
+        order = Window.partitionBy("key", "reading", "item", "offset", *among).orderBy("item_start")
         return F.least(F.lead("item_start").over(order) - F.col("item_start"), F.lit(width))
 
     values, fillings = (F.transform(words, lambda word: F.lower(word)) for words in ("item_words", "words"))
@@ -115,6 +164,7 @@ def _aligned_tokens(matches: DataFrame, width: int) -> DataFrame:
     value, filling = F.get("item_words", "place"), F.get("words", "place")
     return windows.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("own_tokens") - 1))).select(
         "key",
+        "reading",
         "item",
         "offset",
         "item_tokens",
@@ -129,18 +179,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     """One row per document (`key`, `doc_id`) and item of `benchmark` (`item_id`, `text`) that leaked into it.
 
     `matched_tokens` is the most that one alignment covers, and `is_verbatim` tells whether one is a leak even
-    without refilled slots. Null texts, and those with fewer tokens than a window, match nothing on either side.
-    Repeated rows count once.
+    without refilled slots. Texts without any token match nothing on either side. Repeated rows count once.
     """
 
-    def distinct(of_kinds: Column, *columns: str) -> Column:
+    def distinct(of_kinds: Column, *columns: Column | str) -> Column:
         return F.size(F.collect_set(F.when(of_kinds, F.concat_ws(" ", "kind", *columns))))
 
     slots, names = F.col("kind").isin(NAME, NUMBER, UNIT), F.col("kind") == NAME
-    split_values = distinct(slots, "value", "filling") - distinct(slots, "value")
+    # A capitalized word before a name is joined to it, so only the last word has to be the same each time.
+    split_values = distinct(slots, "value", F.substring_index("filling", _JOINER, -1)) - distinct(slots, "value")
     merged_names = distinct(names, "value", "filling") - distinct(names, "filling")
     aligned = _aligned_tokens(_matching_windows(docs, benchmark, settings.window), settings.window)
-    alignments = aligned.groupBy("key", "item", "offset", "item_tokens").agg(
+    alignments = aligned.groupBy("key", "reading", "item", "offset", "item_tokens").agg(
         F.count("*").alias("matched_tokens"),
         F.sum("verbatim").alias("verbatim_tokens"),
         (split_values + merged_names <= settings.max_conflict_share * F.count_if(slots)).alias("is_consistent"),
@@ -149,8 +199,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     needed = F.least(F.lit(settings.min_tokens), F.col("item_tokens") * settings.min_share)
     is_verbatim = F.col("verbatim_tokens") >= needed
     leaks = alignments.where(is_verbatim | (F.col("is_consistent") & (F.col("matched_tokens") >= needed)))
-    return leaks.groupBy("key", "key.doc_id", "item.item_id").agg(
-        F.max("matched_tokens").alias("matched_tokens"), F.max(is_verbatim).alias("is_verbatim")
+    leaks = leaks.select("key", "item.item_id", "matched_tokens", is_verbatim.alias("is_verbatim"))
+    for short_leaks in _short_item_leaks(docs, benchmark, settings.window):
+        leaks = leaks.unionByName(short_leaks)
+    return leaks.groupBy("key", "key.doc_id", "item_id").agg(
+        F.max("matched_tokens").alias("matched_tokens"), F.max("is_verbatim").alias("is_verbatim")
     )
 
 

@@ -44,6 +44,26 @@ def test_refilled_slots_are_a_leak_only_if_they_are_consistent(spark):
     assert leaks_among(spark, texts, ITEM) == {(0, 0): False, (1, 0): False}
 
 
+def test_a_slot_may_be_refilled_with_more_or_fewer_tokens(spark):
+    question = "{0} buys some ripe pears and gives {1} {2} of them, so what has {0} left?"
+    items = question.format("Tom", "Ann", "3"), question.format("Tom", "Anna Maria Lopez", "3")
+    texts = [
+        question.format("Ravi", "Mary Jane", "5"),
+        question.format("Ravi", "Zoë", "5"),
+        question.format("Ravi", "Zoë", "2 1/2"),
+        "Exercise\n" + question.format("Jean-Paul", "Mary Jane", "5"),
+        question.format("Mary Jane", "Mary Jane", "5"),
+    ]
+    assert leaks_among(spark, texts, *items) == {(n, item): False for n in range(4) for item in range(2)}
+
+
+def test_items_shorter_than_a_window_match_as_a_whole(spark, as_if_large, assert_native):
+    items = "Who painted the Blue Barn?", "Spell große backwards.", "Define entropy."
+    texts = ["who painted the blue barn", "Who painted the Blue", items[1].upper(), "\nDefine entropy!\n", items[2]]
+    assert leaks_among(spark, texts, *items) == {(0, 0): True, (2, 1): True, (3, 2): True}
+    assert_native(find_leaks(documents(spark, enumerate(texts)), benchmark_of(spark, *items)))
+
+
 def test_short_or_scattered_overlaps_are_no_leak(spark):
     scattered = "walks 3 km to the große, and far apart from that: How much further than Tom does"
     assert leaks_among(spark, [ITEM[: ITEM.index(" and")], scattered, "How much?"], ITEM, "How much?") == {}
