@@ -6,6 +6,7 @@ a leaf, and inside it each token's support, the documents that have it in the sa
 
 - A line that mostly agrees with the majority of its leaf has the leaf's main template.
 - Any other line whose tokens mostly recur keeps its well-supported ones, and the others are its variable fields.
+- A line that is too short for the usual number of fixed tokens may have one field, if the rest is very common.
 - A line with too few recurring tokens is a template of its own.
 
 Only leaves that enough documents reach can hold a recurring template, so all other lines are never tokenized.
@@ -24,15 +25,23 @@ from agelens.workspace import materialize, shuffles_released
 
 FIELD = "<*>"
 
+# A short template keeps this many words, or it would fit any numbered heading or row of a table.
+MIN_FIXED_WORDS = 2
+
 
 @dataclass(frozen=True)
 class TemplateSettings:
-    """A template recurs in `min_docs` documents. `similarity` of its tokens, at least `min_constants`, are fixed."""
+    """A template recurs in `min_docs` documents. `similarity` of its tokens, at least `min_constants`, are fixed.
+
+    A line with no token to spare may still vary in one, if the others have a support of `min_short_support`. That is
+    more than `min_docs`, because short sentences often begin alike by chance.
+    """
 
     min_docs: int = 5
     leading_tokens: int = 2
     similarity: float = 0.6
     min_constants: int = 4
+    min_short_support: int = 20
 
 
 def _lines() -> Column:
@@ -92,14 +101,19 @@ def _generalized_shapes(lines: DataFrame, settings: TemplateSettings) -> DataFra
     tokens = tokens.select("*", F.posexplode("tokens")).withColumn("cell", F.xxhash64("leaf", "pos", "col"))
     supports = tokens.groupBy("cell").agg(F.sum("doc_cnt").alias("support"), F.max("leaf_support").alias("whole"))
     supports = materialize(supports.where(F.col("support") >= settings.min_docs), "token-supports")
-    tokens = tokens.select("shape_id", "leaf", "needed", "cell")
+    all_but_one, is_word = (F.size("tokens") - 1).alias("all_but_one"), (F.col("col") != FIELD).alias("is_word")
+    tokens = tokens.select("shape_id", "leaf", "needed", "cell", all_but_one, is_word)
     recurring = lookup(tokens, supports, "cell", "inner", HotKeys(supports, "cell", "support"), spread_by=["shape_id"])
 
-    ranked = recurring.groupBy("shape_id", "leaf", "needed", "whole").agg(
-        F.sort_array(F.collect_list(F.struct("support", "cell")), asc=False).alias("cells")
+    ranked = recurring.groupBy("shape_id", "leaf", "needed", "all_but_one", "whole").agg(
+        F.sort_array(F.collect_list(F.struct("support", "cell", "is_word")), asc=False).alias("cells")
     )
+    common = F.filter(F.slice("cells", 1, "all_but_one"), lambda cell: cell["support"] >= settings.min_short_support)
+    has_words = F.size(F.filter(common, lambda cell: cell["is_word"])) >= MIN_FIXED_WORDS
+    fixed_cnt = F.least("needed", F.when(has_words & (F.size(common) == F.col("all_but_one")), F.col("all_but_one")))
     # The weakest of the tokens that must be constant shows the template's own support. Fields have far less.
-    support = F.try_element_at("cells", "needed")["support"]
+    support = F.try_element_at("cells", fixed_cnt)["support"]
+    ranked, support = ranked.withColumn("support", support), F.col("support")
     constants = F.filter("cells", lambda cell: 2 * cell["support"] > support)["cell"]
     template = F.when(2 * support > F.col("whole"), F.col("leaf")).otherwise(F.xxhash64(constants))
     return ranked.where(support.isNotNull()).select("shape_id", template.alias("template"))

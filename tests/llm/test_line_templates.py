@@ -40,6 +40,15 @@ def test_a_rare_value_of_a_field_joins_the_main_template_but_another_length_does
     assert found == {"Backup job ended with status <*>": 31}
 
 
+def test_common_short_lines_have_a_field_but_short_prose_and_headings_stay(spark):
+    draw = random.Random(2)
+    lines = [f"{start} {prose(draw, 1)}" for start in ("Signed in as", "Posted by") for _ in range(30)]
+    lines += [f"Signed in {prose(draw, 2)}" for _ in range(40)]
+    lines += [f"It was {prose(draw, 1)}" for _ in range(8)]
+    lines += [f"Chapter {n} {prose(draw, 1)}" for n in range(30)]
+    assert patterns_in(spark, lines) == {"Signed in as <*>": 30, "Posted by <*>": 30}
+
+
 def test_rows_of_figures_recur_only_as_exact_copies(spark):
     assert patterns_in(spark, [f"{n} {n * n}" for n in range(30)] + ["404 500"] * 5) == {"404 500": 5}
 
