@@ -144,6 +144,21 @@ def test_each_of_very_many_rare_apps_has_a_weight_of_its_own(spark):
     assert {-1 - uid: np.argmax(own) for uid, own in answers} == {uid: group for uid, group, _ in owners}
 
 
+def test_app_weights_are_the_same_for_any_blocks_and_store_no_margins(spark, monkeypatch, written_tables):
+    lists = spark_table(spark, "user_app_actived", [(uid, f"a{uid % 3}#b{uid % 7}") for uid in range(290)])
+    users = small_table(spark, [(uid, uid % 3, uid % 2) for uid in range(300)], "uid long, age_group int, fold int")
+
+    def probabilities() -> np.ndarray:
+        scored = with_app_probabilities(users, lists, 2).orderBy("uid")
+        return np.array([row.app_probabilities for row in scored.collect()])
+
+    monkeypatch.setattr("agelens.learning.app_weights.MAX_ITERATIONS", 2)
+    from_one_block = probabilities()
+    assert sum("uid" in table.columns for table in written_tables) == 1
+    monkeypatch.setattr("agelens.learning.app_weights.MAX_INSTALLS_PER_BLOCK", 200)
+    np.testing.assert_allclose(probabilities(), from_one_block, atol=1e-8)
+
+
 def test_app_weights_reach_the_minimum_of_the_penalized_loss(spark, monkeypatch):
     monkeypatch.setattr("agelens.learning.app_weights.TOLERANCE", 1e-7)
     draw, groups = np.random.default_rng(0), np.arange(600) % 5 // 2
