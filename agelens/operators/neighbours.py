@@ -5,16 +5,19 @@ Nearly all users share some popular app, so a join on apps would pair everyone w
 1. Users are sorted by their MinHash values, which brings similar lists together, as in an LSH forest (Bawa, Condie
    and Ganesan 2005). Each of several such orders is cut into blocks, and a user is compared with the block that
    they fall into. The last of their neighbours so far is a bound that all their true neighbours reach.
-2. The labelled users are cut into blocks by the length of their lists. A user is compared with every block that the
-   prefix and length filters (Bayardo, Ma and Srikant 2007) cannot rule out, and only pairs that reach the bound
-   leave a task. Low bounds rule out little, and the work then nears the product of the two cohorts.
+2. Both cohorts are cut into tiles by the length of their lists, and each tile is written once, as one row. Tasks
+   read every pair of tiles and compare all users whom the length filter (Bayardo, Ma and Srikant 2007) cannot rule
+   out. Only the closest pairs that reach the bound leave a task. So disk grows with the users, and a task's memory
+   not at all, while the work nears the product of the two cohorts.
 
-Blocks are cut by position, so no app or common list can swell one.
+Blocks and tiles are cut by position, so no app or common list can swell one.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,6 @@ from pyspark.sql import functions as F
 
 from agelens.functions.app_lists import distinct_apps
 from agelens.operators.installs import has_apps
-from agelens.operators.joins import lookup
 from agelens.operators.matrix import TEST, TRAIN, both_cohorts, only_cohort
 from agelens.operators.numbering import number_rows
 from agelens.workspace import materialize
@@ -39,7 +41,14 @@ HASHES_PER_ORDER = 6
 # A block's lists become 0/1 matrices of this many apps at a time.
 APPS_PER_STEP = 2048
 
+BLOCKS_PER_TILE = 8
+SEEKERS_PER_STEP = 128
+
+# If more than this share of two tiles' pairs have an app in common, a matrix product counts it faster than a list.
+COMMON_PAIR_SHARE = 0.002
+
 _MATCHES = {"uid": "long", "neighbour_uid": "long", "age_group": "int", "shared_cnt": "int", "jaccard": "double"}
+_MATCHES_DDL = ", ".join(f"{name} {data_type}" for name, data_type in _MATCHES.items())
 
 
 def _blocks(users: DataFrame, order_cnt: int, block_users: int) -> DataFrame:
@@ -84,8 +93,18 @@ def _shared_counts(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     return shared
 
 
-def _closest_in_blocks(members: DataFrame, keys: list[str], neighbour_cnt: int) -> DataFrame:
-    """Each seeker's ranked neighbours, among the labelled members with the same `keys` who reach their `bound`."""
+def _ranked(matches: DataFrame, neighbour_cnt: int) -> DataFrame:
+    closeness = Window.partitionBy("uid").orderBy(F.desc("jaccard"), "neighbour_uid")
+    return (
+        matches.withColumn("neighbour_rank", F.dense_rank().over(closeness))
+        .where(F.col("neighbour_rank") <= neighbour_cnt)
+        .select("uid", "neighbour_rank", "neighbour_uid", "age_group", "shared_cnt", "jaccard")
+        .distinct()
+    )
+
+
+def _closest_in_blocks(members: DataFrame, neighbour_cnt: int) -> DataFrame:
+    """Each seeker's ranked neighbours among the labelled members of their blocks."""
 
     def compare(block: pa.Table) -> pa.Table:
         seekers, labelled = (block.filter(pc.equal(block["cohort"], name)).sort_by("uid") for name in (TEST, TRAIN))
@@ -93,53 +112,97 @@ def _closest_in_blocks(members: DataFrame, keys: list[str], neighbour_cnt: int)
         shared[seekers["uid"].to_numpy()[:, None] == labelled["uid"].to_numpy()] = 0
         sizes = (pc.list_value_length(side["apps"]).to_numpy() for side in (seekers, labelled))
         jaccard = shared / (np.add.outer(*sizes) - shared)
-        jaccard[jaccard < seekers["bound"].to_numpy()[:, None]] = 0
         closest = np.argsort(-jaccard, axis=1, kind="stable")[:, :neighbour_cnt]
         rows, ranks = np.nonzero(np.take_along_axis(jaccard, closest, axis=1))
         pairs = rows, closest[rows, ranks]
         neighbours = labelled.select(["uid", "age_group"]).take(pairs[1]).columns
         return pa.table([seekers["uid"].take(rows), *neighbours, shared[pairs], jaccard[pairs]], list(_MATCHES))
 
-    ddl = ", ".join(f"{name} {data_type}" for name, data_type in _MATCHES.items())
-    closeness = Window.partitionBy("uid").orderBy(F.desc("jaccard"), "neighbour_uid")
-    return (
-        members.groupBy(*keys)
-        .applyInArrow(compare, ddl)
-        .withColumn("neighbour_rank", F.dense_rank().over(closeness))
-        .where(F.col("neighbour_rank") <= neighbour_cnt)
-        .select("uid", "neighbour_rank", "neighbour_uid", "age_group", "shared_cnt", "jaccard")
-        .distinct()
-    )
-
-
-def _blocks_in_reach(seekers: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Each seeker's `uid` with every `block` of labelled users in which someone may reach their `bound`."""
-    app_cnt, appid = F.size("apps").alias("app_cnt"), F.explode("apps").alias("appid")
-    held = labelled.select("block", app_cnt, appid).groupBy("appid", "block").agg(
-        F.count("*").alias("holder_cnt"), F.min("app_cnt").alias("shortest"), F.max("app_cnt").alias("longest")
-    )
-    held = materialize(held, "block-apps")
-    popularity = materialize(held.groupBy("appid").agg(F.sum("holder_cnt").alias("popularity")), "app-holders")
-
-    # Whoever has none of a seeker's rarer apps shares at most this one and the commoner ones.
-    most_shared = F.row_number().over(Window.partitionBy("uid").orderBy(F.desc("popularity"), "appid"))
-    wanted = lookup(seekers.select("uid", "bound", app_cnt, appid), popularity, "appid", "inner", spread_by=["uid"])
-    prefixes = wanted.withColumn("most_shared", most_shared).where("most_shared / app_cnt >= bound")
-    offers = lookup(materialize(prefixes, "prefixes"), held, "appid", "inner", spread_by=["uid"])
-
-    shared = F.least("most_shared", "longest")
-    best_jaccard = shared / (F.col("app_cnt") + F.greatest(shared, "shortest") - shared)
-    return offers.where(best_jaccard >= F.col("bound")).select("uid", "block").distinct()
-
-
-def _length_blocks(seekers: DataFrame, labelled: DataFrame, block_users: int) -> DataFrame:
-    """The members of each (`block`, `piece`), such that a seeker meets everyone who reaches their `bound`."""
-    part = F.floor(F.col("place") / block_users)
-    labelled = number_rows(labelled, [F.size("apps"), "uid"], "place", start=0).withColumn("block", part).drop("place")
-    visits = number_rows(_blocks_in_reach(seekers, labelled), ["block", "uid"], "place", start=0)
-    visits = visits.select("uid", "block", part.alias("piece"))
-    hosts = labelled.join(visits.select("block", "piece").distinct(), "block")
-    return seekers.join(visits, "uid").unionByName(hosts, allowMissingColumns=True)
+    return _ranked(members.groupBy("ordering", "block", "piece").applyInArrow(compare, _MATCHES_DDL), neighbour_cnt)
+
+
+def _tiles(users: DataFrame, tile_users: int, name: str) -> DataFrame:
+    """A written table whose column `name` holds batches of users with lists of about equal length."""
+
+    def pack(tile: pa.Table) -> pa.Table:
+        tile = tile.drop_columns("tile").sort_by("uid")
+        columns = {column: tile[column].combine_chunks() for column in tile.column_names}
+        coded = pa.ListArray.from_arrays(columns["apps"].offsets, columns["apps"].values.dictionary_encode())
+        return pa.table({name: [pickle.dumps(pa.record_batch(columns | {"apps": coded}))]})
+
+    placed = number_rows(users, [F.size("apps"), "uid"], "tile", start=0)
+    tiled = placed.withColumn("tile", F.floor(F.col("tile") / tile_users))
+    return materialize(tiled.groupBy("tile").applyInArrow(pack, f"{name} binary"), "tiles")
+
+
+def _shared_in_steps(left: pa.ListArray, right: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:
+    """In a task: for a few lists of `left` at a time, where they start and how many apps they share with `right`'s."""
+    wanted, held = left.flatten(), right.flatten()
+    absent = len(held.dictionary)
+    left_apps = pc.index_in(wanted.dictionary, held.dictionary).fill_null(absent).take(wanted.indices).to_numpy()
+    right_apps = held.indices.to_numpy()
+    seekers, holders = left.value_parent_indices().to_numpy(), right.value_parent_indices().to_numpy()
+    holder_cnts = np.bincount(right_apps, minlength=absent + 1)
+    pair_cnts = holder_cnts * np.bincount(left_apps, minlength=absent + 1)
+    common = np.argsort(-pair_cnts)[:APPS_PER_STEP]
+    common = common[pair_cnts[common] > COMMON_PAIR_SHARE * len(left) * len(right)]
+
+    columns = np.full(absent + 1, -1)
+    columns[common] = np.arange(len(common))
+    left_holds, right_holds = (np.zeros((len(lists), len(common) + 1), np.float32) for lists in (left, right))
+    left_holds[seekers, columns[left_apps]] = right_holds[holders, columns[right_apps]] = 1
+    right_holds = np.ascontiguousarray(right_holds[:, :-1].T)
+
+    by_app, ends = holders[np.argsort(right_apps)], holder_cnts.cumsum()
+    holder_cnts[common] = 0
+    for first in range(0, len(left), SEEKERS_PER_STEP):
+        shared = left_holds[first : first + SEEKERS_PER_STEP, :-1] @ right_holds
+        own = slice(*np.searchsorted(seekers, [first, first + SEEKERS_PER_STEP]))
+        lengths = holder_cnts[left_apps[own]]
+        met = by_app[np.arange(lengths.sum()) + np.repeat(ends[left_apps[own]] - lengths.cumsum(), lengths)]
+        np.add.at(shared.ravel(), np.repeat((seekers[own] - first) * len(right), lengths) + met, np.float32(1))
+        yield first, shared
+
+
+def _compare_tiles(seekers: pa.RecordBatch, labelled: pa.RecordBatch, neighbour_cnt: int) -> Iterator[pa.RecordBatch]:
+    """In a task: each seeker's closest labelled users, among those who reach their `bound`."""
+    sizes, other_sizes = (side["apps"].value_lengths().to_numpy() for side in (seekers, labelled))
+    nearest = sizes.clip(other_sizes.min(), other_sizes.max())
+    in_reach = np.minimum(sizes, nearest) / np.maximum(sizes, nearest) >= seekers["bound"].to_numpy()
+    if not in_reach.any():
+        return
+    seekers, sizes = seekers.filter(in_reach), sizes[in_reach]
+    uids, other_uids, bounds = seekers["uid"].to_numpy(), labelled["uid"].to_numpy(), seekers["bound"].to_numpy()
+    # What the shortest list has to share, less a margin for rounding.
+    needed = np.ceil(bounds * (sizes + other_sizes.min()) / (1 + bounds) - 1e-6).clip(1).astype(np.float32)
+
+    for first, shared in _shared_in_steps(seekers["apps"], labelled["apps"]):
+        cells = np.flatnonzero(shared >= needed[first : first + len(shared), None])
+        rows, others = np.divmod(cells + first * len(labelled), len(labelled))
+        counts = shared.take(cells).astype(np.int32)
+        jaccard = counts / (sizes[rows] + other_sizes[others] - counts)
+        kept = np.flatnonzero((jaccard >= bounds[rows]) & (uids[rows] != other_uids[others]))
+        kept = kept[np.lexsort((-jaccard[kept], rows[kept]))]
+        kept = kept[np.arange(len(kept)) - np.searchsorted(rows[kept], rows[kept]) < neighbour_cnt]
+        neighbours = labelled.select(["uid", "age_group"]).take(others[kept]).columns
+        yield pa.record_batch([uids[rows[kept]], *neighbours, counts[kept], jaccard[kept]], list(_MATCHES))
+
+
+def _closest_of_all(seekers: DataFrame, labelled: DataFrame, neighbour_cnt: int, tile_users: int) -> DataFrame:
+    """Each seeker's ranked neighbours among all labelled users who reach their `bound`."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in zip(batch["seekers"], batch["labelled"]):
+                if found := list(_compare_tiles(*(pickle.loads(tile.as_py()) for tile in pair), neighbour_cnt)):
+                    yield pa.concat_batches(found)
+
+    seekers = _tiles(seekers.select("uid", "bound", "apps"), tile_users, "seekers")
+    labelled = _tiles(labelled.select("uid", "age_group", "apps"), tile_users, "labelled")
+    # A task holds one tile of seekers, and one core's share of the labelled tiles streams past it.
+    held = seekers.repartition(max(seekers.count(), 1)).hint("shuffle_replicate_nl")
+    pairs = labelled.repartition(labelled.sparkSession.sparkContext.defaultParallelism).crossJoin(held)
+    return _ranked(pairs.mapInArrow(compare, _MATCHES_DDL), neighbour_cnt)
 
 
 def closest_labelled_users(
@@ -157,10 +220,9 @@ def closest_labelled_users(
     """
     lists = has_apps(installed).select("uid", distinct_apps("appid").alias("apps"))
     users = materialize(both_cohorts(labelled, unlabelled).join(lists, "uid"), "app-lists")
-    members = _blocks(users, order_cnt, block_users).join(users, ["cohort", "uid"]).withColumn("bound", F.lit(0.0))
-    nearby = _closest_in_blocks(members, ["ordering", "block", "piece"], neighbour_cnt)
+    members = _blocks(users, order_cnt, block_users).join(users, ["cohort", "uid"])
+    nearby = _closest_in_blocks(members, neighbour_cnt)
     bounds = nearby.where(F.col("neighbour_rank") == neighbour_cnt).select("uid", F.col("jaccard").alias("bound"))
 
     seekers = materialize(only_cohort(users, TEST).join(bounds, "uid", "left").fillna({"bound": 0.0}), "bounds")
-    members = _length_blocks(seekers, only_cohort(users, TRAIN), block_users)
-    return _closest_in_blocks(members, ["block", "piece"], neighbour_cnt)
+    return _closest_of_all(seekers, only_cohort(users, TRAIN), neighbour_cnt, BLOCKS_PER_TILE * block_users)

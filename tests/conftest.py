@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         # A task may fail once, so that tests can lose one.
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
+        # Every task's metrics count at once, so that tests can read them.
+        "spark.ui.liveUpdate.period": "0",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -59,6 +61,23 @@ def written_tables(monkeypatch) -> list:
     return written
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Runs a job, and tells how many bytes its tasks wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    def measure(job) -> int:
+        before = so_far()
+        job()
+        return so_far() - before
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Generated tables with about 2,000 users."""

@@ -67,6 +67,22 @@ def test_a_single_shared_app_is_found_outside_the_users_blocks(spark, tmp_path,
     assert search(spark, folder, order_cnt=1, block_users=2) == all_candidates(folder)
 
 
+def test_the_shuffle_grows_with_the_users_and_not_with_their_pairs(spark, tmp_path_factory, shuffled_bytes):
+    def shuffled_for(user_cnt: int) -> int:
+        draw, found = random.Random(0), {}
+        folder = write_tables(
+            tmp_path_factory.mktemp("users"),
+            age_train=[(uid, uid % 7) for uid in range(1, user_cnt, 2)],
+            age_test=zip(range(0, user_cnt, 2)),
+            user_app_actived=[(uid, "#".join(map(str, draw.sample(range(600), 30)))) for uid in range(user_cnt)],
+        )
+        byte_cnt = shuffled_bytes(lambda: found.update(search(spark, folder, order_cnt=1, block_users=4)))
+        assert found == {uid: own[:10] for uid, own in all_candidates(folder).items()}
+        return byte_cnt
+
+    assert shuffled_for(1_600) < 6 * shuffled_for(400)
+
+
 @pytest.mark.parametrize("labelled, unlabelled", [([], [(1,)]), ([(1, 2)], [])])
 def test_an_empty_cohort_gives_no_rows(spark, tmp_path, labelled, unlabelled):
     folder = write_tables(tmp_path, age_train=labelled, age_test=unlabelled, user_app_actived=[(1, "a")])
