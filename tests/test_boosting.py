@@ -15,7 +15,7 @@ from agelens.learning import boosting
 from agelens.learning.binning import fit_bin_edges
 from agelens.learning.boosting import BoostingSettings, fit_boosted_folds
 from agelens.learning.fold_models import FoldModels
-from agelens.learning.trees import add_scores, softmax
+from agelens.learning.trees import MAX_HISTOGRAM_ROWS, UNIT, BinLayout, add_scores, softmax
 from agelens.workspace import materialize
 from tests.comparison import assert_same_rows
 
@@ -133,6 +133,37 @@ def test_models_do_not_depend_on_partitions_batches_checkpoints_or_cache(spark,
     assert_same_models(fit_boosted_folds(users.orderBy("noise"), FEATURES, 2, SETTINGS, task_cnt=9), models)
 
 
+def test_each_tree_is_applied_to_each_row_once(spark, users, monkeypatch):
+    applied = spark.sparkContext.accumulator(0)
+
+    def count_and_add(margins, rows, trees):
+        applied.add(len(rows) * len(trees))
+        return add_scores(margins, rows, trees)
+
+    monkeypatch.setattr(boosting, "add_scores", count_and_add)
+    fit_boosted_folds(users, FEATURES, 2, replace(SETTINGS, round_limit=3), task_cnt=4)
+    assert applied.value == 2 * 3 * users.count()
+
+
+def test_lost_blocks_are_rebuilt_from_the_last_checkpoint(spark, users, monkeypatch):
+    def after_losing_the_blocks(blocks, *arguments, sum_per_key=boosting.sum_per_key):
+        for number in spark.sparkContext._jsc.getPersistentRDDs():
+            spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(number, True)
+        return sum_per_key(blocks, *arguments)
+
+    settings = replace(SETTINGS, round_limit=5)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "sum_per_key", after_losing_the_blocks)
+    assert_same_models(*(fit_boosted_folds(users, FEATURES, 2, settings, task_cnt) for task_cnt in (4, 1)))
+
+
+def test_histograms_are_exact_for_the_most_rows_with_the_largest_gradients():
+    pulls, rows = np.array([-UNIT, UNIT, UNIT, -UNIT]), np.zeros(MAX_HISTOGRAM_ROWS, np.intp)
+    layout, gradients = BinLayout(np.array([0]), np.array([2])), pulls[:, None].repeat(len(rows), axis=1)
+    (histogram,) = layout.histograms(rows[:, None], gradients, rows, 1)
+    assert histogram.tolist() == [[len(rows) * pull, 0] for pull in (1, *pulls)]
+
+
 def test_held_out_labels_never_shape_a_folds_trees(users):
     settings = replace(SETTINGS, round_limit=1)
     relabelled = users.withColumn("age_group", F.when(F.col("fold") == 0, 2).otherwise(F.col("age_group")))
