@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,67 +23,142 @@ from agelens.workspace import materialize
 MIN_SHARED_USERS = 5
 PARTNER_CNT = 10
 
-# The work for an app is the total length of the lists that hold it. These bound what one task takes on.
+# Each task counts the pairs among this many popular apps in one matrix, from this many pairs at a time.
+POPULAR_APP_CNT = 4096
+PAIRS_PER_STEP = 1_000_000
+
+# The work for any other app is the total length of the lists that hold it. These bound what one task takes on.
 WORK_PER_SLICE = 2_000_000
 WORK_PER_BUCKET = 8_000_000
 
-# In a list, an app is its number times this, plus its number of users.
+# In a list or a tally, an app is its number times this, plus its number of users.
 _APP_STRIDE = 2**34
 
+_TALLY = ["app", "partner", "shared_cnt"]
+_TALLY_DDL = ", ".join(f"{name} long" for name in _TALLY)
+
+
+def _closest(tallies: np.ndarray, partner_cnt: int) -> np.ndarray:
+    """In a task: of the columns (app, partner, lists that hold both), those with each app's closest partners."""
+    apps, partners, shared = tallies
+    order = np.lexsort((partners, -shared / (apps % _APP_STRIDE + partners % _APP_STRIDE - shared), apps))
+    return tallies[:, order[np.arange(len(order)) - np.searchsorted(apps[order], apps[order]) < partner_cnt]]
+
 
-def _tally_partners(bucket: pa.Table, min_shared: int, partner_cnt: int | None) -> Iterator[np.ndarray]:
-    """In a task: for one app of the bucket after another, (app, partner, lists that hold both), the closest first."""
+def _tally(app: int, partners: np.ndarray, shared: np.ndarray, min_shared: int) -> np.ndarray:
+    kept = (shared >= min_shared) & (partners != app)
+    return np.stack([np.full(kept.sum(), app), partners[kept], shared[kept]])
+
+
+def _tally_partners(bucket: pa.Table, min_shared: int) -> Iterator[np.ndarray]:
+    """In a task: for one app of the bucket after another, (app, partner, lists that hold both)."""
     lists, own_apps = bucket["apps"].combine_chunks(), bucket["own_apps"].combine_chunks()
     apps, holders = own_apps.flatten().to_numpy(), own_apps.value_parent_indices().to_numpy()
     order = np.argsort(apps)
     distinct, starts = np.unique(apps[order], return_index=True)
     for app, rows in zip(distinct, np.split(holders[order], starts[1:])):
-        partners, shared = np.unique(lists.take(rows).flatten().to_numpy(), return_counts=True)
-        kept = (shared >= min_shared) & (partners != app)
-        (partners, user_cnts), shared = np.divmod(partners[kept], _APP_STRIDE), shared[kept]
-        closest = np.argsort(-shared / (len(rows) + user_cnts - shared), kind="stable")[:partner_cnt]
-        yield np.stack([np.full(len(closest), app // _APP_STRIDE), partners[closest], shared[closest]])
+        yield _tally(app, *np.unique(lists.take(rows).flatten().to_numpy(), return_counts=True), min_shared)
+
+
+def _popular_tallies(lists: DataFrame, popular: np.ndarray, partner_cnt: int, min_shared: int) -> DataFrame:
+    """Each popular app's closest popular partners. Lists are counted where they are, and only the counts move."""
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(popular), len(popular)), np.int32)
+        for batch in batches:
+            places = pc.index_in(batch["apps"].flatten(), pa.array(popular))
+            lengths = np.bincount(batch["apps"].value_parent_indices().filter(places.is_valid()).to_numpy())
+            places, starts = places.drop_null().to_numpy(), lengths.cumsum() - lengths
+            for length in np.unique(lengths[lengths > 1]):
+                alike = places[starts[lengths == length, None] + np.arange(length)]
+                firsts, seconds = np.triu_indices(length, 1)
+                for some in np.array_split(alike, 1 + len(alike) * len(firsts) // PAIRS_PER_STEP):
+                    cells = some.take(firsts, axis=1) * len(popular) + some.take(seconds, axis=1)
+                    np.add.at(counts.ravel(), cells.ravel(), np.int32(1))
+        lines = {}
+        for place, shared in enumerate(counts + counts.T):
+            if most := shared.max():
+                lines[place] = pickle.dumps(shared.astype(np.min_scalar_type(most)))
+        if lines:
+            yield pa.record_batch({"place": list(lines), "shared": list(lines.values())})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(lambda: np.zeros(len(popular), np.int64))
+        for batch in batches:
+            for place, shared in zip(batch["place"].to_pylist(), batch["shared"]):
+                totals[place] += pickle.loads(shared.as_py())
+        tallies = (_tally(popular[place], popular, shared, max(min_shared, 1)) for place, shared in totals.items())
+        if closest := [_closest(tally, partner_cnt) for tally in tallies]:
+            yield pa.record_batch(list(np.hstack(closest)), names=_TALLY)
+
+    counted = lists.select("apps").mapInArrow(count_pairs, "place long, shared binary")
+    return counted.repartition("place").mapInArrow(add_up, _TALLY_DDL)
+
+
+def _rare_tallies(
+    lists: DataFrame, popular: np.ndarray, bucket_cnt: int, partner_cnt: int, min_shared: int
+) -> DataFrame:
+    """The pairs with an app that is not popular, as far as they may be among either app's closest.
+
+    Such apps are dealt to buckets, each list goes as one integer array to the buckets of its apps, and a task
+    tallies the partners of one app at a time and keeps the closest. An app with much work has its users cut into
+    slices in different buckets; only such apps' tallies are sent on in full.
+    """
+
+    def count_bucket(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        is_whole, own, mirrored = key[0].as_py() >= 0, [], []
+        keep = partial(_closest, partner_cnt=partner_cnt) if is_whole else np.asarray
+        fewest_users = (popular % _APP_STRIDE).min(initial=_APP_STRIDE)
+        for tally in _tally_partners(rows, min_shared if is_whole else 1):
+            own.append(keep(tally))
+            mirrored.append(tally[:, tally[1] % _APP_STRIDE >= fewest_users][[1, 0, 2]])
+        return pa.table(list(np.hstack([*own, keep(np.hstack(mirrored))])), names=_TALLY)
+
+    own_apps = F.filter("rare", lambda entry: entry["bucket"] == F.col("bucket"))["app"]
+    return (
+        lists.withColumn("bucket", F.explode(F.array_distinct("rare.bucket")))
+        .select("bucket", "apps", own_apps.alias("own_apps"))
+        .repartition(bucket_cnt, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(count_bucket, _TALLY_DDL)
+        .groupBy("app", "partner")
+        .agg(F.sum("shared_cnt").alias("shared_cnt"))
+        .where(F.col("shared_cnt") >= min_shared)
+    )
 
 
 def _shared_user_counts(
     installed: DataFrame, apps: DataFrame, partner_cnt: int, min_shared: int, work_per_slice: int
 ) -> DataFrame:
-    """(app_no, partner_no, shared_cnt) for the pairs with at least `min_shared` users that may be among the closest.
+    """(app_no, partner_no, shared_cnt) for each app's closest partners with at least `min_shared` users.
 
-    No row is made per user and pair. Apps are dealt to buckets, each list goes as one integer array to the
-    buckets of its apps, and a task tallies the partners of one app at a time and keeps the closest. A popular
-    app's users are cut into slices in different buckets; only such apps' tallies are sent on in full.
+    No row is made per user and pair. Most pairs are of two popular apps, and need no copy of any list.
     """
-    total_work = apps.agg(sum_or_zero("work")).first()[0]
-    bucket_cnt = max(apps.sparkSession.sparkContext.defaultParallelism, total_work // WORK_PER_BUCKET)
-    slice_cnt = F.ceil(F.col("work") / work_per_slice)
+    app = (F.col("app_no") * _APP_STRIDE + F.col("user_cnt")).alias("app")
+    leaders = apps.select(app, "user_cnt").orderBy(F.desc("user_cnt")).take(POPULAR_APP_CNT + 1)
+    most_rare_users = leaders[-1].user_cnt if len(leaders) > POPULAR_APP_CNT else 0
+    popular = np.array([leader.app for leader in leaders if leader.user_cnt > most_rare_users], np.int64)
+    is_rare = F.col("user_cnt") <= most_rare_users
+
+    total_work = apps.where(is_rare).agg(sum_or_zero("work")).first()[0]
+    core_cnt = apps.sparkSession.sparkContext.defaultParallelism
+    bucket_cnt, slice_cnt = max(core_cnt, total_work // WORK_PER_BUCKET), F.ceil(F.col("work") / work_per_slice)
     bucket = F.pmod(F.xxhash64("app_no", F.pmod(F.xxhash64("uid"), slice_cnt)), bucket_cnt)
     # Slices have buckets of their own, with negative numbers.
     bucket = F.when(slice_cnt > 1, -1 - bucket).otherwise(bucket)
-    entry = F.struct((F.col("app_no") * _APP_STRIDE + F.col("user_cnt")).alias("app"), bucket.alias("bucket"))
-
-    def count_bucket(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        limits = (min_shared, partner_cnt) if key[0].as_py() >= 0 else (1, None)
-        tallies = np.hstack(list(_tally_partners(rows, *limits)))
-        return pa.table(list(tallies), names=["app_no", "partner_no", "shared_cnt"])
+    rare = F.collect_list(F.when(is_rare, F.struct(app, bucket.alias("bucket")))).alias("rare")
+    numbered = LongTail(installs(installed), "appid").lookup(apps, "inner")
+    lists = materialize(numbered.groupBy("uid").agg(F.collect_list(app).alias("apps"), rare), "numbered-lists")
 
+    tallies = _popular_tallies(lists, popular, partner_cnt, min_shared).union(
+        _rare_tallies(lists, popular, bucket_cnt, partner_cnt, min_shared)
+    )
+    either_cnt = F.col("app") % _APP_STRIDE + F.col("partner") % _APP_STRIDE - F.col("shared_cnt")
+    closeness = Window.partitionBy("app").orderBy((F.col("shared_cnt") / either_cnt).desc(), "partner")
     return (
-        LongTail(installs(installed), "appid")
-        .lookup(apps, "inner")
-        .groupBy("uid")
-        .agg(F.collect_list(entry).alias("entries"))
-        .withColumn("bucket", F.explode(F.array_distinct("entries.bucket")))
-        .select(
-            "bucket",
-            F.col("entries.app").alias("apps"),
-            F.filter("entries", lambda item: item["bucket"] == F.col("bucket"))["app"].alias("own_apps"),
-        )
-        .repartition(bucket_cnt, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(count_bucket, "app_no long, partner_no long, shared_cnt long")
-        .groupBy("app_no", "partner_no")
-        .agg(F.sum("shared_cnt").alias("shared_cnt"))
-        .where(F.col("shared_cnt") >= min_shared)
+        tallies.withColumn("partner_rank", F.row_number().over(closeness))
+        .where(F.col("partner_rank") <= partner_cnt)
+        .selectExpr(f"app DIV {_APP_STRIDE} AS app_no", f"partner DIV {_APP_STRIDE} AS partner_no", "shared_cnt")
     )
 
 
