@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from agelens.functions.constants import constant
 from agelens.functions.numbers import sum_or_zero
 from agelens.operators.joins import not_yet_stored
 from agelens.operators.small_tables import small_table
@@ -17,6 +21,9 @@ from agelens.workspace import exists
 
 UNDATED = "undated"
 
+# About the most rows that one task frees of repeats and writes.
+ROWS_PER_TASK = 1_000_000
+
 _STORED = StructType([*USAGE, *schema_of(delivery=TEXT, log_day=TEXT)])
 _OFFERS_DDL = "log_day string, offered_cnt long"
 
@@ -26,6 +33,22 @@ def _log_day() -> Column:
     return F.coalesce(F.col("use_date").cast("string"), F.lit(UNDATED)).alias("log_day")
 
 
+def _distinct_by_day(rows: DataFrame, most_rows: Mapping[str, int]) -> DataFrame:
+    """The distinct rows, with each day in as few tasks as its `most_rows` need. One shuffle serves both ends.
+
+    The days lie end to end on a line that is cut evenly among the tasks, and a row's hash places it within its day.
+    """
+    total = max(sum(most_rows.values()), 1)
+    task_cnt = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_TASK))
+    start, length = (
+        constant(dict(zip(most_rows, figures)), "map<string, long>")[_log_day()]
+        for figures in (accumulate(most_rows.values(), initial=0), most_rows.values())
+    )
+    place = start + F.when(length > ROWS_PER_TASK, F.pmod(F.xxhash64(*USAGE.names), length)).otherwise(0)
+    dealt = rows.withColumn("task", F.floor(place / total * task_cnt).cast("int"))
+    return dealt.repartitionById(task_cnt, F.col("task")).distinct().drop("task")
+
+
 class UsageLogStore:
     """Holds each distinct usage row once, with the name of the delivery that first brought it."""
 
@@ -55,13 +78,17 @@ class UsageLogStore:
     def _add_rows(self, delivery: str, usage: DataFrame) -> DataFrame:
         """Returns the number of rows offered for each day."""
         offered_cnts = dict(usage.groupBy("use_date").count().select(_log_day(), "count").collect())
-        stored = self._load([f"{self._folder}/log_day={day}" for day in offered_cnts])
+        new_rows = usage.select(*USAGE.names)
+        if known_days := [day for day in offered_cnts if exists(self._spark, f"{self._folder}/log_day={day}")]:
+            stored = self._load([f"{self._folder}/log_day={day}" for day in known_days])
+            is_late = _log_day().isin(known_days)
+            late_rows = not_yet_stored(new_rows.where(is_late).distinct(), stored, USAGE.names)
+            new_rows = new_rows.where(~is_late).union(late_rows)
         # A plain append would also commit the files that a killed job left in the folder's shared staging area.
         # A dynamic overwrite stages on its own, and as each load has a new subfolder, it replaces nothing.
         (
-            not_yet_stored(usage.select(*USAGE.names).distinct(), stored, USAGE.names)
+            _distinct_by_day(new_rows, offered_cnts)
             .select("*", F.lit(delivery).alias("delivery"), _log_day(), F.lit(f"l{uuid.uuid4().hex}").alias("load"))
-            .hint("rebalance", "log_day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("log_day", "load")
