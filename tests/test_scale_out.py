@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from agelens.cli import JOBS
 from agelens.operators.array_sums import sum_per_key
+from agelens.operators.audience import audience_statistics
 from agelens.operators.bundles import frequent_bundles
 from agelens.operators.catalogue import Catalogue
 from agelens.operators.co_installs import closest_partners
@@ -175,6 +176,15 @@ def test_large_table_plans_read_the_log_at_most_twice(spark, odd_dir, as_if_larg
     assert log.count() <= rows_read.value <= 2 * log.count()
 
 
+def test_the_logs_measures_are_summed_per_app_before_any_shuffle(spark, odd_dir, as_if_large, shuffled_bytes):
+    def shuffled_with(measure: str) -> int:
+        columns = "id AS uid", "string(id % 20) AS appid", f"{measure} AS duration", f"{measure} % 97 AS times"
+        usage = spark.range(30_000).selectExpr(*columns, "date '2024-03-01' AS use_date")
+        return shuffled_bytes(lambda: audience_statistics(usage, Inputs(spark, odd_dir).devices).collect())
+
+    assert shuffled_with("bigint(hash(id))") < 1.2 * shuffled_with("1L")
+
+
 def test_a_date_filter_passes_a_salted_join_and_reaches_the_scan(spark, as_if_large, plan_of, tmp_path):
     tables = odd_tables()
     tables["user_app_usage"] += [(1, "flood", n, 1, None) for n in range(len(tables["user_app_usage"]))]
