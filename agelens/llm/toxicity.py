@@ -6,11 +6,14 @@ the two do apart. The pairs are never listed: their sum is half of |Σv|² - Σ|
 
 Terms are lower-cased words and their stems, and count once however often they occur, so that a long text does
 not dilute a toxic passage. Every term that recurs in a bounded sample of labelled documents is fitted, with sparse
-products, and the penalties alone decide which of them matter. Scoring needs no shuffle.
+products, and the penalties alone decide which of them matter. The steps of the fit follow one another, so a single
+task takes them, and the sample stays on the executors. Scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +33,9 @@ STEM_LENGTHS = (4, 5, 7)
 # Among a million unrelated terms, the best reaches about this G statistic by chance.
 CHANCE_EVIDENCE = 25.0
 
+# The fit looks up the terms of this many texts at a time, and keeps only their places.
+ROWS_PER_LOOKUP = 2000
+
 
 @dataclass(frozen=True)
 class MachineSettings:
@@ -82,6 +88,11 @@ class _Presence:
     def of(cls, places: pa.Array) -> _Presence:
         return cls(pc.list_parent_indices(places).to_numpy(), places.flatten().to_numpy().astype(np.intp), len(places))
 
+    @classmethod
+    def of_arrays(cls, places: Sequence[np.ndarray]) -> _Presence:
+        owners = np.arange(len(places)).repeat(list(map(len, places)))
+        return cls(owners, np.concatenate(places, dtype=np.intp), len(places))
+
     def where(self, is_kept: np.ndarray) -> _Presence:
         (kept,) = is_kept.nonzero()
         return _Presence(self.owners[kept], self.places[kept], self.text_cnt)
@@ -156,7 +167,9 @@ class _Parameters:
         self.values[rows], self.in_use[rows] = moved * kept[:, None], kept > 0
 
 
-def _fit_machine(terms: pa.Table, places: pa.Array, labels: np.ndarray, settings: MachineSettings) -> ToxicityModel:
+def _fit_machine(
+    terms: pa.Table, places: Sequence[np.ndarray], labels: np.ndarray, settings: MachineSettings
+) -> ToxicityModel:
     """Minimize the logistic loss. The weaker a term's evidence, the more its weight costs, to keep chance out."""
     random, row_cnt = np.random.default_rng(settings.seed), max(len(labels), 1)
     doubt = np.clip(CHANCE_EVIDENCE / np.maximum(terms["evidence"].to_numpy(), 1), 0.2, 4) ** 2
@@ -168,7 +181,7 @@ def _fit_machine(terms: pa.Table, places: pa.Array, labels: np.ndarray, settings
     ranks = np.empty(len(terms), np.intp)
     for _ in range(settings.steps if len(labels) else 0):
         batch = random.integers(len(labels), size=settings.batch_rows)
-        presence, in_use = _Presence.of(places.take(batch)), weights.in_use | factors.in_use
+        presence, in_use = _Presence.of_arrays([places[row] for row in batch]), weights.in_use | factors.in_use
         margins, sums = _margins(presence.where(in_use[presence.places]), weights.values.ravel(), factors.values)
         errors = (logistic(bias.values.item() + margins) - labels[batch]) / len(batch)
         by_term = np.bincount(presence.places, errors[presence.owners], len(terms)).astype(np.float32)[:, None]
@@ -200,13 +213,22 @@ def fit_toxicity_model(
     """
     sample = training_rows(docs, labels, map_texts("text", _terms_of, "array<int>"), max_rows)
     terms = _recurring_terms(sample)
-    vocabulary = terms["term"].to_numpy()
-
-    def to_places(all_terms: pa.Array) -> pa.Array:
-        return _places_in(vocabulary, all_terms)
 
-    rows = sample.withColumn("features", F.arrow_udf(to_places, "array<int>")("features")).toArrow().sort_by("doc_id")
-    return _fit_machine(terms, rows["features"].combine_chunks(), rows["label"].to_numpy(), settings)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, rows = terms["term"].to_numpy(), []
+        for batch in batches:
+            for some in (batch.slice(start, ROWS_PER_LOOKUP) for start in range(0, len(batch), ROWS_PER_LOOKUP)):
+                places = _places_in(vocabulary, some["features"])
+                per_text = np.split(places.flatten().to_numpy().copy(), places.offsets.to_numpy()[1:-1])
+                rows += zip(some["doc_id"].to_pylist(), per_text, some["label"].to_pylist())
+        if rows:
+            _, places, labels = zip(*sorted(rows, key=lambda row: row[0]))
+            model = _fit_machine(terms, places, np.array(labels), settings)
+            yield pa.record_batch({"model": [pickle.dumps(vars(model))]})
+
+    if fitted := sample.coalesce(1).mapInArrow(fit, "model binary").collect():
+        return ToxicityModel(**pickle.loads(fitted[0].model))
+    return _fit_machine(terms, [], np.zeros(0), settings)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_score: float = TOXIC_SCORE) -> DataFrame:

@@ -122,6 +122,21 @@ def test_a_pairing_is_learnt_among_hundreds_of_commoner_terms(spark):
     assert np.mean((model.probabilities(pa.array(texts[3_600:])).to_numpy() >= 0.7) == truth[3_600:]) > 0.95
 
 
+def test_the_toxicity_sample_never_passes_through_this_process(spark, monkeypatch):
+    def without_features(fetch):
+        def checked(table, *arguments):
+            assert "features" not in table.columns
+            return fetch(table, *arguments)
+
+        return checked
+
+    docs = documents(spark, enumerate(["kind words", "vile words"] * 100))
+    for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+        monkeypatch.setattr(type(docs), name, without_features(getattr(type(docs), name)))
+    model = fit_toxicity_model(docs, labels_of(spark, [(n, n % 2) for n in range(200)]))
+    assert (model.probabilities(pa.array(["kind", "vile"])).to_numpy() >= 0.7).tolist() == [False, True]
+
+
 def test_the_sample_is_bounded_repeatable_and_ignores_unusable_labels(spark):
     docs = documents(spark, [(n, "text") for n in range(500)] + [(0, "again"), (None, "nameless")])
     labels = labels_of(spark, [(n, n % 2) for n in range(900)])
