@@ -1,9 +1,12 @@
 """What a boosted fit spends on each pass and on its bins, with made-up numbers."""
 
 import gc
+import pickletools
 
 import numpy as np
+from pyspark import cloudpickle
 
+from agelens.learning import boosting
 from agelens.operators.array_sums import sum_per_key
 
 
@@ -12,3 +15,16 @@ def test_garbage_collections_between_passes_skip_the_imported_libraries(spark):
         yield (0,), np.array([len(gc.get_objects())])
 
     assert sum_per_key(spark.range(1, numPartitions=1), count_objects, 1)[(0,)].item() < 12_000
+
+
+def test_no_pass_pickles_a_class_again(spark, monkeypatch):
+    names = set()
+
+    def note_names(blocks, measure, task_cnt, sum_per_key=boosting.sum_per_key):
+        names.update(name for _, name, _ in pickletools.genops(cloudpickle.dumps(measure)) if isinstance(name, str))
+        return sum_per_key(blocks, measure, task_cnt)
+
+    monkeypatch.setattr(boosting, "sum_per_key", note_names)
+    users = spark.range(600).selectExpr("id", "int(id % 2) AS fold", "int(id / 200) AS age_group")
+    boosting.fit_boosted_folds(users, ["id"], 2, boosting.BoostingSettings(round_limit=1), task_cnt=4)
+    assert names and not names & {"Tree", "BinLayout", "_FoldRows"}
