@@ -2,11 +2,14 @@
 
 import gc
 import pickletools
+from unittest.mock import Mock
 
 import numpy as np
+import pytest
 from pyspark import cloudpickle
 
 from agelens.learning import boosting
+from agelens.learning.trees import UNIT, BinLayout, Tree
 from agelens.operators.array_sums import sum_per_key
 
 
@@ -28,3 +31,29 @@ def test_no_pass_pickles_a_class_again(spark, monkeypatch):
     users = spark.range(600).selectExpr("id", "int(id % 2) AS fold", "int(id / 200) AS age_group")
     boosting.fit_boosted_folds(users, ["id"], 2, boosting.BoostingSettings(round_limit=1), task_cnt=4)
     assert names and not names & {"Tree", "BinLayout", "_FoldRows"}
+
+
+@pytest.mark.parametrize("group_cnt, additions", [(3, 1), (4, 2), (7, 2)])
+def test_one_addition_sums_four_lines_of_a_histogram_exactly(monkeypatch, group_cnt, additions):
+    draw, size = np.random.default_rng(0), 30_000
+    bins, slots = draw.integers(5, size=(size, 3), dtype=np.uint8), draw.integers(-1, 2, size)
+    gradients = draw.integers(-UNIT, UNIT + 1, (group_cnt, size), dtype=np.int16)
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", add := Mock(wraps=np.add))
+        histograms = BinLayout(np.array([0, 2]), np.array([5, 5])).histograms(bins, gradients, slots, 2)
+
+    lines = np.vstack([np.ones(size, int), gradients])
+    for slot in range(2):
+        cells = [(slots == slot) & (bins[:, feature] == number) for feature in (0, 2) for number in range(5)]
+        np.testing.assert_equal(histograms[slot], lines @ np.transpose(cells))
+    assert sum(len(call.args[1]) for call in add.at.call_args_list) == additions * 2 * np.sum(slots >= 0)
+
+
+@pytest.mark.parametrize("leaf_cnt", [1, 31, 128, 129])
+@pytest.mark.parametrize("dtype", [np.uint8, float])
+def test_rows_stored_by_column_reach_the_same_leaves(leaf_cnt, dtype):
+    draw, tree = np.random.default_rng(0), Tree(depth=8)
+    for node in range(leaf_cnt - 1):
+        tree.split(node, draw.integers(20), draw.integers(200, 300) / 2, 1.0)
+    rows = draw.integers(256, size=(5_000, 20)).astype(dtype)
+    np.testing.assert_equal(tree.leaves_of(np.asfortranarray(rows)), list(tree.descend(rows))[-1])
