@@ -5,9 +5,11 @@ import pickletools
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
+from agelens.functions.arrow import to_lists
 from agelens.learning import boosting
 from agelens.learning.trees import UNIT, BinLayout, Tree
 from agelens.operators.array_sums import sum_per_key
@@ -57,3 +59,11 @@ def test_rows_stored_by_column_reach_the_same_leaves(leaf_cnt, dtype):
         tree.split(node, draw.integers(20), draw.integers(200, 300) / 2, 1.0)
     rows = draw.integers(256, size=(5_000, 20)).astype(dtype)
     np.testing.assert_equal(tree.leaves_of(np.asfortranarray(rows)), list(tree.descend(rows))[-1])
+
+
+def test_a_tasks_users_are_cut_into_blocks_of_a_few_megabytes():
+    bins = np.random.default_rng(0).integers(230, size=(200_000, 32), dtype=np.int16)
+    batch = pa.record_batch({"fold": bins[:, 0] % 3, "label": bins[:, 1] % 6, "bins": to_lists(bins)})
+    blocks = [own_bins for _, _, own_bins in boosting._user_blocks([batch])]
+    np.testing.assert_equal(np.concatenate(blocks), bins)
+    assert max(block.nbytes for block in blocks) <= 2 * 2**20
