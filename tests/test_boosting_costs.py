@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 
 from agelens.functions.arrow import to_lists
 from agelens.learning import boosting
+from agelens.learning.binning import fit_bin_edges
 from agelens.learning.trees import UNIT, BinLayout, Tree
 from agelens.operators.array_sums import sum_per_key
 
@@ -67,3 +68,10 @@ def test_a_tasks_users_are_cut_into_blocks_of_a_few_megabytes():
     blocks = [own_bins for _, _, own_bins in boosting._user_blocks([batch])]
     np.testing.assert_equal(np.concatenate(blocks), bins)
     assert max(block.nbytes for block in blocks) <= 2 * 2**20
+
+
+def test_bin_edges_are_exact_without_shuffling_every_value(spark, shuffled_bytes):
+    size, edges = 2**19, []
+    table = spark.range(size, numPartitions=4).selectExpr(f"1 + id / {size} AS x")
+    assert shuffled_bytes(lambda: edges.extend(fit_bin_edges(table, ["x"], 16))) < 2 * size
+    assert edges[0].tolist() == [*(1 + np.arange(1, 16) / 16 - 0.5 / size), np.inf]
