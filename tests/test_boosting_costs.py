@@ -1,7 +1,9 @@
 """What a boosted fit spends on each pass and on its bins, with made-up numbers."""
 
 import gc
+import os
 import pickletools
+import socket
 from unittest.mock import Mock
 
 import numpy as np
@@ -13,6 +15,7 @@ from agelens.functions.arrow import to_lists
 from agelens.learning import boosting
 from agelens.learning.binning import fit_bin_edges
 from agelens.learning.trees import UNIT, BinLayout, Tree
+from agelens.operators import array_sums
 from agelens.operators.array_sums import sum_per_key
 
 
@@ -75,3 +78,12 @@ def test_bin_edges_are_exact_without_shuffling_every_value(spark, shuffled_bytes
     table = spark.range(size, numPartitions=4).selectExpr(f"1 + id / {size} AS x")
     assert shuffled_bytes(lambda: edges.extend(fit_bin_edges(table, ["x"], 16))) < 2 * size
     assert edges[0].tolist() == [*(1 + np.arange(1, 16) / 16 - 0.5 / size), np.inf]
+
+
+def test_a_short_task_sends_without_delay_and_leaves_its_connections_usable():
+    with socket.socket() as unconnected, socket.socket(socket.AF_UNIX) as other:
+        assert list(array_sums.promptly("ab")) == ["a", "b"]
+        gc.unfreeze()
+        is_linux = hasattr(socket, "TCP_QUICKACK")
+        assert bool(unconnected.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY)) == is_linux
+        assert os.get_blocking(unconnected.fileno()) and os.get_blocking(other.fileno())
