@@ -87,3 +87,10 @@ def test_a_short_task_sends_without_delay_and_leaves_its_connections_usable():
         is_linux = hasattr(socket, "TCP_QUICKACK")
         assert bool(unconnected.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY)) == is_linux
         assert os.get_blocking(unconnected.fileno()) and os.get_blocking(other.fileno())
+
+
+def test_the_code_of_a_pass_is_not_copied_into_its_jobs(spark):
+    ballast = bytes(100_000)
+    function = array_sums.pickled_once(lambda number: number + len(ballast))
+    assert len(cloudpickle.dumps(function)) < 2_000
+    assert spark.sparkContext.parallelize([1, 2], 2).map(function).collect() == [100_001, 100_002]
