@@ -4,6 +4,7 @@ import gc
 import os
 import pickletools
 import socket
+from functools import partial
 from unittest.mock import Mock
 
 import numpy as np
@@ -94,3 +95,15 @@ def test_the_code_of_a_pass_is_not_copied_into_its_jobs(spark):
     function = array_sums.pickled_once(lambda number: number + len(ballast))
     assert len(cloudpickle.dumps(function)) < 2_000
     assert spark.sparkContext.parallelize([1, 2], 2).map(function).collect() == [100_001, 100_002]
+
+
+@pytest.mark.parametrize("task_cnt", [2, 12])
+def test_passes_over_the_same_blocks_are_set_up_once_and_follow_their_arguments(spark, monkeypatch, task_cnt):
+    def scaled(factor, number, offset=0):
+        yield (0,), np.array([factor * number + offset])
+
+    blocks = spark.sparkContext.parallelize(range(100), task_cnt)
+    monkeypatch.setattr(blocks, "mapPartitionsWithIndex", set_up := Mock(wraps=blocks.mapPartitionsWithIndex))
+    measures = partial(scaled, 1), partial(scaled, -2), partial(scaled, 1, offset=3)
+    assert [sum_per_key(blocks, measure, task_cnt)[(0,)].item() for measure in measures] == [4_950, -9_900, 5_250]
+    assert set_up.call_count == 1
