@@ -5,6 +5,7 @@ import os
 import pickletools
 import socket
 from functools import partial
+from itertools import pairwise
 from unittest.mock import Mock
 
 import numpy as np
@@ -107,3 +108,14 @@ def test_passes_over_the_same_blocks_are_set_up_once_and_follow_their_arguments(
     measures = partial(scaled, 1), partial(scaled, -2), partial(scaled, 1, offset=3)
     assert [sum_per_key(blocks, measure, task_cnt)[(0,)].item() for measure in measures] == [4_950, -9_900, 5_250]
     assert set_up.call_count == 1
+
+
+def test_a_leafs_credits_are_those_of_every_step_down_to_it():
+    draw, tree = np.random.default_rng(0), Tree(depth=5)
+    for node in range(20):
+        tree.split(node, draw.integers(4), draw.random(), 1.0)
+    tree.scores, rows = draw.normal(size=(41, 3)), draw.random((500, 5))
+    lead, expected = tree.scores - tree.scores.mean(axis=1, keepdims=True), np.zeros((500, 3, 5))
+    for above, below in pairwise(tree.descend(rows)):
+        expected[range(500), :, tree.feature[above]] += lead[below] - lead[above]
+    np.testing.assert_allclose(tree.credits(5)[tree.leaves_of(rows)], expected, rtol=1e-12)
