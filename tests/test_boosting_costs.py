@@ -14,7 +14,7 @@ import pytest
 from pyspark import cloudpickle
 
 from agelens.functions.arrow import to_lists
-from agelens.learning import boosting
+from agelens.learning import boosting, trees
 from agelens.learning.binning import fit_bin_edges
 from agelens.learning.trees import UNIT, BinLayout, Tree
 from agelens.operators import array_sums
@@ -119,3 +119,14 @@ def test_a_leafs_credits_are_those_of_every_step_down_to_it():
     for above, below in pairwise(tree.descend(rows)):
         expected[range(500), :, tree.feature[above]] += lead[below] - lead[above]
     np.testing.assert_allclose(tree.credits(5)[tree.leaves_of(rows)], expected, rtol=1e-12)
+
+
+@pytest.mark.parametrize("largest, unpackings", [(UNIT // 4, 1), (UNIT, 3)])
+def test_packed_sums_are_taken_apart_only_before_they_could_overflow(monkeypatch, largest, unpackings):
+    draw, size = np.random.default_rng(0), 6 * trees.ROWS_PER_STEP
+    bins = (draw.random((size, 1)) < 0.01).astype(np.uint8)
+    gradients = draw.integers(0.9 * largest, largest + 1, (6, size), np.int16) * np.int16([[1], [-1], [-1]] * 2)
+    monkeypatch.setattr(trees, "_add_unpacked", unpack := Mock(wraps=trees._add_unpacked))
+    (histogram,) = BinLayout(np.array([0]), np.array([2])).histograms(bins, gradients, np.zeros(size, int), 1)
+    np.testing.assert_equal(histogram, np.vstack([np.ones(size, int), gradients]) @ (bins == [0, 1]))
+    assert unpack.call_count == unpackings
