@@ -11,7 +11,8 @@ from unittest.mock import Mock
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import cloudpickle
+from py4j.protocol import Py4JJavaError
+from pyspark import RDD, cloudpickle
 
 from agelens.functions.arrow import to_lists
 from agelens.learning import boosting, trees
@@ -130,3 +131,14 @@ def test_packed_sums_are_taken_apart_only_before_they_could_overflow(monkeypatch
     (histogram,) = BinLayout(np.array([0]), np.array([2])).histograms(bins, gradients, np.zeros(size, int), 1)
     np.testing.assert_equal(histogram, np.vstack([np.ones(size, int), gradients]) @ (bins == [0, 1]))
     assert unpack.call_count == unpackings
+
+
+def test_sums_arrive_without_a_collect_and_keep_nothing_of_a_failed_pass(spark, monkeypatch):
+    def quotient(pole, number):
+        yield (pole,), np.array([12 // (pole - number)])
+
+    blocks = spark.sparkContext.parallelize(range(4), 4)
+    monkeypatch.setattr(RDD, "collect", Mock(side_effect=AssertionError))
+    with pytest.raises(Py4JJavaError, match="ZeroDivisionError"):
+        sum_per_key(blocks, partial(quotient, 3), 4)
+    np.testing.assert_equal(sum_per_key(blocks, partial(quotient, 4), 4), {(4,): [3 + 4 + 6 + 12]})
