@@ -142,3 +142,18 @@ def test_sums_arrive_without_a_collect_and_keep_nothing_of_a_failed_pass(spark,
     with pytest.raises(Py4JJavaError, match="ZeroDivisionError"):
         sum_per_key(blocks, partial(quotient, 3), 4)
     np.testing.assert_equal(sum_per_key(blocks, partial(quotient, 4), 4), {(4,): [3 + 4 + 6 + 12]})
+
+
+def test_held_out_users_stay_out_of_the_passes_and_are_judged_once_for_many_rounds(spark, monkeypatch):
+    row_cnts = []
+
+    def count_rows(blocks, measure, task_cnt, sum_per_key=boosting.sum_per_key):
+        row_cnts.append(blocks.map(lambda block: len(block["labels"])).sum())
+        return sum_per_key(blocks, measure, task_cnt)
+
+    monkeypatch.setattr(boosting, "sum_per_key", count_rows)
+    users = spark.range(600).selectExpr("id", "int(id % 3) AS fold", "int(id / 300) AS age_group")
+    settings = boosting.BoostingSettings(patience=3, max_leaves=2)
+    models = boosting.fit_boosted_folds(users, ["id"], 3, settings, task_cnt=6)
+    assert [model.wrong_cnts for model in models.folds] == [[0] * 4] * 3
+    assert set(row_cnts) == {200, 400} and row_cnts.count(200) == 3 * 2
