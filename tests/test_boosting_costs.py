@@ -157,3 +157,15 @@ def test_held_out_users_stay_out_of_the_passes_and_are_judged_once_for_many_roun
     models = boosting.fit_boosted_folds(users, ["id"], 3, settings, task_cnt=6)
     assert [model.wrong_cnts for model in models.folds] == [[0] * 4] * 3
     assert set(row_cnts) == {200, 400} and row_cnts.count(200) == 3 * 2
+
+
+def test_a_worker_keeps_the_code_of_a_pass_loaded_also_between_fits(spark):
+    calls = []
+
+    def count_calls(_):
+        calls.append(None)
+        return os.getpid(), len(calls)
+
+    fits, tasks = [array_sums.pickled_once(count_calls) for _ in range(2)], spark.sparkContext.range(40, numSlices=40)
+    seen = [call for function in fits for call in tasks.map(function).collect()]
+    assert len(set(seen)) == len(seen) > len({worker for worker, _ in seen})
