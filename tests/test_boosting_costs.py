@@ -169,3 +169,9 @@ def test_a_worker_keeps_the_code_of_a_pass_loaded_also_between_fits(spark):
     fits, tasks = [array_sums.pickled_once(count_calls) for _ in range(2)], spark.sparkContext.range(40, numSlices=40)
     seen = [call for function in fits for call in tasks.map(function).collect()]
     assert len(set(seen)) == len(seen) > len({worker for worker, _ in seen})
+
+
+def test_the_blocks_that_every_pass_reads_hold_no_curvatures():
+    users = np.ones(1_000, np.uint8), np.zeros(1_000, np.uint8), np.zeros((1_000, 32), np.uint8)
+    block = boosting._FoldRows.first(0, np.zeros(6, np.float32), users)
+    assert sum(np.asarray(part).nbytes for part in vars(block).values()) == 1_000 * (32 + 1 + 6 * 4 + 6 * 2)
