@@ -15,11 +15,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark import RDD, cloudpickle
 
 from agelens.functions.arrow import to_lists
-from agelens.learning import boosting, trees
+from agelens.learning import binning, boosting, trees
+from agelens.learning.age_model import folded_matrix
 from agelens.learning.binning import fit_bin_edges
+from agelens.learning.presets import PLAIN
 from agelens.learning.trees import UNIT, BinLayout, Tree
 from agelens.operators import array_sums
 from agelens.operators.array_sums import sum_per_key
+from agelens.plans import evaluation
+from agelens.sources.inputs import Inputs
 
 
 def test_garbage_collections_between_passes_skip_the_imported_libraries(spark):
@@ -175,3 +179,16 @@ def test_the_blocks_that_every_pass_reads_hold_no_curvatures():
     users = np.ones(1_000, np.uint8), np.zeros(1_000, np.uint8), np.zeros((1_000, 32), np.uint8)
     block = boosting._FoldRows.first(0, np.zeros(6, np.float32), users)
     assert sum(np.asarray(part).nbytes for part in vars(block).values()) == 1_000 * (32 + 1 + 6 * 4 + 6 * 2)
+
+
+def test_elimination_finds_the_bin_edges_once_for_all_its_steps(spark, holdout, monkeypatch):
+    monkeypatch.setattr(binning, "_edges", find_edges := Mock(wraps=binning._edges))
+    last = min(evaluation.backward_feature_elimination(spark, holdout.folder, round_limit=2).collect())
+    assert find_edges.call_count == 1
+
+    folded, _ = folded_matrix(Inputs(spark, holdout.folder), PLAIN)
+    alone = boosting.fit_boosted_folds(folded, last.features, 3, PLAIN.with_settings(2).boosting)
+    edges = fit_bin_edges(folded, PLAIN.features, PLAIN.boosting.max_bins)
+    own_edges = [edges[PLAIN.features.index(feature)] for feature in last.features]
+    shared = boosting.fit_boosted_folds(folded, last.features, 3, PLAIN.with_settings(2).boosting, edges=own_edges)
+    assert (shared.importances(), shared.accuracy) == (alone.importances(), alone.accuracy)
