@@ -18,6 +18,7 @@ from agelens.functions.arrow import to_lists
 from agelens.learning import binning, boosting, trees
 from agelens.learning.age_model import folded_matrix
 from agelens.learning.binning import fit_bin_edges
+from agelens.learning.fold_models import FoldModel
 from agelens.learning.presets import PLAIN
 from agelens.learning.trees import UNIT, BinLayout, Tree
 from agelens.operators import array_sums
@@ -192,3 +193,13 @@ def test_elimination_finds_the_bin_edges_once_for_all_its_steps(spark, holdout,
     own_edges = [edges[PLAIN.features.index(feature)] for feature in last.features]
     shared = boosting.fit_boosted_folds(folded, last.features, 3, PLAIN.with_settings(2).boosting, edges=own_edges)
     assert (shared.importances(), shared.accuracy) == (alone.importances(), alone.accuracy)
+
+
+def test_a_model_scores_by_testing_whole_columns(monkeypatch):
+    draw, tree = np.random.default_rng(0), Tree(depth=5)
+    for node in range(30):
+        tree.split(node, draw.integers(5), draw.integers(9) / 2, 1.0)
+    tree.scores, rows = draw.normal(size=(61, 3)), draw.choice([*range(5), np.nan, np.inf, -np.inf], (500, 5))
+    expected = 1 + tree.scores[list(tree.descend(rows))[-1]]
+    monkeypatch.setattr(Tree, "descend", Mock(side_effect=AssertionError))
+    np.testing.assert_equal(FoldModel(np.ones(3), [tree], 0, []).margins(rows), expected)
