@@ -4,6 +4,7 @@ import gc
 import os
 import pickletools
 import socket
+import threading
 from functools import partial
 from itertools import pairwise
 from unittest.mock import Mock
@@ -23,7 +24,7 @@ from agelens.learning.presets import PLAIN
 from agelens.learning.trees import UNIT, BinLayout, Tree
 from agelens.operators import array_sums
 from agelens.operators.array_sums import sum_per_key
-from agelens.plans import evaluation
+from agelens.plans import evaluation, prediction
 from agelens.sources.inputs import Inputs
 
 
@@ -203,3 +204,16 @@ def test_a_model_scores_by_testing_whole_columns(monkeypatch):
     expected = 1 + tree.scores[list(tree.descend(rows))[-1]]
     monkeypatch.setattr(Tree, "descend", Mock(side_effect=AssertionError))
     np.testing.assert_equal(FoldModel(np.ones(3), [tree], 0, []).margins(rows), expected)
+
+
+def test_a_delivery_is_loaded_while_its_model_is_trained(spark, odd_dir, monkeypatch):
+    both_begun = threading.Barrier(2, timeout=20)
+
+    def meet_and_stop(*arguments, **named):
+        both_begun.wait()
+        raise InterruptedError
+
+    monkeypatch.setattr(prediction, "train", meet_and_stop)
+    monkeypatch.setattr(prediction, "load_delivery", meet_and_stop)
+    with pytest.raises(InterruptedError):
+        prediction.score_csv_delivery(spark, odd_dir)
