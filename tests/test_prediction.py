@@ -159,6 +159,16 @@ def test_app_weights_are_the_same_for_any_blocks_and_store_no_margins(spark, mon
     np.testing.assert_allclose(probabilities(), from_one_block, atol=1e-8)
 
 
+def test_no_iteration_of_the_app_weights_writes_a_row_per_app(spark, monkeypatch, written_tables):
+    lists = spark_table(spark, "user_app_actived", [(uid, f"a{uid % 3}#b{uid % 70}") for uid in range(300)])
+    users = small_table(spark, [(uid, uid % 3, uid % 2) for uid in range(300)], "uid long, age_group int, fold int")
+    monkeypatch.setattr("agelens.learning.app_weights.TOLERANCE", -1)
+    monkeypatch.setattr("agelens.learning.app_weights.MAX_ITERATIONS", 3)
+    with_app_probabilities(users, lists, 2)
+    per_app = [table.columns for table in written_tables if "appid" in table.columns]
+    assert per_app == [["appid", "count"], ["appid", "weight"]]
+
+
 def test_app_weights_reach_the_minimum_of_the_penalized_loss(spark, monkeypatch):
     monkeypatch.setattr("agelens.learning.app_weights.TOLERANCE", 1e-7)
     draw, groups = np.random.default_rng(0), np.arange(600) % 5 // 2
